@@ -1,0 +1,53 @@
+"""Adding up fixed-size numpy arrays across the tasks of a DataFrame."""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from offerlab.functions.arrays import slices, to_matrix, to_vectors
+
+# No process receives more numbers than this (64 MB) from the level below it.
+_MAX_GATHERED = 1 << 23
+_SCHEMA = "sums array<double>"
+
+Shapes = Sequence[tuple[int, ...]]
+
+
+def _views(flat: np.ndarray, shapes: Shapes) -> list[np.ndarray]:
+    ends = np.cumsum([math.prod(shape) for shape in shapes])
+    return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes, strict=True)]
+
+
+def _add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = [to_matrix(row["sums"]) for row in slices(batches, 1)]
+    if parts:
+        yield pa.record_batch({"sums": to_vectors(sum(parts))})
+
+
+def sum_over_tasks(
+    rows: DataFrame,
+    n_tasks: int,
+    shapes: Shapes,
+    accumulate: Callable[[Iterator[pa.RecordBatch], list[np.ndarray]], None],
+    max_gathered: int = _MAX_GATHERED,
+) -> list[np.ndarray]:
+    """Let each of the ``n_tasks`` tasks ``accumulate`` its rows into zeroed arrays, and return the totals.
+
+    The tasks' arrays are added in a tree with as many levels as it takes to respect ``max_gathered``.
+    """
+    size = sum(map(math.prod, shapes))
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flat = np.zeros(size)
+        accumulate(batches, _views(flat, shapes))
+        yield pa.record_batch({"sums": to_vectors(flat[None])})
+
+    partial = rows.mapInArrow(summarize, _SCHEMA)
+    fan_in = max(2, max_gathered // size)
+    while n_tasks > fan_in:
+        n_tasks = math.ceil(n_tasks / fan_in)
+        partial = partial.repartition(n_tasks).mapInArrow(_add_rows, _SCHEMA)
+    return _views(sum(to_matrix(partial.toArrow()["sums"]), np.zeros(size)), shapes)
