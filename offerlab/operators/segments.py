@@ -74,8 +74,10 @@ def segment_users(model: FactorModel, k: int, seed: int = SEED) -> Segmentation:
     spark = model.users.sparkSession
     points, clusters = [[0.0] * model.rank], []
     with cached(model.users.select("user_id", "features")) as users:
-        if not users.isEmpty():
-            points, clusters = _fill_clusters(users, _best_k_means(users, k, seed), k, model.rank)
+        some = [row.features for row in users.select("features").distinct().take(k + 1)]
+        if some:
+            points = some if len(some) <= k else _best_k_means(users, k, seed)
+            points, clusters = _fill_clusters(users, points, k, model.rank)
     numbered = enumerate(sorted(clusters, key=lambda row: row.first), start=1)
     centres = local_frame(
         spark,

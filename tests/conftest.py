@@ -6,6 +6,7 @@ import pytest
 from offerlab.runtime import BROADCAST_ITEMS_SETTING
 from offerlab.session import build_session
 from tests.helpers import setting
+from tests.warehouses import write_odd_warehouse, write_single_row_warehouse, write_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +36,22 @@ def either_way(request, spark):
     """Runs a test once with its few items broadcast, and once with too many of them for that."""
     with setting(spark, BROADCAST_ITEMS_SETTING, 10_000 if request.param == "broadcast" else 3):
         yield
+
+
+@pytest.fixture(scope="session")
+def folders(test_data, tmp_path_factory):
+    odd = write_odd_warehouse(tmp_path_factory.mktemp("odd"))
+    return {
+        "typical": test_data / "sf0.01",
+        "odd": odd,
+        "odd_in_blocks": odd,
+        "single_row": write_single_row_warehouse(tmp_path_factory.mktemp("single")),
+        "empty": write_warehouse(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(params=["typical", "odd", "single_row", "empty"])
+def warehouse(request, spark, folders):
+    """The folder of each kind of warehouse in turn. In ``odd_in_blocks`` the items are too many to broadcast."""
+    with setting(spark, BROADCAST_ITEMS_SETTING, 5 if request.param == "odd_in_blocks" else 10_000):
+        yield str(folders[request.param])

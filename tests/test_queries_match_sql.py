@@ -1,12 +1,20 @@
+"""Every query that SQL can state returns the same columns, types and rows as its DuckDB statement."""
+
 import pytest
 
 from offerlab.plans.directory import QUERIES
 from tests.helpers import assert_matches_sql, sql_of
 
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
+OVER_ITEM_MATRICES = [name for name in WITH_SQL if "features" in sql_of(name) or "co_purchase" in name]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_generated_tables(spark, test_data, name):
-    folder = test_data / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(folder)), folder, sql_of(name))
+def test_query(spark, warehouse, name):
+    assert_matches_sql(QUERIES[name](spark, warehouse), warehouse, sql_of(name))
+
+
+@pytest.mark.parametrize("warehouse", ["odd_in_blocks"], indirect=True)
+@pytest.mark.parametrize("name", OVER_ITEM_MATRICES)
+def test_query_without_broadcast(spark, warehouse, name):
+    assert_matches_sql(QUERIES[name](spark, warehouse), warehouse, sql_of(name))
