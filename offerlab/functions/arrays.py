@@ -39,15 +39,6 @@ def unnest(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     return np.repeat(np.arange(len(lists)), lengths), lists.flatten()
 
 
-def dense_baskets(baskets: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Lists of (item_id, rating) as the sorted ids that occur and a matrix with a column for each."""
-    rows, entries = unnest(baskets)
-    item_ids, columns = np.unique(entries.field("item_id").to_numpy(), return_inverse=True)
-    ratings = np.zeros((len(baskets), len(item_ids)))
-    ratings[rows, columns] = entries.field("rating").to_numpy()
-    return item_ids, ratings
-
-
 def dot_table(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The dot product of every row of ``left`` with every row of ``right``.
 

@@ -1,0 +1,32 @@
+"""Baskets: all ratings of a user in one row, so that a task can work on whole users.
+
+A basket has at most one entry per item. Baskets are therefore made only once the items are known to be few.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from offerlab.functions.arrays import unnest
+
+
+class Entries(NamedTuple):
+    """The ratings of some baskets, each with the row number of its basket and its item's id."""
+
+    rows: np.ndarray
+    item_ids: np.ndarray
+    ratings: np.ndarray
+
+
+def to_baskets(ratings: DataFrame) -> DataFrame:
+    """One row per user with a ``basket`` of (item_id, rating)."""
+    return ratings.groupBy("user_id").agg(F.collect_list(F.struct("item_id", "rating")).alias("basket"))
+
+
+def entries_of(baskets: pa.RecordBatch) -> Entries:
+    """What a task's batch of baskets holds."""
+    rows, entries = unnest(baskets["basket"])
+    return Entries(rows, entries.field("item_id").to_numpy(), entries.field("rating").to_numpy())

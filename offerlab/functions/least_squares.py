@@ -4,38 +4,55 @@ With G the sum of v v' over all vectors v of the other side, the best vector x o
 
     (G + sum(alpha r v v') + penalty n I) x = sum((1 + alpha r) v)
 
-where the sums run over its ratings r (Hu, Koren and Volinsky, ICDM 2008). An id's *terms* are the upper
-triangle of the first sum, row by row, followed by the second sum. Terms add up across tasks and batches.
+where the sums run over its ratings r (Hu, Koren and Volinsky, ICDM 2008). An id's *terms* are the first
+sum, with the second as one more row below it. Terms add up across tasks and batches.
 """
 
 import numpy as np
 
 
-def triangle(rank: int) -> list[tuple[int, int]]:
-    """The (row, column) of each cell of an upper triangle, in the order of the terms."""
-    return [(row, column) for row in range(rank) for column in range(row, rank)]
+class GroupedRatings:
+    """Some ratings, grouped by the side that is to be solved. Both sides' ids are row numbers here."""
 
+    def __init__(self, owners: np.ndarray, others: np.ndarray, ratings: np.ndarray, n_owners: int):
+        self.n_ratings = np.bincount(owners, minlength=n_owners)
+        by_owner = np.argsort(owners, kind="stable")
+        starts = np.cumsum(self.n_ratings) - self.n_ratings
+        # Owners with equally many ratings form a stack of matrices, which numpy multiplies in one call.
+        self._stacks = []
+        for size in np.unique(self.n_ratings):
+            members = np.flatnonzero(self.n_ratings == size)
+            places = by_owner[starts[members, None] + np.arange(size)]
+            self._stacks.append((members, others[places], ratings[places]))
 
-def to_square(triangles: np.ndarray, rank: int) -> np.ndarray:
-    """Symmetric matrices from their upper triangles, which lead the last axis."""
-    rows, columns = np.triu_indices(rank)
-    cells = np.empty((rank, rank), np.intp)
-    cells[rows, columns] = cells[columns, rows] = np.arange(len(rows))
-    return np.take(triangles, cells, axis=-1)
+    def terms(self, vectors: np.ndarray, alpha: float) -> np.ndarray:
+        """The terms of every owner, given the other side's ``vectors``."""
+        rank = vectors.shape[1]
+        terms = np.empty((len(self.n_ratings), rank + 1, rank))
+        for members, others, ratings in self._stacks:
+            rated, weights = vectors.take(others, axis=0), alpha * ratings[..., None]
+            terms[members, :rank] = (weights * rated).mT @ rated
+            terms[members, rank:] = (1 + weights).mT @ rated
+        return terms
 
 
-def dense_terms(ratings: np.ndarray, vectors: np.ndarray, alpha: float) -> np.ndarray:
-    """The terms of each row of ``ratings``, whose columns belong to ``vectors``. Zero means unrated."""
-    rows, columns = np.triu_indices(vectors.shape[1])
-    terms = ratings @ (alpha * np.hstack([vectors[:, rows] * vectors[:, columns], vectors]))
-    terms[:, len(rows) :] += (ratings > 0) @ vectors
-    return terms
+def solve(terms: np.ndarray, n_ratings: np.ndarray, gram: np.ndarray, penalty: float) -> np.ndarray:
+    """The best vector for each id's ``terms``."""
+    diagonal = np.arange(len(gram))
+    systems = terms[:, :-1] + gram
+    systems[:, diagonal, diagonal] += penalty * n_ratings[:, None]
+    return np.linalg.solve(systems, terms[:, -1, :, None])[..., 0]
 
 
-def solve(terms: np.ndarray, n_ratings: np.ndarray, gram: np.ndarray, penalty: float) -> np.ndarray:
-    """One vector per row of ``terms``."""
-    rank = len(gram)
-    systems = to_square(terms, rank)
-    systems += gram
-    systems[:, range(rank), range(rank)] += penalty * n_ratings[:, None]
-    return np.linalg.solve(systems, terms[:, -rank:, None])[..., 0]
+def triangle(rank: int) -> list[tuple[int, int]]:
+    """The (row, column) of each cell of an upper triangle, row by row. Spark sums only these cells."""
+    return [(row, column) for row in range(rank) for column in range(row, rank)]
+
+
+def unpack(packed: np.ndarray, rank: int) -> np.ndarray:
+    """Symmetric matrices from their ``triangle`` cells. Any numbers after those become further rows."""
+    rows, columns = np.triu_indices(rank)
+    square = np.empty((rank, rank), np.intp)
+    square[rows, columns] = square[columns, rows] = np.arange(len(rows))
+    further = np.arange(len(rows), packed.shape[-1]).reshape(-1, rank)
+    return packed.take(np.vstack([square, further]), axis=-1)

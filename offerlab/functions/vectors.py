@@ -23,9 +23,9 @@ def dot_with(vector: str, point: Sequence[float]) -> Column:
     return _sum(f"{vector}[{dim}] * ({float(value)!r}D)" for dim, value in enumerate(point))
 
 
-def squared_distance(vector: str, point: Sequence[float]) -> Column:
-    """The squared Euclidean distance from a fixed point."""
-    return _sum(f"pow({vector}[{dim}] - ({float(value)!r}D), 2)" for dim, value in enumerate(point))
+def distance(left: str, right: str, rank: int) -> Column:
+    """The Euclidean distance."""
+    return F.sqrt(_sum(f"pow(double({left}[{dim}]) - {right}[{dim}], 2)" for dim in range(rank)))
 
 
 def divided(vector: str, divisor: str, rank: int) -> Column:

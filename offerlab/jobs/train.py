@@ -54,7 +54,7 @@ def train_resumably(
 def add_new_users(store: Store, transactions: DataFrame) -> DataFrame:
     """Fold the users whom the saved model lacks into it, changing no other vector. Returns their vectors."""
     model = load_model(store)
-    ratings = purchase_ratings(transactions.join(model.users, "user_id", "left_anti"))
+    ratings = purchase_ratings(transactions).join(model.users, "user_id", "left_anti")
     vectors = materialize(best_user_vectors(ratings, model.items, Objective(model.rank)))
     with store.commit() as commit:
         commit.append(USER_VECTORS, vectors)

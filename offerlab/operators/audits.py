@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from offerlab.defaults import OFFERS_PER_USER
 from offerlab.operators.ratings import bought_pairs, purchases, rate
+from offerlab.runtime import materialize
 
 _NAME_SALTS = 256
 
@@ -99,8 +100,12 @@ def name_conflicts(transactions: DataFrame) -> DataFrame:
     One name can stand on a large share of all accounts, so its accounts are counted and joined in
     salted parts.
     """
-    named = transactions.selectExpr("user_id", "lower(trim(last_name)) AS name")
-    names = _count_per(named.where("user_id IS NOT NULL AND name != ''"), "user_id", "name", name="n")
+    spellings = _count_per(transactions.where("user_id IS NOT NULL"), "user_id", "last_name", name="n")
+    names = materialize(
+        spellings.where("trim(last_name) != ''")
+        .groupBy("user_id", F.lower(F.trim("last_name")).alias("name"))
+        .agg(F.sum("n").alias("n"))
+    )
     salt = F.pmod(F.xxhash64("user_id"), F.lit(_NAME_SALTS))
     parts = _count_per(names.withColumn("salt", salt), "name", "salt", name="n_part")
     accounts = parts.withColumn("n_other_accounts", F.sum("n_part").over(Window.partitionBy("name")) - 1)

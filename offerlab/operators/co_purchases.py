@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlab.defaults import OFFERS_PER_USER
-from offerlab.functions.arrays import dense_baskets, slices, unnest
+from offerlab.functions.arrays import slices, unnest
+from offerlab.functions.baskets import entries_of, to_baskets
 from offerlab.functions.shortlists import SHORTLIST, explode_shortlists, shortlist_rows
-from offerlab.operators.training import to_baskets
 from offerlab.runtime import broadcast_if_small, max_broadcast_items
 
 # The side of the largest item-by-item matrix that a task holds (32 MB).
@@ -29,12 +29,17 @@ def _tile_size(frame: DataFrame) -> int:
     return min(_MAX_TILE, max_broadcast_items(frame.sparkSession))
 
 
+def _to_dense(n_rows: int, rows: np.ndarray, item_ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted ids that occur, and a matrix of ``values`` with a column for each."""
+    ids, columns = np.unique(item_ids, return_inverse=True)
+    matrix = np.zeros((n_rows, len(ids)), values.dtype)
+    matrix[rows, columns] = values
+    return ids, matrix
+
+
 def _incidence(item_lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    rows, values = unnest(item_lists)
-    item_ids, columns = np.unique(values.to_numpy(), return_inverse=True)
-    bought = np.zeros((len(item_lists), len(item_ids)), np.float32)
-    bought[rows, columns] = 1
-    return item_ids, bought
+    rows, item_ids = unnest(item_lists)
+    return _to_dense(len(item_lists), rows, item_ids.to_numpy(), np.ones(len(rows), np.float32))
 
 
 def _count_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +124,7 @@ def _score_by_matrix(ratings: DataFrame, affinities: DataFrame, k: int) -> DataF
     def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, affinity = shared.value
         for users in slices(batches, _USERS_PER_SLICE):
-            rated_ids, rated = dense_baskets(users["basket"])
+            rated_ids, rated = _to_dense(len(users), *entries_of(users))
             _, linked, at = np.intersect1d(rated_ids, item_ids, assume_unique=True, return_indices=True)
             scores = rated[:, linked] @ affinity[at]
             scores[:, at] *= rated[:, linked] == 0

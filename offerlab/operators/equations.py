@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlab.functions.arrays import slices, to_matrix, to_vectors
-from offerlab.functions.least_squares import solve, to_square, triangle
+from offerlab.functions.least_squares import solve, triangle, unpack
 from offerlab.functions.vectors import dot
 from offerlab.operators.model import FactorModel
 from offerlab.runtime import map_concurrently
@@ -55,11 +55,11 @@ class Loss:
 def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
     """The sum of v v' over all ``features``. It is rank by rank, however many vectors there are."""
     sums = (f"coalesce(sum(double(features[{i}]) * features[{j}]), 0)" for i, j in triangle(rank))
-    return to_square(np.array(vectors.selectExpr(f"array({', '.join(sums)})").first()[0]), rank)
+    return unpack(np.array(vectors.selectExpr(f"array({', '.join(sums)})").first()[0]), rank)
 
 
 def normal_equations(rated: DataFrame, key: str, objective: Objective) -> DataFrame:
-    """Rows (key, n_ratings, terms), from rows with a ``rating`` and the other side's ``features``."""
+    """Rows (key, n_ratings, packed terms), from rows with a ``rating`` and the other side's ``features``."""
     rank = objective.rank
     weighed = rated.select(
         key, (F.col("rating") * objective.alpha).alias("weight"), F.col("features").cast("array<double>").alias("v")
@@ -74,7 +74,8 @@ def solve_equations(equations: DataFrame, key: str, gram: np.ndarray, penalty: f
 
     def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, _SYSTEMS_PER_SLICE):
-            vectors = solve(to_matrix(rows["terms"]), rows["n_ratings"].to_numpy(), gram, penalty)
+            terms = unpack(to_matrix(rows["terms"]), len(gram))
+            vectors = solve(terms, rows["n_ratings"].to_numpy(), gram, penalty)
             yield pa.record_batch({key: rows[key], "features": to_vectors(vectors)})
 
     return equations.select(key, "n_ratings", "terms").mapInArrow(

@@ -33,12 +33,17 @@ def mean_squared_error(model: FactorModel, held_out: DataFrame) -> Measure:
     return Measure(*residuals(model, held_out).selectExpr("count(*)", "avg(squared_error)").first())
 
 
+def _with_positions(recommender: Recommender, pairs: DataFrame, unseen_in: DataFrame | None = None) -> DataFrame:
+    """For pairs whose user has a vector, add the user's top ``items`` and the item's ``position`` there, if any."""
+    lists = recommender.lists(pairs.select("user_id").distinct(), unseen_in)
+    return pairs.join(lists, "user_id").withColumn("position", F.expr("nullif(array_position(items, item_id), 0)"))
+
+
 def held_out_recall(model: FactorModel, train: DataFrame, held_out: DataFrame) -> Measure:
     """The share of held-out pairs whose item is in the user's top ten of the items not rated in training."""
-    users = held_out.select("user_id").distinct()
-    top = Recommender(model, pool=model.items.select("item_id")).top(users, unseen_in=train)
-    found = model.score(held_out).join(top.drop("score"), ["user_id", "item_id"], "left")
-    return Measure(*found.selectExpr("count(*)", "avg(double(position IS NOT NULL))").first())
+    trained = model.items.select("item_id")
+    placed = _with_positions(Recommender(model, trained), held_out.join(trained, "item_id", "left_semi"), train)
+    return Measure(*placed.selectExpr("count(*)", "avg(double(position IS NOT NULL))").first())
 
 
 def baseline_errors(model: FactorModel, split: DataFrame) -> DataFrame:
@@ -77,16 +82,17 @@ def baseline_errors(model: FactorModel, split: DataFrame) -> DataFrame:
 def ranking_metrics(recommender: Recommender, relevant: DataFrame) -> DataFrame:
     """One row of mean hit rate, precision, recall and NDCG of the top items, for distinct ``relevant`` pairs."""
     k = recommender.k
-    users = relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant"))
-    hits = (
-        recommender.top(users.select("user_id"))
-        .join(relevant, ["user_id", "item_id"], "left_semi")
+    judged = (
+        _with_positions(recommender, relevant)
         .groupBy("user_id")
-        .agg(F.count("*").alias("n_hits"), F.expr("sum(1 / log2(position + 1)) AS gain"))
+        .agg(
+            F.count("*").alias("n_relevant"),
+            F.count("position").alias("n_hits"),
+            F.expr("coalesce(sum(1 / log2(position + 1)), 0) AS gain"),
+        )
     )
     ideal_gains = F.lit(list(accumulate(1 / math.log2(position + 1) for position in range(1, k + 1))))
     ideal_gain = F.element_at(ideal_gains, F.expr(f"int(least(n_relevant, {k}))"))
-    judged = users.join(recommender.model.users, "user_id", "left_semi").join(hits, "user_id", "left").fillna(0)
     return judged.agg(
         F.count("*").alias("n_users"),
         F.expr("avg(double(n_hits > 0)) AS hit_rate"),
@@ -110,16 +116,15 @@ def percentile_ranks(model: FactorModel, held_out: DataFrame) -> DataFrame:
 
 def hits_against_popular(recommender: Recommender, later_pairs: DataFrame, popular: list[int]) -> DataFrame:
     """Per user, how many of their distinct ``later_pairs`` the top items foretell, and how many the popular ones."""
-    lists = recommender.lists(later_pairs.select("user_id").distinct()).withColumnRenamed("items", "model_items")
     return (
-        later_pairs.join(lists, "user_id")
-        .groupBy("user_id", "model_items")
+        _with_positions(recommender, later_pairs)
+        .groupBy("user_id", "items")
         .agg(
             F.count("*").alias("n_later_items"),
-            F.expr("count_if(array_contains(model_items, item_id)) AS model_hits"),
+            F.count("position").alias("model_hits"),
             F.count_if(F.col("item_id").isin(popular)).alias("popular_hits"),
         )
-        .select("user_id", "n_later_items", "model_items", "model_hits", "popular_hits")
+        .selectExpr("user_id", "n_later_items", "items AS model_items", "model_hits", "popular_hits")
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlab.defaults import OFFERS_PER_USER, PLACEHOLDER_USER
+from offerlab.functions.shortlists import explode_shortlists
 from offerlab.functions.vectors import dot
 from offerlab.operators.model import FactorModel
 from offerlab.operators.numbering import with_row_index
@@ -85,18 +86,18 @@ class Recommender:
     def _vectors(self, users: DataFrame | None) -> DataFrame:
         return self.model.users if users is None else self.model.users.join(users, "user_id")
 
+    def _shortlists(self, users: DataFrame | None, unseen_in: DataFrame | None) -> DataFrame:
+        if users is not None and unseen_in is not None:
+            unseen_in = bought_pairs(unseen_in).join(users, "user_id", "left_semi")
+        return self._scorer.shortlists(self._vectors(users), self.k, excluded=unseen_in)
+
     def top(self, users: DataFrame | None = None, unseen_in: DataFrame | None = None) -> DataFrame:
         """Rows (user_id, position, item_id, score), leaving out what the user bought in ``unseen_in``."""
-        if unseen_in is None:
-            return self._scorer.top_items(self._vectors(users), self.k)
-        seen = bought_pairs(unseen_in)
-        seen = seen if users is None else seen.join(users, "user_id", "left_semi")
-        return self._scorer.top_items(self._vectors(users), self.k, excluded=seen)
-
-    def lists(self, users: DataFrame | None = None) -> DataFrame:
-        """One row per user, with the ids of their top ``items``, best first."""
-        lists = self._scorer.shortlists(self._vectors(users), self.k)
-        return lists.withColumn("items", F.col("best.id")).drop("best")
+        return explode_shortlists(self._shortlists(users, unseen_in), "item_id")
+
+    def lists(self, users: DataFrame | None = None, unseen_in: DataFrame | None = None) -> DataFrame:
+        """Like ``top``, as one row per user with the ids of their top ``items``, best first."""
+        return self._shortlists(users, unseen_in).withColumn("items", F.col("best.id")).drop("best")
 
     def offers(self, users: DataFrame | None, catalog: DataFrame) -> DataFrame:
         """Rows (user_id, mcc, rating). Items are chosen first and described afterwards."""

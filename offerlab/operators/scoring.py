@@ -41,10 +41,9 @@ def _to_block(items: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _score(batches: Iterable[pa.RecordBatch], item_ids: np.ndarray, vectors: np.ndarray) -> Scored:
     """Excluded items score minus infinity."""
-    if len(item_ids) == 0:
-        return
-    for users in slices(batches, _CELLS_PER_SLICE // len(item_ids)):
-        scores = dot_table(to_matrix(users["features"]), vectors)
+    for users in slices(batches, _CELLS_PER_SLICE // max(1, len(item_ids))):
+        features = to_matrix(users["features"])
+        scores = dot_table(features, vectors.reshape(-1, features.shape[1]))
         if "excluded" in users.column_names:
             rows, excluded = unnest(users["excluded"])
             scores[rows, np.searchsorted(item_ids, excluded.to_numpy())] = -np.inf

@@ -1,20 +1,24 @@
 """Taste segments: k-means clusters of the user vectors."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from offerlab.defaults import SEED
-from offerlab.functions.vectors import squared_distance
+from offerlab.functions.arrays import slices, to_matrix
+from offerlab.functions.vectors import distance
 from offerlab.operators.model import FactorModel
 from offerlab.operators.scoring import ItemScorer
 from offerlab.runtime import cached, local_frame, map_concurrently
 
 _RESTARTS = 3
 _MAX_ITERATIONS = 30
+_USERS_PER_SLICE = 1024
 
 Points = list[list[float]]
 
@@ -26,13 +30,15 @@ class Segmentation(NamedTuple):
     centres: DataFrame
 
 
-def _nearest(points: Points) -> Column:
-    """A struct of the ``squared`` distance to the nearest point and that point's number, the ``cluster``."""
-    options = [
-        F.struct(squared_distance("features", point).alias("squared"), F.lit(number).alias("cluster"))
-        for number, point in enumerate(points)
-    ]
-    return F.array_min(F.array(*options))
+def _assign(users: DataFrame, points: Points) -> DataFrame:
+    """Add the number of the nearest point, the ``cluster``, and the ``squared`` distance to it."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, _USERS_PER_SLICE):
+            squares = ((to_matrix(rows["features"])[:, None] - points) ** 2).sum(axis=2)
+            yield rows.append_column("cluster", squares.argmin(axis=1)).append_column("squared", squares.min(axis=1))
+
+    return users.mapInArrow(assign, f"{users.schema.toDDL()}, cluster bigint, squared double")
 
 
 def _best_k_means(users: DataFrame, k: int, seed: int) -> Points:
@@ -50,7 +56,7 @@ def _fill_clusters(users: DataFrame, points: Points, k: int, rank: int) -> tuple
     """Replace points that attract nobody by the farthest vectors, until ``k`` clusters or all are pure."""
     means = ", ".join(f"avg(features[{dim}])" for dim in range(rank))
     while True:
-        assigned = users.select("*", _nearest(points).alias("nearest")).select("user_id", "features", "nearest.*")
+        assigned = _assign(users, points)
         clusters = (
             assigned.groupBy("cluster")
             .agg(F.min("user_id").alias("first"), F.count("*").alias("size"), F.expr(f"array({means}) AS mean"))
@@ -82,14 +88,13 @@ def segment_users(model: FactorModel, k: int, seed: int = SEED) -> Segmentation:
     centres = local_frame(
         spark,
         [(row.cluster, segment, row.size, row.mean) for segment, row in numbered],
-        "cluster int, segment int, n_users bigint, centre array<double>",
+        "cluster bigint, segment int, n_users bigint, centre array<double>",
     )
-    squares = " + ".join(f"pow(features[{dim}] - centre[{dim}], 2)" for dim in range(model.rank))
     members = (
-        model.users.withColumn("cluster", _nearest(points)["cluster"])
+        _assign(model.users, points)
         .join(F.broadcast(centres), "cluster")
-        .selectExpr("user_id", "segment", f"sqrt({squares}) AS distance")
+        .select("user_id", "segment", distance("features", "centre", model.rank).alias("distance"))
     )
-    leads = ItemScorer(model.items).top_items(centres.selectExpr("segment", "centre AS features"), 1)
-    with_leads = centres.join(leads, "segment", "left")
-    return Segmentation(members, with_leads.selectExpr("segment", "n_users", "centre AS features", "item_id AS lead_item_id"))
+    centres = centres.selectExpr("segment", "n_users", "centre AS features")
+    leads = ItemScorer(model.items).top_items(centres, 1).selectExpr("segment", "item_id AS lead_item_id")
+    return Segmentation(members, centres.join(leads, "segment", "left"))

@@ -1,5 +1,6 @@
 """Choosing among models by how they do on held-out ratings."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
@@ -15,6 +16,8 @@ from offerlab.operators.splits import counts_around, subsets, with_subset
 from offerlab.operators.training import fit, fit_each
 from offerlab.runtime import cached, map_concurrently, materialize
 
+_log = logging.getLogger(__name__)
+
 
 class Trial(NamedTuple):
     """A candidate's measure, and whether it won."""
@@ -52,6 +55,7 @@ def fit_best_rank(
     split = materialize(with_subset(ratings, seed=seed))
     trials = search_ranks(split, ranks, iterations, seed)
     best = next(rank for rank, trial in zip(ranks, trials, strict=True) if trial.chosen)
+    _log.info("Ranks %s have validation errors %s; fitting rank %d", ranks, [trial.value for trial in trials], best)
     return fit(split, Objective(best), iterations, seed)
 
 

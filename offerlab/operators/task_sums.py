@@ -1,7 +1,7 @@
-"""Adding up fixed-size numpy arrays across the tasks of a DataFrame."""
+"""Adding up numpy arrays of a fixed size across the tasks of a DataFrame."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +13,13 @@ from offerlab.functions.arrays import slices, to_matrix, to_vectors
 _MAX_GATHERED = 1 << 23
 _SCHEMA = "sums array<double>"
 
-Shapes = Sequence[tuple[int, ...]]
+Shapes = Mapping[Hashable, tuple[int, ...]]
+Sums = dict[Hashable, np.ndarray]
 
 
-def _views(flat: np.ndarray, shapes: Shapes) -> list[np.ndarray]:
-    ends = np.cumsum([math.prod(shape) for shape in shapes])
-    return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes, strict=True)]
+def _views(flat: np.ndarray, shapes: Shapes) -> Sums:
+    parts = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes.values()])[:-1])
+    return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts, strict=True)}
 
 
 def _add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,14 +32,14 @@ def sum_over_tasks(
     rows: DataFrame,
     n_tasks: int,
     shapes: Shapes,
-    accumulate: Callable[[Iterator[pa.RecordBatch], list[np.ndarray]], None],
+    accumulate: Callable[[Iterator[pa.RecordBatch], Sums], None],
     max_gathered: int = _MAX_GATHERED,
-) -> list[np.ndarray]:
-    """Let each of the ``n_tasks`` tasks ``accumulate`` its rows into zeroed arrays, and return the totals.
+) -> Sums:
+    """Let each of the ``n_tasks`` tasks ``accumulate`` its rows into named, zeroed arrays, and add those up.
 
     The tasks' arrays are added in a tree with as many levels as it takes to respect ``max_gathered``.
     """
-    size = sum(map(math.prod, shapes))
+    size = sum(map(math.prod, shapes.values()))
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat = np.zeros(size)

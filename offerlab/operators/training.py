@@ -18,17 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlab.defaults import ITERATIONS, SEED
-from offerlab.functions.arrays import dense_baskets, slices, to_matrix, to_vectors
-from offerlab.functions.least_squares import dense_terms, solve, triangle
+from offerlab.functions.arrays import slices, to_matrix, to_vectors
+from offerlab.functions.baskets import entries_of, to_baskets
+from offerlab.functions.least_squares import GroupedRatings, solve
 from offerlab.functions.vectors import random_vector
 from offerlab.operators.equations import Objective, best_item_vectors, best_user_vectors, model_loss
 from offerlab.operators.model import FactorModel
-from offerlab.operators.task_sums import sum_over_tasks
+from offerlab.operators.task_sums import Sums, sum_over_tasks
 from offerlab.runtime import collect_within, materialize, max_broadcast_items, task_count
 
 _START_SCALE = 0.5
 _RATINGS_PER_TASK = (15_000, 4_000_000)
-_USERS_PER_SLICE = 256
+_USERS_PER_SLICE = 5_000
 
 
 class Progress(NamedTuple):
@@ -53,14 +54,24 @@ class Trainer(Protocol):
         """Their losses."""
 
 
-def to_baskets(ratings: DataFrame) -> DataFrame:
-    """One row per user with a ``basket`` of (item_id, rating). Callers first check that items are few."""
-    return ratings.groupBy("user_id").agg(F.collect_list(F.struct("item_id", "rating")).alias("basket"))
+def _solve_users(by_user: GroupedRatings, items: np.ndarray, objective: Objective) -> np.ndarray:
+    return solve(by_user.terms(items, objective.alpha), by_user.n_ratings, items.T @ items, objective.penalty)
 
 
-def _solve_users(ratings: np.ndarray, items: np.ndarray, gram: np.ndarray, objective: Objective) -> np.ndarray:
-    terms = dense_terms(ratings, items, objective.alpha)
-    return solve(terms, np.count_nonzero(ratings, axis=1), gram, objective.penalty)
+def _add_users(
+    sums: Sums, baskets: pa.RecordBatch, objectives: list[Objective], item_ids: np.ndarray, items: list[np.ndarray]
+) -> None:
+    """Solve some users under every objective, and add what the item step needs of them to ``sums``."""
+    rows, rated_ids, ratings = entries_of(baskets)
+    columns = np.searchsorted(item_ids, rated_ids)
+    by_user = GroupedRatings(rows, columns, ratings, len(baskets))
+    by_item = GroupedRatings(columns, rows, ratings, len(item_ids))
+    for number, objective in enumerate(objectives):
+        users = _solve_users(by_user, items[number], objective)
+        user_penalty = objective.penalty * by_user.n_ratings @ np.vecdot(users, users)
+        sums[number, "item_terms"] += by_item.terms(users, objective.alpha)
+        sums[number, "user_gram"] += users.T @ users
+        sums[number, "loss_at_zero"] += len(ratings) + objective.alpha * ratings.sum() + user_penalty
 
 
 class _BasketTrainer:
@@ -70,44 +81,24 @@ class _BasketTrainer:
         self._spark = ratings.sparkSession
         self._objectives = list(objectives)
         start = start.sort_by("item_id")
-        self._item_ids, self._n_ratings = start["item_id"].to_numpy(), start["n_ratings"].to_numpy()
+        self._item_ids = start["item_id"].to_numpy()
+        self._n_ratings = start["n_ratings"].to_numpy()
         vectors = to_matrix(start["features"])
         self._items = [vectors[:, : each.rank].reshape(-1, each.rank) for each in objectives]
-        self._earlier_items, self._losses = self._items, []
+        self._earlier_items = self._items
+        self._losses: list[float] = []
         self._n_tasks = task_count(self._spark, int(self._n_ratings.sum()), *_RATINGS_PER_TASK)
         self._baskets = materialize(to_baskets(ratings.repartition(self._n_tasks, "user_id")))
 
     def step(self) -> None:
-        objectives = self._objectives
-        shared = self._spark.sparkContext.broadcast((self._item_ids, self._items))
-
-        def accumulate(batches: Iterator[pa.RecordBatch], totals: list[np.ndarray]) -> None:
-            item_ids, all_items = shared.value
-            grams = [items.T @ items for items in all_items]
-            for rows in slices(batches, _USERS_PER_SLICE):
-                rated_ids, ratings = dense_baskets(rows["basket"])
-                rated, n_ratings = np.searchsorted(item_ids, rated_ids), np.count_nonzero(ratings, axis=1)
-                for number, objective in enumerate(objectives):
-                    item_terms, user_gram, base_loss = totals[3 * number : 3 * number + 3]
-                    users = _solve_users(ratings, all_items[number][rated], grams[number], objective)
-                    item_terms[rated] += dense_terms(ratings.T, users, objective.alpha)
-                    user_gram += users.T @ users
-                    base_loss += n_ratings.sum() + objective.alpha * ratings.sum()
-                    base_loss += objective.penalty * n_ratings @ (users**2).sum(axis=1)
-
-        shapes = [
-            shape
-            for rank in (objective.rank for objective in objectives)
-            for shape in ((len(self._item_ids), len(triangle(rank)) + rank), (rank, rank), ())
-        ]
-        totals = sum_over_tasks(self._baskets, self._n_tasks, shapes, accumulate)
+        sums = self._sum_over_users()
         self._earlier_items, self._items, self._losses = self._items, [], []
-        for number, objective in enumerate(objectives):
-            item_terms, user_gram, base_loss = totals[3 * number : 3 * number + 3]
-            items = solve(item_terms, self._n_ratings, user_gram, objective.penalty)
+        for number, objective in enumerate(self._objectives):
+            terms = sums[number, "item_terms"]
+            items = solve(terms, self._n_ratings, sums[number, "user_gram"], objective.penalty)
             self._items.append(items)
             # The loss is quadratic in the item vectors. Its minimum lies this far below its value at zero.
-            self._losses.append(float(base_loss - np.vdot(items, item_terms[:, -objective.rank :])))
+            self._losses.append(float(sums[number, "loss_at_zero"] - np.vdot(items, terms[:, -1])))
 
     def models(self) -> list[FactorModel]:
         return list(map(self._model, self._objectives, self._earlier_items, self._items))
@@ -115,16 +106,31 @@ class _BasketTrainer:
     def losses(self) -> list[float]:
         return self._losses
 
+    def _sum_over_users(self) -> Sums:
+        objectives = self._objectives
+        shared = self._spark.sparkContext.broadcast((self._item_ids, self._items))
+
+        def accumulate(batches: Iterator[pa.RecordBatch], sums: Sums) -> None:
+            for baskets in slices(batches, _USERS_PER_SLICE):
+                _add_users(sums, baskets, objectives, *shared.value)
+
+        shapes = {}
+        for number, objective in enumerate(objectives):
+            shapes[number, "item_terms"] = (len(self._item_ids), objective.rank + 1, objective.rank)
+            shapes[number, "user_gram"] = (objective.rank, objective.rank)
+            shapes[number, "loss_at_zero"] = ()
+        return sum_over_tasks(self._baskets, self._n_tasks, shapes, accumulate)
+
     def _model(self, objective: Objective, earlier_items: np.ndarray, items: np.ndarray) -> FactorModel:
         shared = self._spark.sparkContext.broadcast((self._item_ids, earlier_items))
 
         def user_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             item_ids, vectors = shared.value
-            gram = vectors.T @ vectors
-            for rows in slices(batches, _USERS_PER_SLICE):
-                rated_ids, ratings = dense_baskets(rows["basket"])
-                users = _solve_users(ratings, vectors[np.searchsorted(item_ids, rated_ids)], gram, objective)
-                yield pa.record_batch({"user_id": rows["user_id"], "features": to_vectors(users)})
+            for baskets in slices(batches, _USERS_PER_SLICE):
+                rows, rated_ids, ratings = entries_of(baskets)
+                by_user = GroupedRatings(rows, np.searchsorted(item_ids, rated_ids), ratings, len(baskets))
+                features = to_vectors(_solve_users(by_user, vectors, objective))
+                yield pa.record_batch({"user_id": baskets["user_id"], "features": features})
 
         return FactorModel(
             objective.rank,
@@ -137,8 +143,10 @@ class _JoinTrainer:
     """Keeps both sides as checkpointed DataFrames, for any number of items."""
 
     def __init__(self, ratings: DataFrame, objectives: Sequence[Objective], start: DataFrame):
-        self._ratings, self._objectives, start = materialize(ratings), list(objectives), materialize(start)
-        self._items = [start.selectExpr("item_id", f"slice(features, 1, {o.rank}) AS features") for o in objectives]
+        self._ratings = materialize(ratings)
+        self._objectives = list(objectives)
+        start = materialize(start.select("item_id", "features"))
+        self._items = [start.withColumn("features", F.slice("features", 1, each.rank)) for each in objectives]
         self._models: list[FactorModel] = []
 
     def step(self) -> None:

@@ -21,6 +21,11 @@ from offerlab.streaming.purchases import (
 from offerlab.streaming.replay import replay
 
 
+def _timed_pairs(data: Warehouse) -> DataFrame:
+    """Every transaction, with only the columns that say who bought what and when that became known."""
+    return data.transactions.select("user_id", "item_id", "received_at")
+
+
 def stream_ingest_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the wide lines into a typed table and a quarantine, and return control totals per file."""
     loader = StreamLoader(spark, scratch_folder(spark, "stream-ingest"), WIDE)
@@ -32,7 +37,7 @@ def stream_preference_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the ratings table current while the transactions stream in."""
     data = Warehouse(spark, folder)
     store = scratch_store(data, "ratings")
-    replay(data.transactions, lambda stream: maintain_ratings(stream, store))
+    replay(_timed_pairs(data), lambda stream: maintain_ratings(stream, store))
     return read_ratings(store).drop("action")
 
 
@@ -74,5 +79,5 @@ def stream_online_model_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Let the serving model learn from the streaming transactions, and return the offers that result."""
     data = Warehouse(spark, folder)
     store = copy_of_offers(data)
-    replay(data.transactions, lambda stream: learn_online(stream, store, data.model(), data.catalog))
+    replay(_timed_pairs(data), lambda stream: learn_online(stream, store, data.model(), data.catalog))
     return store.offers()
