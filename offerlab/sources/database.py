@@ -43,7 +43,10 @@ class OfferDatabase:
     ):
         if not re.fullmatch(r"\w+(\.\w+)*", table):
             raise ValueError(f"{table!r} is not a plain table name")
-        self._spark, self._url, self._table, self._connections = spark, url, table, connections
+        self.url = url
+        self._spark = spark
+        self._table = table
+        self._connections = connections
         self._properties = dict(properties or {})
 
     def create(self, offers: DataFrame) -> None:
@@ -56,24 +59,26 @@ class OfferDatabase:
         user, n = self._quoted(self._own_columns())[0], self._connections
         shares = [f"ABS(MOD({user}, {n})) = {share}" for share in range(n)]
         shares[0] += f" OR {user} IS NULL"
-        rows = self._spark.read.jdbc(self._url, self._table, predicates=shares, properties=self._properties)
+        rows = self._spark.read.jdbc(self.url, self._table, predicates=shares, properties=self._properties)
         return rows.selectExpr("bigint(UserID) AS user_id", "string(MCC) AS mcc", "double(Rating) AS rating")
 
+    def append(self, offers: DataFrame) -> None:
+        """Add ``offers`` in one transaction."""
+        with self._insertion(offers) as insert:
+            self.execute(insert)
+
+    def withdraw(self, users: DataFrame) -> None:
+        """Delete every offer of ``users`` in one transaction."""
+        with self._deletion(users) as delete:
+            self.execute(delete)
+
     def replace(self, users: DataFrame, offers: DataFrame) -> None:
-        """Delete every offer of ``users`` and add ``offers`` in one transaction. A failure rolls back and raises."""
-        own, staged = self._quoted(self._own_columns()), self._quoted(_COLUMNS)
-        with (
-            self._staged(users.select("user_id").toDF(_COLUMNS[0])) as user_table,
-            self._staged(offers.select(*OFFER_COLUMNS).toDF(*_COLUMNS)) as offer_table,
-        ):
-            self._index(user_table)
-            self.execute(
-                f"DELETE FROM {self._table} WHERE {own[0]} IN (SELECT {staged[0]} FROM {user_table})",
-                f"INSERT INTO {self._table} ({', '.join(own)}) SELECT {', '.join(staged)} FROM {offer_table}",
-            )
+        """Delete every offer of ``users`` and add ``offers`` in one transaction."""
+        with self._deletion(users) as delete, self._insertion(offers) as insert:
+            self.execute(delete, insert)
 
     def execute(self, *statements: str) -> None:
-        """Run statements in one transaction."""
+        """Run statements in one transaction. A failure rolls it back and raises."""
         with self._connection() as connection:
             connection.setAutoCommit(False)
             try:
@@ -84,12 +89,27 @@ class OfferDatabase:
                 connection.rollback()
                 raise
 
+    @contextmanager
+    def _deletion(self, users: DataFrame) -> Iterator[str]:
+        """Stage ``users``, and give the statement that deletes their offers."""
+        own, staged = self._quoted(self._own_columns())[0], self._quoted(_COLUMNS)[0]
+        with self._staged(users.select("user_id").toDF(_COLUMNS[0])) as table:
+            self._index(table)
+            yield f"DELETE FROM {self._table} WHERE {own} IN (SELECT {staged} FROM {table})"
+
+    @contextmanager
+    def _insertion(self, offers: DataFrame) -> Iterator[str]:
+        """Stage ``offers``, and give the statement that inserts them."""
+        own, staged = ", ".join(self._quoted(self._own_columns())), ", ".join(self._quoted(_COLUMNS))
+        with self._staged(offers.select(*OFFER_COLUMNS).toDF(*_COLUMNS)) as table:
+            yield f"INSERT INTO {self._table} ({own}) SELECT {staged} FROM {table}"
+
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
         java = self._spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self._properties)
-        connection = java.sql.DriverManager.getConnection(self._url, properties)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             yield connection
         finally:
@@ -97,7 +117,7 @@ class OfferDatabase:
 
     def _own_columns(self) -> tuple[str, ...]:
         """The three column names in the letter case that the database gave them."""
-        names = self._spark.read.jdbc(self._url, self._table, properties=self._properties).columns
+        names = self._spark.read.jdbc(self.url, self._table, properties=self._properties).columns
         spelled = {name.lower(): name for name in names}
         return tuple(spelled[name.lower()] for name in _COLUMNS)
 
@@ -109,6 +129,12 @@ class OfferDatabase:
     def _index(self, table: str) -> None:
         self.execute(f"CREATE INDEX {table.rpartition('.')[2]}_user ON {table} ({self._quoted(_COLUMNS)[0]})")
 
+    def _count(self, table: str) -> int:
+        with self._connection() as connection:
+            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result.next()
+            return result.getLong(1)
+
     def _copy(self, rows: DataFrame, table: str) -> None:
         """Create a table that holds exactly ``rows``, or leave none.
 
@@ -117,11 +143,10 @@ class OfferDatabase:
         """
         with cached(rows.repartition(self._connections)) as spread:
             for _ in range(_COPY_ATTEMPTS):
-                spread.limit(0).write.jdbc(self._url, table, "errorifexists", self._properties)
+                spread.limit(0).write.jdbc(self.url, table, "errorifexists", self._properties)
                 try:
-                    spread.write.jdbc(self._url, table, "append", self._properties)
-                    counted = f"(SELECT COUNT(*) AS n FROM {table}) counted"
-                    if self._spark.read.jdbc(self._url, counted, properties=self._properties).first()[0] == spread.count():
+                    spread.write.jdbc(self.url, table, "append", self._properties)
+                    if self._count(table) == spread.count():
                         return
                 except BaseException:
                     self._drop(table)
@@ -171,7 +196,9 @@ def configured_database(spark: SparkSession) -> OfferDatabase | None:
     They are ``url``, optionally ``table``, and any JDBC options such as ``user`` and ``password``.
     """
     settings = {
-        key.removeprefix(JDBC_SETTINGS): value for key, value in spark.conf.getAll.items() if key.startswith(JDBC_SETTINGS)
+        key.removeprefix(JDBC_SETTINGS): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(JDBC_SETTINGS)
     }
     if "url" not in settings:
         return None

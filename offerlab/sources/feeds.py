@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerlab.runtime import broadcast_if_small, cached, union_all
+from offerlab.runtime import broadcast_if_small, cached, collect_within, union_all
 from offerlab.sources.layouts import Layout, malformed, screen
 from offerlab.sources.store import Table
 
@@ -17,6 +17,9 @@ QUARANTINE = Table(
     "quarantine", "feed string, file_name string, file_id bigint, line_no bigint, reason string, raw_line string"
 )
 
+_FILE_IDENTITY = ("_metadata.file_path AS file_name", "xxhash64(_metadata.file_path) AS file_id")
+_MAX_LISTED_FILES = 50_000
+
 
 class MalformedLineError(ValueError):
     """A strict run met a line that it cannot read."""
@@ -42,25 +45,37 @@ class Feed:
 
 def archived_lines(archive: DataFrame) -> DataFrame:
     """The rows of an archive, read as a batch or as a stream, in the form that ``screen`` takes."""
-    return archive.selectExpr(
-        "string(NULL) AS file_name", "coalesce(file_id, 0) AS file_id", "line_no", "raw_line"
-    )
+    return archive.selectExpr("string(NULL) AS file_name", "coalesce(file_id, 0) AS file_id", "line_no", "raw_line")
 
 
-def _lines(spark: SparkSession, feed: Feed) -> DataFrame:
+def _lines(spark: SparkSession, feed: Feed, file_filter: str = "true") -> DataFrame:
     """A feed's lines. Those of text files have a ``split`` and are numbered only relative to it."""
     if feed.is_archive:
         archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(feed.path)
-        return archived_lines(archive).selectExpr("*", "bigint(NULL) AS split")
-    return spark.read.text(feed.path).selectExpr(
-        "_metadata.file_path AS file_name",
-        "xxhash64(_metadata.file_path) AS file_id",
-        "monotonically_increasing_id() AS line_no",
-        "value AS raw_line",
-        "_metadata.file_block_start AS split",
+        return archived_lines(archive).where(file_filter).selectExpr("*", "bigint(NULL) AS split")
+    return (
+        spark.read.text(feed.path)
+        .selectExpr(*_FILE_IDENTITY, "value AS raw_line", "_metadata.file_block_start AS split")
+        .where(file_filter)
+        .withColumn("line_no", F.monotonically_increasing_id())
     )
 
 
+def _new_lines(spark: SparkSession, feed: Feed, known_files: DataFrame) -> DataFrame:
+    """The lines of all other files. Their ids become a filter, so Spark never opens the known text files."""
+    if feed.is_archive:
+        files = _lines(spark, feed)
+    else:
+        files = spark.read.format("binaryFile").load(feed.path).selectExpr(*_FILE_IDENTITY)
+    known = known_files.where(F.col("feed") == feed.layout.name)
+    new = files.select("file_id").distinct().join(known, "file_id", "left_anti")
+    listed = collect_within(new, _MAX_LISTED_FILES)
+    if listed is None:
+        return _lines(spark, feed).join(broadcast_if_small(new), "file_id", "left_semi")
+    ids = ", ".join(f"{file_id}L" for file_id in listed["file_id"].to_pylist())
+    return _lines(spark, feed, f"file_id IN ({ids})" if ids else "false")
+
+
 def _number_within_files(lines: DataFrame) -> DataFrame:
     """Count text lines from 1 in each file, from the sizes of its splits and without shuffling them."""
     splits = (
@@ -102,9 +117,7 @@ def open_feeds(
     """
 
     def wanted(feed: Feed) -> DataFrame:
-        lines = _lines(spark, feed)
-        if skip_files is not None:
-            lines = lines.join(skip_files.where(F.col("feed") == feed.layout.name), "file_id", "left_anti")
+        lines = _lines(spark, feed) if skip_files is None else _new_lines(spark, feed, skip_files)
         return screen(lines, feed.layout, columns)
 
     # Caching also pins the file splits, on which the line numbers of text files rest.

@@ -10,11 +10,12 @@ not as much as the table::
     offers/commit_id=00000002-77b0d4aa/part-....parquet
     offers.deleted/commit_id=00000002-77b0d4aa/part-....parquet
 
-A store takes one writer at a time. No file is ever changed or removed, so earlier versions stay readable.
+A store takes one writer at a time. No file is ever changed or removed, so commits never disturb readers.
 """
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -30,6 +31,8 @@ from pyspark.sql.types import StructType
 from offerlab.runtime import local_frame
 from offerlab.sources.folders import Folder
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another writer changed the store after this one opened it."""
@@ -57,6 +60,8 @@ class Manifest:
     """One version of a store."""
 
     version: int = 0
+    # Table name -> the fields of its ``Table``.
+    tables: dict[str, dict[str, Any]] = field(default_factory=dict)
     # Table name -> the commits whose rows it holds.
     written: dict[str, list[str]] = field(default_factory=dict)
     # Table name -> comma-separated key columns -> the commits that deleted earlier rows by those keys.
@@ -70,17 +75,17 @@ def _manifest_name(version: int) -> str:
 
 
 class Store:
-    """The tables under one folder, as of the latest or a given version. An absent folder is an empty store.
+    """The tables under one folder, as of its latest commit. An absent folder is an empty store.
 
     A table that has gathered ``max_deletions`` deletions is rewritten by its next one, so reads stay cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, version: int | None = None, max_deletions: int = 32):
+    def __init__(self, spark: SparkSession, path: str, max_deletions: int = 32):
         self.spark = spark
         self.max_deletions = max_deletions
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self._manifest = self._load(self._folder.count("_versions/*.json") if version is None else version)
+        self._manifest = self._load(self._folder.count("_versions/*.json"))
 
     def reload(self) -> None:
         """Move on to the latest version, if others have committed since."""
@@ -96,8 +101,14 @@ class Store:
 
     @property
     def notes(self) -> dict[str, Any]:
+        """The small facts that commits have recorded beside the tables."""
         return self._manifest.notes
 
+    @property
+    def tables(self) -> dict[str, Table]:
+        """The tables that have been written, by name."""
+        return {name: Table(**fields) for name, fields in self._manifest.tables.items()}
+
     def has(self, table: Table) -> bool:
         """Whether any commit has written the table."""
         return table.name in self._manifest.written
@@ -106,22 +117,14 @@ class Store:
         """The table's rows in this version, whatever is committed later."""
         if not self.has(table):
             return local_frame(self.spark, [], table.schema)
-        rows = self.scan(table, self._manifest.written[table.name])
+        rows = self._scan(table, self._manifest.written[table.name])
         for key_list, commit_ids in self._manifest.deleted.get(table.name, {}).items():
             keys = key_list.split(",")
-            gone = self.scan(_deletions(table, keys), commit_ids)
+            gone = self._scan(_deletions(table, keys), commit_ids)
             same_key = [rows[key] == gone[key] for key in keys]
             rows = rows.join(gone, [*same_key, rows["commit_id"] < gone["commit_id"]], "left_anti")
         return rows.select(*table.struct.names)
 
-    def scan(self, table: Table, commit_ids: list[str]) -> DataFrame:
-        """The rows that some commits wrote, deleted since or not, with their ``commit_id``."""
-        root = f"{self.path}/{table.name}"
-        reader = self.spark.read.schema(f"{table.schema}, commit_id string").option("basePath", root)
-        if table.partition_by:
-            return reader.parquet(root).where(F.col("commit_id").isin(commit_ids))
-        return reader.parquet(*(f"{root}/commit_id={commit_id}" for commit_id in commit_ids))
-
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Gather changes in a block, and publish them at its end unless it or any write raises."""
@@ -133,11 +136,13 @@ class Store:
             commit.wait()
         self._publish(draft)
 
-    def restore(self, version: int) -> None:
-        """Undo later commits by publishing an earlier version again. No data is copied."""
-        draft = self._load(version)
-        draft.version = self.version + 1
-        self._publish(draft)
+    def _scan(self, table: Table, commit_ids: list[str]) -> DataFrame:
+        """The rows that some commits wrote, deleted since or not, with their ``commit_id``."""
+        root = f"{self.path}/{table.name}"
+        reader = self.spark.read.schema(f"{table.schema}, commit_id string").option("basePath", root)
+        if table.partition_by:
+            return reader.parquet(root).where(F.col("commit_id").isin(commit_ids))
+        return reader.parquet(*(f"{root}/commit_id={commit_id}" for commit_id in commit_ids))
 
     def _load(self, version: int) -> Manifest:
         return Manifest(**json.loads(self._folder.read_text(_manifest_name(version)))) if version else Manifest()
@@ -148,6 +153,7 @@ class Store:
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.path} already has a version {draft.version}") from error
         self._manifest = draft
+        _log.info("Published version %d of %s", draft.version, self.path)
 
 
 def _deletions(table: Table, keys: list[str]) -> Table:
@@ -167,16 +173,20 @@ class Commit:
         self._pool = pool
         # Ids sort by version. The random part keeps a retry apart from what a failed attempt left behind.
         self._id = f"{draft.version:08d}-{uuid.uuid4().hex[:8]}"
-        self._writes: dict[str, Future] = {}
+        self._changed: set[str] = set()
+        self._writes: list[Future] = []
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows)
-        self._draft.written.setdefault(table.name, []).append(self._id)
+        """Add ``rows`` to those that the table holds."""
+        self._claim(table)
+        self._add(table, rows)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows)
-        self._draft.written[table.name] = [self._id]
+        """Let the table hold only ``rows``."""
+        self._claim(table)
+        self._draft.written.pop(table.name, None)
         self._draft.deleted.pop(table.name, None)
+        self._add(table, rows)
 
     def replace(self, table: Table, keys: DataFrame, rows: DataFrame | None = None) -> None:
         """Delete the rows that equal a row of ``keys`` in all of its columns, then add ``rows``.
@@ -188,20 +198,29 @@ class Commit:
             kept = self.store.read(table).join(keys, keys.columns, "left_anti")
             self.overwrite(table, kept if rows is None else kept.unionByName(table.conform(rows)))
             return
+        self._claim(table)
         if self.store.has(table):
             self._write(_deletions(table, keys.columns), keys)
             deleted.setdefault(",".join(keys.columns), []).append(self._id)
         if rows is not None:
-            self.append(table, rows)
+            self._add(table, rows)
 
     def wait(self) -> None:
         """Block until everything so far is written, though not yet published."""
-        for write in self._writes.values():
+        for write in self._writes:
             write.result()
 
+    def _claim(self, table: Table) -> None:
+        if table.name in self._changed:
+            raise ValueError(f"This commit has already changed {table.name}")
+        self._changed.add(table.name)
+
+    def _add(self, table: Table, rows: DataFrame) -> None:
+        self._write(table, rows)
+        self._draft.tables[table.name] = asdict(table)
+        self._draft.written.setdefault(table.name, []).append(self._id)
+
     def _write(self, table: Table, rows: DataFrame) -> None:
-        if table.name in self._writes:
-            raise ValueError(f"This commit has already written {table.name}")
         rows, target = table.conform(rows), f"{self.store.path}/{table.name}"
         if table.partition_by:
             writer = rows.withColumn("commit_id", F.lit(self._id)).write.mode("append")
@@ -209,4 +228,4 @@ class Commit:
         else:
             writer, target = rows.write, f"{target}/commit_id={self._id}"
         save = inheritable_thread_target(self.store.spark)(DataFrameWriter.parquet)
-        self._writes[table.name] = self._pool.submit(save, writer, target)
+        self._writes.append(self._pool.submit(save, writer, target))
