@@ -1,0 +1,43 @@
+"""Commands that give rows back: ready-made queries, and the tables of a store."""
+
+import inspect
+from argparse import Namespace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from offerlab.cli.arguments import WAREHOUSE, Commands, UsageError, argument
+from offerlab.plans.directory import QUERIES
+from offerlab.sources.store import Store
+
+command = Commands()
+
+_OUTPUT = argument("--output", metavar="DIR", help="write all rows to this new Parquet folder instead of showing some")
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=60)
+
+
+@command()
+def queries(spark: SparkSession, args: Namespace) -> None:
+    """List the ready-made queries."""
+    for name, run in QUERIES.items():
+        print(f"{name}: {inspect.getdoc(run).splitlines()[0]}")
+
+
+@command(argument("name", choices=QUERIES, metavar="name", help="one that 'queries' lists"), WAREHOUSE, _OUTPUT)
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a warehouse."""
+    _deliver(QUERIES[args.name](spark, args.warehouse), args.output)
+
+
+@command(argument("store", help="its folder"), argument("name", help="such as offers or quarantine"), _OUTPUT)
+def table(spark: SparkSession, args: Namespace) -> None:
+    """Read the current rows of a store's table."""
+    store = Store(spark, args.store)
+    if args.name not in store.tables:
+        raise UsageError(f"{args.store} has no table {args.name}; it has {', '.join(store.tables) or 'none'}")
+    _deliver(store.read(store.tables[args.name]), args.output)

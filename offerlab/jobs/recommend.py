@@ -1,10 +1,11 @@
 """The whole way from transaction files to recommendations: rate, choose the rank, train, score, publish.
 
 ``workspace`` is a store for what a run leaves besides its result: the quarantine and the model.
-``requests`` holds the ``user_id`` of those to serve. With ``strict``, a malformed line fails the run
-before anything is published. With ``unseen_only``, users are not offered what they have bought.
+``requests`` holds the ``user_id`` of those to serve.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +22,23 @@ from offerlab.sources.offer_store import OfferTarget
 from offerlab.sources.store import Store
 
 
-def _train_and_rank(workspace: Store, ratings: DataFrame, users: DataFrame, k: int, unseen_only: bool) -> DataFrame:
+@dataclass(frozen=True)
+class Options:
+    """How a run treats its input and what it offers.
+
+    Each user gets ``k`` items. With ``strict``, a malformed line fails the run before anything is
+    published. With ``unseen_only``, users are not offered what they have bought.
+    """
+
+    k: int = OFFERS_PER_USER
+    strict: bool = False
+    unseen_only: bool = False
+
+
+def _train_and_rank(workspace: Store, ratings: DataFrame, users: DataFrame, options: Options) -> DataFrame:
     model = publish_model(workspace, fit_best_rank(ratings))
-    top = Recommender(model, candidate_items(ratings), k).top(users, unseen_in=ratings if unseen_only else None)
+    recommender = Recommender(model, candidate_items(ratings), options.k)
+    top = recommender.top(users, unseen_in=ratings if options.unseen_only else None)
     return top.withColumn("model_rank", F.lit(model.rank))
 
 
@@ -33,36 +48,26 @@ def recommend_to_store(
     catalog: Feed,
     requests: DataFrame,
     target: OfferTarget,
-    *,
-    k: int = OFFERS_PER_USER,
-    strict: bool = False,
-    unseen_only: bool = False,
+    options: Options = Options(),
 ) -> DataFrame:
     """Replace the offers of all requested users in ``target``, with one per top item and catalog line.
 
     The ratings are exported to the workspace's ``preferences`` folder. Returns the top items with their
     ``descriptions`` and the chosen ``model_rank``.
     """
-    with all_files(workspace, [catalog], strict=strict) as (_, rows):
+    with all_files(workspace, [catalog], strict=options.strict) as (_, rows):
         catalog_rows = materialize(rows)
-    ratings = export_ratings(workspace, transactions, f"{workspace.path}/preferences", strict)
+    ratings = export_ratings(workspace, transactions, f"{workspace.path}/preferences", options.strict)
     users = requested_users(requests)
-    top = materialize(with_descriptions(_train_and_rank(workspace, ratings, users, k, unseen_only), catalog_rows))
+    top = materialize(with_descriptions(_train_and_rank(workspace, ratings, users, options), catalog_rows))
     target.replace(users, top.selectExpr("user_id", "explode(descriptions) AS mcc", "score AS rating"))
     return top.select("user_id", "position", "item_id", "score", "descriptions", "model_rank")
 
 
 def recommend_to_text(
-    workspace: Store,
-    transactions: Feed,
-    requests: DataFrame,
-    path: str,
-    *,
-    k: int = OFFERS_PER_USER,
-    strict: bool = False,
-    unseen_only: bool = False,
+    workspace: Store, transactions: Feed, requests: DataFrame, path: str, options: Options = Options()
 ) -> DataFrame:
     """Write the requested users' top items over the text export at ``path``, and return it as read back."""
-    ratings = rate_feed(workspace, transactions, strict)
-    write_recommendations(_train_and_rank(workspace, ratings, requested_users(requests), k, unseen_only), path)
+    ratings = rate_feed(workspace, transactions, options.strict)
+    write_recommendations(_train_and_rank(workspace, ratings, requested_users(requests), options), path)
     return read_recommendations(workspace.spark, path)
