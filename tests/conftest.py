@@ -5,6 +5,8 @@ import pytest
 
 from offerlab.runtime import BROADCAST_ITEMS_SETTING
 from offerlab.session import build_session
+from offerlab.sources.store import Store
+from offerlab.sources.warehouse import Warehouse
 from tests.helpers import setting
 from tests.warehouses import write_odd_warehouse, write_single_row_warehouse, write_warehouse
 
@@ -55,3 +57,18 @@ def warehouse(request, spark, folders):
     """The folder of each kind of warehouse in turn. In ``odd_in_blocks`` the items are too many to broadcast."""
     with setting(spark, BROADCAST_ITEMS_SETTING, 5 if request.param == "odd_in_blocks" else 10_000):
         yield str(folders[request.param])
+
+
+@pytest.fixture
+def odd(spark, folders):
+    return Warehouse(spark, str(folders["odd"]))
+
+
+@pytest.fixture
+def typical(spark, folders):
+    return Warehouse(spark, str(folders["typical"]))
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, tmp_path / "store")

@@ -1,4 +1,4 @@
-"""Comparing results, and reading warehouse folders with DuckDB."""
+"""Building small inputs, comparing results, and reading warehouse folders with DuckDB."""
 
 import importlib
 import importlib.util
@@ -8,7 +8,52 @@ from pathlib import Path
 
 import duckdb
 
+from offerlab.operators.model import FactorModel
 from offerlab.plans.directory import QUERIES
+from offerlab.runtime import local_frame
+
+
+def users_frame(spark, *ids):
+    return local_frame(spark, [(id_,) for id_ in ids], "user_id bigint")
+
+
+def offers_frame(spark, offers):
+    return local_frame(spark, offers, "user_id bigint, mcc string, rating double")
+
+
+def ratings_frame(spark, ratings):
+    return local_frame(spark, ratings, "user_id bigint, item_id bigint, rating double")
+
+
+def vectors_frame(spark, side, vectors):
+    return local_frame(spark, vectors.items(), f"{side}_id bigint, features array<double>")
+
+
+def model_of(spark, rank, users, items):
+    return FactorModel(rank, vectors_frame(spark, "user", users), vectors_frame(spark, "item", items))
+
+
+def failing(frame):
+    """The same columns, from tasks that fail."""
+    return frame.repartition(2).where("assert_true(spark_partition_id() < 0, 'made-up failure') IS NULL")
+
+
+def write_lines(path, lines, end="\n"):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(end.join(lines).encode())
+    return str(path)
+
+
+class Inbox:
+    """A file stream to which each run of a job delivers one more batch."""
+
+    def __init__(self, spark, folder, schema):
+        self.spark, self.path, self.schema = spark, f"{folder}/inbox", schema
+
+    def run(self, job, batch):
+        local_frame(self.spark, batch, self.schema).write.mode("append").parquet(self.path)
+        stream = self.spark.readStream.schema(self.schema).parquet(self.path)
+        job(stream).trigger(availableNow=True).start().awaitTermination()
 
 
 @contextmanager
