@@ -17,8 +17,9 @@ from offerlab.cli.arguments import (
 from offerlab.defaults import OFFERS_PER_USER
 from offerlab.jobs import refresh as refresh_jobs
 from offerlab.jobs.recommend import Options, recommend_to_store, recommend_to_text
+from offerlab.operators.candidates import candidate_items, requested_users
 from offerlab.operators.model import FactorModel
-from offerlab.operators.offers import Recommender, candidate_items, requested_users
+from offerlab.operators.recommender import Recommender
 from offerlab.runtime import local_frame
 from offerlab.sources.database import JDBC_SETTINGS, configured_database
 from offerlab.sources.feeds import Feed

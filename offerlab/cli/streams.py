@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from offerlab.cli.arguments import STORE, WAREHOUSE, Commands, argument
-from offerlab.operators.offers import Recommender, candidate_items
+from offerlab.operators.candidates import candidate_items
+from offerlab.operators.recommender import Recommender
 from offerlab.sources.feeds import ARCHIVE_SCHEMA
 from offerlab.sources.layouts import COMPACT, LAYOUTS, WIDE, screen, well_formed
 from offerlab.sources.offer_store import OfferStore
@@ -16,7 +17,8 @@ from offerlab.sources.warehouse import REQUEST_SCHEMA, TRANSACTION_SCHEMA, Wareh
 from offerlab.streaming.ingest import StreamLoader
 from offerlab.streaming.offers import retire_bought, serve_requests
 from offerlab.streaming.online import learn_online
-from offerlab.streaming.purchases import count_weekly, maintain_ratings, spot_first_purchases
+from offerlab.streaming.purchases import maintain_ratings, spot_first_purchases
+from offerlab.streaming.weekly import count_weekly
 
 command = Commands()
 

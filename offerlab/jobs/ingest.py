@@ -6,9 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlab.runtime import cached, local_frame
+from offerlab.runtime import cached, local_frame, materialize, union_all
 from offerlab.sources.feeds import QUARANTINE, Feed, open_feeds
 from offerlab.sources.layouts import Layout, malformed, well_formed
+from offerlab.sources.repairs import repaired
 from offerlab.sources.store import Commit, Store, Table
 
 _FILE_COUNTS = "feed string, file_id bigint, file_name string, n_lines bigint, n_bad bigint"
@@ -95,3 +96,14 @@ def file_report(store: Store, layout: Layout) -> DataFrame:
     return verdicts.join(loaded, "file_id", "left").selectExpr(
         *verdicts.columns, "n_bad = 0 AS accepted", "coalesce(count, 0) AS n_loaded"
     )
+
+
+def recover_lines(store: Store, layouts: Sequence[Layout]) -> DataFrame:
+    """Move the quarantined transaction lines that can be repaired to their typed tables, and return them."""
+    quarantine = store.read(QUARANTINE)
+    recovered = materialize(union_all(repaired(quarantine, layout) for layout in layouts))
+    with store.commit() as commit:
+        commit.replace(QUARANTINE, recovered.select("feed", "file_id", "line_no"))
+        for layout in layouts:
+            commit.append(typed_table(layout), recovered.where(F.col("feed") == layout.name))
+    return recovered

@@ -45,7 +45,8 @@ def start_ratings(store: Store, transactions: DataFrame) -> None:
 
 def upsert_ratings(commit: Commit, users: DataFrame, rerated: DataFrame) -> None:
     """Replace the rows of ``users`` by the result of ``add_purchases``."""
-    action = F.when(F.col("is_new"), "inserted").when(F.col("is_changed"), "updated").otherwise("unchanged")
+    is_new = F.col("earlier_rating").isNull()
+    action = F.when(is_new, "inserted").when(F.col("is_changed"), "updated").otherwise("unchanged")
     commit.replace(RATINGS, users, _stamped(commit, rerated.withColumn("action", action)))
 
 
@@ -65,4 +66,5 @@ def merge_feeds(store: Store, feeds: Sequence[Feed], strict: bool = False) -> No
 def read_ratings(store: Store) -> DataFrame:
     """The table, where ``action`` tells what the latest merge did to each pair."""
     is_latest = F.col("merged_in") == store.notes.get("ratings_merged_in")
-    return store.read(RATINGS).withColumn("action", F.when(is_latest, F.col("action")).otherwise("unchanged")).drop("merged_in")
+    action = F.when(is_latest, F.col("action")).otherwise("unchanged")
+    return store.read(RATINGS).withColumn("action", action).drop("merged_in")

@@ -13,7 +13,9 @@ from offerlab.defaults import OFFERS_PER_USER
 from offerlab.jobs.ingest import all_files
 from offerlab.jobs.ratings import export_ratings, rate_feed
 from offerlab.jobs.train import publish_model
-from offerlab.operators.offers import Recommender, candidate_items, requested_users, with_descriptions
+from offerlab.operators.candidates import candidate_items, requested_users
+from offerlab.operators.offers import with_descriptions
+from offerlab.operators.recommender import Recommender
 from offerlab.operators.selection import fit_best_rank
 from offerlab.runtime import materialize
 from offerlab.sources.exports import read_recommendations, write_recommendations

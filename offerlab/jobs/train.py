@@ -1,21 +1,25 @@
 """Jobs that produce or extend a saved model."""
 
-from dataclasses import asdict
+import logging
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 
 from offerlab.defaults import ITERATIONS
 from offerlab.jobs.ingest import all_files
-from offerlab.operators.equations import Objective, best_user_vectors
+from offerlab.operators.candidates import candidate_items
+from offerlab.operators.equations import Objective, best_item_vectors, best_user_vectors
 from offerlab.operators.model import FactorModel
-from offerlab.operators.ratings import latest_ratings, purchase_ratings
-from offerlab.operators.selection import fit_best_rank
-from offerlab.operators.training import start_training
+from offerlab.operators.ratings import bought_pairs, latest_ratings, purchase_ratings
+from offerlab.operators.selection import Trial, compare_rankings, fit_best_rank
+from offerlab.operators.training import fit, start_training
 from offerlab.runtime import materialize
 from offerlab.sources.feeds import Feed
-from offerlab.sources.models import USER_VECTORS, load_model, save_model
+from offerlab.sources.models import ITEM_VECTORS, USER_VECTORS, load_model, save_model
 from offerlab.sources.store import Store
 
+_log = logging.getLogger(__name__)
+
 
 def publish_model(store: Store, model: FactorModel) -> FactorModel:
     """Save the model, and return it as read from the store."""
@@ -59,3 +63,30 @@ def add_new_users(store: Store, transactions: DataFrame) -> DataFrame:
     with store.commit() as commit:
         commit.append(USER_VECTORS, vectors)
     return vectors
+
+
+def add_new_items(store: Store, transactions: DataFrame) -> DataFrame:
+    """Like ``add_new_users``, for the items that the saved model lacks and that its users have bought."""
+    model = load_model(store)
+    ratings = purchase_ratings(transactions).join(model.items, "item_id", "left_anti")
+    vectors = materialize(best_item_vectors(ratings, model.users, Objective(model.rank)))
+    with store.commit() as commit:
+        commit.append(ITEM_VECTORS, vectors)
+    return vectors
+
+
+def retrain_if_better(store: Store, history: DataFrame, later: DataFrame, min_gain: float = 0.01) -> list[Trial]:
+    """Retrain the saved model on ``history``, and replace it only if that foretells ``later`` purchases better.
+
+    The measure is the NDCG of the top ten over the users whom both models know, and it must rise by more than
+    the share ``min_gain``. Returns the trials of the saved and of the retrained model.
+    """
+    saved, ratings = load_model(store), materialize(purchase_ratings(history))
+    retrained = fit(ratings, Objective(saved.rank))
+    retrained = replace(retrained, users=materialize(retrained.users))
+    before, after = compare_rankings([saved, retrained], candidate_items(ratings), bought_pairs(later))
+    is_better = after.n_scored > 0 and after.value > before.value * (1 + min_gain)
+    _log.info("Retraining takes the NDCG of %d users from %s to %s", after.n_scored, before.value, after.value)
+    if is_better:
+        publish_model(store, retrained)
+    return [Trial(*before, chosen=not is_better), Trial(*after, chosen=is_better)]

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from offerlab.defaults import PLACEHOLDER_USER
 from offerlab.operators.model import FactorModel
-from offerlab.operators.offers import Recommender
 from offerlab.operators.ratings import bought_pairs
+from offerlab.operators.recommender import Recommender
 from offerlab.operators.scoring import ItemScorer
 from offerlab.runtime import materialize, union_all
 
 
 class Measure(NamedTuple):
-    """A mean over the ``n_scored`` held-out pairs that a model can score, or None without any."""
+    """A mean over the ``n_scored`` held-out pairs or users that a model can score, or None without any."""
 
     n_scored: int
     value: float | None

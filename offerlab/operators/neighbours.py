@@ -110,7 +110,8 @@ def _search_trees(units: DataFrame, n_users: int, trees: range, k: int, leaf_siz
         for tree in np.unique(tree_of):
             random = np.random.default_rng([seed, tree])
             for leaf in _leaves(vectors, np.flatnonzero(tree_of == tree), leaf_size, random):
-                yield pa.record_batch({"user_id": user_ids[leaf], "best": _search_leaf(user_ids[leaf], vectors[leaf], k)})
+                best = _search_leaf(user_ids[leaf], vectors[leaf], k)
+                yield pa.record_batch({"user_id": user_ids[leaf], "best": best})
 
     n_ranges = task_count(units.sparkSession, n_users * len(trees), *_ROWS_PER_RANGE)
     placed = units.mapInArrow(place_on_curves, "user_id bigint, features array<double>, tree bigint, key binary")

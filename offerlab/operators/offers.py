@@ -1,54 +1,11 @@
-"""From a model to offers: who is served, what may be offered, and what each customer gets."""
+"""From top items to offers, which carry the catalog's text instead of an item id."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlab.defaults import OFFERS_PER_USER, PLACEHOLDER_USER
-from offerlab.functions.shortlists import explode_shortlists
-from offerlab.functions.vectors import dot
-from offerlab.operators.model import FactorModel
-from offerlab.operators.numbering import with_row_index
-from offerlab.operators.ratings import bought_pairs, purchase_counts, purchases
-from offerlab.operators.scoring import ItemScorer
 from offerlab.runtime import union_all
 
 
-def requested_users(requests: DataFrame) -> DataFrame:
-    """Each non-null ``user_id`` once."""
-    return requests.where("user_id IS NOT NULL").select("user_id").distinct()
-
-
-def without_placeholder(rows: DataFrame) -> DataFrame:
-    """The rows of real cardholders."""
-    return rows.where(F.col("user_id") != PLACEHOLDER_USER)
-
-
-def candidate_items(transactions: DataFrame) -> DataFrame:
-    """The pool that all offers come from: every ``item_id`` that a real cardholder has bought."""
-    return without_placeholder(purchases(transactions)).select("item_id").distinct()
-
-
-def popularity(transactions: DataFrame) -> DataFrame:
-    """The pool, with each item's ``n_buyers`` and ``n_purchases``."""
-    return (
-        purchase_counts(without_placeholder(transactions))
-        .groupBy("item_id")
-        .agg(F.count("*").alias("n_buyers"), F.sum("n_purchases").alias("n_purchases"))
-    )
-
-
-def ranked_pool(transactions: DataFrame) -> DataFrame:
-    """``popularity`` with a ``position`` from 1 for the item with most buyers."""
-    ranked = with_row_index(popularity(transactions), [F.desc("n_buyers"), "item_id"])
-    return ranked.withColumn("position", F.expr("int(row_index + 1)")).drop("row_index")
-
-
-def most_popular(transactions: DataFrame, k: int = OFFERS_PER_USER) -> list[int]:
-    """The ids of the ``k`` pool items with most buyers, best first."""
-    leaders = popularity(transactions).orderBy(F.desc("n_buyers"), "item_id").take(k)
-    return [row.item_id for row in leaders]
-
-
 def describe(top: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the ``description``. An unlisted item drops out, and a repeated catalog id repeats its row."""
     return top.join(catalog.select("item_id", "description"), "item_id")
@@ -69,84 +26,6 @@ def as_offers(described: DataFrame) -> DataFrame:
     return described.selectExpr(*others, "description AS mcc", "score AS rating")
 
 
-class Recommender:
-    """A model and the pool of items (``candidate_items``) that it may offer.
-
-    The ``users`` of a call hold each ``user_id`` once; their other columns pass through. Left out, they
-    are all users of the model. A user without a vector gets nothing. There is no threshold on scores.
-    """
-
-    def __init__(self, model: FactorModel, pool: DataFrame, k: int = OFFERS_PER_USER):
-        if k < 1:
-            raise ValueError(f"The number of offers per user must be positive, not {k}")
-        self.model = model
-        self.k = k
-        self._scorer = ItemScorer(model.items.join(pool, "item_id", "left_semi"))
-
-    def _vectors(self, users: DataFrame | None) -> DataFrame:
-        return self.model.users if users is None else self.model.users.join(users, "user_id")
-
-    def _shortlists(self, users: DataFrame | None, unseen_in: DataFrame | None) -> DataFrame:
-        if users is not None and unseen_in is not None:
-            unseen_in = bought_pairs(unseen_in).join(users, "user_id", "left_semi")
-        return self._scorer.shortlists(self._vectors(users), self.k, excluded=unseen_in)
-
-    def top(self, users: DataFrame | None = None, unseen_in: DataFrame | None = None) -> DataFrame:
-        """Rows (user_id, position, item_id, score), leaving out what the user bought in ``unseen_in``."""
-        return explode_shortlists(self._shortlists(users, unseen_in), "item_id")
-
-    def lists(self, users: DataFrame | None = None, unseen_in: DataFrame | None = None) -> DataFrame:
-        """Like ``top``, as one row per user with the ids of their top ``items``, best first."""
-        return self._shortlists(users, unseen_in).withColumn("items", F.col("best.id")).drop("best")
-
-    def offers(self, users: DataFrame | None, catalog: DataFrame) -> DataFrame:
-        """Rows (user_id, mcc, rating). Items are chosen first and described afterwards."""
-        return as_offers(describe(self.top(users), catalog))
-
-    def full_ranking(self, users: DataFrame) -> DataFrame:
-        """Like ``top``, for the whole pool."""
-        return self._scorer.rank_all(self._vectors(users))
-
-    def top_or_popular(self, users: DataFrame, popular: list[int]) -> DataFrame:
-        """``top`` with a ``source``: users without a vector get the ``popular`` ids, unscored."""
-        fallback = F.posexplode(F.lit(popular).cast("array<bigint>"))
-        unknown = users.join(self.model.users, "user_id", "left_anti").select("user_id", fallback)
-        return union_all(
-            [
-                self.top(users).selectExpr("user_id", "position", "item_id", "'model' AS source", "score"),
-                unknown.selectExpr(
-                    "user_id", "pos + 1 AS position", "col AS item_id", "'popular' AS source", "NULL AS score"
-                ),
-            ]
-        )
-
-    def audiences(self, transactions: DataFrame, size: int) -> DataFrame:
-        """For each item, the ``size`` best-scored of its ``n_prospects``: cardholders who have not bought it."""
-        best = self._scorer.top_users(without_placeholder(self.model.users), size, bought_pairs(transactions))
-        return best.selectExpr("item_id", "position", "user_id", "score", "n_eligible AS n_prospects")
-
-
-def explain(top: DataFrame, ratings: DataFrame, model: FactorModel) -> DataFrame:
-    """For each top item, whether it is ``already_bought`` and which other rated item speaks most for it.
-
-    A rated item's ``support`` is its rating times the dot product of both items' vectors. Each rating
-    meets only its user's few top items, so the work grows in line with the ratings.
-    """
-    offered = top.join(model.items.selectExpr("item_id", "features AS offered"), "item_id")
-    history = ratings.join(model.items, "item_id").selectExpr("user_id", "item_id AS rated_id", "rating", "features")
-    weighed = offered.join(history, "user_id", "left").withColumn(
-        "support", F.col("rating") * dot("offered", "features", model.rank)
-    )
-    strongest = F.expr("min(struct(-support, rated_id, support)) FILTER (WHERE rated_id != item_id)")
-    return (
-        weighed.groupBy("user_id", "position", "item_id")
-        .agg(F.expr("max(rated_id <=> item_id) AS already_bought"), strongest.alias("because"))
-        .selectExpr(
-            "user_id", "position", "item_id", "already_bought", "because.rated_id AS because_item_id", "because.support"
-        )
-    )
-
-
 def compare_offers(users: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """Per user, how many distinct texts a change from ``old`` to their ``new`` offers keeps, adds and drops."""
     marks = [

@@ -39,8 +39,8 @@ def purchase_ratings(transactions: DataFrame) -> DataFrame:
 def add_purchases(counts: DataFrame, new_counts: DataFrame) -> DataFrame:
     """Rate all pairs of the users in ``new_counts`` again, on top of their earlier ``counts``.
 
-    ``is_new`` marks a first purchase of the item. ``is_changed`` marks pairs whose count grew or whose
-    user gained an item, which lowers all of that user's other ratings.
+    ``earlier_rating`` is null for a first purchase of the item. ``is_changed`` marks pairs whose count grew
+    or whose user gained an item, which lowers all of that user's other ratings.
     """
     earlier = counts.join(new_counts.select("user_id"), "user_id", "left_semi")
     totals = (
@@ -50,9 +50,15 @@ def add_purchases(counts: DataFrame, new_counts: DataFrame) -> DataFrame:
         .groupBy("user_id", "item_id")
         .agg(F.sum("n_purchases").alias("n_purchases"), F.sum("n_before").alias("n_before"))
     )
-    is_new = F.col("n_before") == 0
-    is_changed = F.expr("n_purchases > n_before") | F.max(is_new).over(Window.partitionBy("user_id"))
-    return rate(totals).withColumns({"is_new": is_new, "is_changed": is_changed}).drop("n_before")
+    n_items_before = F.count_if(F.col("n_before") > 0).over(Window.partitionBy("user_id"))
+    return rate(totals.withColumn("n_items_before", n_items_before)).selectExpr(
+        "user_id",
+        "item_id",
+        "n_purchases",
+        "rating",
+        "IF(n_before > 0, n_before / n_items_before, NULL) AS earlier_rating",
+        "n_purchases > n_before OR n_items > n_items_before AS is_changed",
+    )
 
 
 def net_ratings(transactions: DataFrame) -> DataFrame:

@@ -15,13 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlab.functions.arrays import best_cells, dot_table, places_in_runs, slices, to_matrix, unnest
-from offerlab.functions.shortlists import (
-    SHORTLIST,
-    explode_shortlists,
-    merged_shortlist,
-    shortlist_rows,
-    to_shortlists,
-)
+from offerlab.functions.shortlists import SHORTLIST, explode_shortlists, merged_shortlist, shortlist_rows, to_shortlists
 from offerlab.runtime import collect_within, materialize, max_broadcast_items, task_count
 
 # Scores held at once, few enough to stay in the processor's cache.

@@ -8,10 +8,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from offerlab.defaults import ITERATIONS, RANKS, SEED
+from offerlab.operators.candidates import candidate_items, most_popular, without_placeholder
 from offerlab.operators.equations import Objective
-from offerlab.operators.evaluation import Measure, held_out_recall, hits_against_popular, mean_squared_error
+from offerlab.operators.evaluation import (
+    Measure,
+    held_out_recall,
+    hits_against_popular,
+    mean_squared_error,
+    ranking_metrics,
+)
 from offerlab.operators.model import FactorModel
-from offerlab.operators.offers import Recommender, candidate_items, most_popular, without_placeholder
+from offerlab.operators.recommender import Recommender
 from offerlab.operators.splits import counts_around, subsets, with_subset
 from offerlab.operators.training import fit, fit_each
 from offerlab.runtime import cached, map_concurrently, materialize
@@ -40,6 +47,19 @@ def compare_errors(models: Sequence[FactorModel], held_out: DataFrame) -> list[T
     return judge(map_concurrently(held_out.sparkSession, lambda model: mean_squared_error(model, held_out), models))
 
 
+def compare_rankings(models: Sequence[FactorModel], pool: DataFrame, relevant: DataFrame) -> list[Measure]:
+    """Each model's NDCG for distinct ``relevant`` pairs, over the same users: those whom every model knows."""
+    for model in models:
+        relevant = relevant.join(model.users, "user_id", "left_semi")
+    pool, relevant = map_concurrently(pool.sparkSession, materialize, [pool, relevant])
+
+    def measure(model: FactorModel) -> Measure:
+        recommender = Recommender(model, pool)
+        return Measure(*ranking_metrics(recommender, relevant).select("n_users", f"ndcg_at_{recommender.k}").first())
+
+    return map_concurrently(pool.sparkSession, measure, models)
+
+
 def search_ranks(
     split: DataFrame, ranks: Sequence[int] = RANKS, iterations: int = ITERATIONS, seed: int = SEED
 ) -> list[Trial]:

@@ -1,6 +1,7 @@
 """What several queries start from."""
 
-from offerlab.operators.offers import Recommender, candidate_items
+from offerlab.operators.candidates import candidate_items
+from offerlab.operators.recommender import Recommender
 from offerlab.runtime import scratch_folder
 from offerlab.sources.offer_store import OfferStore
 from offerlab.sources.store import Store

@@ -3,6 +3,8 @@
 The SQL favours the plainest reading over speed: it pairs every user with every item where Spark does not.
 """
 
+from functools import partial
+
 PURCHASES = """
 purchases AS (SELECT * FROM card_transactions WHERE user_id IS NOT NULL AND item_id IS NOT NULL)
 """
@@ -77,10 +79,10 @@ def _date(position: int) -> str:
 
 
 def _transactions(feed: str, n_fields: int, name: int, item: int, category: int) -> str:
-    """``<feed>_judged`` holds all lines with their ``reason``, and ``<feed>_rows`` the well-formed ones."""
+    """``<feed>_judged`` holds all ``<feed>_lines`` with their ``reason``, and ``<feed>_rows`` the well-formed ones."""
     return f"""
 {feed}_judged AS (
-    SELECT '{feed}' AS feed, file_id, line_no, raw_line, {_id(0)} AS user_id, fields[{name + 1}] AS last_name,
+    SELECT '{feed}' AS feed, * EXCLUDE (fields), {_id(0)} AS user_id, fields[{name + 1}] AS last_name,
            fields[{name + 2}] AS first_initial, fields[{name + 3}] AS memo, {_decimal(name + 3)} AS amount,
            fields[{name + 5}] AS vendor, {_date(name + 5)} AS txn_date, {_id(item)} AS item_id,
            fields[{category + 1}] AS category,
@@ -93,8 +95,11 @@ def _transactions(feed: str, n_fields: int, name: int, item: int, category: int)
 """
 
 
-WIDE_ROWS = _transactions("wide", n_fields=13, name=4, item=12, category=11)
-COMPACT_ROWS = _transactions("compact", n_fields=9, name=1, item=7, category=8)
+as_wide = partial(_transactions, n_fields=13, name=4, item=12, category=11)
+as_compact = partial(_transactions, n_fields=9, name=1, item=7, category=8)
+
+WIDE_ROWS = as_wide("wide")
+COMPACT_ROWS = as_compact("compact")
 
 RATING_ROWS = f"""
 rating_rows AS (

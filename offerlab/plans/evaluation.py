@@ -5,6 +5,7 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlab.operators.candidates import candidate_items
 from offerlab.operators.equations import Objective, model_loss
 from offerlab.operators.evaluation import (
     agreement,
@@ -16,8 +17,8 @@ from offerlab.operators.evaluation import (
     take_up,
 )
 from offerlab.operators.model import FactorModel
-from offerlab.operators.offers import Recommender, candidate_items
 from offerlab.operators.ratings import bought_pairs, purchase_ratings
+from offerlab.operators.recommender import Recommender
 from offerlab.operators.selection import compare_errors
 from offerlab.operators.splits import subsets, with_subset
 from offerlab.plans.common import serving_recommender

@@ -1,15 +1,6 @@
 """What the queries of ``evaluation`` return, in DuckDB SQL."""
 
-from offerlab.plans.common_sql import (
-    COMPACT_ROWS,
-    IS_HELD_OUT,
-    MODEL_RANKS,
-    RANKED,
-    RATINGS,
-    SCORES,
-    WIDE_ROWS,
-    dot,
-)
+from offerlab.plans.common_sql import COMPACT_ROWS, IS_HELD_OUT, MODEL_RANKS, RANKED, RATINGS, SCORES, WIDE_ROWS, dot
 
 _HELD_OUT = f"{RATINGS}, held_out AS (FROM ratings WHERE {IS_HELD_OUT})"
 

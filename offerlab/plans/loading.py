@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlab.jobs.catalog import MERGED_CATALOG, merge_edition, start_catalog
 from offerlab.jobs.history import append_feeds, control_totals, start_history
-from offerlab.jobs.ingest import check_feeds, file_report, load_feed, load_whole_files, typed_table
+from offerlab.jobs.ingest import check_feeds, file_report, load_feed, load_whole_files, recover_lines, typed_table
 from offerlab.plans.common import scratch_store
 from offerlab.sources.feeds import QUARANTINE
 from offerlab.sources.layouts import CATALOG, COMPACT, RATING, WIDE, Layout
@@ -45,6 +45,14 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(QUARANTINE).drop("file_name")
 
 
+def repair_quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the quarantined purchases whose fault has only one reading, such as semicolons or an ISO date."""
+    data = Warehouse(spark, folder)
+    store = scratch_store(data, "repairs")
+    check_feeds(store, [data.feed(WIDE), data.feed(COMPACT)])
+    return recover_lines(store, [WIDE, COMPACT])
+
+
 def load_files_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
     """Load only flawless transaction files, and report the first malformed line of each refused one."""
     data = Warehouse(spark, folder)

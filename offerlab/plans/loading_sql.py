@@ -1,6 +1,14 @@
 """What the queries of ``loading`` return, in DuckDB SQL."""
 
-from offerlab.plans.common_sql import CATALOG_ROWS, COMPACT_ROWS, RATING_ROWS, TRANSACTION_COLUMNS, WIDE_ROWS
+from offerlab.plans.common_sql import (
+    CATALOG_ROWS,
+    COMPACT_ROWS,
+    RATING_ROWS,
+    TRANSACTION_COLUMNS,
+    WIDE_ROWS,
+    as_compact,
+    as_wide,
+)
 
 INGEST_WIDE_TRANSACTIONS = f"WITH {WIDE_ROWS} SELECT * FROM wide_rows"
 
@@ -16,6 +24,41 @@ SELECT feed, file_id, line_no, reason, raw_line
 FROM (FROM wide_judged UNION ALL FROM compact_judged) WHERE reason IS NOT NULL
 """
 
+
+def _rewritten(feed: str, amount: int, day: int, item: int, other_layout: str) -> str:
+    """``new_<feed>_lines`` holds each malformed line once per repair. Fields count from 1 here."""
+
+    def in_fields(places: str, pattern: str, replacement: str) -> str:
+        changed = f"if(place IN ({places}), regexp_replace(field, '{pattern}', '{replacement}'), field)"
+        return f"array_to_string(list_transform(f, lambda field, place: {changed}), ',')"
+
+    return rf"""
+new_{feed}_lines AS (
+    SELECT file_id, line_no, unnest(range(6)) AS attempt,
+           unnest(['semicolons', 'other_layout', 'quoted_comma', 'dollar_sign', 'iso_date', 'decimal_id']) AS repair,
+           unnest([
+               if(len(f) = 1, replace(raw_line, ';', ','), raw_line),
+               {other_layout},
+               regexp_replace(raw_line, ',"([^",]*),( [^",]*|[0-9]{{3}}[.][0-9]+)"(,|$)', ',\1\2\3'),
+               {in_fields(amount, r"^ *(-?)[$]", r"\1")},
+               {in_fields(day, r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([T ]|$)", r"\2/\3/\1 ")},
+               {in_fields(f"1, {item}", r"^([0-9]{1,15})[.]0+$", r"\1")}
+           ]) AS raw_line
+    FROM (SELECT *, string_split(raw_line, ',') AS f FROM {feed}_judged WHERE reason IS NOT NULL)
+)"""
+
+
+_COMPACT_AS_WIDE = "if(len(f) = 9, array_to_string([f[1], '', '', ''] || f[2:7] || ['', f[9], f[8]], ','), raw_line)"
+_WIDE_AS_COMPACT = "if(len(f) = 13, array_to_string([f[1]] || f[5:10] || [f[13], f[12]], ','), raw_line)"
+
+REPAIR_QUARANTINED_LINES = f"""
+WITH {WIDE_ROWS}, {_rewritten("wide", 8, 10, 13, _COMPACT_AS_WIDE)}, {as_wide("new_wide")},
+{COMPACT_ROWS}, {_rewritten("compact", 5, 7, 8, _WIDE_AS_COMPACT)}, {as_compact("new_compact")}
+SELECT replace(feed, 'new_', '') AS feed, file_id, line_no, repair, {TRANSACTION_COLUMNS}
+FROM (FROM new_wide_judged UNION ALL FROM new_compact_judged) WHERE reason IS NULL
+QUALIFY attempt = min(attempt) OVER (PARTITION BY feed, file_id, line_no)
+"""
+
 LOAD_FILES_ALL_OR_NOTHING = f"""
 WITH {WIDE_ROWS}
 SELECT file_id, count(*) AS n_lines, count(reason) AS n_bad,

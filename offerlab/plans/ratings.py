@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlab.jobs.ratings import export_ratings, merge_feeds, read_ratings, start_ratings
+from offerlab.operators.candidates import ranked_pool
 from offerlab.operators.numbering import dense_ids
-from offerlab.operators.offers import ranked_pool
 from offerlab.operators.ratings import net_ratings, purchase_counts, purchase_ratings, purchases, rate, recency_ratings
 from offerlab.operators.splits import temporal_split, with_subset
 from offerlab.plans.common import scratch_store

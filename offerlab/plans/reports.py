@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlab.operators.audits import catalog_faults, name_conflicts, offer_faults, readiness, repeats
+from offerlab.operators.candidates import without_placeholder
 from offerlab.operators.co_purchases import co_purchases
-from offerlab.operators.offers import without_placeholder
 from offerlab.operators.profiles import buyer_sketches, customer_profiles, mix_drift, rating_quantiles, reach
 from offerlab.operators.ratings import bought_pairs, purchase_ratings
 from offerlab.plans.common import scratch_store

@@ -2,17 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerlab.operators.candidates import most_popular, requested_users, without_placeholder
 from offerlab.operators.co_purchases import affinity_offers
 from offerlab.operators.neighbours import similar_items, similar_users
-from offerlab.operators.offers import (
-    compare_offers,
-    describe,
-    explain,
-    most_popular,
-    requested_users,
-    without_placeholder,
-)
+from offerlab.operators.offers import compare_offers, describe
 from offerlab.operators.ratings import purchase_ratings
+from offerlab.operators.recommender import explain
 from offerlab.operators.segments import segment_users
 from offerlab.plans.common import scratch_store, serving_recommender
 from offerlab.runtime import materialize

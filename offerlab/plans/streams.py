@@ -11,14 +11,9 @@ from offerlab.sources.warehouse import Warehouse
 from offerlab.streaming.ingest import StreamLoader
 from offerlab.streaming.offers import retire_bought, serve_requests
 from offerlab.streaming.online import learn_online
-from offerlab.streaming.purchases import (
-    FIRST_PURCHASES,
-    WEEKLY_COUNTS,
-    count_weekly,
-    maintain_ratings,
-    spot_first_purchases,
-)
+from offerlab.streaming.purchases import FIRST_PURCHASES, maintain_ratings, spot_first_purchases
 from offerlab.streaming.replay import replay
+from offerlab.streaming.weekly import WEEKLY_COUNTS, count_weekly
 
 
 def _timed_pairs(data: Warehouse) -> DataFrame:

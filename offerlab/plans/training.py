@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlab.defaults import ITERATIONS, RANKS
-from offerlab.jobs.train import add_new_users, publish_model, train_on_rating_files, train_resumably
+from offerlab.jobs.train import (
+    add_new_items,
+    add_new_users,
+    publish_model,
+    retrain_if_better,
+    train_on_rating_files,
+    train_resumably,
+)
 from offerlab.operators.equations import Objective
 from offerlab.operators.model import FactorModel
 from offerlab.operators.ratings import purchase_ratings
@@ -16,7 +23,7 @@ from offerlab.operators.training import converge, fit, start_training
 from offerlab.plans.common import scratch_store
 from offerlab.plans.ratings import HOLDOUT_START
 from offerlab.runtime import local_frame, materialize
-from offerlab.sources.layouts import RATING
+from offerlab.sources.layouts import RATING, WIDE
 from offerlab.sources.store import Store
 from offerlab.sources.warehouse import Warehouse
 
@@ -33,6 +40,12 @@ def _elements(vectors: DataFrame, *keys: str) -> DataFrame:
     return vectors.select(*keys, F.posexplode("features")).selectExpr(*keys, "pos + 1 AS dim", "col AS value")
 
 
+def _copy_of_model(data: Warehouse) -> Store:
+    store = scratch_store(data, "model")
+    publish_model(store, data.model())
+    return store
+
+
 def train_implicit_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit a model of rank 10 to the whole purchase history, save it, and return its vectors."""
     data = Warehouse(spark, folder)
@@ -94,6 +107,18 @@ def train_until_converged(
 def fold_in_new_users(spark: SparkSession, folder: str) -> DataFrame:
     """Add the customers whom the serving model lacks to a copy of it, and return their vectors."""
     data = Warehouse(spark, folder)
-    store = scratch_store(data, "model")
-    publish_model(store, data.model())
-    return _elements(add_new_users(store, data.transactions), "user_id")
+    return _elements(add_new_users(_copy_of_model(data), data.transactions), "user_id")
+
+
+def fold_in_new_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the categories that the serving model lacks to a copy of it, so that they can be offered at once."""
+    data = Warehouse(spark, folder)
+    return _elements(add_new_items(_copy_of_model(data), data.transactions), "item_id")
+
+
+def promote_retrained_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain a copy of the serving model, and keep the result only if it foretells the wide files better."""
+    data = Warehouse(spark, folder)
+    trials = retrain_if_better(_copy_of_model(data), data.transactions, data.arrivals(WIDE, "user_id", "item_id"))
+    rows = [(name, *trial) for name, trial in zip(("serving", "retrained"), trials, strict=True)]
+    return local_frame(spark, rows, "model string, n_users bigint, ndcg_at_10 double, chosen boolean")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from offerlab.operators.offers import Recommender, describe
+from offerlab.operators.offers import describe
+from offerlab.operators.recommender import Recommender
 from offerlab.sources.offer_store import OFFERS, OfferStore, replace_offers
 from offerlab.sources.store import Commit
 from offerlab.streaming.batches import into_store
@@ -29,6 +30,7 @@ def retire_bought(transactions: DataFrame, store: OfferStore, catalog: DataFrame
     """Remove an offer once its holder pays a positive amount for an item that the catalog describes so."""
 
     def retire(commit: Commit, pairs: DataFrame) -> None:
-        commit.replace(OFFERS, describe(pairs.distinct(), catalog.distinct()).selectExpr("user_id", "description AS mcc"))
+        bought = describe(pairs.distinct(), catalog.distinct())
+        commit.replace(OFFERS, bought.selectExpr("user_id", "description AS mcc"))
 
     return into_store(transactions.where("amount > 0").select("user_id", "item_id"), store, "retirements", retire)

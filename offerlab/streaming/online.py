@@ -10,6 +10,9 @@ starting scores stand in for them. That ties each item to its starting vector, i
 first and less as more users wake, so that a small first batch cannot wreck the model.
 """
 
+from functools import partial
+from operator import add
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,17 +21,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from offerlab.functions.vectors import dot_with
 from offerlab.jobs.ingest import PAIR_COLUMNS
 from offerlab.jobs.ratings import RATINGS, upsert_ratings
-from offerlab.operators.equations import (
-    Objective,
-    best_user_vectors,
-    gram_matrix,
-    normal_equations,
-    solve_equations,
-)
+from offerlab.operators.candidates import candidate_items
+from offerlab.operators.equations import Objective, best_user_vectors, gram_matrix, normal_equations, solve_equations
 from offerlab.operators.model import FactorModel
-from offerlab.operators.offers import Recommender, candidate_items
 from offerlab.operators.ratings import add_purchases, purchase_counts, purchases
-from offerlab.runtime import map_concurrently, materialize
+from offerlab.operators.recommender import Recommender
+from offerlab.runtime import cached, map_concurrently, materialize, union_all
 from offerlab.sources.models import ITEM_VECTORS, USER_VECTORS, load_model, save_model
 from offerlab.sources.offer_store import OfferStore, replace_offers
 from offerlab.sources.store import Commit, Table
@@ -39,7 +37,9 @@ ITEM_EQUATIONS = Table("item_equations", "item_id bigint, n_ratings bigint, term
 POOL = Table("pool", "item_id bigint")
 
 
-def learn_online(transactions: DataFrame, store: OfferStore, start: FactorModel, catalog: DataFrame) -> DataStreamWriter:
+def learn_online(
+    transactions: DataFrame, store: OfferStore, start: FactorModel, catalog: DataFrame
+) -> DataStreamWriter:
     """Keep a model and its offers current in ``store``. ``start`` is used only when the store is new."""
     if not store.has(ANCHORS):
         with store.commit() as commit:
@@ -51,63 +51,76 @@ def learn_online(transactions: DataFrame, store: OfferStore, start: FactorModel,
     return into_store(pairs, store, "online_model", lambda commit, batch: _learn(commit, batch, catalog))
 
 
-def _overlay(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
-    """The ``new`` vectors, and the ``old`` ones that they do not replace."""
-    both = new.join(old.withColumnRenamed("features", "old"), key, "full")
-    return materialize(both.selectExpr(key, "coalesce(features, old) AS features"))
+def _learn(commit: Commit, batch: DataFrame, catalog: DataFrame) -> None:
+    store, model = commit.store, load_model(commit.store)
+    with cached(purchase_counts(batch)) as counts:
+        inputs = [
+            add_purchases(store.read(RATINGS), counts),
+            model.users.join(counts, "user_id", "left_semi"),
+            store.read(POOL).unionByName(candidate_items(counts)).distinct(),
+        ]
+        ratings, earlier_users, pool = map_concurrently(store.spark, materialize, inputs)
+    upsert_ratings(commit, ratings.select("user_id").distinct(), ratings)
+    commit.overwrite(POOL, pool)
+
+    users = _update_users(commit, model, ratings, earlier_users)
+    items = _update_items(commit, model, ratings.join(users, "user_id"))
+    learned = FactorModel(model.rank, users.select("user_id", "features"), items)
+    replace_offers(commit, users, Recommender(learned, pool).offers(None, catalog))
 
 
-def _learn(commit: Commit, batch: DataFrame, catalog: DataFrame) -> None:
-    store = commit.store
-    model = load_model(store)
-    objective = Objective(model.rank)
-    active = batch.select("user_id").distinct()
-    old_ratings, old_users, pool = map_concurrently(
-        store.spark,
-        materialize,
-        [
-            store.read(RATINGS).join(active, "user_id", "left_semi"),
-            model.users.join(active, "user_id", "left_semi"),
-            store.read(POOL).unionByName(candidate_items(batch)).distinct(),
-        ],
+def _update_users(commit: Commit, model: FactorModel, ratings: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Solve the batch's users, and return their new ``features`` beside their ``earlier_features``.
+
+    Whoever has bought only items without a vector keeps the vector that they had, if any.
+    """
+    users = materialize(
+        ratings.groupBy("user_id")
+        .agg(F.expr("count(earlier_rating) = 0 AS was_dormant"))
+        .join(earlier.withColumnRenamed("features", "earlier_features"), "user_id", "left")
+        .join(best_user_vectors(ratings, model.items, Objective(model.rank)), "user_id", "left")
+        .withColumn("features", F.coalesce("features", "earlier_features"))
+        .where("features IS NOT NULL")
     )
-    ratings = materialize(add_purchases(old_ratings, purchase_counts(batch)))
-    upsert_ratings(commit, active, ratings)
-    commit.overwrite(POOL, pool)
+    commit.replace(USER_VECTORS, users.select("user_id"), users)
 
-    # Whoever has bought only items without a vector keeps the vector that they had, if any.
-    users = _overlay(best_user_vectors(ratings, model.items, objective), old_users, "user_id")
-    commit.replace(USER_VECTORS, active, users)
+    replaced = users.selectExpr("earlier_features AS features", "was_dormant")
+    added, removed, woken = map_concurrently(
+        users.sparkSession, partial(gram_matrix, rank=model.rank), [users, replaced, replaced.where("was_dormant")]
+    )
+    commit.notes["user_gram"] = (commit.notes["user_gram"] + added - removed).tolist()
+    commit.notes["dormant_gram"] = (commit.notes["dormant_gram"] - woken).tolist()
+    return users
 
-    woken = old_users.join(old_ratings, "user_id", "left_anti")
-    now, before, awake = map_concurrently(store.spark, lambda side: gram_matrix(side, model.rank), [users, old_users, woken])
-    user_gram, dormant_gram = commit.notes["user_gram"] + now - before, commit.notes["dormant_gram"] - awake
-    commit.notes.update(user_gram=user_gram.tolist(), dormant_gram=dormant_gram.tolist())
 
-    equations = _updated_equations(
-        store.read(ITEM_EQUATIONS),
-        added=normal_equations(ratings.join(users, "user_id"), "item_id", objective),
-        removed=normal_equations(old_ratings.join(old_users, "user_id"), "item_id", objective),
+def _update_items(commit: Commit, model: FactorModel, rated: DataFrame) -> DataFrame:
+    """Swap what the batch's users add to the items' equations, solve those, and return all item vectors."""
+    objective = Objective(model.rank)
+    before = rated.selectExpr("item_id", "earlier_rating AS rating", "earlier_features AS features").dropna()
+    equations = _swapped(
+        commit.store.read(ITEM_EQUATIONS),
+        removed=normal_equations(before, "item_id", objective),
+        added=normal_equations(rated, "item_id", objective),
     )
     commit.overwrite(ITEM_EQUATIONS, equations)
-    anchored = _anchored(equations, store.read(ANCHORS), dormant_gram)
-    items = _overlay(solve_equations(anchored, "item_id", user_gram, objective.penalty), model.items, "item_id")
-    commit.overwrite(ITEM_VECTORS, items)
 
-    replace_offers(commit, users, Recommender(FactorModel(model.rank, users, items), pool).offers(None, catalog))
+    anchored = _anchored(equations, commit.store.read(ANCHORS), commit.notes["dormant_gram"])
+    solved = solve_equations(anchored, "item_id", np.array(commit.notes["user_gram"]), objective.penalty)
+    items = materialize(solved.unionByName(model.items.join(equations, "item_id", "left_anti")))
+    commit.overwrite(ITEM_VECTORS, items)
+    return items
 
 
-def _updated_equations(stored: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+def _swapped(equations: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
     negated = removed.selectExpr("item_id", "-n_ratings AS n_ratings", "transform(terms, term -> -term) AS terms")
-    parts = stored.unionByName(added).unionByName(negated).groupBy("item_id")
+    parts = union_all([equations, negated, added]).groupBy("item_id")
     total = "aggregate(slice(parts, 2, 2), parts[0], (sums, part) -> zip_with(sums, part, (a, b) -> a + b))"
     summed = parts.agg(F.sum("n_ratings").alias("n_ratings"), F.collect_list("terms").alias("parts"))
     return materialize(summed.selectExpr("item_id", "n_ratings", f"{total} AS terms"))
 
 
-def _anchored(equations: DataFrame, anchors: DataFrame, dormant_gram: np.ndarray) -> DataFrame:
+def _anchored(equations: DataFrame, anchors: DataFrame, dormant_gram: list[list[float]]) -> DataFrame:
     """Add the dormant users' pull, their Gram matrix times the anchor, to each right-hand side."""
-    rank = len(dormant_gram)
     pulls = [F.coalesce(dot_with("features", row), F.lit(0.0)) for row in dormant_gram]
-    padded = F.concat(F.array_repeat(F.lit(0.0), F.size("terms") - rank), F.array(*pulls))
-    return equations.join(anchors, "item_id", "left").withColumn("terms", F.zip_with("terms", padded, lambda a, b: a + b))
+    padded = F.concat(F.array_repeat(F.lit(0.0), F.size("terms") - len(pulls)), F.array(*pulls))
+    return equations.join(anchors, "item_id", "left").withColumn("terms", F.zip_with("terms", padded, add))

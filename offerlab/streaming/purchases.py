@@ -1,4 +1,4 @@
-"""Tables that follow a stream of purchases: ratings, weekly counts and first purchases."""
+"""Tables per user and item that follow a stream of purchases: ratings and first purchases."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,16 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from offerlab.jobs.ingest import PAIR_COLUMNS
 from offerlab.jobs.ratings import merge_purchases
 from offerlab.operators.ratings import purchases
-from offerlab.runtime import cached
 from offerlab.sources.store import Commit, Store, Table
 from offerlab.streaming.batches import into_store
 
-WEEKLY_COUNTS = Table(
-    "weekly_counts", "item_id bigint, week_start date, n_rows bigint, n_transactions bigint, n_late bigint"
-)
-# A transaction has a second row if it first came late and a copy that was on time turned up afterwards.
-SEEN_TRANSACTIONS = Table("seen_transactions", "digest binary, on_time boolean, month date", partition_by="month")
-
 FIRST_PURCHASES = Table(
     "first_purchases",
     "user_id bigint, item_id bigint, file_id bigint, line_no bigint, txn_date date, vendor string, new_user boolean",
@@ -30,84 +23,26 @@ def maintain_ratings(transactions: DataFrame, store: Store) -> DataStreamWriter:
     return into_store(purchases(transactions).select(*PAIR_COLUMNS), store, "ratings", merge_purchases)
 
 
-def count_weekly(transactions: DataFrame, store: Store, late_after_days: int = 7) -> DataStreamWriter:
-    """Keep ``WEEKLY_COUNTS`` per item and week of purchase, correcting old weeks when late rows come.
-
-    Rows that differ only in ``received_at`` are copies of one transaction, which is late if all of them
-    are. Copies are recognised by a SHA-256 digest, and a batch looks only at the digests of its own months.
-    """
-    # Adding zero turns -0.0 into 0.0, which it equals but does not print like.
-    content = [
-        (F.col(name) + 0.0).alias(name) if name == "amount" else name
-        for name in transactions.columns
-        if name != "received_at"
-    ]
-    copies = transactions.where("item_id IS NOT NULL AND txn_date IS NOT NULL").select(
-        "item_id",
-        F.trunc("txn_date", "week").alias("week_start"),
-        F.trunc("txn_date", "month").alias("month"),
-        F.unhex(F.sha2(F.to_json(F.struct(*content)), 256)).alias("digest"),
-        (F.datediff(F.col("received_at").cast("date"), "txn_date") <= late_after_days).alias("on_time"),
-    )
-    return into_store(copies, store, "weekly_counts", _add_to_weeks)
-
-
-def _add_to_weeks(commit: Commit, copies: DataFrame) -> None:
-    months = [row.month for row in copies.select("month").distinct().collect()]
-    seen = (
-        commit.store.read(SEEN_TRANSACTIONS)
-        .where(F.col("month").isin(months))
-        .join(copies, "digest", "left_semi")
-        .selectExpr("digest", "on_time AS was_on_time")
-    )
-    transactions = (
-        copies.unionByName(seen, allowMissingColumns=True)
-        .groupBy("digest")
-        .agg(
-            F.count("on_time").alias("n_rows"),
-            *(F.max(name).alias(name) for name in ("item_id", "week_start", "month", "on_time", "was_on_time")),
-        )
-        .withColumns({"is_new": F.expr("was_on_time IS NULL"), "is_excused": F.expr("on_time AND was_on_time <=> false")})
-    )
-    with cached(transactions):
-        changes = transactions.selectExpr(
-            "item_id",
-            "week_start",
-            "n_rows",
-            "bigint(is_new) AS n_transactions",
-            "bigint(is_new AND NOT on_time) - bigint(is_excused) AS n_late",
-        )
-        weeks = changes.unionByName(commit.store.read(WEEKLY_COUNTS)).groupBy("item_id", "week_start")
-        commit.overwrite(WEEKLY_COUNTS, weeks.agg(*(F.sum(name).alias(name) for name in changes.columns[2:])))
-        commit.append(SEEN_TRANSACTIONS, transactions.where("is_new OR is_excused").hint("rebalance", "month"))
-        commit.wait()
-
-
 def spot_first_purchases(rows: DataFrame, store: Store, history: DataFrame) -> DataStreamWriter:
     """Keep ``FIRST_PURCHASES``: the earliest typed row of each pair that ``history`` does not have.
 
-    A late row with an earlier day takes the place of the one listed. The history is reduced to its
-    distinct pairs once, when the store is new.
+    The stream's state is each pair's earliest row so far, so a late row with an earlier day takes the place
+    of the one listed. The history is reduced to its distinct pairs once, when the store is new.
     """
     if not store.has(KNOWN_PAIRS):
         with store.commit() as commit:
             commit.overwrite(KNOWN_PAIRS, history.where("user_id IS NOT NULL").select(*PAIR_COLUMNS).distinct())
-    needed = rows.select(*PAIR_COLUMNS, "file_id", "line_no", "txn_date", "vendor")
-    return into_store(needed, store, "first_purchases", _upsert_firsts)
+    earliest = F.min(F.struct("txn_date", "file_id", "line_no", "vendor")).alias("earliest")
+    # The key is one struct because Spark 4.1 cannot cache a batch that is sorted by its source's own columns.
+    pairs = rows.groupBy(F.struct(*PAIR_COLUMNS).alias("pair")).agg(earliest).select("pair.*", "earliest.*")
+    return into_store(pairs, store, "first_purchases", _list_new_pairs)
 
 
-def _upsert_firsts(commit: Commit, rows: DataFrame) -> None:
-    pair = list(PAIR_COLUMNS)
-    known = commit.store.read(KNOWN_PAIRS).join(rows.select("user_id").distinct(), "user_id", "left_semi")
-    listed = commit.store.read(FIRST_PURCHASES).join(rows.select(*pair).distinct(), pair, "left_semi")
+def _list_new_pairs(commit: Commit, pairs: DataFrame) -> None:
+    known = commit.store.read(KNOWN_PAIRS).join(pairs.select("user_id"), "user_id", "left_semi")
     firsts = (
-        rows.unionByName(listed.drop("new_user"))
-        .groupBy(*pair)
-        .agg(F.min(F.struct("txn_date", "file_id", "line_no", "vendor")).alias("first"))
-        .join(known, pair, "left_anti")
+        pairs.join(known, list(PAIR_COLUMNS), "left_anti")
         .join(known.selectExpr("user_id", "true AS known").distinct(), "user_id", "left")
-        .selectExpr(*pair, "first.*", "known IS NULL AS new_user")
+        .withColumn("new_user", F.col("known").isNull())
     )
-    with cached(firsts):
-        commit.replace(FIRST_PURCHASES, firsts.select(*pair), firsts)
-        commit.wait()
+    commit.replace(FIRST_PURCHASES, pairs.select(*PAIR_COLUMNS), firsts)

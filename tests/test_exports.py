@@ -18,9 +18,9 @@ def test_preferences_survive_exactly_and_replace_the_earlier_ones(spark, tmp_pat
 
 def test_each_users_lines_stand_together_and_best_first(spark, tmp_path):
     top = [(user, place, 100 + place % 4 * 10 + place, 1 - place / 7) for user in range(60) for place in range(1, 11)]
-    shuffled = local_frame(spark, top[::-1], "user_id bigint, position int, item_id bigint, score double").repartition(5)
+    shuffled = local_frame(spark, top[::-1], "user_id bigint, position int, item_id bigint, score double")
     with setting(spark, "spark.sql.adaptive.enabled", "false"), setting(spark, "spark.sql.files.maxRecordsPerFile", 7):
-        write_recommendations(shuffled, str(tmp_path))
+        write_recommendations(shuffled.repartition(5), str(tmp_path))
     files = [[line.split(",") for line in path.read_text().splitlines()] for path in tmp_path.glob("*.csv")]
     runs = [list(run) for lines in files for _, run in groupby(lines, key=lambda fields: fields[0])]
     assert len(files) > 1 and len(runs) == 60

@@ -1,10 +1,19 @@
 """Loading text files. The broken lines and the damaged file are made up for these tests."""
 
 import gzip
+from datetime import date
 
 import pytest
 
-from offerlab.jobs.ingest import LOADED_FILES, check_feeds, file_report, load_feed, load_whole_files, typed_table
+from offerlab.jobs.ingest import (
+    LOADED_FILES,
+    check_feeds,
+    file_report,
+    load_feed,
+    load_whole_files,
+    recover_lines,
+    typed_table,
+)
 from offerlab.sources import feeds
 from offerlab.sources.feeds import QUARANTINE, Feed, MalformedLineError
 from offerlab.sources.layouts import CATALOG, COMPACT, RATING, WIDE
@@ -103,3 +112,28 @@ def test_a_refused_file_is_loaded_once_it_is_repaired(store, inbox):
     load_whole_files(store, Feed(str(inbox), RATING))
     assert rows(file_report(store, RATING), "accepted", "n_loaded") == [(True, 1), (True, 2)]
     assert loaded_ratings(store) == [(1, 10, 1.0), (2, 20, 2.0), (3, 30, 3.0)]
+
+
+def test_repaired_lines_move_from_the_quarantine_to_the_table_once(store, inbox):
+    repairable = {
+        "1;Alder;A;;-1250.00;TEA LTD;3/4/2021;10;TEA": "semicolons",
+        "1,x,x,x,Alder,A,,-1250.00,TEA LTD,3/4/2021,x,TEA,10": "other_layout",
+        '1,Alder,A,,"-1,250.00",TEA LTD,3/4/2021,10,TEA': "quoted_comma",
+        '1,Alder,A,,-1250.00,"TEA, LTD",3/4/2021,10,TEA': "quoted_comma",
+        "1,Alder,A,,-$1250.00,TEA LTD,3/4/2021,10,TEA": "dollar_sign",
+        "1,Alder,A,,-1250.00,TEA LTD,2021-03-04T09:00,10,TEA": "iso_date",
+        "1.0,Alder,A,,-1250.00,TEA LTD,3/4/2021,10.00,TEA": "decimal_id",
+    }
+    doubtful = [
+        '1,Alder,A,,"12,50",TEA LTD,3/4/2021,10,TEA',
+        "9007199254740993.0,Alder,A,,5,TEA LTD,3/4/2021,10,TEA",
+        "1,Alder,A,,5,TEA LTD,3/4/21,10,TEA",
+        "1,Alder,A,,5,TEA LTD,2021-02-30,10,TEA",
+        "1,Alder,A,,$5,TEA LTD,2021-03-04,10,TEA",
+    ]
+    load_feed(store, Feed(write_lines(inbox / "a.csv", [*repairable, *doubtful]), COMPACT))
+    assert rows(recover_lines(store, [COMPACT]), "line_no", "repair") == list(enumerate(repairable.values(), 1))
+    assert rows(recover_lines(store, [COMPACT])) == []
+    purchase = 1, "Alder", "A", "", -1250.0, "TEA LTD", date(2021, 3, 4), 10, "TEA"
+    assert rows(store.read(typed_table(COMPACT)), *COMPACT.columns) == [purchase] * len(repairable)
+    assert [line for _, line in rows(store.read(QUARANTINE), "line_no", "raw_line")] == doubtful

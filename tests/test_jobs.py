@@ -9,14 +9,14 @@ from offerlab.jobs.history import append_feeds, control_totals, start_history
 from offerlab.jobs.ratings import merge_feeds, read_ratings, start_ratings
 from offerlab.jobs.recommend import recommend_to_store
 from offerlab.jobs.refresh import PROGRESS, RefreshStopped, backfill, refresh_by_day, rescore_active
-from offerlab.jobs.train import add_new_users, publish_model
+from offerlab.jobs.train import add_new_users, publish_model, retrain_if_better
+from offerlab.operators.ratings import bought_pairs
 from offerlab.plans import loading_sql, publishing_sql, ratings_sql
 from offerlab.plans.common import copy_of_offers, serving_recommender
 from offerlab.sources.feeds import QUARANTINE, MalformedLineError
 from offerlab.sources.layouts import CATALOG, COMPACT, WIDE
 from offerlab.sources.models import USER_VECTORS, load_model
 from offerlab.sources.offer_store import OfferStore
-from offerlab.sources.store import Store
 from tests.helpers import assert_matches_sql, assert_rows, rows
 
 
@@ -95,3 +95,12 @@ def test_the_main_job_run_twice_leaves_one_set_of_offers(odd, store):
     assert_rows(offers.offers(), new + [offer for offer in rows(odd.stored_offers) if offer[0] not in requested])
     places = rows(store.read(QUARANTINE), "feed", "file_id", "line_no")
     assert len(set(places)) == len(places) and {feed for feed, *_ in places} == {"wide", "catalog"}
+
+
+def test_a_stale_model_is_replaced_and_a_fresh_one_is_kept(typical, store):
+    publish_model(store, typical.model())
+    inputs = typical.transactions, typical.arrivals(WIDE, "user_id", "item_id")
+    assert [trial.chosen for trial in retrain_if_better(store, *inputs)] == [False, True]
+    assert rows(load_model(store).items, "item_id") == sorted(set(rows(bought_pairs(typical.transactions), "item_id")))
+    assert [trial.chosen for trial in retrain_if_better(store, *inputs)] == [True, False]
+    assert store.version == 2

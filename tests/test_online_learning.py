@@ -4,9 +4,10 @@ from collections import Counter
 
 import numpy as np
 
+from offerlab.operators.candidates import candidate_items
 from offerlab.operators.evaluation import ranking_metrics
-from offerlab.operators.offers import Recommender, candidate_items
 from offerlab.operators.ratings import bought_pairs, purchase_ratings
+from offerlab.operators.recommender import Recommender
 from offerlab.operators.training import fit
 from offerlab.plans.common import copy_of_offers
 from offerlab.plans.streams import stream_online_model_updates

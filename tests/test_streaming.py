@@ -6,19 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from offerlab.jobs.ratings import read_ratings
-from offerlab.operators.offers import Recommender
+from offerlab.operators.recommender import Recommender
 from offerlab.runtime import local_frame
 from offerlab.sources.offer_store import OFFERS, OfferStore
 from offerlab.sources.store import Store
 from offerlab.sources.warehouse import REQUEST_SCHEMA, TRANSACTION_SCHEMA
 from offerlab.streaming.offers import serve_requests
-from offerlab.streaming.purchases import (
-    FIRST_PURCHASES,
-    WEEKLY_COUNTS,
-    count_weekly,
-    maintain_ratings,
-    spot_first_purchases,
-)
+from offerlab.streaming.purchases import FIRST_PURCHASES, maintain_ratings, spot_first_purchases
+from offerlab.streaming.weekly import WEEKLY_COUNTS, count_weekly
 from tests.helpers import Inbox, model_of, rows
 
 PAIR_SCHEMA = "user_id bigint, item_id bigint"

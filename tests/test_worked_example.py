@@ -3,9 +3,10 @@
 import pytest
 
 from offerlab.jobs.refresh import refresh
+from offerlab.operators.candidates import candidate_items, requested_users
 from offerlab.operators.evaluation import Measure, mean_squared_error
-from offerlab.operators.offers import Recommender, candidate_items, requested_users
 from offerlab.operators.ratings import purchase_ratings
+from offerlab.operators.recommender import Recommender
 from offerlab.operators.selection import judge
 from offerlab.runtime import local_frame
 from offerlab.sources.layouts import CATALOG, COMPACT, WIDE, screen, well_formed
