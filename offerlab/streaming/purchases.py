@@ -1,6 +1,6 @@
 """Tables per user and item that follow a stream of purchases: ratings and first purchases."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -40,9 +40,11 @@ def spot_first_purchases(rows: DataFrame, store: Store, history: DataFrame) -> D
 
 def _list_new_pairs(commit: Commit, pairs: DataFrame) -> None:
     known = commit.store.read(KNOWN_PAIRS).join(pairs.select("user_id"), "user_id", "left_semi")
+    n_known = F.count("is_known")
     firsts = (
-        pairs.join(known, list(PAIR_COLUMNS), "left_anti")
-        .join(known.selectExpr("user_id", "true AS known").distinct(), "user_id", "left")
-        .withColumn("new_user", F.col("known").isNull())
+        pairs.unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
+        .withColumn("new_user", n_known.over(Window.partitionBy("user_id")) == 0)
+        .withColumn("new_pair", n_known.over(Window.partitionBy(*PAIR_COLUMNS)) == 0)
+        .where("new_pair")
     )
     commit.replace(FIRST_PURCHASES, pairs.select(*PAIR_COLUMNS), firsts)
