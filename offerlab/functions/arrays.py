@@ -5,6 +5,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+_GROUPS_PER_WINNER = 8
+
 
 def slices(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty pieces of at most ``max_rows``, which bounds a task's dense arrays."""
@@ -63,9 +65,14 @@ def best_cells(merits: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 
     The lower column wins a tie, and cells of minus infinity are never chosen.
     """
+    n_rows, n_columns = merits.shape
     floor = np.finfo(merits.dtype).min
-    if k < merits.shape[1]:
-        floor = np.maximum(floor, np.partition(merits, -k, axis=1)[:, -k, None])
-    rows, columns = np.divmod(np.flatnonzero(merits >= floor), merits.shape[1])
+    if k < n_columns:
+        # The k-th highest of some groups' maxima is quick to find, and few cells more than k reach it.
+        group_size = max(1, n_columns // (_GROUPS_PER_WINNER * k))
+        n_groups = n_columns // group_size
+        peaks = merits[:, : group_size * n_groups].reshape(n_rows, group_size, n_groups).max(axis=1)
+        floor = np.maximum(floor, np.partition(peaks, -k, axis=1)[:, -k, None])
+    rows, columns = np.divmod(np.flatnonzero(merits >= floor), n_columns)
     chosen = np.lexsort((-merits[rows, columns], rows))[places_in_runs(rows) < k]
     return rows[chosen], columns[chosen]

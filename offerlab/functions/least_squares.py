@@ -10,27 +10,35 @@ sum, with the second as one more row below it. Terms add up across tasks and bat
 
 import numpy as np
 
+_STACK_GROWTH = 1.25
+
 
 class GroupedRatings:
-    """Some ratings, grouped by the side that is to be solved. Both sides' ids are row numbers here."""
+    """Some ratings, grouped by the side that is to be solved, their owners. Both sides' ids are row numbers here.
+
+    Owners with nearly equally many ratings form a stack of matrices, which numpy multiplies in one call.
+    The shorter ones are padded with ratings of an all-zero vector, which stands after all others.
+    """
 
-    def __init__(self, owners: np.ndarray, others: np.ndarray, ratings: np.ndarray, n_owners: int):
-        self.n_ratings = np.bincount(owners, minlength=n_owners)
+    def __init__(self, owners: np.ndarray, others: np.ndarray, ratings: np.ndarray):
+        self.n_ratings = np.bincount(owners)
         by_owner = np.argsort(owners, kind="stable")
+        others, ratings = np.append(others[by_owner], -1), np.append(ratings[by_owner], 0)
         starts = np.cumsum(self.n_ratings) - self.n_ratings
-        # Owners with equally many ratings form a stack of matrices, which numpy multiplies in one call.
+        stack_of = np.log1p(self.n_ratings) // np.log(_STACK_GROWTH)
         self._stacks = []
-        for size in np.unique(self.n_ratings):
-            members = np.flatnonzero(self.n_ratings == size)
-            places = by_owner[starts[members, None] + np.arange(size)]
+        for stack in np.unique(stack_of):
+            members = np.flatnonzero(stack_of == stack)
+            steps = np.arange(self.n_ratings[members].max())
+            places = np.where(steps < self.n_ratings[members, None], starts[members, None] + steps, -1)
             self._stacks.append((members, others[places], ratings[places]))
 
     def terms(self, vectors: np.ndarray, alpha: float) -> np.ndarray:
         """The terms of every owner, given the other side's ``vectors``."""
         rank = vectors.shape[1]
-        terms = np.empty((len(self.n_ratings), rank + 1, rank))
+        padded, terms = np.vstack([vectors, np.zeros(rank)]), np.empty((len(self.n_ratings), rank + 1, rank))
         for members, others, ratings in self._stacks:
-            rated, weights = vectors.take(others, axis=0), alpha * ratings[..., None]
+            rated, weights = padded.take(others, axis=0), alpha * ratings[..., None]
             terms[members, :rank] = (weights * rated).mT @ rated
             terms[members, rank:] = (1 + weights).mT @ rated
         return terms
@@ -49,6 +57,12 @@ def triangle(rank: int) -> list[tuple[int, int]]:
     return [(row, column) for row in range(rank) for column in range(row, rank)]
 
 
+def pack(terms: np.ndarray) -> np.ndarray:
+    """Each id's terms in one row: the ``triangle`` cells of the first sum, then the second sum."""
+    rows, columns = np.triu_indices(terms.shape[-1])
+    return np.hstack([terms[:, rows, columns], terms[:, -1]])
+
+
 def unpack(packed: np.ndarray, rank: int) -> np.ndarray:
     """Symmetric matrices from their ``triangle`` cells. Any numbers after those become further rows."""
     rows, columns = np.triu_indices(rank)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from offerlab.defaults import OFFERS_PER_USER
 from offerlab.functions.arrays import slices, unnest
-from offerlab.functions.baskets import entries_of, to_baskets
 from offerlab.functions.shortlists import SHORTLIST, explode_shortlists, shortlist_rows
 from offerlab.runtime import broadcast_if_small, max_broadcast_items
 
@@ -124,15 +123,16 @@ def _score_by_matrix(ratings: DataFrame, affinities: DataFrame, k: int) -> DataF
     def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, affinity = shared.value
         for users in slices(batches, _USERS_PER_SLICE):
-            rated_ids, rated = _to_dense(len(users), *entries_of(users))
+            rows, entries = unnest(users["basket"])
+            rated_ids, rated = _to_dense(len(users), rows, *(field.to_numpy() for field in entries.flatten()))
             _, linked, at = np.intersect1d(rated_ids, item_ids, assume_unique=True, return_indices=True)
             scores = rated[:, linked] @ affinity[at]
             scores[:, at] *= rated[:, linked] == 0
             best = shortlist_rows(np.where(scores > 0, scores, -np.inf), item_ids, k, _SCORE_DECIMALS)
             yield pa.record_batch({"user_id": users["user_id"], "best": best})
 
-    lists = to_baskets(ratings).mapInArrow(shortlist, f"user_id bigint, best {SHORTLIST}")
-    return explode_shortlists(lists, "item_id")
+    baskets = ratings.groupBy("user_id").agg(F.collect_list(F.struct("item_id", "rating")).alias("basket"))
+    return explode_shortlists(baskets.mapInArrow(shortlist, f"user_id bigint, best {SHORTLIST}"), "item_id")
 
 
 def _score_by_join(ratings: DataFrame, affinities: DataFrame, k: int) -> DataFrame:

@@ -20,7 +20,7 @@ from offerlab.operators.evaluation import (
 from offerlab.operators.model import FactorModel
 from offerlab.operators.recommender import Recommender
 from offerlab.operators.splits import counts_around, subsets, with_subset
-from offerlab.operators.training import fit, fit_each
+from offerlab.operators.training import TrainingSet, fit
 from offerlab.runtime import cached, map_concurrently, materialize
 
 _log = logging.getLogger(__name__)
@@ -61,28 +61,28 @@ def compare_rankings(models: Sequence[FactorModel], pool: DataFrame, relevant: D
 
 
 def search_ranks(
-    split: DataFrame, ranks: Sequence[int] = RANKS, iterations: int = ITERATIONS, seed: int = SEED
+    split: TrainingSet, ranks: Sequence[int] = RANKS, iterations: int = ITERATIONS, seed: int = SEED
 ) -> list[Trial]:
     """Train every rank in the same passes over the training subset, and compare them on the other."""
-    train, held_out = subsets(split)
-    return compare_errors(fit_each(train, [Objective(rank) for rank in ranks], iterations, seed), held_out)
+    return judge(split.train([Objective(rank) for rank in ranks], iterations, seed, hold_out=True).validation_errors())
 
 
 def fit_best_rank(
     ratings: DataFrame, ranks: Sequence[int] = RANKS, iterations: int = ITERATIONS, seed: int = SEED
 ) -> FactorModel:
     """Choose the rank on a validation split, then fit it to all ratings."""
-    split = materialize(with_subset(ratings, seed=seed))
+    split = TrainingSet(with_subset(ratings, seed=seed))
     trials = search_ranks(split, ranks, iterations, seed)
     best = next(rank for rank, trial in zip(ranks, trials, strict=True) if trial.chosen)
     _log.info("Ranks %s have validation errors %s; fitting rank %d", ranks, [trial.value for trial in trials], best)
-    return fit(split, Objective(best), iterations, seed)
+    (model,) = split.train([Objective(best)], iterations, seed).models()
+    return model
 
 
 def search_by_recall(split: DataFrame, objectives: Sequence[Objective]) -> list[Trial]:
     """Train every objective, and compare how often held-out purchases reach the top ten. The highest wins."""
+    models = TrainingSet(split).train(objectives, hold_out=True).models()
     train, held_out = subsets(split)
-    models = fit_each(train, objectives)
     with cached(held_out):
         recalls = map_concurrently(split.sparkSession, lambda model: held_out_recall(model, train, held_out), models)
     return judge(recalls, highest_wins=True)

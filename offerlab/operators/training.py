@@ -1,35 +1,25 @@
 """Training the implicit-feedback model by alternating least squares.
 
-An iteration sets every user vector to its exact best given the item vectors, then every item vector
-given those users. Card data has very many users and few items. ``pyspark.ml``'s ALS suits that badly:
-it gathers all ratings of an item in one task, takes only 32-bit ids and cannot start from given vectors.
-
-While the items pass the broadcast size check, an iteration here is one pass over the users' baskets and
-shuffles no ratings. Tasks solve their users and add up the items' equations as they go, for several
-objectives at once. With more items, both halves run as joins. The two ways give the same model.
+Card data has very many users and few items. ``pyspark.ml``'s ALS suits that badly: it gathers all ratings
+of an item in one task, takes only 32-bit ids and cannot start from given vectors. ``trainers`` has the
+iterations that are used instead.
 """
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlab.defaults import ITERATIONS, SEED
-from offerlab.functions.arrays import slices, to_matrix, to_vectors
-from offerlab.functions.baskets import entries_of, to_baskets
-from offerlab.functions.least_squares import GroupedRatings, solve
+from offerlab.functions.blocks import MAX_BLOCK_RATINGS, item_counts, pack_blocks
 from offerlab.functions.vectors import random_vector
-from offerlab.operators.equations import Objective, best_item_vectors, best_user_vectors, model_loss
+from offerlab.operators.equations import Objective
 from offerlab.operators.model import FactorModel
-from offerlab.operators.task_sums import Sums, sum_over_tasks
-from offerlab.runtime import collect_within, materialize, max_broadcast_items, task_count
+from offerlab.operators.trainers import BlockTrainer, JoinTrainer, Trainer
+from offerlab.runtime import collect_within, materialize, max_broadcast_items
 
 _START_SCALE = 0.5
-_RATINGS_PER_TASK = (15_000, 4_000_000)
-_USERS_PER_SLICE = 5_000
 
 
 class Progress(NamedTuple):
@@ -41,165 +31,64 @@ class Progress(NamedTuple):
     converged: bool
 
 
-class Trainer(Protocol):
-    """One model per objective, all fitted to the same ratings."""
-
-    def step(self) -> None:
-        """Run one iteration."""
-
-    def models(self) -> list[FactorModel]:
-        """The models after the last step."""
-
-    def losses(self) -> list[float]:
-        """Their losses."""
-
-
-def _solve_users(by_user: GroupedRatings, items: np.ndarray, objective: Objective) -> np.ndarray:
-    return solve(by_user.terms(items, objective.alpha), by_user.n_ratings, items.T @ items, objective.penalty)
-
-
-def _add_users(
-    sums: Sums, baskets: pa.RecordBatch, objectives: list[Objective], item_ids: np.ndarray, items: list[np.ndarray]
-) -> None:
-    """Solve some users under every objective, and add what the item step needs of them to ``sums``."""
-    rows, rated_ids, ratings = entries_of(baskets)
-    columns = np.searchsorted(item_ids, rated_ids)
-    by_user = GroupedRatings(rows, columns, ratings, len(baskets))
-    by_item = GroupedRatings(columns, rows, ratings, len(item_ids))
-    for number, objective in enumerate(objectives):
-        users = _solve_users(by_user, items[number], objective)
-        user_penalty = objective.penalty * by_user.n_ratings @ np.vecdot(users, users)
-        sums[number, "item_terms"] += by_item.terms(users, objective.alpha)
-        sums[number, "user_gram"] += users.T @ users
-        sums[number, "loss_at_zero"] += len(ratings) + objective.alpha * ratings.sum() + user_penalty
-
-
-class _BasketTrainer:
-    """Broadcasts the item vectors. User vectors follow from them, so none are kept between iterations."""
-
-    def __init__(self, ratings: DataFrame, objectives: Sequence[Objective], start: pa.Table):
-        self._spark = ratings.sparkSession
-        self._objectives = list(objectives)
-        start = start.sort_by("item_id")
-        self._item_ids = start["item_id"].to_numpy()
-        self._n_ratings = start["n_ratings"].to_numpy()
-        vectors = to_matrix(start["features"])
-        self._items = [vectors[:, : each.rank].reshape(-1, each.rank) for each in objectives]
-        self._earlier_items = self._items
-        self._losses: list[float] = []
-        self._n_tasks = task_count(self._spark, int(self._n_ratings.sum()), *_RATINGS_PER_TASK)
-        self._baskets = materialize(to_baskets(ratings.repartition(self._n_tasks, "user_id")))
-
-    def step(self) -> None:
-        sums = self._sum_over_users()
-        self._earlier_items, self._items, self._losses = self._items, [], []
-        for number, objective in enumerate(self._objectives):
-            terms = sums[number, "item_terms"]
-            items = solve(terms, self._n_ratings, sums[number, "user_gram"], objective.penalty)
-            self._items.append(items)
-            # The loss is quadratic in the item vectors. Its minimum lies this far below its value at zero.
-            self._losses.append(float(sums[number, "loss_at_zero"] - np.vdot(items, terms[:, -1])))
-
-    def models(self) -> list[FactorModel]:
-        return list(map(self._model, self._objectives, self._earlier_items, self._items))
-
-    def losses(self) -> list[float]:
-        return self._losses
-
-    def _sum_over_users(self) -> Sums:
-        objectives = self._objectives
-        shared = self._spark.sparkContext.broadcast((self._item_ids, self._items))
-
-        def accumulate(batches: Iterator[pa.RecordBatch], sums: Sums) -> None:
-            for baskets in slices(batches, _USERS_PER_SLICE):
-                _add_users(sums, baskets, objectives, *shared.value)
-
-        shapes = {}
-        for number, objective in enumerate(objectives):
-            shapes[number, "item_terms"] = (len(self._item_ids), objective.rank + 1, objective.rank)
-            shapes[number, "user_gram"] = (objective.rank, objective.rank)
-            shapes[number, "loss_at_zero"] = ()
-        return sum_over_tasks(self._baskets, self._n_tasks, shapes, accumulate)
-
-    def _model(self, objective: Objective, earlier_items: np.ndarray, items: np.ndarray) -> FactorModel:
-        shared = self._spark.sparkContext.broadcast((self._item_ids, earlier_items))
-
-        def user_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            item_ids, vectors = shared.value
-            for baskets in slices(batches, _USERS_PER_SLICE):
-                rows, rated_ids, ratings = entries_of(baskets)
-                by_user = GroupedRatings(rows, np.searchsorted(item_ids, rated_ids), ratings, len(baskets))
-                features = to_vectors(_solve_users(by_user, vectors, objective))
-                yield pa.record_batch({"user_id": baskets["user_id"], "features": features})
-
-        return FactorModel(
-            objective.rank,
-            self._baskets.mapInArrow(user_vectors, "user_id bigint, features array<double>"),
-            self._spark.createDataFrame(pa.table({"item_id": self._item_ids, "features": to_vectors(items)})),
-        )
-
-
-class _JoinTrainer:
-    """Keeps both sides as checkpointed DataFrames, for any number of items."""
-
-    def __init__(self, ratings: DataFrame, objectives: Sequence[Objective], start: DataFrame):
-        self._ratings = materialize(ratings)
-        self._objectives = list(objectives)
-        start = materialize(start.select("item_id", "features"))
-        self._items = [start.withColumn("features", F.slice("features", 1, each.rank)) for each in objectives]
-        self._models: list[FactorModel] = []
-
-    def step(self) -> None:
-        self._models = list(map(self._advance, self._objectives, self._items))
-        self._items = [model.items for model in self._models]
-
-    def models(self) -> list[FactorModel]:
-        return self._models
-
-    def losses(self) -> list[float]:
-        return [model_loss(self._ratings, *fit).total for fit in zip(self._models, self._objectives, strict=True)]
-
-    def _advance(self, objective: Objective, items: DataFrame) -> FactorModel:
-        users = materialize(best_user_vectors(self._ratings, items, objective))
-        return FactorModel(objective.rank, users, materialize(best_item_vectors(self._ratings, users, objective)))
-
-
-def start_training(
-    ratings: DataFrame, objectives: Sequence[Objective], start: DataFrame | None = None, seed: int = SEED
-) -> Trainer:
-    """Prepare to train on one positive rating per pair. ``ratings`` are read twice, so materialize them.
-
-    Items begin at seeded random vectors or, given the item vectors ``start``, at those and otherwise at zero.
+class TrainingSet:
+    """One rating per pair, kept in the shared folder for any number of fits. Only positive ratings count.
+
+    Where the ratings have a ``subset`` (``splits.with_subset``), a fit may hold out those for validation.
     """
-    rank = max(objective.rank for objective in objectives)
-    ratings = ratings.where("rating > 0").select("user_id", "item_id", "rating")
-    items = ratings.groupBy("item_id").agg(F.count("*").alias("n_ratings"))
+
+    def __init__(self, ratings: DataFrame):
+        spark = ratings.sparkSession
+        held_out = F.col("subset") == "validation" if "subset" in ratings.columns else F.lit(False)
+        ratings = ratings.where("rating > 0").select("user_id", "item_id", "rating", held_out.alias("held_out"))
+        blocks = materialize(pack_blocks(ratings))
+        few_items = collect_within(item_counts(blocks), min(max_broadcast_items(spark), MAX_BLOCK_RATINGS))
+        self._in_blocks = few_items is not None
+        self._ratings = blocks if self._in_blocks else materialize(ratings)
+        self._items = spark.createDataFrame(few_items) if self._in_blocks else materialize(item_counts(blocks))
+
+    def count_training_ratings(self) -> int:
+        """How many ratings are not held out."""
+        return self._items.selectExpr("coalesce(sum(n_ratings - n_held_out), 0)").first()[0]
+
+    def trainer(
+        self, objectives: Sequence[Objective], start: DataFrame | None = None, seed: int = SEED, hold_out: bool = False
+    ) -> Trainer:
+        """Items begin at seeded random vectors or, given the item vectors ``start``, at those and otherwise at zero."""
+        items = self._items
+        if hold_out:
+            items = items.withColumn("n_ratings", F.expr("n_ratings - n_held_out")).where("n_ratings > 0")
+        items = _with_start(items, max(objective.rank for objective in objectives), start, seed)
+        if self._in_blocks:
+            return BlockTrainer(self._ratings, objectives, items.toArrow(), hold_out)
+        train = self._ratings.where("NOT held_out") if hold_out else self._ratings
+        return JoinTrainer(train, self._ratings.where("held_out"), objectives, items)
+
+    def train(
+        self, objectives: Sequence[Objective], iterations: int = ITERATIONS, seed: int = SEED, hold_out: bool = False
+    ) -> Trainer:
+        """A trainer that has run all its iterations from a seeded random start."""
+        if iterations < 1:
+            raise ValueError(f"Training needs at least one iteration, not {iterations}")
+        trainer = self.trainer(objectives, seed=seed, hold_out=hold_out)
+        for _ in range(iterations):
+            trainer.step()
+        return trainer
+
+
+def _with_start(items: DataFrame, rank: int, start: DataFrame | None, seed: int) -> DataFrame:
     if start is None:
-        items = items.withColumn("features", random_vector("item_id", rank, seed, _START_SCALE))
-    else:
-        features = F.expr(f"coalesce(CAST(features AS array<double>), array_repeat(0D, {rank}))")
-        items = items.join(start, "item_id", "left").withColumn("features", features)
-    few = collect_within(items, max_broadcast_items(ratings.sparkSession))
-    return _JoinTrainer(ratings, objectives, items) if few is None else _BasketTrainer(ratings, objectives, few)
-
-
-def fit_each(
-    ratings: DataFrame, objectives: Sequence[Objective], iterations: int = ITERATIONS, seed: int = SEED
-) -> list[FactorModel]:
-    """One model per objective, from a seeded random start."""
-    if iterations < 1:
-        raise ValueError(f"Training needs at least one iteration, not {iterations}")
-    trainer = start_training(ratings, objectives, seed=seed)
-    for _ in range(iterations):
-        trainer.step()
-    return trainer.models()
+        return items.withColumn("features", random_vector("item_id", rank, seed, _START_SCALE))
+    features = F.expr(f"coalesce(CAST(features AS array<double>), array_repeat(0D, {rank}))")
+    return items.join(start, "item_id", "left").withColumn("features", features)
 
 
 def fit(
     ratings: DataFrame, objective: Objective = Objective(), iterations: int = ITERATIONS, seed: int = SEED
 ) -> FactorModel:
     """A model with a vector for every rated user and item."""
-    return fit_each(ratings, [objective], iterations, seed)[0]
+    (model,) = TrainingSet(ratings).train([objective], iterations, seed).models()
+    return model
 
 
 def converge(trainer: Trainer, min_gain: float, max_iterations: int) -> Iterator[Progress]:

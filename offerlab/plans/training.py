@@ -18,8 +18,8 @@ from offerlab.operators.equations import Objective
 from offerlab.operators.model import FactorModel
 from offerlab.operators.ratings import purchase_ratings
 from offerlab.operators.selection import backtest, search_by_recall, search_ranks
-from offerlab.operators.splits import subsets, with_subset
-from offerlab.operators.training import converge, fit, start_training
+from offerlab.operators.splits import with_subset
+from offerlab.operators.training import TrainingSet, converge, fit
 from offerlab.plans.common import scratch_store
 from offerlab.plans.ratings import HOLDOUT_START
 from offerlab.runtime import local_frame, materialize
@@ -49,7 +49,7 @@ def _copy_of_model(data: Warehouse) -> Store:
 def train_implicit_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit a model of rank 10 to the whole purchase history, save it, and return its vectors."""
     data = Warehouse(spark, folder)
-    model = publish_model(scratch_store(data, "model"), fit(materialize(purchase_ratings(data.transactions))))
+    model = publish_model(scratch_store(data, "model"), fit(purchase_ratings(data.transactions)))
     return _both_sides(model).selectExpr("side", "id", "CAST(features AS array<float>)")
 
 
@@ -62,8 +62,8 @@ def train_from_ratings_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_search(spark: SparkSession, folder: str) -> DataFrame:
     """Train ranks 8, 10 and 12 on one split, and choose the one with the lowest validation error."""
-    split = materialize(with_subset(purchase_ratings(Warehouse(spark, folder).transactions)))
-    n_train = subsets(split)[0].count()
+    split = TrainingSet(with_subset(purchase_ratings(Warehouse(spark, folder).transactions)))
+    n_train = split.count_training_ratings()
     rows = [(rank, n_train, *trial) for rank, trial in zip(RANKS, search_ranks(split), strict=True)]
     return local_frame(spark, rows, "model_rank int, n_train bigint, n_scored bigint, mse double, chosen boolean")
 
@@ -86,7 +86,7 @@ def backtest_against_popularity(spark: SparkSession, folder: str) -> DataFrame:
 def warm_start_training(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain from the serving model's item vectors in two runs, the second resuming what the first saved."""
     data = Warehouse(spark, folder)
-    ratings, old = materialize(purchase_ratings(data.transactions)), data.model()
+    ratings, old = TrainingSet(purchase_ratings(data.transactions)), data.model()
     path = scratch_store(data, "model").path
     for iterations in (ITERATIONS // 2, ITERATIONS):
         model = train_resumably(Store(spark, path), ratings, old.items, Objective(old.rank), iterations)
@@ -99,7 +99,7 @@ def train_until_converged(
     """Train from the largest stored model until the loss stops falling, and report it step by step."""
     data = Warehouse(spark, folder)
     old = data.model(max(RANKS))
-    trainer = start_training(materialize(purchase_ratings(data.transactions)), [Objective(old.rank)], old.items)
+    trainer = TrainingSet(purchase_ratings(data.transactions)).trainer([Objective(old.rank)], old.items)
     progress = converge(trainer, min_gain, max_iterations)
     return local_frame(spark, progress, "round_no int, loss double, gain double, converged boolean")
 

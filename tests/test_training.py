@@ -4,15 +4,15 @@ import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 
+from offerlab.functions import blocks
 from offerlab.jobs.train import train_resumably
 from offerlab.operators.equations import Objective, best_user_vectors
 from offerlab.operators.selection import fit_best_rank, search_ranks
-from offerlab.operators.splits import with_subset
-from offerlab.operators.task_sums import sum_over_tasks
-from offerlab.operators.training import fit, start_training
+from offerlab.operators.splits import subsets, with_subset
+from offerlab.operators.training import TrainingSet, fit
 from offerlab.sources.store import Store
 from tests.dense import Dense, stack
-from tests.helpers import ratings_frame, rows, vectors_frame
+from tests.helpers import ratings_frame, rows, setting, vectors_frame
 
 N_TASTES = 3
 
@@ -39,7 +39,7 @@ def random_items(rank):
 
 def test_every_objective_of_a_shared_pass_follows_its_definition(spark, either_way, triples):
     objectives, start = [Objective(2), Objective(4, penalty=0.3, alpha=15.0)], random_items(4)
-    trainer = start_training(ratings_frame(spark, triples), objectives, vectors_frame(spark, "item", start))
+    trainer = TrainingSet(ratings_frame(spark, triples)).trainer(objectives, vectors_frame(spark, "item", start))
     trainer.step()
     trainer.step()
     for objective, model, loss in zip(objectives, trainer.models(), trainer.losses(), strict=True):
@@ -54,7 +54,7 @@ def test_from_the_same_start_it_reaches_the_vectors_of_spark_ml(spark, triples):
     ratings = ratings_frame(spark, triples)
     als = ALS(rank=4, regParam=0.01, alpha=1.0, implicitPrefs=True, userCol="user_id", itemCol="item_id", seed=0)
     after_one, after_ten = (als.setNumBlocks(2).setMaxIter(iterations).fit(ratings) for iterations in (1, 10))
-    trainer = start_training(ratings, [Objective(4)], after_one.itemFactors.toDF("item_id", "features"))
+    trainer = TrainingSet(ratings).trainer([Objective(4)], after_one.itemFactors.toDF("item_id", "features"))
     for _ in range(9):
         trainer.step()
     (model,) = trainer.models()
@@ -81,14 +81,14 @@ def test_the_seed_matters_and_the_partitioning_does_not(spark, triples):
 
 def test_the_winning_rank_is_refitted_on_the_held_out_ratings_too(spark, triples):
     ratings, ranks = ratings_frame(spark, triples), (1, N_TASTES, 20)
-    assert [trial.chosen for trial in search_ranks(with_subset(ratings), ranks)] == [False, True, False]
+    assert [trial.chosen for trial in search_ranks(TrainingSet(with_subset(ratings)), ranks)] == [False, True, False]
     model = fit_best_rank(ratings, ranks)
     assert model.rank == N_TASTES
     np.testing.assert_allclose(matrix(model.items), Dense.of(triples).best_items(matrix(model.users)), atol=1e-9)
 
 
 def test_resuming_repeats_no_iteration_and_keeps_the_objective(spark, tmp_path, triples):
-    ratings, start = ratings_frame(spark, triples), vectors_frame(spark, "item", random_items(2))
+    ratings, start = TrainingSet(ratings_frame(spark, triples)), vectors_frame(spark, "item", random_items(2))
     for iterations in (1, 3, 3):
         train_resumably(Store(spark, tmp_path), ratings, start, Objective(2), iterations)
     assert Store(spark, tmp_path).version == 3
@@ -96,14 +96,41 @@ def test_resuming_repeats_no_iteration_and_keeps_the_objective(spark, tmp_path,
         train_resumably(Store(spark, tmp_path), ratings, start, Objective(2, alpha=5.0), 4)
 
 
-def test_task_sums_are_added_in_a_tree_when_they_are_many(spark):
-    def accumulate(batches, sums):
-        for batch in batches:
-            np.add.at(sums["by_remainder"], batch["id"].to_numpy() % 3, 1)
-            sums["rows"] += len(batch)
-
-    sums = sum_over_tasks(spark.range(0, 100, 1, 9), 9, {"by_remainder": (3,), "rows": ()}, accumulate, max_gathered=8)
-    assert (sums["by_remainder"].tolist(), sums["rows"]) == ([34, 33, 33], 100)
+def test_many_tasks_and_blocks_hold_out_what_a_dense_fit_does(spark, either_way, triples, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_RATINGS", 30)
+    # Some of the lone users and items end up with nothing but a held-out rating.
+    lone = [pair for new in range(100, 110) for pair in ((new, 1, 2.0), (1, new, 0.5))]
+    split, start = with_subset(ratings_frame(spark, triples + lone), validation_share=0.4), random_items(3)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        trainer = TrainingSet(split).trainer([Objective(3)], vectors_frame(spark, "item", start), hold_out=True)
+        trainer.step()
+        trainer.step()
+    train, held_out = map(rows, subsets(split))
+    dense, (model,) = Dense.of(train), trainer.models()
+    users, items = dense.iterate(stack(start, dense.item_ids, 3), 2)
+    errors = [
+        users[dense.user_ids.index(user)] @ items[dense.item_ids.index(item)] - rating
+        for user, item, rating in held_out
+        if user in dense.user_ids and item in dense.item_ids
+    ]
+    assert len(dense.user_ids) < 100 and len(dense.item_ids) < 34
+    np.testing.assert_allclose(matrix(model.users), users, atol=1e-9)
+    np.testing.assert_allclose(matrix(model.items), items, atol=1e-9)
+    assert trainer.losses() == [pytest.approx(dense.loss(users, items), rel=1e-9)]
+    assert trainer.validation_errors() == [(len(errors), pytest.approx(np.mean(np.square(errors)), rel=1e-9))]
+
+
+def test_blocks_are_bounded_and_split_only_a_user_who_is_larger(spark, triples, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_RATINGS", 20)
+    ratings = ratings_frame(spark, triples).selectExpr("*", "rating > 2 AS held_out")
+    packed = list(blocks.unpack_blocks(blocks.pack_blocks(ratings).toArrow().to_batches()))
+    unpacked = [
+        rating
+        for block in packed
+        for rating in zip(block.user_ids[block.rows], block.item_ids[block.columns], block.ratings, block.held_out)
+    ]
+    assert sorted(unpacked) == rows(ratings) and max(len(block.ratings) for block in packed) == 20
+    assert sorted(user for block in packed for user in block.user_ids) == [0, *range(90)]
 
 
 @pytest.mark.parametrize("settings", [{"rank": 0}, {"penalty": 0.0}, {"alpha": -1.0}])
