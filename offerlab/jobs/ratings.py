@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlab.jobs.ingest import PAIR_COLUMNS, all_files, new_files
 from offerlab.operators.ratings import add_purchases, purchase_counts, purchase_ratings, rate
-from offerlab.runtime import cached, materialize
+from offerlab.runtime import materialize
 from offerlab.sources.exports import read_preferences, write_preferences
 from offerlab.sources.feeds import Feed
 from offerlab.sources.store import Commit, Store, Table
@@ -50,17 +50,15 @@ def upsert_ratings(commit: Commit, users: DataFrame, rerated: DataFrame) -> None
     commit.replace(RATINGS, users, _stamped(commit, rerated.withColumn("action", action)))
 
 
-def merge_purchases(commit: Commit, transactions: DataFrame) -> None:
-    """Count new transactions into the table. Only the rows of their users are written."""
-    with cached(purchase_counts(transactions)) as counts:
-        upsert_ratings(commit, counts.select("user_id").distinct(), add_purchases(commit.store.read(RATINGS), counts))
-        commit.wait()
+def merge_counts(commit: Commit, counts: DataFrame) -> None:
+    """Add new ``purchase_counts``, which are read several times. Only the rows of their users are written."""
+    upsert_ratings(commit, counts.select("user_id").distinct(), add_purchases(commit.store.read(RATINGS), counts))
 
 
 def merge_feeds(store: Store, feeds: Sequence[Feed], strict: bool = False) -> None:
     """Count the well-formed lines of files that were not merged before."""
     with new_files(store, feeds, PAIR_COLUMNS, strict) as (commit, rows):
-        merge_purchases(commit, rows)
+        merge_counts(commit, materialize(purchase_counts(rows)))
 
 
 def read_ratings(store: Store) -> DataFrame:

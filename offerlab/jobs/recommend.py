@@ -1,6 +1,6 @@
 """The whole way from transaction files to recommendations: rate, choose the rank, train, score, publish.
 
-``workspace`` is a store for what a run leaves besides its result: the quarantine and the model.
+``workspace`` is a store for what a run leaves besides its result: the quarantine, the catalog as read and the model.
 ``requests`` holds the ``user_id`` of those to serve.
 """
 
@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlab.defaults import OFFERS_PER_USER
-from offerlab.jobs.ingest import all_files
-from offerlab.jobs.ratings import export_ratings, rate_feed
+from offerlab.jobs.ingest import PAIR_COLUMNS, all_files
+from offerlab.jobs.ratings import rate_feed
 from offerlab.jobs.train import publish_model
 from offerlab.operators.candidates import candidate_items, requested_users
-from offerlab.operators.offers import with_descriptions
+from offerlab.operators.offers import description_lists, with_descriptions
+from offerlab.operators.ratings import purchase_ratings
 from offerlab.operators.recommender import Recommender
 from offerlab.operators.selection import fit_best_rank
 from offerlab.runtime import materialize
-from offerlab.sources.exports import read_recommendations, write_recommendations
+from offerlab.sources.exports import read_preferences, read_recommendations, write_preferences, write_recommendations
 from offerlab.sources.feeds import Feed
 from offerlab.sources.offer_store import OfferTarget
-from offerlab.sources.store import Store
+from offerlab.sources.store import Store, Table
+
+DESCRIPTIONS = Table("descriptions", "item_id bigint, descriptions array<string>")
 
 
 @dataclass(frozen=True)
@@ -57,11 +60,13 @@ def recommend_to_store(
     The ratings are exported to the workspace's ``preferences`` folder. Returns the top items with their
     ``descriptions`` and the chosen ``model_rank``.
     """
-    with all_files(workspace, [catalog], strict=options.strict) as (_, rows):
-        catalog_rows = materialize(rows)
-    ratings = export_ratings(workspace, transactions, f"{workspace.path}/preferences", options.strict)
-    users = requested_users(requests)
-    top = materialize(with_descriptions(_train_and_rank(workspace, ratings, users, options), catalog_rows))
+    preferences, users = f"{workspace.path}/preferences", requested_users(requests)
+    columns = (*PAIR_COLUMNS, "description")
+    with all_files(workspace, [transactions, catalog], columns, options.strict) as (commit, rows):
+        commit.overwrite(DESCRIPTIONS, description_lists(rows.where(F.col("feed") == catalog.layout.name)))
+        write_preferences(purchase_ratings(rows.where(F.col("feed") == transactions.layout.name)), preferences)
+    top = _train_and_rank(workspace, read_preferences(workspace.spark, preferences), users, options)
+    top = materialize(with_descriptions(top, workspace.read(DESCRIPTIONS)))
     target.replace(users, top.selectExpr("user_id", "explode(descriptions) AS mcc", "score AS rating"))
     return top.select("user_id", "position", "item_id", "score", "descriptions", "model_rank")
 

@@ -11,13 +11,16 @@ def describe(top: DataFrame, catalog: DataFrame) -> DataFrame:
     return top.join(catalog.select("item_id", "description"), "item_id")
 
 
-def with_descriptions(top: DataFrame, catalog_rows: DataFrame) -> DataFrame:
-    """Add ``descriptions``: all that the catalog's lines give the item, in their order. It may be empty."""
+def description_lists(catalog_rows: DataFrame) -> DataFrame:
+    """Per item, the ``descriptions`` that the typed lines of a catalog file give it, in their order."""
     lines = F.sort_array(F.collect_list(F.struct("file_name", "file_id", "line_no", "description")))
-    listed = catalog_rows.groupBy("item_id").agg(lines["description"].alias("descriptions"))
-    return top.join(listed, "item_id", "left").select(
-        *top.columns, F.coalesce("descriptions", F.array()).alias("descriptions")
-    )
+    return catalog_rows.groupBy("item_id").agg(lines["description"].alias("descriptions"))
+
+
+def with_descriptions(top: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add the ``descriptions`` from ``description_lists``. Those of an unlisted item are empty."""
+    described = top.join(lists, "item_id", "left")
+    return described.select(*top.columns, F.coalesce("descriptions", F.array()).alias("descriptions"))
 
 
 def as_offers(described: DataFrame) -> DataFrame:
@@ -28,8 +31,9 @@ def as_offers(described: DataFrame) -> DataFrame:
 
 def compare_offers(users: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """Per user, how many distinct texts a change from ``old`` to their ``new`` offers keeps, adds and drops."""
+    held = old.select("user_id", "mcc").distinct()
     marks = [
-        old.join(users, "user_id", "left_semi").selectExpr("user_id", "mcc", "true AS was", "false AS now"),
+        held.join(users, "user_id", "left_semi").selectExpr("user_id", "mcc", "true AS was", "false AS now"),
         new.selectExpr("user_id", "mcc", "false AS was", "true AS now"),
         users.selectExpr("user_id", "NULL AS mcc", "false AS was", "false AS now"),
     ]

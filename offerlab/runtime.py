@@ -93,8 +93,8 @@ def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all ``frames``, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
+    """The rows of all ``frames``, matched by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
 def map_concurrently(

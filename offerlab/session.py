@@ -13,7 +13,12 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Keeps streaming state off the heap.
+    # Recording the Python call site of every expression costs more than planning the small jobs does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch of a stream needs more generated classes than the default holds, and would compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Keeps streaming state off the heap, and lets a batch save only what it changed.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

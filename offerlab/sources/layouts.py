@@ -70,15 +70,16 @@ _FAULTS = {
 def screen(lines: DataFrame, layout: Layout, columns: Sequence[str] | None = None) -> DataFrame:
     """Parse and judge every ``raw_line``, of a batch or of a stream.
 
-    Adds ``feed``, the typed ``columns`` (all by default) and ``reason``, the first fault of a malformed
-    line. Every field is judged, wanted or not. Only malformed lines keep their ``raw_line``.
+    Adds ``feed``, those typed ``columns`` that the layout has (all by default) and ``reason``, the first fault
+    of a malformed line. Every field is judged, wanted or not. Only malformed lines keep their ``raw_line``.
     """
+    wanted = [name for name in layout.columns if columns is None or name in columns]
     carried = [name for name in lines.columns if name != "raw_line"]
     fields = F.col("fields")
     typed = [
         _PARSERS.get(name, lambda text: text)(F.get(fields, position)).alias(name)
         for name, position in layout.positions.items()
-        if columns is None or name in columns or name in _FAULTS
+        if name in wanted or name in _FAULTS
     ]
     # Exploding a single element stops later filters from being pushed down with their own copy of the
     # parsing, so each line is split once and each field is parsed once.
@@ -93,7 +94,7 @@ def screen(lines: DataFrame, layout: Layout, columns: Sequence[str] | None = Non
     return parsed.selectExpr("*", f"CASE {' '.join(faults)} END AS reason").select(
         F.lit(layout.name).alias("feed"),
         *carried,
-        *(layout.columns if columns is None else columns),
+        *wanted,
         "reason",
         F.expr("IF(reason IS NULL, NULL, raw_line) AS raw_line"),
     )

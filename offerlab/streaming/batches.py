@@ -12,10 +12,16 @@ _QUERY_ID = "sql.streaming.queryId"
 
 
 def into_store(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[Commit, DataFrame], None]
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[Commit, DataFrame], None],
+    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataStreamWriter:
     """A writer that lets ``apply`` turn each batch into one commit. The caller sets a trigger and starts it.
 
+    A batch is read once. What ``reduce`` makes of it, such as its counts, is kept for ``apply`` to use freely.
+
     Spark hands a batch over again if a run stops before its progress is saved. The commit therefore
     notes the batch's number, and a batch that the store has seen is skipped.
     """
@@ -28,10 +34,10 @@ def into_store(
         if last["query_id"] != query_id:
             raise RuntimeError(f"{store.path} holds batches of {name}, but that stream's saved progress is gone")
         # Even a skipped batch is computed, since that is what saves the state of a stateful stream.
-        with cached(batch):
+        with cached(reduce(batch)) as reduced:
             if number > last["batch"]:
                 with store.commit() as commit:
-                    apply(commit, batch)
+                    apply(commit, reduced)
                     commit.notes[note] = {"query_id": query_id, "batch": number}
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)

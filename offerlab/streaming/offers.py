@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offerlab.operators.offers import describe
+from offerlab.operators.ratings import bought_pairs
 from offerlab.operators.recommender import Recommender
 from offerlab.sources.offer_store import OFFERS, OfferStore, replace_offers
 from offerlab.sources.store import Commit
@@ -30,7 +31,8 @@ def retire_bought(transactions: DataFrame, store: OfferStore, catalog: DataFrame
     """Remove an offer once its holder pays a positive amount for an item that the catalog describes so."""
 
     def retire(commit: Commit, pairs: DataFrame) -> None:
-        bought = describe(pairs.distinct(), catalog.distinct())
+        bought = describe(pairs, catalog.distinct())
         commit.replace(OFFERS, bought.selectExpr("user_id", "description AS mcc"))
 
-    return into_store(transactions.where("amount > 0").select("user_id", "item_id"), store, "retirements", retire)
+    paid = transactions.where("amount > 0").select("user_id", "item_id")
+    return into_store(paid, store, "retirements", retire, bought_pairs)

@@ -26,7 +26,7 @@ from offerlab.operators.equations import Objective, best_user_vectors, gram_matr
 from offerlab.operators.model import FactorModel
 from offerlab.operators.ratings import add_purchases, purchase_counts, purchases
 from offerlab.operators.recommender import Recommender
-from offerlab.runtime import cached, map_concurrently, materialize, union_all
+from offerlab.runtime import map_concurrently, materialize, union_all
 from offerlab.sources.models import ITEM_VECTORS, USER_VECTORS, load_model, save_model
 from offerlab.sources.offer_store import OfferStore, replace_offers
 from offerlab.sources.store import Commit, Table
@@ -48,18 +48,17 @@ def learn_online(
             gram = gram_matrix(start.users, start.rank).tolist()
             commit.notes.update(user_gram=gram, dormant_gram=gram)
     pairs = purchases(transactions).select(*PAIR_COLUMNS)
-    return into_store(pairs, store, "online_model", lambda commit, batch: _learn(commit, batch, catalog))
+    return into_store(pairs, store, "online_model", partial(_learn, catalog=catalog), purchase_counts)
 
 
-def _learn(commit: Commit, batch: DataFrame, catalog: DataFrame) -> None:
+def _learn(commit: Commit, counts: DataFrame, catalog: DataFrame) -> None:
     store, model = commit.store, load_model(commit.store)
-    with cached(purchase_counts(batch)) as counts:
-        inputs = [
-            add_purchases(store.read(RATINGS), counts),
-            model.users.join(counts, "user_id", "left_semi"),
-            store.read(POOL).unionByName(candidate_items(counts)).distinct(),
-        ]
-        ratings, earlier_users, pool = map_concurrently(store.spark, materialize, inputs)
+    inputs = [
+        add_purchases(store.read(RATINGS), counts),
+        model.users.join(counts, "user_id", "left_semi"),
+        store.read(POOL).unionByName(candidate_items(counts)).distinct(),
+    ]
+    ratings, earlier_users, pool = map_concurrently(store.spark, materialize, inputs)
     upsert_ratings(commit, ratings.select("user_id").distinct(), ratings)
     commit.overwrite(POOL, pool)
 

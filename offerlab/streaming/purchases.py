@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offerlab.jobs.ingest import PAIR_COLUMNS
-from offerlab.jobs.ratings import merge_purchases
-from offerlab.operators.ratings import purchases
+from offerlab.jobs.ratings import merge_counts
+from offerlab.operators.ratings import purchase_counts, purchases
 from offerlab.sources.store import Commit, Store, Table
 from offerlab.streaming.batches import into_store
 
@@ -20,7 +20,7 @@ KNOWN_PAIRS = Table("known_pairs", "user_id bigint, item_id bigint")
 
 def maintain_ratings(transactions: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the store's ratings current. Each batch upserts all ratings of its users."""
-    return into_store(purchases(transactions).select(*PAIR_COLUMNS), store, "ratings", merge_purchases)
+    return into_store(purchases(transactions).select(*PAIR_COLUMNS), store, "ratings", merge_counts, purchase_counts)
 
 
 def spot_first_purchases(rows: DataFrame, store: Store, history: DataFrame) -> DataStreamWriter:

@@ -33,7 +33,7 @@ def count_weekly(transactions: DataFrame, store: Store, late_after_days: int = 7
         _digest().alias("digest"),
         (F.datediff(F.col("received_at").cast("date"), "txn_date") <= late_after_days).alias("on_time"),
     )
-    return into_store(copies, store, "weekly_counts", _add_to_weeks)
+    return into_store(copies, store, "weekly_counts", _add_to_weeks, _count_copies)
 
 
 def _digest() -> Column:
@@ -42,26 +42,24 @@ def _digest() -> Column:
     return F.unhex(F.sha2(F.to_json(content), 256))
 
 
-def _against_earlier_batches(store: Store, copies: DataFrame) -> DataFrame:
-    """One row per transaction of a batch. It ``is_new``, or ``is_excused`` if it no longer counts as late."""
-    months = [row.month for row in copies.select("month").distinct().collect()]
-    seen = (
-        store.read(SEEN_TRANSACTIONS)
-        .where(F.col("month").isin(months))
-        .join(copies, "digest", "left_semi")
-        .selectExpr("digest", "on_time AS was_on_time")
-    )
-    highest = (F.max(name).alias(name) for name in ("item_id", "week_start", "month", "on_time", "was_on_time"))
-    return (
-        copies.unionByName(seen, allowMissingColumns=True)
-        .groupBy("digest")
-        .agg(F.count("on_time").alias("n_rows"), *highest)
-        .selectExpr("*", "was_on_time IS NULL AS is_new", "on_time AND was_on_time <=> false AS is_excused")
-    )
+def _count_copies(copies: DataFrame) -> DataFrame:
+    transactions = copies.groupBy("digest", "item_id", "week_start", "month")
+    return transactions.agg(F.count("*").alias("n_rows"), F.max("on_time").alias("on_time"))
+
 
+def _seen_before(store: Store, batch: DataFrame) -> DataFrame:
+    """The ``digest`` of each of a batch's transactions that an earlier batch had, and whether it ``was_on_time``."""
+    months = [row.month for row in batch.select("month").distinct().collect()]
+    seen = store.read(SEEN_TRANSACTIONS).where(F.col("month").isin(months))
+    return seen.join(batch, "digest", "left_semi").groupBy("digest").agg(F.max("on_time").alias("was_on_time"))
 
-def _add_to_weeks(commit: Commit, copies: DataFrame) -> None:
-    with cached(_against_earlier_batches(commit.store, copies)) as transactions:
+
+def _add_to_weeks(commit: Commit, batch: DataFrame) -> None:
+    with cached(_seen_before(commit.store, batch)) as seen:
+        # An excused transaction was counted as late, and no longer is.
+        transactions = batch.join(seen, "digest", "left").selectExpr(
+            "*", "was_on_time IS NULL AS is_new", "on_time AND was_on_time <=> false AS is_excused"
+        )
         changes = transactions.selectExpr(
             "item_id",
             "week_start",
