@@ -3,6 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The nine fields of a transaction, in the order of the typed tables.
+TRANSACTION_COLUMNS = (
+    "user_id",
+    "last_name",
+    "first_initial",
+    "memo",
+    "amount",
+    "vendor",
+    "txn_date",
+    "item_id",
+    "category",
+)
+
 # Spark's casts alone are too lenient: they accept tabs, "5D", "NaN" and hexadecimal floats.
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlab.defaults import OFFERS_PER_USER
+from offerlab.functions.digests import transaction_digest
 from offerlab.operators.ratings import bought_pairs, purchases, rate
 from offerlab.runtime import materialize
 
@@ -94,6 +95,26 @@ def repeats(transactions: DataFrame) -> DataFrame:
     )
 
 
+def resent_lines(rows: DataFrame) -> DataFrame:
+    """Per file of typed transaction rows, how many of them loading would count a second time.
+
+    A row is ``n_resent`` if an earlier file of its feed has a copy. Of the others, each transaction's first
+    row is ``n_new`` and any further one is ``n_repeated``.
+    """
+    copies = _count_per(rows.withColumn("digest", transaction_digest()), "feed", "digest", "file_id", name="n")
+    is_first = F.col("file_id") == F.min("file_id").over(Window.partitionBy("feed", "digest"))
+    return (
+        copies.withColumn("is_first", is_first)
+        .groupBy("feed", "file_id")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.count_if("is_first").alias("n_new"),
+            F.expr("sum(IF(is_first, n - 1, 0)) AS n_repeated"),
+            F.expr("sum(IF(is_first, 0, n)) AS n_resent"),
+        )
+    )
+
+
 def name_conflicts(transactions: DataFrame) -> DataFrame:
     """The accounts used under several names, whatever their case and padding, each with its main name.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlab.jobs.ratings import export_ratings, merge_feeds, read_ratings, start_ratings
 from offerlab.operators.candidates import ranked_pool
+from offerlab.operators.categories import infer_items
 from offerlab.operators.numbering import dense_ids
 from offerlab.operators.ratings import net_ratings, purchase_counts, purchase_ratings, purchases, rate, recency_ratings
 from offerlab.operators.splits import temporal_split, with_subset
@@ -37,6 +38,11 @@ def recency_weighted_ratings(
     return recency_ratings(Warehouse(spark, folder).transactions, as_of, half_life_days)
 
 
+def infer_missing_categories(spark: SparkSession, folder: str, min_rows: int = 3, min_share: float = 0.9) -> DataFrame:
+    """Give the purchases that came without a category id the one that their vendor or wording nearly always has."""
+    return infer_items(Warehouse(spark, folder).transactions, min_rows, min_share)
+
+
 def export_preferences(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the wide transaction files into user,item,rating text files, and read those back."""
     data = Warehouse(spark, folder)

@@ -32,6 +32,25 @@ SELECT user_id, item_id, sum(pow(0.5, (DATE '2024-12-31' - txn_date) / 90)) AS w
 FROM purchases WHERE txn_date <= DATE '2024-12-31' GROUP BY user_id, item_id
 """
 
+INFER_MISSING_CATEGORIES = """
+WITH clues AS (
+    SELECT 'vendor' AS clue, vendor AS text, item_id FROM card_transactions
+    UNION ALL SELECT 'category', category, item_id FROM card_transactions
+),
+pointers AS (
+    SELECT clue, text, item_id FROM clues WHERE text <> '' AND item_id IS NOT NULL GROUP BY clue, text, item_id
+    WINDOW whole AS (PARTITION BY clue, text)
+    QUALIFY sum(count(*)) OVER whole >= 3 AND 10 * count(*) >= 9 * sum(count(*)) OVER whole
+)
+SELECT t.* REPLACE (if(v.item_id <> c.item_id, NULL, coalesce(v.item_id, c.item_id)) AS item_id),
+       CASE WHEN v.item_id = c.item_id THEN 'both' WHEN v.item_id <> c.item_id THEN 'conflict'
+            ELSE coalesce(v.clue, c.clue, 'none') END AS evidence
+FROM card_transactions t
+LEFT JOIN (FROM pointers WHERE clue = 'vendor') v ON v.text = t.vendor
+LEFT JOIN (FROM pointers WHERE clue = 'category') c ON c.text = t.category
+WHERE t.item_id IS NULL
+"""
+
 EXPORT_PREFERENCES = f"WITH {WIDE_ROWS}, {ratings_of('wide_rows')} SELECT user_id, item_id, rating FROM ratings"
 
 UPSERT_RATINGS_FROM_NEW_FILES = f"""

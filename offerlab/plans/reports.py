@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlab.operators.audits import catalog_faults, name_conflicts, offer_faults, readiness, repeats
+from offerlab.operators.audits import catalog_faults, name_conflicts, offer_faults, readiness, repeats, resent_lines
 from offerlab.operators.candidates import without_placeholder
 from offerlab.operators.co_purchases import co_purchases
 from offerlab.operators.profiles import buyer_sketches, customer_profiles, mix_drift, rating_quantiles, reach
 from offerlab.operators.ratings import bought_pairs, purchase_ratings
 from offerlab.plans.common import scratch_store
-from offerlab.runtime import materialize
+from offerlab.runtime import materialize, union_all
+from offerlab.sources.layouts import COMPACT, WIDE, screen, well_formed
 from offerlab.sources.store import Table
 from offerlab.sources.warehouse import Warehouse
 
@@ -67,6 +68,12 @@ def repeated_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return repeats(Warehouse(spark, folder).transactions)
 
 
+def resent_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Show, before loading, how much of each transaction file repeats the file itself or an earlier one."""
+    data = Warehouse(spark, folder)
+    return resent_lines(union_all(well_formed(screen(data.lines(layout), layout)) for layout in (WIDE, COMPACT)))
+
+
 def cardholder_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Find accounts used under several cardholder names, whose offers would blend several people's tastes."""
     return name_conflicts(Warehouse(spark, folder).transactions)

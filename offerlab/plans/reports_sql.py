@@ -1,6 +1,6 @@
 """What the exact queries of ``reports`` return, in DuckDB SQL."""
 
-from offerlab.plans.common_sql import PURCHASES, RATINGS, TRANSACTION_COLUMNS
+from offerlab.plans.common_sql import COMPACT_ROWS, PURCHASES, RATINGS, TRANSACTION_COLUMNS, WIDE_ROWS
 
 CUSTOMER_PURCHASE_PROFILE = f"""
 WITH {RATINGS},
@@ -104,6 +104,19 @@ FROM originals JOIN ratings USING (user_id, item_id)
 GROUP BY user_id, item_id, n_purchases, n_items, rating HAVING n_purchases > n_distinct
 """
 
+RESENT_FEED_LINES = f"""
+WITH {WIDE_ROWS}, {COMPACT_ROWS},
+numbered AS (
+    SELECT feed, file_id, row_number() OVER copies AS copy_no, first(file_id) OVER copies AS first_file_id
+    FROM (SELECT 'wide' AS feed, * FROM wide_rows UNION ALL SELECT 'compact', * FROM compact_rows)
+    WINDOW copies AS (PARTITION BY feed, {TRANSACTION_COLUMNS} ORDER BY file_id, line_no)
+)
+SELECT feed, file_id, count(*) AS n_rows, count(*) FILTER (copy_no = 1) AS n_new,
+       count(*) FILTER (copy_no > 1 AND file_id = first_file_id) AS n_repeated,
+       count(*) FILTER (file_id > first_file_id) AS n_resent
+FROM numbered GROUP BY feed, file_id
+"""
+
 CARDHOLDER_NAME_CONFLICTS = """
 WITH named AS (
     SELECT user_id, lower(trim(last_name, ' ')) AS name, count(*) AS n

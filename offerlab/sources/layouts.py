@@ -6,7 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlab.functions.fields import empty_as_null, parse_date, parse_decimal, parse_id, split_fields
+from offerlab.functions.fields import (
+    TRANSACTION_COLUMNS,
+    empty_as_null,
+    parse_date,
+    parse_decimal,
+    parse_id,
+    split_fields,
+)
 
 
 @dataclass(frozen=True)
@@ -26,18 +33,6 @@ class Layout:
         return ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in self.positions)
 
 
-TRANSACTION_COLUMNS = (
-    "user_id",
-    "last_name",
-    "first_initial",
-    "memo",
-    "amount",
-    "vendor",
-    "txn_date",
-    "item_id",
-    "category",
-)
-
 WIDE = Layout("wide", dict(zip(TRANSACTION_COLUMNS, (0, 4, 5, 6, 7, 8, 9, 12, 11))), min_fields=13)
 COMPACT = Layout("compact", dict(zip(TRANSACTION_COLUMNS, range(9))), min_fields=9)
 RATING = Layout("rating", {"user_id": 0, "item_id": 1, "rating": 2}, min_fields=3)

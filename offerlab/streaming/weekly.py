@@ -6,12 +6,12 @@ remembered. The SHA-256 digests of the transactions seen so far therefore lie in
 per month of purchase, and a batch reads only the folders of its own months.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from offerlab.functions.digests import transaction_digest
 from offerlab.runtime import cached
-from offerlab.sources.layouts import TRANSACTION_COLUMNS
 from offerlab.sources.store import Commit, Store, Table
 from offerlab.streaming.batches import into_store
 
@@ -30,18 +30,12 @@ def count_weekly(transactions: DataFrame, store: Store, late_after_days: int = 7
         "item_id",
         F.trunc("txn_date", "week").alias("week_start"),
         F.trunc("txn_date", "month").alias("month"),
-        _digest().alias("digest"),
+        transaction_digest().alias("digest"),
         (F.datediff(F.col("received_at").cast("date"), "txn_date") <= late_after_days).alias("on_time"),
     )
     return into_store(copies, store, "weekly_counts", _add_to_weeks, _count_copies)
 
 
-def _digest() -> Column:
-    # Adding zero turns -0.0 into 0.0, which it equals but does not print like.
-    content = F.struct(*TRANSACTION_COLUMNS).withField("amount", F.col("amount") + 0.0)
-    return F.unhex(F.sha2(F.to_json(content), 256))
-
-
 def _count_copies(copies: DataFrame) -> DataFrame:
     transactions = copies.groupBy("digest", "item_id", "week_start", "month")
     return transactions.agg(F.count("*").alias("n_rows"), F.max("on_time").alias("on_time"))

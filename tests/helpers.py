@@ -100,7 +100,8 @@ def rows(frame, *columns):
 
 def _same(left, right, tolerance):
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right
 
 
