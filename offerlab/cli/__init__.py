@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from offerlab.cli import loading, offers, reading, streams
+from offerlab.cli import loading, models, offers, queries, stores, streams
 from offerlab.cli.arguments import UsageError
 from offerlab.session import build_session
 from offerlab.sources.feeds import MalformedLineError
@@ -14,7 +14,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser whose result has the chosen command as ``run``."""
     parser = argparse.ArgumentParser(prog="offerlab", description="Turn card transactions into ranked offers.")
     subparsers = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for module in (offers, loading, streams, reading):
+    for module in (offers, models, loading, streams, stores, queries):
         module.command.add_to(subparsers)
     return parser
 

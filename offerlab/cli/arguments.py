@@ -1,14 +1,22 @@
 """Declaring commands, and the arguments that several of them share."""
 
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from offerlab.defaults import ITERATIONS, OFFERS_PER_USER, RANKS, SEED
+from offerlab.operators.candidates import candidate_items
+from offerlab.operators.model import FactorModel
+from offerlab.operators.recommender import Recommender
+from offerlab.operators.selection import RankSearch
 from offerlab.sources.feeds import Feed
 from offerlab.sources.layouts import LAYOUTS, Layout
+from offerlab.sources.models import load_model
+from offerlab.sources.store import Store
+from offerlab.sources.warehouse import Warehouse
 
 Argument = Callable[[ArgumentParser], object]
 Command = Callable[[SparkSession, Namespace], None]
@@ -46,6 +54,23 @@ def argument(*names: str, **options: Any) -> Argument:
     return lambda parser: parser.add_argument(*names, **options)
 
 
+def positive(text: str) -> int:
+    """The type of an argument that counts something."""
+    if int(text) < 1:
+        raise ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
+WAREHOUSE = argument("warehouse", help="the folder of the warehouse tables")
+STORE = argument("--store", required=True, metavar="DIR", help="the store that the job keeps its tables in")
+WORKSPACE = argument("--workspace", required=True, metavar="DIR", help="the store for the quarantine and the model")
+TEXT_OUTPUT = argument("output", help="the folder of the text files; an earlier export there is replaced")
+OUTPUT = argument("--output", metavar="DIR", help="write all rows to this new Parquet folder instead of showing some")
+MODEL = argument("--model", metavar="DIR", help="a workspace whose model serves instead of the warehouse's")
+TOP = argument("--top", type=positive, default=OFFERS_PER_USER, metavar="K", help="items per user (%(default)s)")
+N_ITERATIONS = argument("--iterations", type=positive, default=ITERATIONS, metavar="N", help="per fit (%(default)s)")
+
+
 def feed_arguments(name: str, *layouts: Layout) -> Argument:
     """The input files, their layout, of which the first is the default, and what a malformed line does."""
 
@@ -64,7 +89,31 @@ def feed_of(args: Namespace) -> Feed:
     return Feed(args.files, LAYOUTS[args.layout])
 
 
-WAREHOUSE = argument("warehouse", help="the folder of the warehouse tables")
-STORE = argument("--store", required=True, metavar="DIR", help="the store that the job keeps its tables in")
-WORKSPACE = argument("--workspace", required=True, metavar="DIR", help="the store for the quarantine and the model")
-TEXT_OUTPUT = argument("output", help="the folder of the text files; an earlier export there is replaced")
+def search_arguments(parser: ArgumentParser) -> None:
+    """How the rank is chosen."""
+    parser.add_argument("--ranks", type=positive, nargs="+", default=RANKS, metavar="R", help="to try %(default)s")
+    parser.add_argument("--seed", type=int, default=SEED, help="of the split and the random start (%(default)s)")
+    N_ITERATIONS(parser)
+
+
+def search_of(args: Namespace) -> RankSearch:
+    """The search that ``search_arguments`` describe."""
+    return RankSearch(args.ranks, args.iterations, args.seed)
+
+
+def model_of(data: Warehouse, args: Namespace) -> FactorModel:
+    """The model that ``MODEL`` names, or else the warehouse's serving model."""
+    return load_model(Store(data.spark, args.model)) if args.model else data.model()
+
+
+def recommender_of(data: Warehouse, args: Namespace) -> Recommender:
+    """That model, choosing the ``TOP`` items among those that the warehouse's history has sold."""
+    return Recommender(model_of(data, args), candidate_items(data.transactions), args.top)
+
+
+def deliver(rows: DataFrame, args: Namespace) -> None:
+    """Write the rows to the ``OUTPUT`` folder or, without one, show the first few."""
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(truncate=60)

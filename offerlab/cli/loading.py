@@ -1,18 +1,16 @@
-"""Commands that take in files: to tables, to ratings or to a model."""
+"""Commands that take in files: to tables or to ratings."""
 
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from offerlab.cli.arguments import STORE, TEXT_OUTPUT, WAREHOUSE, WORKSPACE, Commands, argument, feed_arguments, feed_of
+from offerlab.cli.arguments import STORE, TEXT_OUTPUT, WORKSPACE, Commands, argument, feed_arguments, feed_of
 from offerlab.jobs.catalog import merge_edition
 from offerlab.jobs.history import append_feeds
-from offerlab.jobs.ingest import load_feed, load_whole_files, recover_lines
+from offerlab.jobs.ingest import check_feeds, load_feed, load_whole_files, recover_lines
 from offerlab.jobs.ratings import export_ratings, merge_feeds
-from offerlab.jobs.train import retrain_if_better, train_on_rating_files
 from offerlab.sources.layouts import CATALOG, COMPACT, RATING, WIDE
 from offerlab.sources.store import Store
-from offerlab.sources.warehouse import Warehouse
 
 command = Commands()
 
@@ -29,6 +27,12 @@ def load(spark: SparkSession, args: Namespace) -> None:
         load_feed(Store(spark, args.store), feed_of(args), args.strict)
 
 
+@command(_TRANSACTIONS, STORE)
+def check(spark: SparkSession, args: Namespace) -> None:
+    """Quarantine every transaction line that would stop a strict run, and load nothing."""
+    check_feeds(Store(spark, args.store), [feed_of(args)], args.strict)
+
+
 @command(STORE)
 def repair(spark: SparkSession, args: Namespace) -> None:
     """After 'load', load the quarantined transaction lines whose fault has only one reading."""
@@ -57,16 +61,3 @@ def merge_ratings(spark: SparkSession, args: Namespace) -> None:
 def export_preferences(spark: SparkSession, args: Namespace) -> None:
     """Turn transaction files into user,item,rating lines."""
     export_ratings(Store(spark, args.workspace), feed_of(args), args.output, args.strict)
-
-
-@command(feed_arguments("ratings", RATING), WORKSPACE)
-def train(spark: SparkSession, args: Namespace) -> None:
-    """Choose the rank on user,item,rating files, fit it to all of them and save the model."""
-    train_on_rating_files(Store(spark, args.workspace), feed_of(args), args.strict)
-
-
-@command(WAREHOUSE, WORKSPACE)
-def retrain(spark: SparkSession, args: Namespace) -> None:
-    """Retrain the workspace's model on the history, and keep the result if it foretells the wide feed better."""
-    data = Warehouse(spark, args.warehouse)
-    retrain_if_better(Store(spark, args.workspace), data.transactions, data.arrivals(WIDE, "user_id", "item_id"))

@@ -5,7 +5,9 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlab.cli.arguments import (
+    MODEL,
     TEXT_OUTPUT,
+    TOP,
     WAREHOUSE,
     WORKSPACE,
     Commands,
@@ -13,18 +15,19 @@ from offerlab.cli.arguments import (
     argument,
     feed_arguments,
     feed_of,
+    model_of,
+    recommender_of,
+    search_arguments,
+    search_of,
 )
-from offerlab.defaults import OFFERS_PER_USER
 from offerlab.jobs import refresh as refresh_jobs
 from offerlab.jobs.recommend import Options, recommend_to_store, recommend_to_text
-from offerlab.operators.candidates import candidate_items, requested_users
-from offerlab.operators.model import FactorModel
-from offerlab.operators.recommender import Recommender
+from offerlab.operators.candidates import requested_users
 from offerlab.runtime import local_frame
 from offerlab.sources.database import JDBC_SETTINGS, configured_database
+from offerlab.sources.exports import write_recommendations
 from offerlab.sources.feeds import Feed
 from offerlab.sources.layouts import CATALOG, COMPACT, WIDE
-from offerlab.sources.models import load_model
 from offerlab.sources.offer_store import OfferStore, OfferTarget
 from offerlab.sources.store import Store
 from offerlab.sources.warehouse import Warehouse
@@ -32,7 +35,6 @@ from offerlab.sources.warehouse import Warehouse
 command = Commands()
 
 _CATALOG_FILE = argument("catalog", help="the id,description text file")
-_MODEL = argument("--model", metavar="DIR", help="a workspace whose model serves instead of the warehouse's")
 _OFFER_STORE = argument("--offer-store", required=True, metavar="DIR", help="the store of the offers")
 
 
@@ -60,22 +62,13 @@ def _target(spark: SparkSession, args: Namespace) -> OfferTarget:
 
 
 def _choice_arguments(parser: ArgumentParser) -> None:
-    parser.add_argument("--top", type=int, default=OFFERS_PER_USER, metavar="K", help="items per user (%(default)s)")
+    TOP(parser)
     parser.add_argument("--unseen-only", action="store_true", help="offer nothing that the user has bought")
+    search_arguments(parser)
 
 
 def _options(args: Namespace) -> Options:
-    if args.top < 1:
-        raise UsageError("--top must be at least 1")
-    return Options(k=args.top, strict=args.strict, unseen_only=args.unseen_only)
-
-
-def _model(data: Warehouse, args: Namespace) -> FactorModel:
-    return load_model(Store(data.spark, args.model)) if args.model else data.model()
-
-
-def _recommender(data: Warehouse, args: Namespace) -> Recommender:
-    return Recommender(_model(data, args), candidate_items(data.transactions))
+    return Options(k=args.top, strict=args.strict, unseen_only=args.unseen_only, search=search_of(args))
 
 
 @command(
@@ -98,32 +91,40 @@ def recommend_to_file(spark: SparkSession, args: Namespace) -> None:
     recommend_to_text(Store(spark, args.workspace), feed_of(args), _requests(spark, args), args.output, _options(args))
 
 
-@command(WAREHOUSE, _user_arguments, _target_arguments, _MODEL)
+@command(WAREHOUSE, TEXT_OUTPUT, _user_arguments, MODEL, TOP)
+def export_recommendations(spark: SparkSession, args: Namespace) -> None:
+    """Write the requested users' best items from a stored model as user,item,score lines."""
+    recommender = recommender_of(Warehouse(spark, args.warehouse), args)
+    write_recommendations(recommender.top(requested_users(_requests(spark, args))), args.output)
+
+
+@command(WAREHOUSE, _user_arguments, _target_arguments, MODEL, TOP)
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Replace the offers of the requested users from a stored model."""
     data = Warehouse(spark, args.warehouse)
-    refresh_jobs.refresh(_target(spark, args), _recommender(data, args), data.catalog, _requests(spark, args))
+    refresh_jobs.refresh(_target(spark, args), recommender_of(data, args), data.catalog, _requests(spark, args))
 
 
-@command(WAREHOUSE, _OFFER_STORE, _MODEL)
+@command(WAREHOUSE, _OFFER_STORE, MODEL, TOP)
 def refresh_by_day(spark: SparkSession, args: Namespace) -> None:
     """Work through the warehouse's requests day by day, going on where an earlier run stopped."""
     data, store = Warehouse(spark, args.warehouse), OfferStore(spark, args.offer_store)
-    refresh_jobs.refresh_by_day(store, _recommender(data, args), data.catalog, data.requests)
+    refresh_jobs.refresh_by_day(store, recommender_of(data, args), data.catalog, data.requests)
 
 
-@command(WAREHOUSE, feed_arguments("transactions", WIDE, COMPACT), _OFFER_STORE, _MODEL)
+@command(WAREHOUSE, feed_arguments("transactions", WIDE, COMPACT), _OFFER_STORE, MODEL)
 def rescore(spark: SparkSession, args: Namespace) -> None:
     """Give the users in new transaction files fresh vectors and offers, without retraining."""
     data, store = Warehouse(spark, args.warehouse), OfferStore(spark, args.offer_store)
-    refresh_jobs.rescore_active(store, data.transactions, feed_of(args), _model(data, args), data.catalog, args.strict)
+    model = model_of(data, args)
+    refresh_jobs.rescore_active(store, data.transactions, feed_of(args), model, data.catalog, args.strict)
 
 
-@command(WAREHOUSE, _target_arguments, _MODEL)
+@command(WAREHOUSE, _target_arguments, MODEL, TOP)
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Append offers for the users of a stored model who have none."""
     data = Warehouse(spark, args.warehouse)
-    refresh_jobs.backfill(_target(spark, args), _recommender(data, args), data.catalog)
+    refresh_jobs.backfill(_target(spark, args), recommender_of(data, args), data.catalog)
 
 
 @command(_user_arguments, _target_arguments)

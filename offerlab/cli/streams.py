@@ -6,9 +6,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from offerlab.cli.arguments import STORE, WAREHOUSE, Commands, argument
-from offerlab.operators.candidates import candidate_items
-from offerlab.operators.recommender import Recommender
+from offerlab.cli.arguments import MODEL, STORE, TOP, WAREHOUSE, Commands, argument, model_of, recommender_of
 from offerlab.sources.feeds import ARCHIVE_SCHEMA
 from offerlab.sources.layouts import COMPACT, LAYOUTS, WIDE, screen, well_formed
 from offerlab.sources.offer_store import OfferStore
@@ -78,12 +76,11 @@ def stream_first_purchases(spark: SparkSession, args: Namespace) -> None:
     _follow(args, spot_first_purchases(_parsed_inbox(spark, args), Store(spark, args.store), history))
 
 
-@command(WAREHOUSE, _inbox_arguments, STORE)
+@command(WAREHOUSE, _inbox_arguments, STORE, MODEL, TOP)
 def stream_requests(spark: SparkSession, args: Namespace) -> None:
     """Replace each customer's offers as their requests arrive."""
     data, requests = Warehouse(spark, args.warehouse), _inbox(spark, args, REQUEST_SCHEMA)
-    recommender = Recommender(data.model(), candidate_items(data.transactions))
-    _follow(args, serve_requests(requests, OfferStore(spark, args.store), recommender, data.catalog))
+    _follow(args, serve_requests(requests, OfferStore(spark, args.store), recommender_of(data, args), data.catalog))
 
 
 @command(WAREHOUSE, _inbox_arguments, STORE, _LAYOUT)
@@ -93,8 +90,8 @@ def stream_retire(spark: SparkSession, args: Namespace) -> None:
     _follow(args, retire_bought(_parsed_inbox(spark, args), OfferStore(spark, args.store), catalog))
 
 
-@command(WAREHOUSE, _inbox_arguments, STORE)
+@command(WAREHOUSE, _inbox_arguments, STORE, MODEL)
 def stream_learn(spark: SparkSession, args: Namespace) -> None:
     """Let the serving model learn from arriving transactions, and publish fresh offers."""
     data, transactions = Warehouse(spark, args.warehouse), _inbox(spark, args, TRANSACTION_SCHEMA)
-    _follow(args, learn_online(transactions, OfferStore(spark, args.store), data.model(), data.catalog))
+    _follow(args, learn_online(transactions, OfferStore(spark, args.store), model_of(data, args), data.catalog))

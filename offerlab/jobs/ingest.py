@@ -67,9 +67,9 @@ def load_feed(store: Store, feed: Feed, strict: bool = False) -> None:
         commit.append(typed_table(feed.layout), rows)
 
 
-def check_feeds(store: Store, feeds: Sequence[Feed]) -> None:
+def check_feeds(store: Store, feeds: Sequence[Feed], strict: bool = False) -> None:
     """Quarantine every line that would stop a strict run, and load nothing."""
-    with all_files(store, feeds, columns=()):
+    with all_files(store, feeds, columns=(), strict=strict):
         pass
 
 

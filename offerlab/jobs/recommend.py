@@ -17,7 +17,7 @@ from offerlab.operators.candidates import candidate_items, requested_users
 from offerlab.operators.offers import description_lists, with_descriptions
 from offerlab.operators.ratings import purchase_ratings
 from offerlab.operators.recommender import Recommender
-from offerlab.operators.selection import fit_best_rank
+from offerlab.operators.selection import RankSearch, fit_best_rank
 from offerlab.runtime import materialize
 from offerlab.sources.exports import read_preferences, read_recommendations, write_preferences, write_recommendations
 from offerlab.sources.feeds import Feed
@@ -29,7 +29,7 @@ DESCRIPTIONS = Table("descriptions", "item_id bigint, descriptions array<string>
 
 @dataclass(frozen=True)
 class Options:
-    """How a run treats its input and what it offers.
+    """How a run treats its input, how it trains and what it offers.
 
     Each user gets ``k`` items. With ``strict``, a malformed line fails the run before anything is
     published. With ``unseen_only``, users are not offered what they have bought.
@@ -38,10 +38,11 @@ class Options:
     k: int = OFFERS_PER_USER
     strict: bool = False
     unseen_only: bool = False
+    search: RankSearch = RankSearch()
 
 
 def _train_and_rank(workspace: Store, ratings: DataFrame, users: DataFrame, options: Options) -> DataFrame:
-    model = publish_model(workspace, fit_best_rank(ratings))
+    model = publish_model(workspace, fit_best_rank(ratings, options.search))
     recommender = Recommender(model, candidate_items(ratings), options.k)
     top = recommender.top(users, unseen_in=ratings if options.unseen_only else None)
     return top.withColumn("model_rank", F.lit(model.rank))

@@ -11,7 +11,7 @@ from offerlab.operators.candidates import candidate_items
 from offerlab.operators.equations import Objective, best_item_vectors, best_user_vectors
 from offerlab.operators.model import FactorModel
 from offerlab.operators.ratings import bought_pairs, latest_ratings, purchase_ratings
-from offerlab.operators.selection import Trial, compare_rankings, fit_best_rank
+from offerlab.operators.selection import RankSearch, Trial, compare_rankings, fit_best_rank
 from offerlab.operators.training import TrainingSet, fit
 from offerlab.runtime import materialize
 from offerlab.sources.feeds import Feed
@@ -28,10 +28,12 @@ def publish_model(store: Store, model: FactorModel) -> FactorModel:
     return load_model(store)
 
 
-def train_on_rating_files(store: Store, ratings: Feed, strict: bool = False) -> FactorModel:
+def train_on_rating_files(
+    store: Store, ratings: Feed, strict: bool = False, search: RankSearch = RankSearch()
+) -> FactorModel:
     """Choose the rank on the ratings of ``user,item,rating`` files, fit it to all of them and save the model."""
     with all_files(store, [ratings], strict=strict) as (commit, rows):
-        save_model(commit, fit_best_rank(latest_ratings(rows)))
+        save_model(commit, fit_best_rank(latest_ratings(rows), search))
     return load_model(store)
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
@@ -26,6 +27,15 @@ from offerlab.runtime import cached, map_concurrently, materialize
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class RankSearch:
+    """The ranks to try, the iterations of every fit, and the seed of the split and of the random start."""
+
+    ranks: Sequence[int] = RANKS
+    iterations: int = ITERATIONS
+    seed: int = SEED
+
+
 class Trial(NamedTuple):
     """A candidate's measure, and whether it won."""
 
@@ -60,22 +70,20 @@ def compare_rankings(models: Sequence[FactorModel], pool: DataFrame, relevant: D
     return map_concurrently(pool.sparkSession, measure, models)
 
 
-def search_ranks(
-    split: TrainingSet, ranks: Sequence[int] = RANKS, iterations: int = ITERATIONS, seed: int = SEED
-) -> list[Trial]:
+def search_ranks(split: TrainingSet, search: RankSearch = RankSearch()) -> list[Trial]:
     """Train every rank in the same passes over the training subset, and compare them on the other."""
-    return judge(split.train([Objective(rank) for rank in ranks], iterations, seed, hold_out=True).validation_errors())
-
-
-def fit_best_rank(
-    ratings: DataFrame, ranks: Sequence[int] = RANKS, iterations: int = ITERATIONS, seed: int = SEED
-) -> FactorModel:
-    """Choose the rank on a validation split, then fit it to all ratings."""
-    split = TrainingSet(with_subset(ratings, seed=seed))
-    trials = search_ranks(split, ranks, iterations, seed)
-    best = next(rank for rank, trial in zip(ranks, trials, strict=True) if trial.chosen)
-    _log.info("Ranks %s have validation errors %s; fitting rank %d", ranks, [trial.value for trial in trials], best)
-    (model,) = split.train([Objective(best)], iterations, seed).models()
+    trainer = split.train([Objective(rank) for rank in search.ranks], search.iterations, search.seed, hold_out=True)
+    return judge(trainer.validation_errors())
+
+
+def fit_best_rank(ratings: DataFrame, search: RankSearch = RankSearch()) -> FactorModel:
+    """Choose the rank on a validation split, then fit it to all ratings. A single rank needs no search."""
+    split, best = TrainingSet(with_subset(ratings, seed=search.seed)), search.ranks[0]
+    if len(search.ranks) > 1:
+        trials = list(zip(search.ranks, search_ranks(split, search), strict=True))
+        best = next(rank for rank, trial in trials if trial.chosen)
+        _log.info("Validation errors by rank: %s; fitting rank %d", {rank: trial.value for rank, trial in trials}, best)
+    (model,) = split.train([Objective(best)], search.iterations, search.seed).models()
     return model
 
 

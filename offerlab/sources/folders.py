@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -17,6 +18,10 @@ class Folder:
     def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        """Hadoop gives them sorted by path."""
+        return self._system.globStatus(self._at(pattern)) or ()
+
     def is_file(self) -> bool:
         """Whether a plain file stands where the folder should be."""
         return self._system.isFile(self._hadoop_path(self.path))
@@ -26,7 +31,16 @@ class Folder:
 
     def count(self, pattern: str) -> int:
         """How many files and folders match a glob pattern."""
-        return len(self._system.globStatus(self._at(pattern)) or ())
+        return len(self._matches(pattern))
+
+    def paths(self, pattern: str) -> list[str]:
+        """Their full paths."""
+        return [match.getPath().toString() for match in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The name of the match that sorts last."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if len(matches) else None
 
     def make(self, name: str) -> None:
         self._system.mkdirs(self._at(name))

@@ -85,14 +85,13 @@ class Store:
         self.max_deletions = max_deletions
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self._manifest = self._load(self._folder.count("_versions/*.json"))
+        self._manifest = self._load_latest()
 
     def reload(self) -> None:
         """Move on to the latest version, if others have committed since."""
-        version = self.version
-        while self._folder.exists(_manifest_name(version + 1)):
-            version += 1
-        self._manifest = self._load(version)
+        own, following = (self._folder.exists(_manifest_name(self.version + step)) for step in (0, 1))
+        if following or not own:
+            self._manifest = self._load_latest()
 
     @property
     def version(self) -> int:
@@ -136,6 +135,24 @@ class Store:
             commit.wait()
         self._publish(draft)
 
+    def compact(self, table: Table) -> None:
+        """Write a table's rows anew in one commit, so that reading it takes few files and no deletions."""
+        together = [table.partition_by] if table.partition_by else []
+        with self.commit() as commit:
+            commit.overwrite(table, self.read(table).hint("rebalance", *together))
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """The folders of a table that only older versions or failed commits refer to, and that may be expired."""
+        deletions = self._manifest.deleted.get(table.name, {}).values()
+        in_force = set(self._manifest.written.get(table.name, [])).union(*deletions)
+        rows = f"{table.name}/*" if table.partition_by else table.name
+        folders = [*self._folder.paths(f"{rows}/commit_id=*"), *self._folder.paths(f"{table.name}.deleted/commit_id=*")]
+
+        def is_unused(commit_id: str) -> bool:
+            return commit_id not in in_force and int(commit_id.partition("-")[0]) <= self.version
+
+        return [folder for folder in folders if is_unused(folder.rpartition("=")[2])]
+
     def _scan(self, table: Table, commit_ids: list[str]) -> DataFrame:
         """The rows that some commits wrote, deleted since or not, with their ``commit_id``."""
         root = f"{self.path}/{table.name}"
@@ -144,8 +161,9 @@ class Store:
             return reader.parquet(root).where(F.col("commit_id").isin(commit_ids))
         return reader.parquet(*(f"{root}/commit_id={commit_id}" for commit_id in commit_ids))
 
-    def _load(self, version: int) -> Manifest:
-        return Manifest(**json.loads(self._folder.read_text(_manifest_name(version)))) if version else Manifest()
+    def _load_latest(self) -> Manifest:
+        name = self._folder.last_name("_versions/*.json")
+        return Manifest(**json.loads(self._folder.read_text(f"_versions/{name}"))) if name else Manifest()
 
     def _publish(self, draft: Manifest) -> None:
         try:

@@ -1,21 +1,23 @@
 """The commands, from text files on disk to what they publish."""
 
 import shutil
+from datetime import date
 
 import pytest
 
 from offerlab.cli import main
+from offerlab.operators.ratings import recency_ratings
 from offerlab.plans import publishing_sql, ratings_sql, streams_sql
 from offerlab.plans.common import copy_of_offers
 from offerlab.plans.directory import QUERIES
 from offerlab.sources.database import JDBC_SETTINGS, embedded_database
-from offerlab.sources.exports import read_preferences
-from offerlab.sources.layouts import WIDE
+from offerlab.sources.exports import read_preferences, read_recommendations
+from offerlab.sources.layouts import RATING, WIDE
 from offerlab.sources.offer_store import OfferStore
 from offerlab.sources.store import Store
 from offerlab.streaming.ingest import StreamLoader
 from tests import example
-from tests.helpers import assert_matches_sql, offers_frame, rows, setting, write_lines
+from tests.helpers import assert_matches_sql, assert_rows, offers_frame, rows, setting, write_lines
 
 
 def run(*arguments):
@@ -93,6 +95,7 @@ def test_rescoring_and_backfilling_fill_an_empty_store(spark, tmp_path, odd):
     [
         ("load", "wide_rows", 9),
         ("load --whole-files", "verdicts", 1),
+        ("check --layout compact", "quarantine", 9),
         ("append-history", "history", 9),
         ("merge-ratings", "ratings", 6),
         ("merge-catalog", "catalog", 4),
@@ -123,6 +126,44 @@ def test_queries_are_listed_and_run(spark, tmp_path, odd, capsys):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/pool"), odd.folder, ratings_sql.CANDIDATE_POOL)
 
 
+def test_a_query_takes_its_parameters(spark, tmp_path, odd, capsys):
+    changes = ["--set", "as_of=2024-02-01", "--set", "half_life_days=7"]
+    run("query", "recency_weighted_ratings", odd.folder, *changes, "--output", tmp_path / "rows")
+    assert_rows(spark.read.parquet(f"{tmp_path}/rows"), rows(recency_ratings(odd.transactions, date(2024, 2, 1), 7)))
+    for faulty, message in (("speed=3", "no parameter speed"), ("as_of=soon", "as_of: ")):
+        with pytest.raises(SystemExit, match="2"):
+            run("query", "recency_weighted_ratings", odd.folder, "--set", faulty)
+        assert message in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("content", ["offers", "history", "ratings", "catalog"])
+def test_a_store_is_started_once_and_keeps_its_rows_when_compacted(spark, tmp_path, odd, content, capsys):
+    run("start", content, odd.folder, "--store", tmp_path)
+    started = rows(table(spark, tmp_path, content))
+    with pytest.raises(SystemExit, match="2"):
+        run("start", content, odd.folder, "--store", tmp_path)
+    run("compact", tmp_path, content)
+    assert started and "commit_id=00000001" in capsys.readouterr().out
+    assert_rows(table(spark, tmp_path, content), started)
+
+
+def test_folding_in_lets_new_customers_be_served(spark, tmp_path, odd):
+    work, best, newcomer = tmp_path / "work", str(tmp_path / "best"), 20
+    run("start", "model", odd.folder, "--store", work)
+    run("export-recommendations", odd.folder, best, newcomer, "--model", work, "--top", 2)
+    assert rows(read_recommendations(spark, best)) == []
+    run("fold-in", odd.folder, "--workspace", work)
+    run("export-recommendations", odd.folder, best, newcomer, "--model", work, "--top", 2)
+    assert rows(read_recommendations(spark, best), "user_id", "position") == [(newcomer, 1), (newcomer, 2)]
+
+
+def test_training_takes_its_settings(spark, tmp_path, odd):
+    run("train", odd.feed(RATING).path, "--workspace", tmp_path / "new", "--ranks", 3, "--iterations", 1)
+    run("warm-start", odd.folder, "--workspace", tmp_path / "warm", "--iterations", 2)
+    assert Store(spark, tmp_path / "new").notes["model_rank"] == 3
+    assert Store(spark, tmp_path / "warm").notes["iterations"] == 2
+
+
 def test_following_an_inbox_of_lines(spark, tmp_path, odd, inbox_of):
     run("stream-ingest", inbox_of("wide_lines"), tmp_path / "out")
     totals = StreamLoader(spark, f"{tmp_path}/out", WIDE).control_totals()

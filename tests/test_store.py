@@ -1,6 +1,8 @@
 """Commits are all or nothing, and cost as much as their change."""
 
 import random
+import shutil
+from urllib.parse import urlparse
 
 import pytest
 
@@ -96,3 +98,25 @@ def test_a_commit_changes_each_table_once(store, frame):
     with pytest.raises(ValueError, match="already"), store.commit() as commit:
         commit.append(NOTES, frame((3, "c")))
         commit.replace(NOTES, frame((3, "c")).select("key"))
+
+
+@pytest.mark.parametrize("table", [OTHER, BY_TEXT])
+def test_after_compacting_all_that_is_out_of_use_may_expire(spark, tmp_path, store, frame, table):
+    stale_reader = Store(spark, store.path)
+    for key, text in ((1, "x"), (2, "y"), (1, "z")):
+        with store.commit() as commit:
+            commit.replace(table, frame((key, text)).select("key"), frame((key, text)))
+    assert store.unused_folders(table) == []
+    store.compact(table)
+    with store.commit() as commit:
+        commit.append(table, frame((3, "in flight")))
+        commit.wait()
+        unused = store.unused_folders(table)
+    assert len(unused) == 5
+    for folder in unused:
+        shutil.rmtree(urlparse(folder).path)
+    for manifest in sorted(tmp_path.glob("_versions/*.json"))[:-1]:
+        manifest.unlink()
+    stale_reader.reload()
+    for view in (stale_reader, Store(spark, store.path)):
+        assert rows(view.read(table)) == [(1, "z"), (2, "y"), (3, "in flight")]

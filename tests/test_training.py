@@ -7,7 +7,7 @@ from pyspark.ml.recommendation import ALS
 from offerlab.functions import blocks
 from offerlab.jobs.train import train_resumably
 from offerlab.operators.equations import Objective, best_user_vectors
-from offerlab.operators.selection import fit_best_rank, search_ranks
+from offerlab.operators.selection import RankSearch, fit_best_rank, search_ranks
 from offerlab.operators.splits import subsets, with_subset
 from offerlab.operators.training import TrainingSet, fit
 from offerlab.sources.store import Store
@@ -80,7 +80,7 @@ def test_the_seed_matters_and_the_partitioning_does_not(spark, triples):
 
 
 def test_the_winning_rank_is_refitted_on_the_held_out_ratings_too(spark, triples):
-    ratings, ranks = ratings_frame(spark, triples), (1, N_TASTES, 20)
+    ratings, ranks = ratings_frame(spark, triples), RankSearch((1, N_TASTES, 20))
     assert [trial.chosen for trial in search_ranks(TrainingSet(with_subset(ratings)), ranks)] == [False, True, False]
     model = fit_best_rank(ratings, ranks)
     assert model.rank == N_TASTES
