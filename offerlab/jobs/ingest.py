@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlab.runtime import cached, local_frame, materialize, union_all
+from offerlab.runtime import broadcast_if_small, cached, local_frame, materialize, union_all
 from offerlab.sources.feeds import QUARANTINE, Feed, open_feeds
 from offerlab.sources.layouts import Layout, malformed, well_formed
 from offerlab.sources.repairs import repaired
@@ -84,9 +84,10 @@ def load_whole_files(store: Store, feed: Feed) -> None:
         )
         with cached(_file_counts(screened).join(first_faults, file, "left")) as verdicts, store.commit() as commit:
             accepted = verdicts.where("n_bad = 0")
-            commit.append(typed_table(feed.layout), screened.join(accepted, "file_id", "left_semi"))
             commit.append(LOADED_FILES, accepted)
             commit.replace(VERDICTS, verdicts.select(*file), verdicts)
+            accepted_ids = broadcast_if_small(accepted.select("file_id"))
+            commit.append(typed_table(feed.layout), screened.join(accepted_ids, "file_id", "left_semi"))
 
 
 def file_report(store: Store, layout: Layout) -> DataFrame:

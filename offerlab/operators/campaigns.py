@@ -13,7 +13,7 @@ from offerlab.functions.arrays import slices, to_matrix
 from offerlab.operators.candidates import without_placeholder
 from offerlab.operators.ratings import purchases
 from offerlab.operators.recommender import Recommender
-from offerlab.runtime import materialize
+from offerlab.runtime import map_concurrently, materialize
 
 _USERS_PER_SLICE = 1024
 
@@ -63,10 +63,10 @@ def with_vendors(top: DataFrame, transactions: DataFrame) -> DataFrame:
     It is the one where the user bought the item most often, else the one with most of the item's buyers, else
     null. The lower name by code point wins a tie.
     """
-    named = purchases(transactions).where("vendor != ''")
-    visits = materialize(named.groupBy("user_id", "item_id", "vendor").count())
+    visits = purchases(transactions).where("vendor != ''").groupBy("user_id", "item_id", "vendor").count()
+    top, visits = map_concurrently(top.sparkSession, materialize, [top, visits])
     leader = F.expr("min(struct(-count, vendor)).vendor")
-    own = visits.groupBy("user_id", "item_id").agg(leader.alias("own"))
+    own = visits.join(top, ["user_id", "item_id"], "left_semi").groupBy("user_id", "item_id").agg(leader.alias("own"))
     buyers = without_placeholder(visits).groupBy("item_id", "vendor").count()
     popular = buyers.groupBy("item_id").agg(leader.alias("popular"))
     return (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from offerlab.defaults import OFFERS_PER_USER
 from offerlab.functions.arrays import slices, unnest
 from offerlab.functions.shortlists import SHORTLIST, explode_shortlists, shortlist_rows
-from offerlab.runtime import broadcast_if_small, max_broadcast_items
+from offerlab.runtime import broadcast_if_small, materialize, max_broadcast_items
 
 # The side of the largest item-by-item matrix that a task holds (32 MB).
 _MAX_TILE = 2048
@@ -73,7 +73,7 @@ def _common_buyers(pairs: DataFrame, n_items: int) -> DataFrame:
 
 def _overlaps(pairs: DataFrame) -> tuple[DataFrame, int]:
     """``_common_buyers`` with each item's own buyers ``n_a`` and ``n_b``, and the number of items."""
-    buyers = broadcast_if_small(pairs.groupBy("item_id").count())
+    buyers = broadcast_if_small(materialize(pairs.groupBy("item_id").count()))
     n_items = buyers.count()
     overlaps = (
         _common_buyers(pairs, n_items)

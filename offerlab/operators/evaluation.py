@@ -13,7 +13,7 @@ from offerlab.operators.model import FactorModel
 from offerlab.operators.ratings import bought_pairs
 from offerlab.operators.recommender import Recommender
 from offerlab.operators.scoring import ItemScorer
-from offerlab.runtime import materialize, union_all
+from offerlab.runtime import broadcast_if_small, materialize, union_all
 
 
 class Measure(NamedTuple):
@@ -57,7 +57,7 @@ def baseline_errors(model: FactorModel, split: DataFrame) -> DataFrame:
     held_out = (
         known.withColumn("user_mean", F.avg("known").over(Window.partitionBy("user_id")))
         .where("subset = 'validation'")
-        .join(items, "item_id")
+        .join(broadcast_if_small(items), "item_id")
     )
     predictions = {
         "model": F.col("score"),

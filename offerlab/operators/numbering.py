@@ -1,32 +1,34 @@
 """Gapless numbers for the rows of a table of any size."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlab.runtime import broadcast_if_small, materialize, union_all
+from offerlab.runtime import local_frame, materialize, union_all
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
 def with_row_index(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
-    """Add ``row_index``, which counts from 0 in the given order within each group.
+    """Add ``row_index``, which counts from 0 in the given order within each of a few groups.
 
     A window would pull each group through one task. Here the rows are sorted into ranges, every range
-    counts its own rows, and only one count per range is added up.
+    counts its own rows, and only one count per range and group is collected and added up.
     """
     ranges = materialize(
         rows.orderBy(*within, *order).selectExpr(
             "*", "spark_partition_id() AS range_no", "monotonically_increasing_id() AS serial"
         )
     )
-    sizes = ranges.groupBy(*within, "range_no").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-    so_far = F.sum("size").over(Window.partitionBy(*within).orderBy("range_no"))
-    shifts = sizes.select(*within, "range_no", (so_far - 1 - F.col("last")).alias("shift"))
-    return ranges.join(broadcast_if_small(shifts), [*within, "range_no"]).select(
-        *rows.columns, F.expr("serial + shift AS row_index")
-    )
+    keys, so_far, shifts = [*within, "range_no"], Counter(), []
+    sizes = ranges.groupBy(*keys).agg(F.count("*"), F.min("serial")).collect()
+    for *group, range_no, size, first_serial in sorted(sizes, key=lambda row: row.range_no):
+        shifts.append((*group, range_no, so_far[*group] - first_serial))
+        so_far[*group] += size
+    lookup = local_frame(rows.sparkSession, shifts, f"{ranges.select(keys).schema.toDDL()}, shift bigint")
+    return ranges.join(F.broadcast(lookup), keys).select(*rows.columns, F.expr("serial + shift AS row_index"))
 
 
 def dense_ids(known: Mapping[str, DataFrame], pairs: DataFrame, max_index: int = INT_MAX) -> DataFrame:

@@ -92,7 +92,7 @@ class ItemScorer:
         limit = max_broadcast_items(self._spark)
         whole = collect_within(items, limit)
         if whole is not None:
-            self._items, self._n_items = self._spark.createDataFrame(whole), whole.num_rows
+            self._items, self._n_items = F.broadcast(self._spark.createDataFrame(whole)), whole.num_rows
             self._block = self._spark.sparkContext.broadcast(_to_block(whole))
         else:
             self._items = materialize(items)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlab.defaults import SEED, VALIDATION_SHARE
 from offerlab.operators.ratings import purchases
+from offerlab.runtime import broadcast_if_small, materialize
 
 _BUCKETS = 10_000
 
@@ -41,7 +42,7 @@ def counts_around(transactions: DataFrame, cutoff: date) -> DataFrame:
 
 def temporal_split(transactions: DataFrame, cutoff: date) -> DataFrame:
     """``counts_around`` with a ``test_kind`` that says what foretelling the later purchases would take."""
-    sold_earlier = (
+    sold_earlier = materialize(
         purchases(transactions).where(F.col("txn_date") < cutoff).selectExpr("item_id", "true AS sold").distinct()
     )
     test_kind = (
@@ -53,6 +54,6 @@ def temporal_split(transactions: DataFrame, cutoff: date) -> DataFrame:
     )
     return (
         counts_around(transactions, cutoff)
-        .join(sold_earlier, "item_id", "left")
+        .join(broadcast_if_small(sold_earlier), "item_id", "left")
         .select("user_id", "item_id", "n_earlier", "n_later", "train_rating", test_kind.alias("test_kind"))
     )

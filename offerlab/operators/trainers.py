@@ -20,7 +20,10 @@ from offerlab.functions.least_squares import GroupedRatings, pack, solve, unpack
 from offerlab.operators.equations import Objective, best_item_vectors, best_user_vectors, model_loss
 from offerlab.operators.evaluation import Measure, mean_squared_error
 from offerlab.operators.model import FactorModel
-from offerlab.runtime import map_concurrently, materialize
+from offerlab.runtime import broadcast_if_small, map_concurrently, materialize
+
+# With fewer, sending on a task's equations would cost more than working them out.
+MIN_RATINGS_PER_TASK = 100_000
 
 _EQUATIONS = "model bigint, item_id bigint, terms array<double>, loss double"
 _SOLUTIONS = "model bigint, item_id bigint, features array<double>, loss double"
@@ -71,7 +74,7 @@ class JoinTrainer:
         return map_concurrently(spark, lambda model: mean_squared_error(model, self._held_out), self._models)
 
     def _advance(self, objective: Objective, items: DataFrame) -> FactorModel:
-        users = materialize(best_user_vectors(self._ratings, items, objective))
+        users = materialize(best_user_vectors(self._ratings, broadcast_if_small(items, 1 + objective.rank), objective))
         return FactorModel(objective.rank, users, materialize(best_item_vectors(self._ratings, users, objective)))
 
 
@@ -85,12 +88,12 @@ class BlockTrainer:
 
     def __init__(self, blocks: DataFrame, objectives: Sequence[Objective], start: pa.Table, hold_out: bool):
         start = start.sort_by("item_id")
-        vectors = to_matrix(start["features"])
+        vectors, n_ratings = to_matrix(start["features"]), start["n_ratings"].to_numpy()
         self._broadcast = blocks.sparkSession.sparkContext.broadcast
         items = self._broadcast([vectors[:, : each.rank].reshape(-1, each.rank) for each in objectives])
-        self._blocks = blocks
-        self._needs_shuffle = blocks.rdd.getNumPartitions() > 1
-        self._next = _Pass(objectives, start["item_id"].to_numpy(), start["n_ratings"].to_numpy(), items, hold_out)
+        self._blocks = blocks.coalesce(max(1, int(n_ratings.sum()) // MIN_RATINGS_PER_TASK))
+        self._needs_shuffle = self._blocks.rdd.getNumPartitions() > 1
+        self._next = _Pass(objectives, start["item_id"].to_numpy(), n_ratings, items, hold_out)
         self._last = self._next
         self._losses: list[float] = []
 

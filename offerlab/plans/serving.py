@@ -1,6 +1,7 @@
 """Queries that rank categories and customers. They publish nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlab.operators.candidates import most_popular, requested_users, without_placeholder
 from offerlab.operators.co_purchases import affinity_offers
@@ -86,5 +87,6 @@ def customer_segments(spark: SparkSession, folder: str, k: int = 8) -> DataFrame
     store, segmentation = scratch_store(data, "segments"), segment_users(data.model(), k)
     with store.commit() as commit:
         commit.overwrite(SEGMENT_CENTRES, segmentation.centres)
-    members = segmentation.members.join(store.read(SEGMENT_CENTRES), "segment")
+    # There are at most k centres.
+    members = segmentation.members.join(F.broadcast(store.read(SEGMENT_CENTRES)), "segment")
     return members.select("user_id", "segment", "distance", "lead_item_id")

@@ -20,7 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ITEMS_SETTING = "spark.offerlab.maxBroadcastItems"
 
 _DEFAULT_BROADCAST_ITEMS = 10_000
-_MAX_BROADCAST_ROWS = 2_000_000
+_MAX_BROADCAST_NUMBERS = 8_000_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -56,7 +56,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` for the length of a block. It is filled at once, so the planner knows its true size."""
     frame.persist()
     try:
-        frame.write.format("noop").mode("append").save()
+        frame.select().write.format("noop").mode("append").save()
         yield frame
     finally:
         frame.unpersist()
@@ -73,10 +73,14 @@ def collect_within(frame: DataFrame, max_rows: int) -> pa.Table | None:
     return rows if rows.num_rows <= max_rows else None
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Materialize a lookup table of a few numeric columns, and mark it for broadcast if its size allows."""
-    frame = materialize(frame)
-    return F.broadcast(frame) if frame.count() <= _MAX_BROADCAST_ROWS else frame
+def broadcast_if_small(lookup: DataFrame, numbers_per_row: int | None = None) -> DataFrame:
+    """Mark a materialized or cached table of numbers for broadcast, if it holds at most 64 MB of them.
+
+    Spark takes whatever is derived from a large table to be large. It would shuffle the other side of the
+    join, hot keys and all, before learning better. A table that really is large is left to that shuffle.
+    """
+    n_numbers = lookup.count() * (numbers_per_row or len(lookup.columns))
+    return F.broadcast(lookup) if n_numbers <= _MAX_BROADCAST_NUMBERS else lookup
 
 
 def task_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:

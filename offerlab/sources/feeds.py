@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerlab.runtime import broadcast_if_small, cached, collect_within, union_all
+from offerlab.runtime import broadcast_if_small, cached, collect_within, materialize, union_all
 from offerlab.sources.layouts import Layout, malformed, screen
 from offerlab.sources.store import Table
 
@@ -71,7 +71,7 @@ def _new_lines(spark: SparkSession, feed: Feed, known_files: DataFrame) -> DataF
     new = files.select("file_id").distinct().join(known, "file_id", "left_anti")
     listed = collect_within(new, _MAX_LISTED_FILES)
     if listed is None:
-        return _lines(spark, feed).join(broadcast_if_small(new), "file_id", "left_semi")
+        return _lines(spark, feed).join(broadcast_if_small(materialize(new)), "file_id", "left_semi")
     ids = ", ".join(f"{file_id}L" for file_id in listed["file_id"].to_pylist())
     return _lines(spark, feed, f"file_id IN ({ids})" if ids else "false")
 
@@ -86,7 +86,7 @@ def _number_within_files(lines: DataFrame) -> DataFrame:
     so_far = F.sum("n_lines").over(Window.partitionBy("feed", "file_id").orderBy("split"))
     shifts = splits.select("feed", "file_id", "split", (so_far - F.col("last")).alias("shift"))
     return (
-        lines.join(broadcast_if_small(shifts), ["feed", "file_id", "split"], "left")
+        lines.join(broadcast_if_small(materialize(shifts)), ["feed", "file_id", "split"], "left")
         .withColumn("line_no", F.expr("line_no + coalesce(shift, 0)"))
         .drop("shift")
     )

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -46,7 +47,7 @@ class Table:
     schema: str
     partition_by: str | None = None
 
-    @property
+    @cached_property
     def struct(self) -> StructType:
         return StructType.fromDDL(self.schema)
 

@@ -6,6 +6,7 @@ from pyspark.ml.recommendation import ALS
 
 from offerlab.functions import blocks
 from offerlab.jobs.train import train_resumably
+from offerlab.operators import trainers
 from offerlab.operators.equations import Objective, best_user_vectors
 from offerlab.operators.selection import RankSearch, fit_best_rank, search_ranks
 from offerlab.operators.splits import subsets, with_subset
@@ -98,6 +99,7 @@ def test_resuming_repeats_no_iteration_and_keeps_the_objective(spark, tmp_path,
 
 def test_many_tasks_and_blocks_hold_out_what_a_dense_fit_does(spark, either_way, triples, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_BLOCK_RATINGS", 30)
+    monkeypatch.setattr(trainers, "MIN_RATINGS_PER_TASK", 1)
     # Some of the lone users and items end up with nothing but a held-out rating.
     lone = [pair for new in range(100, 110) for pair in ((new, 1, 2.0), (1, new, 0.5))]
     split, start = with_subset(ratings_frame(spark, triples + lone), validation_share=0.4), random_items(3)
