@@ -16,8 +16,8 @@ from offerlab.cli.arguments import (
 )
 from offerlab.jobs.train import add_new_items, add_new_users, retrain_if_better, train_on_rating_files, train_resumably
 from offerlab.operators.equations import Objective
+from offerlab.operators.rating_matrix import RatingMatrix
 from offerlab.operators.ratings import purchase_ratings
-from offerlab.operators.training import TrainingSet
 from offerlab.sources.layouts import RATING, WIDE
 from offerlab.sources.store import Store
 from offerlab.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
 def warm_start(spark: SparkSession, args: Namespace) -> None:
     """Train on the history from the warehouse's item vectors, going on where an earlier run stopped."""
     data = Warehouse(spark, args.warehouse)
-    ratings, old = TrainingSet(purchase_ratings(data.transactions)), data.model()
+    ratings, old = RatingMatrix(purchase_ratings(data.transactions)), data.model()
     train_resumably(Store(spark, args.workspace), ratings, old.items, Objective(old.rank), args.iterations)
 
 

@@ -1,7 +1,6 @@
 """Commands that follow an inbox: a folder into which whole Parquet files are moved."""
 
 from argparse import ArgumentParser, Namespace
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,7 +20,6 @@ from offerlab.streaming.weekly import count_weekly
 command = Commands()
 
 _LAYOUT = argument("--layout", choices=[WIDE.name, COMPACT.name], default=WIDE.name, help="default: %(default)s")
-_POLL_SECONDS = 1
 
 
 def _inbox_arguments(parser: ArgumentParser) -> None:
@@ -38,23 +36,21 @@ def _parsed_inbox(spark: SparkSession, args: Namespace) -> DataFrame:
     return well_formed(screen(_inbox(spark, args, ARCHIVE_SCHEMA), LAYOUTS[args.layout]))
 
 
-def _follow(args: Namespace, *writers: DataStreamWriter) -> None:
-    """Run the streams until all have ended. The first failure stops the others and is raised."""
+def _follow(args: Namespace, writer: DataStreamWriter) -> None:
+    """Run the stream until it has caught up or, with ``--every``, until it fails or is interrupted."""
     trigger = {"processingTime": f"{args.every} seconds"} if args.every else {"availableNow": True}
-    with ExitStack() as started:
-        running = []
-        for writer in writers:
-            running.append(writer.trigger(**trigger).start())
-            started.callback(running[-1].stop)
-        while running:
-            running = [stream for stream in running if not stream.awaitTermination(_POLL_SECONDS)]
+    query = writer.trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 @command(_inbox_arguments, argument("output", help="the folder of the two Parquet tables"), _LAYOUT)
 def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Append arriving transaction lines to a typed table and a quarantine."""
     loader, lines = StreamLoader(spark, args.output, LAYOUTS[args.layout]), _inbox(spark, args, ARCHIVE_SCHEMA)
-    _follow(args, loader.load(lines), loader.quarantine(lines))
+    _follow(args, loader.load(lines))
 
 
 @command(_inbox_arguments, STORE)

@@ -22,13 +22,17 @@ _ITEM_FIELDS = ("item_id", "n_ratings", "n_held_out")
 _SCHEMA = ", ".join(
     [
         *(f"{name} binary" for name in _ARRAY_TYPES),
+        "n_users bigint",
         f"items array<struct<{', '.join(f'{name}: bigint' for name in _ITEM_FIELDS)}>>",
     ]
 )
 
 
 class Block(NamedTuple):
-    """Each rating has a row, its user's place in ``user_ids``, and a column, its item's place in ``item_ids``."""
+    """Each rating has a row, its user's place in ``user_ids``, and a column, its item's place in ``item_ids``.
+
+    Ids and rows are in ascending order.
+    """
 
     user_ids: np.ndarray
     item_ids: np.ndarray
@@ -43,6 +47,16 @@ class Block(NamedTuple):
         item_ids, columns = _renumbered(self.item_ids, self.columns[kept])
         return Block(user_ids, item_ids, rows, columns, self.ratings[kept], self.held_out[kept])
 
+    def dense_slices(self, item_ids: np.ndarray, max_users: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some users at a time: their ids, and their ratings with a column for each of the sorted ``item_ids``."""
+        columns = np.searchsorted(item_ids, self.item_ids)[self.columns]
+        for first in range(0, len(self.user_ids), max_users):
+            user_ids = self.user_ids[first : first + max_users]
+            own = slice(*np.searchsorted(self.rows, [first, first + max_users]))
+            ratings = np.zeros((len(user_ids), len(item_ids)))
+            ratings[self.rows[own] - first, columns[own]] = self.ratings[own]
+            yield user_ids, ratings
+
 
 def _renumbered(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     used = np.bincount(places, minlength=len(ids)) > 0
@@ -93,4 +107,4 @@ def _pack(ratings: pa.Table) -> pa.RecordBatch:
     counts = np.bincount(columns), np.bincount(columns[held_out], minlength=len(item_ids))
     items = pa.StructArray.from_arrays([item_ids, *counts], names=_ITEM_FIELDS)
     arrays = {name: [getattr(block, name).astype(kind).tobytes()] for name, kind in _ARRAY_TYPES.items()}
-    return pa.record_batch(arrays | {"items": to_lists(items, np.array([len(items)]))})
+    return pa.record_batch(arrays | {"n_users": [len(user_ids)], "items": to_lists(items, np.array([len(items)]))})

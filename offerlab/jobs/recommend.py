@@ -19,7 +19,7 @@ from offerlab.operators.ratings import purchase_ratings
 from offerlab.operators.recommender import Recommender
 from offerlab.operators.selection import RankSearch, fit_best_rank
 from offerlab.runtime import materialize
-from offerlab.sources.exports import read_preferences, read_recommendations, write_preferences, write_recommendations
+from offerlab.sources.exports import read_recommendations, write_preferences, write_recommendations
 from offerlab.sources.feeds import Feed
 from offerlab.sources.offer_store import OfferTarget
 from offerlab.sources.store import Store, Table
@@ -61,12 +61,13 @@ def recommend_to_store(
     The ratings are exported to the workspace's ``preferences`` folder. Returns the top items with their
     ``descriptions`` and the chosen ``model_rank``.
     """
-    preferences, users = f"{workspace.path}/preferences", requested_users(requests)
     columns = (*PAIR_COLUMNS, "description")
     with all_files(workspace, [transactions, catalog], columns, options.strict) as (commit, rows):
         commit.overwrite(DESCRIPTIONS, description_lists(rows.where(F.col("feed") == catalog.layout.name)))
-        write_preferences(purchase_ratings(rows.where(F.col("feed") == transactions.layout.name)), preferences)
-    top = _train_and_rank(workspace, read_preferences(workspace.spark, preferences), users, options)
+        ratings = materialize(purchase_ratings(rows.where(F.col("feed") == transactions.layout.name)))
+    write_preferences(ratings, f"{workspace.path}/preferences")
+    users = requested_users(requests)
+    top = _train_and_rank(workspace, ratings, users, options)
     top = materialize(with_descriptions(top, workspace.read(DESCRIPTIONS)))
     target.replace(users, top.selectExpr("user_id", "explode(descriptions) AS mcc", "score AS rating"))
     return top.select("user_id", "position", "item_id", "score", "descriptions", "model_rank")

@@ -10,9 +10,10 @@ from offerlab.jobs.ingest import all_files
 from offerlab.operators.candidates import candidate_items
 from offerlab.operators.equations import Objective, best_item_vectors, best_user_vectors
 from offerlab.operators.model import FactorModel
+from offerlab.operators.rating_matrix import RatingMatrix
 from offerlab.operators.ratings import bought_pairs, latest_ratings, purchase_ratings
 from offerlab.operators.selection import RankSearch, Trial, compare_rankings, fit_best_rank
-from offerlab.operators.training import TrainingSet, fit
+from offerlab.operators.training import fit, start_training
 from offerlab.runtime import materialize
 from offerlab.sources.feeds import Feed
 from offerlab.sources.models import ITEM_VECTORS, USER_VECTORS, load_model, save_model
@@ -38,7 +39,7 @@ def train_on_rating_files(
 
 
 def train_resumably(
-    store: Store, ratings: TrainingSet, start: DataFrame, objective: Objective, iterations: int = ITERATIONS
+    store: Store, ratings: RatingMatrix, start: DataFrame, objective: Objective, iterations: int = ITERATIONS
 ) -> FactorModel:
     """Train from the item vectors ``start`` until the store has seen ``iterations`` iterations.
 
@@ -48,7 +49,7 @@ def train_resumably(
     if done and store.notes["objective"] != asdict(objective):
         raise ValueError(f"{store.path} was trained for {store.notes['objective']}, not for {objective}")
     if done < iterations:
-        trainer = ratings.trainer([objective], load_model(store).items if done else start)
+        trainer = start_training(ratings, [objective], load_model(store).items if done else start)
         for number in range(done + 1, iterations + 1):
             trainer.step()
             with store.commit() as commit:

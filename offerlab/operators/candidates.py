@@ -38,7 +38,7 @@ def ranked_pool(transactions: DataFrame) -> DataFrame:
     return ranked.withColumn("position", F.expr("int(row_index + 1)")).drop("row_index")
 
 
-def most_popular(transactions: DataFrame, k: int = OFFERS_PER_USER) -> list[int]:
-    """The ids of the ``k`` pool items with most buyers, best first."""
-    leaders = popularity(transactions).orderBy(F.desc("n_buyers"), "item_id").take(k)
+def most_popular(pool: DataFrame, k: int = OFFERS_PER_USER) -> list[int]:
+    """From ``popularity``, the ids of the ``k`` items with most buyers, best first."""
+    leaders = pool.orderBy(F.desc("n_buyers"), "item_id").take(k)
     return [row.item_id for row in leaders]

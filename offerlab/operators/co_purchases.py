@@ -2,6 +2,8 @@
 
 Common buyers are counted as products of 0/1 matrices inside tasks, thousands of users at a time. No row
 is made per user and pair of items, so an account that buys everything costs no more than any other.
+While an item-by-item matrix fits a task, each step is one pass over the rating blocks. More items are
+hashed into tiles, which are multiplied two at a time.
 """
 
 import math
@@ -14,86 +16,28 @@ from pyspark.sql import functions as F
 
 from offerlab.defaults import OFFERS_PER_USER
 from offerlab.functions.arrays import slices, unnest
+from offerlab.functions.blocks import unpack_blocks
 from offerlab.functions.shortlists import SHORTLIST, explode_shortlists, shortlist_rows
-from offerlab.runtime import broadcast_if_small, materialize, max_broadcast_items
+from offerlab.operators.rating_matrix import RatingMatrix
 
 # The side of the largest item-by-item matrix that a task holds (32 MB).
 _MAX_TILE = 2048
-_USERS_PER_PRODUCT = 10_000
+_USERS_PER_PRODUCT = 4096
 _USERS_PER_SLICE = 256
 _SCORE_DECIMALS = 9
-
-
-def _tile_size(frame: DataFrame) -> int:
-    return min(_MAX_TILE, max_broadcast_items(frame.sparkSession))
-
-
-def _to_dense(n_rows: int, rows: np.ndarray, item_ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted ids that occur, and a matrix of ``values`` with a column for each."""
-    ids, columns = np.unique(item_ids, return_inverse=True)
-    matrix = np.zeros((n_rows, len(ids)), values.dtype)
-    matrix[rows, columns] = values
-    return ids, matrix
-
-
-def _incidence(item_lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    rows, item_ids = unnest(item_lists)
-    return _to_dense(len(item_lists), rows, item_ids.to_numpy(), np.ones(len(rows), np.float32))
-
-
-def _count_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, _USERS_PER_PRODUCT):
-        tiles = np.column_stack([batch["tile_a"].to_numpy(), batch["tile_b"].to_numpy()])
-        for tile_a, tile_b in np.unique(tiles, axis=0):
-            users = batch.filter((tiles == (tile_a, tile_b)).all(axis=1))
-            ids_a, bought_a = _incidence(users["items_a"])
-            if tile_a == tile_b:
-                ids_b, counts = ids_a, np.triu(bought_a.T @ bought_a, 1)
-            else:
-                ids_b, bought_b = _incidence(users["items_b"])
-                counts = bought_a.T @ bought_b
-            rows, columns = np.nonzero(counts)
-            a, b, n_both = ids_a[rows], ids_b[columns], counts[rows, columns].astype(np.int64)
-            yield pa.record_batch({"item_a": np.minimum(a, b), "item_b": np.maximum(a, b), "n_both": n_both})
-
-
-def _common_buyers(pairs: DataFrame, n_items: int) -> DataFrame:
-    """Rows (item_a, item_b, n_both). Many items are hashed into tiles, which are multiplied two at a time."""
-    n_tiles = max(1, math.ceil(n_items / _tile_size(pairs)))
-    tile = F.pmod(F.xxhash64("item_id"), F.lit(n_tiles))
-    baskets = pairs.groupBy("user_id", tile.alias("tile_a")).agg(F.collect_list("item_id").alias("items_a"))
-    if n_tiles == 1:
-        tiled = baskets.withColumn("tile_b", F.col("tile_a"))
-    else:
-        tiled = baskets.join(baskets.toDF("user_id", "tile_b", "items_b"), "user_id").where("tile_a <= tile_b")
-        tiled = tiled.sortWithinPartitions("tile_a", "tile_b")
-    counted = tiled.drop("user_id").mapInArrow(_count_in_tiles, "item_a bigint, item_b bigint, n_both bigint")
-    return counted.groupBy("item_a", "item_b").agg(F.sum("n_both").alias("n_both"))
-
-
-def _overlaps(pairs: DataFrame) -> tuple[DataFrame, int]:
-    """``_common_buyers`` with each item's own buyers ``n_a`` and ``n_b``, and the number of items."""
-    buyers = broadcast_if_small(materialize(pairs.groupBy("item_id").count()))
-    n_items = buyers.count()
-    overlaps = (
-        _common_buyers(pairs, n_items)
-        .join(buyers.toDF("item_a", "n_a"), "item_a")
-        .join(buyers.toDF("item_b", "n_b"), "item_b")
-    )
-    return overlaps.select("item_a", "item_b", "n_both", "n_a", "n_b"), n_items
+_COMMON_BUYERS = "item_a bigint, item_b bigint, n_both bigint"
 
 
 def co_purchases(pairs: DataFrame) -> DataFrame:
     """Counts, ``jaccard`` and ``lift`` of every two items with a common buyer, the lower id first.
 
-    ``pairs`` holds each (user_id, item_id) once and is read several times.
+    ``pairs`` holds each (user_id, item_id) once.
     """
-    overlaps, _ = _overlaps(pairs)
-    n_users = pairs.agg(F.count_distinct("user_id")).scalar()
-    return overlaps.withColumns(
+    matrix = RatingMatrix(pairs.withColumn("rating", F.lit(1.0)), _MAX_TILE)
+    return _overlaps(matrix).withColumns(
         {
             "jaccard": F.expr("n_both / (n_a + n_b - n_both)"),
-            "lift": F.expr("double(n_both)") * n_users / F.expr("double(n_a) * n_b"),
+            "lift": F.expr("double(n_both)") * matrix.count_users() / F.expr("double(n_a) * n_b"),
         }
     )
 
@@ -102,40 +46,93 @@ def affinity_offers(ratings: DataFrame, k: int = OFFERS_PER_USER) -> DataFrame:
     """Each user's ``k`` best unrated items with a positive score, as (user_id, position, item_id, score).
 
     The affinity of a rated item to another is the share of its buyers who also buy the other. A score
-    adds rating times affinity over the user's rated items. ``ratings`` are read several times.
+    adds rating times affinity over the user's rated items.
     """
-    overlaps, n_items = _overlaps(ratings)
-    affinities = overlaps.selectExpr(
+    matrix = RatingMatrix(ratings, _MAX_TILE)
+    affinities = _overlaps(matrix).selectExpr(
         "stack(2, item_a, item_b, n_both / n_a, item_b, item_a, n_both / n_b) AS (item_id, other_id, affinity)"
     )
-    score = _score_by_matrix if n_items <= _tile_size(ratings) else _score_by_join
-    return score(ratings, affinities, k)
+    return _score_blocks(matrix, affinities, k) if matrix.is_packed else _score_rows(matrix.rows, affinities, k)
+
+
+def _overlaps(matrix: RatingMatrix) -> DataFrame:
+    """Every two items' common buyers ``n_both``, if any, beside their own buyers ``n_a`` and ``n_b``."""
+    partial_counts = _count_in_blocks(matrix) if matrix.is_packed else _count_in_tiles(matrix)
+    buyers = matrix.items.select("item_id", "n_ratings")
+    return (
+        partial_counts.groupBy("item_a", "item_b")
+        .agg(F.sum("n_both").alias("n_both"))
+        .join(buyers.toDF("item_a", "n_a"), "item_a")
+        .join(buyers.toDF("item_b", "n_b"), "item_b")
+        .select("item_a", "item_b", "n_both", "n_a", "n_b")
+    )
+
+
+def _nonzero_cells(counts: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarray) -> pa.RecordBatch:
+    rows, columns = np.nonzero(counts)
+    a, b, n_both = row_ids[rows], column_ids[columns], counts[rows, columns].astype(np.int64)
+    return pa.record_batch({"item_a": np.minimum(a, b), "item_b": np.maximum(a, b), "n_both": n_both})
+
+
+def _count_in_blocks(matrix: RatingMatrix) -> DataFrame:
+    item_ids = matrix.item_ids
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(item_ids), len(item_ids)))
+        for block in unpack_blocks(batches):
+            for _, ratings in block.dense_slices(item_ids, _USERS_PER_PRODUCT):
+                bought = (ratings > 0).astype(np.float32)
+                counts += bought.T @ bought
+        yield _nonzero_cells(np.triu(counts, 1), item_ids, item_ids)
+
+    return matrix.blocks.mapInArrow(count, _COMMON_BUYERS)
+
+
+def _count_in_tiles(matrix: RatingMatrix) -> DataFrame:
+    tile = F.pmod(F.xxhash64("item_id"), F.lit(math.ceil(matrix.items.count() / matrix.max_items)))
+    baskets = matrix.rows.groupBy("user_id", tile.alias("tile_a")).agg(F.collect_list("item_id").alias("items_a"))
+    tiled = baskets.join(baskets.toDF("user_id", "tile_b", "items_b"), "user_id").where("tile_a <= tile_b")
+    return tiled.drop("user_id").sortWithinPartitions("tile_a", "tile_b").mapInArrow(_multiply_tiles, _COMMON_BUYERS)
+
+
+def _multiply_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, _USERS_PER_PRODUCT):
+        tiles = np.column_stack([batch["tile_a"].to_numpy(), batch["tile_b"].to_numpy()])
+        for tile_a, tile_b in np.unique(tiles, axis=0):
+            users = batch.filter((tiles == (tile_a, tile_b)).all(axis=1))
+            (ids_a, bought_a), (ids_b, bought_b) = _incidence(users["items_a"]), _incidence(users["items_b"])
+            counts = bought_a.T @ bought_b
+            yield _nonzero_cells(np.triu(counts, 1) if tile_a == tile_b else counts, ids_a, ids_b)
+
+
+def _incidence(item_lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted ids that occur, and a 0/1 matrix with a row per list and a column per id."""
+    rows, listed = unnest(item_lists)
+    item_ids, columns = np.unique(listed.to_numpy(), return_inverse=True)
+    bought = np.zeros((len(item_lists), len(item_ids)), np.float32)
+    bought[rows, columns] = 1
+    return item_ids, bought
 
 
-def _score_by_matrix(ratings: DataFrame, affinities: DataFrame, k: int) -> DataFrame:
-    cells = affinities.toArrow()
-    sources, targets = cells["item_id"].to_numpy(), cells["other_id"].to_numpy()
-    linked_ids = np.unique(sources)
-    matrix = np.zeros((len(linked_ids), len(linked_ids)))
-    matrix[np.searchsorted(linked_ids, sources), np.searchsorted(linked_ids, targets)] = cells["affinity"].to_numpy()
-    shared = ratings.sparkSession.sparkContext.broadcast((linked_ids, matrix))
+def _score_blocks(matrix: RatingMatrix, affinities: DataFrame, k: int) -> DataFrame:
+    item_ids, cells = matrix.item_ids, affinities.toArrow()
+    sources, targets = (np.searchsorted(item_ids, cells[name].to_numpy()) for name in ("item_id", "other_id"))
+    affinity = np.zeros((len(item_ids), len(item_ids)))
+    affinity[sources, targets] = cells["affinity"].to_numpy()
+    shared = affinities.sparkSession.sparkContext.broadcast(affinity)
 
     def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, affinity = shared.value
-        for users in slices(batches, _USERS_PER_SLICE):
-            rows, entries = unnest(users["basket"])
-            rated_ids, rated = _to_dense(len(users), rows, *(field.to_numpy() for field in entries.flatten()))
-            _, linked, at = np.intersect1d(rated_ids, item_ids, assume_unique=True, return_indices=True)
-            scores = rated[:, linked] @ affinity[at]
-            scores[:, at] *= rated[:, linked] == 0
-            best = shortlist_rows(np.where(scores > 0, scores, -np.inf), item_ids, k, _SCORE_DECIMALS)
-            yield pa.record_batch({"user_id": users["user_id"], "best": best})
+        for block in unpack_blocks(batches):
+            for user_ids, ratings in block.dense_slices(item_ids, _USERS_PER_SLICE):
+                scores = ratings @ shared.value
+                scores[(ratings > 0) | (scores == 0)] = -np.inf
+                best = shortlist_rows(scores, item_ids, k, _SCORE_DECIMALS)
+                yield pa.record_batch({"user_id": user_ids, "best": best})
 
-    baskets = ratings.groupBy("user_id").agg(F.collect_list(F.struct("item_id", "rating")).alias("basket"))
-    return explode_shortlists(baskets.mapInArrow(shortlist, f"user_id bigint, best {SHORTLIST}"), "item_id")
+    return explode_shortlists(matrix.blocks.mapInArrow(shortlist, f"user_id bigint, best {SHORTLIST}"), "item_id")
 
 
-def _score_by_join(ratings: DataFrame, affinities: DataFrame, k: int) -> DataFrame:
+def _score_rows(ratings: DataFrame, affinities: DataFrame, k: int) -> DataFrame:
     best_first = Window.partitionBy("user_id").orderBy(F.round("score", _SCORE_DECIMALS).desc(), "item_id")
     return (
         ratings.join(affinities, "item_id")

@@ -128,6 +128,24 @@ def hits_against_popular(recommender: Recommender, later_pairs: DataFrame, popul
     )
 
 
+def calibration(recommender: Recommender, earlier_pairs: DataFrame, later_pairs: DataFrame, n_bands: int) -> DataFrame:
+    """Per band of scores, the share of the top items that their users went on to buy. All pairs are distinct.
+
+    Only users with a later purchase are judged, and items that they had ``already_bought`` are judged apart.
+    Bands divide the scores from 0 to 1 evenly and count from 1. The outer two also take the scores beyond.
+    """
+    pair = ["user_id", "item_id"]
+    band = F.floor(F.greatest(F.lit(0), F.least(F.col("score") * n_bands, F.lit(n_bands - 1)))).cast("int") + 1
+    return (
+        recommender.top(later_pairs.select("user_id").distinct())
+        .join(earlier_pairs.withColumn("earlier", F.lit(True)), pair, "left")
+        .join(later_pairs.withColumn("later", F.lit(True)), pair, "left")
+        .groupBy(F.col("earlier").isNotNull().alias("already_bought"), band.alias("band"))
+        .agg(F.count("*").alias("n_offers"), F.avg("score").alias("mean_score"), F.count("later").alias("n_bought"))
+        .withColumn("buy_rate", F.expr("n_bought / n_offers"))
+    )
+
+
 def exposure(recommender: Recommender, transactions: DataFrame) -> DataFrame:
     """Per pool item, how often it is offered across all users of the model, beside how widely it is bought."""
     offered = recommender.top().select("user_id", "item_id", "position")

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from offerlab.defaults import ITERATIONS, RANKS, SEED
-from offerlab.operators.candidates import candidate_items, most_popular, without_placeholder
+from offerlab.operators.candidates import most_popular, popularity, without_placeholder
 from offerlab.operators.equations import Objective
 from offerlab.operators.evaluation import (
     Measure,
@@ -19,9 +19,10 @@ from offerlab.operators.evaluation import (
     ranking_metrics,
 )
 from offerlab.operators.model import FactorModel
+from offerlab.operators.rating_matrix import RatingMatrix
 from offerlab.operators.recommender import Recommender
 from offerlab.operators.splits import counts_around, subsets, with_subset
-from offerlab.operators.training import TrainingSet, fit
+from offerlab.operators.training import fit, train
 from offerlab.runtime import cached, map_concurrently, materialize
 
 _log = logging.getLogger(__name__)
@@ -70,29 +71,29 @@ def compare_rankings(models: Sequence[FactorModel], pool: DataFrame, relevant: D
     return map_concurrently(pool.sparkSession, measure, models)
 
 
-def search_ranks(split: TrainingSet, search: RankSearch = RankSearch()) -> list[Trial]:
+def search_ranks(split: RatingMatrix, search: RankSearch = RankSearch()) -> list[Trial]:
     """Train every rank in the same passes over the training subset, and compare them on the other."""
-    trainer = split.train([Objective(rank) for rank in search.ranks], search.iterations, search.seed, hold_out=True)
+    trainer = train(split, [Objective(rank) for rank in search.ranks], search.iterations, search.seed, hold_out=True)
     return judge(trainer.validation_errors())
 
 
 def fit_best_rank(ratings: DataFrame, search: RankSearch = RankSearch()) -> FactorModel:
     """Choose the rank on a validation split, then fit it to all ratings. A single rank needs no search."""
-    split, best = TrainingSet(with_subset(ratings, seed=search.seed)), search.ranks[0]
+    split, best = RatingMatrix(with_subset(ratings, seed=search.seed)), search.ranks[0]
     if len(search.ranks) > 1:
         trials = list(zip(search.ranks, search_ranks(split, search), strict=True))
         best = next(rank for rank, trial in trials if trial.chosen)
         _log.info("Validation errors by rank: %s; fitting rank %d", {rank: trial.value for rank, trial in trials}, best)
-    (model,) = split.train([Objective(best)], search.iterations, search.seed).models()
+    (model,) = train(split, [Objective(best)], search.iterations, search.seed).models()
     return model
 
 
 def search_by_recall(split: DataFrame, objectives: Sequence[Objective]) -> list[Trial]:
     """Train every objective, and compare how often held-out purchases reach the top ten. The highest wins."""
-    models = TrainingSet(split).train(objectives, hold_out=True).models()
-    train, held_out = subsets(split)
-    with cached(held_out):
-        recalls = map_concurrently(split.sparkSession, lambda model: held_out_recall(model, train, held_out), models)
+    trained, held_out = subsets(split)
+    with cached(split), cached(held_out):
+        models = train(RatingMatrix(split), objectives, hold_out=True).models()
+        recalls = map_concurrently(split.sparkSession, lambda model: held_out_recall(model, trained, held_out), models)
     return judge(recalls, highest_wins=True)
 
 
@@ -101,5 +102,5 @@ def backtest(transactions: DataFrame, cutoff: date, objective: Objective = Objec
     pairs = materialize(counts_around(transactions, cutoff))
     ratings = pairs.where("n_earlier > 0").selectExpr("user_id", "item_id", "train_rating AS rating")
     later_pairs = without_placeholder(pairs.where("n_later > 0")).select("user_id", "item_id")
-    recommender = Recommender(fit(ratings, objective), candidate_items(ratings))
-    return hits_against_popular(recommender, later_pairs, most_popular(ratings))
+    pool = materialize(popularity(ratings))
+    return hits_against_popular(Recommender(fit(ratings, objective), pool), later_pairs, most_popular(pool))

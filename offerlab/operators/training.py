@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlab.defaults import ITERATIONS, SEED
-from offerlab.functions.blocks import MAX_BLOCK_RATINGS, item_counts, pack_blocks
 from offerlab.functions.vectors import random_vector
 from offerlab.operators.equations import Objective
 from offerlab.operators.model import FactorModel
+from offerlab.operators.rating_matrix import RatingMatrix
 from offerlab.operators.trainers import BlockTrainer, JoinTrainer, Trainer
-from offerlab.runtime import collect_within, materialize, max_broadcast_items
 
 _START_SCALE = 0.5
 
@@ -31,63 +30,52 @@ class Progress(NamedTuple):
     converged: bool
 
 
-class TrainingSet:
-    """One rating per pair, kept in the shared folder for any number of fits. Only positive ratings count.
+def start_training(
+    matrix: RatingMatrix,
+    objectives: Sequence[Objective],
+    start: DataFrame | None = None,
+    seed: int = SEED,
+    hold_out: bool = False,
+) -> Trainer:
+    """Prepare to train on all ratings or, with ``hold_out``, on those that are not held out.
 
-    Where the ratings have a ``subset`` (``splits.with_subset``), a fit may hold out those for validation.
+    Items begin at seeded random vectors or, given the item vectors ``start``, at those and otherwise at zero.
     """
-
-    def __init__(self, ratings: DataFrame):
-        spark = ratings.sparkSession
-        held_out = F.col("subset") == "validation" if "subset" in ratings.columns else F.lit(False)
-        ratings = ratings.where("rating > 0").select("user_id", "item_id", "rating", held_out.alias("held_out"))
-        blocks = materialize(pack_blocks(ratings))
-        few_items = collect_within(item_counts(blocks), min(max_broadcast_items(spark), MAX_BLOCK_RATINGS))
-        self._in_blocks = few_items is not None
-        self._ratings = blocks if self._in_blocks else materialize(ratings)
-        self._items = spark.createDataFrame(few_items) if self._in_blocks else materialize(item_counts(blocks))
-
-    def count_training_ratings(self) -> int:
-        """How many ratings are not held out."""
-        return self._items.selectExpr("coalesce(sum(n_ratings - n_held_out), 0)").first()[0]
-
-    def trainer(
-        self, objectives: Sequence[Objective], start: DataFrame | None = None, seed: int = SEED, hold_out: bool = False
-    ) -> Trainer:
-        """Items begin at seeded random vectors or, given the item vectors ``start``, at those and otherwise at zero."""
-        items = self._items
-        if hold_out:
-            items = items.withColumn("n_ratings", F.expr("n_ratings - n_held_out")).where("n_ratings > 0")
-        items = _with_start(items, max(objective.rank for objective in objectives), start, seed)
-        if self._in_blocks:
-            return BlockTrainer(self._ratings, objectives, items.toArrow(), hold_out)
-        train = self._ratings.where("NOT held_out") if hold_out else self._ratings
-        return JoinTrainer(train, self._ratings.where("held_out"), objectives, items)
-
-    def train(
-        self, objectives: Sequence[Objective], iterations: int = ITERATIONS, seed: int = SEED, hold_out: bool = False
-    ) -> Trainer:
-        """A trainer that has run all its iterations from a seeded random start."""
-        if iterations < 1:
-            raise ValueError(f"Training needs at least one iteration, not {iterations}")
-        trainer = self.trainer(objectives, seed=seed, hold_out=hold_out)
-        for _ in range(iterations):
-            trainer.step()
-        return trainer
-
-
-def _with_start(items: DataFrame, rank: int, start: DataFrame | None, seed: int) -> DataFrame:
+    rank, items = max(objective.rank for objective in objectives), matrix.items
+    if hold_out:
+        items = items.withColumn("n_ratings", F.expr("n_ratings - n_held_out")).where("n_ratings > 0")
     if start is None:
-        return items.withColumn("features", random_vector("item_id", rank, seed, _START_SCALE))
-    features = F.expr(f"coalesce(CAST(features AS array<double>), array_repeat(0D, {rank}))")
-    return items.join(start, "item_id", "left").withColumn("features", features)
+        items = items.withColumn("features", random_vector("item_id", rank, seed, _START_SCALE))
+    else:
+        features = F.expr(f"coalesce(CAST(features AS array<double>), array_repeat(0D, {rank}))")
+        items = items.join(start, "item_id", "left").withColumn("features", features)
+    if matrix.is_packed:
+        return BlockTrainer(matrix.blocks, objectives, items.toArrow(), hold_out)
+    ratings = matrix.rows.where("NOT held_out") if hold_out else matrix.rows
+    return JoinTrainer(ratings, matrix.rows.where("held_out"), objectives, items)
+
+
+def train(
+    matrix: RatingMatrix,
+    objectives: Sequence[Objective],
+    iterations: int = ITERATIONS,
+    seed: int = SEED,
+    hold_out: bool = False,
+) -> Trainer:
+    """A trainer that has run all its iterations from a seeded random start."""
+    if iterations < 1:
+        raise ValueError(f"Training needs at least one iteration, not {iterations}")
+    trainer = start_training(matrix, objectives, seed=seed, hold_out=hold_out)
+    for _ in range(iterations):
+        trainer.step()
+    return trainer
 
 
 def fit(
     ratings: DataFrame, objective: Objective = Objective(), iterations: int = ITERATIONS, seed: int = SEED
 ) -> FactorModel:
-    """A model with a vector for every rated user and item."""
-    (model,) = TrainingSet(ratings).train([objective], iterations, seed).models()
+    """A model with a vector for every user and item that has a positive rating. A pair may have only one."""
+    (model,) = train(RatingMatrix(ratings), [objective], iterations, seed).models()
     return model
 
 

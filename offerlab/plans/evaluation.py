@@ -10,6 +10,7 @@ from offerlab.operators.equations import Objective, model_loss
 from offerlab.operators.evaluation import (
     agreement,
     baseline_errors,
+    calibration,
     exposure,
     percentile_ranks,
     ranking_metrics,
@@ -22,7 +23,7 @@ from offerlab.operators.recommender import Recommender
 from offerlab.operators.selection import compare_errors
 from offerlab.operators.splits import subsets, with_subset
 from offerlab.plans.common import serving_recommender
-from offerlab.runtime import local_frame, map_concurrently, materialize, union_all
+from offerlab.runtime import cached, local_frame, map_concurrently, materialize, union_all
 from offerlab.sources.layouts import COMPACT, WIDE
 from offerlab.sources.warehouse import Warehouse
 
@@ -31,6 +32,10 @@ def _held_out(data: Warehouse) -> DataFrame:
     return materialize(subsets(with_subset(purchase_ratings(data.transactions)))[1])
 
 
+def _later_pairs(data: Warehouse) -> DataFrame:
+    return materialize(bought_pairs(data.arrivals(WIDE, "user_id", "item_id")))
+
+
 def _recommenders(data: Warehouse) -> list[Recommender]:
     pool = materialize(candidate_items(data.transactions))
     return map_concurrently(data.spark, lambda model: Recommender(model, pool), data.models())
@@ -64,10 +69,16 @@ def baseline_validation_errors(spark: SparkSession, folder: str) -> DataFrame:
 def ranking_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how well each stored model's top ten foretell what customers buy in the wide files."""
     data = Warehouse(spark, folder)
-    relevant = materialize(bought_pairs(data.arrivals(WIDE, "user_id", "item_id")))
+    relevant = _later_pairs(data)
     return union_all(_labelled(each.model, ranking_metrics(each, relevant)) for each in _recommenders(data))
 
 
+def score_calibration(spark: SparkSession, folder: str, n_bands: int = 10) -> DataFrame:
+    """Show how often an offer of a given score is bought in the wide files, to see which scores are worth sending."""
+    data = Warehouse(spark, folder)
+    return calibration(serving_recommender(data), bought_pairs(data.transactions), _later_pairs(data), n_bands)
+
+
 def expected_percentile_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how high each stored model places held-out purchases; 0 is best and 0.5 is chance."""
     data = Warehouse(spark, folder)
@@ -80,14 +91,15 @@ def expected_percentile_rank(spark: SparkSession, folder: str) -> DataFrame:
 def stored_model_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Compute each stored model's training loss on today's ratings, to see how stale it is."""
     data = Warehouse(spark, folder)
-    ratings = materialize(purchase_ratings(data.transactions))
+    ratings = purchase_ratings(data.transactions)
 
     def figures(model: FactorModel) -> tuple:
         loss = model_loss(ratings, model, Objective(model.rank))
         return model.rank, *astuple(loss), loss.total
 
     schema = "model_rank int, n_rated bigint, rated_loss double, unrated_loss double, penalty double, loss double"
-    return local_frame(spark, map_concurrently(spark, figures, data.models()), schema)
+    with cached(ratings):
+        return local_frame(spark, map_concurrently(spark, figures, data.models()), schema)
 
 
 def offer_exposure(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,6 +58,19 @@ SELECT model_rank, count(user_id) AS n_users, avg((n_hits > 0)::INT) AS hit_rate
 FROM model_ranks LEFT JOIN users USING (model_rank) GROUP BY model_rank
 """
 
+SCORE_CALIBRATION = f"""
+WITH {RANKED}, {WIDE_ROWS},
+judged AS (
+    SELECT score, least(greatest(floor(score * 10) + 1, 1), 10)::INT AS band,
+           EXISTS (FROM card_transactions WHERE user_id = top.user_id AND item_id = top.item_id) AS already_bought,
+           EXISTS (FROM wide_rows WHERE user_id = top.user_id AND item_id = top.item_id) AS bought
+    FROM top SEMI JOIN wide_rows USING (user_id)
+)
+SELECT already_bought, band, count(*) AS n_offers, avg(score) AS mean_score, count(*) FILTER (bought) AS n_bought,
+       avg(bought::INT) AS buy_rate
+FROM judged GROUP BY already_bought, band
+"""
+
 EXPECTED_PERCENTILE_RANK = f"""
 WITH {_HELD_OUT}, {SCORES}, {MODEL_RANKS},
 placed AS (

@@ -8,7 +8,7 @@ from offerlab.operators.co_purchases import co_purchases
 from offerlab.operators.profiles import buyer_sketches, customer_profiles, mix_drift, rating_quantiles, reach
 from offerlab.operators.ratings import bought_pairs, purchase_ratings
 from offerlab.plans.common import scratch_store
-from offerlab.runtime import materialize, union_all
+from offerlab.runtime import union_all
 from offerlab.sources.layouts import COMPACT, WIDE, screen, well_formed
 from offerlab.sources.store import Table
 from offerlab.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ def customer_purchase_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_co_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Measure which categories the same customers buy."""
-    return co_purchases(materialize(bought_pairs(without_placeholder(Warehouse(spark, folder).transactions))))
+    return co_purchases(bought_pairs(without_placeholder(Warehouse(spark, folder).transactions)))
 
 
 def category_mix_drift(spark: SparkSession, folder: str) -> DataFrame:

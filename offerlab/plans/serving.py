@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlab.operators.candidates import most_popular, requested_users, without_placeholder
+from offerlab.operators.candidates import most_popular, popularity, requested_users, without_placeholder
 from offerlab.operators.co_purchases import affinity_offers
 from offerlab.operators.neighbours import similar_items, similar_users
 from offerlab.operators.offers import compare_offers, describe
 from offerlab.operators.ratings import purchase_ratings
-from offerlab.operators.recommender import explain
+from offerlab.operators.recommender import Recommender, explain
 from offerlab.operators.segments import segment_users
 from offerlab.plans.common import scratch_store, serving_recommender
 from offerlab.runtime import materialize
@@ -40,7 +40,8 @@ def top_unseen_offers(spark: SparkSession, folder: str) -> DataFrame:
 def cold_start_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Serve every requested customer. Those whom the model does not know get the most widely bought categories."""
     data = Warehouse(spark, folder)
-    return serving_recommender(data).top_or_popular(requested_users(data.requests), most_popular(data.transactions))
+    pool = materialize(popularity(data.transactions))
+    return Recommender(data.model(), pool).top_or_popular(requested_users(data.requests), most_popular(pool))
 
 
 def explain_offers(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +61,7 @@ def offer_refresh_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def co_purchase_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Recommend new categories from what buyers of a customer's categories also buy, without any model."""
-    return affinity_offers(materialize(purchase_ratings(without_placeholder(Warehouse(spark, folder).transactions))))
+    return affinity_offers(purchase_ratings(without_placeholder(Warehouse(spark, folder).transactions)))
 
 
 def category_audiences(spark: SparkSession, folder: str, size: int = 100) -> DataFrame:

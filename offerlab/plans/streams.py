@@ -24,7 +24,7 @@ def _timed_pairs(data: Warehouse) -> DataFrame:
 def stream_ingest_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the wide lines into a typed table and a quarantine, and return control totals per file."""
     loader = StreamLoader(spark, scratch_folder(spark, "stream-ingest"), WIDE)
-    replay(Warehouse(spark, folder).lines(WIDE), loader.load, loader.quarantine)
+    replay(Warehouse(spark, folder).lines(WIDE), loader.load)
     return loader.control_totals()
 
 

@@ -16,13 +16,14 @@ from offerlab.jobs.train import (
 )
 from offerlab.operators.equations import Objective
 from offerlab.operators.model import FactorModel
+from offerlab.operators.rating_matrix import RatingMatrix
 from offerlab.operators.ratings import purchase_ratings
 from offerlab.operators.selection import backtest, search_by_recall, search_ranks
 from offerlab.operators.splits import with_subset
-from offerlab.operators.training import TrainingSet, converge, fit
+from offerlab.operators.training import converge, fit, start_training
 from offerlab.plans.common import scratch_store
 from offerlab.plans.ratings import HOLDOUT_START
-from offerlab.runtime import local_frame, materialize
+from offerlab.runtime import local_frame
 from offerlab.sources.layouts import RATING, WIDE
 from offerlab.sources.store import Store
 from offerlab.sources.warehouse import Warehouse
@@ -62,7 +63,7 @@ def train_from_ratings_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_search(spark: SparkSession, folder: str) -> DataFrame:
     """Train ranks 8, 10 and 12 on one split, and choose the one with the lowest validation error."""
-    split = TrainingSet(with_subset(purchase_ratings(Warehouse(spark, folder).transactions)))
+    split = RatingMatrix(with_subset(purchase_ratings(Warehouse(spark, folder).transactions)))
     n_train = split.count_training_ratings()
     rows = [(rank, n_train, *trial) for rank, trial in zip(RANKS, search_ranks(split), strict=True)]
     return local_frame(spark, rows, "model_rank int, n_train bigint, n_scored bigint, mse double, chosen boolean")
@@ -70,7 +71,7 @@ def rank_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_for_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Choose the penalty and the weight of ratings by how often held-out purchases reach the top ten."""
-    split = materialize(with_subset(purchase_ratings(Warehouse(spark, folder).transactions)))
+    split = with_subset(purchase_ratings(Warehouse(spark, folder).transactions))
     grid = list(product(PENALTIES, ALPHAS))
     trials = search_by_recall(split, [Objective(penalty=penalty, alpha=alpha) for penalty, alpha in grid])
     rows = [(place + 1, *grid[place], *trial) for place, trial in enumerate(trials)]
@@ -86,7 +87,7 @@ def backtest_against_popularity(spark: SparkSession, folder: str) -> DataFrame:
 def warm_start_training(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain from the serving model's item vectors in two runs, the second resuming what the first saved."""
     data = Warehouse(spark, folder)
-    ratings, old = TrainingSet(purchase_ratings(data.transactions)), data.model()
+    ratings, old = RatingMatrix(purchase_ratings(data.transactions)), data.model()
     path = scratch_store(data, "model").path
     for iterations in (ITERATIONS // 2, ITERATIONS):
         model = train_resumably(Store(spark, path), ratings, old.items, Objective(old.rank), iterations)
@@ -99,7 +100,7 @@ def train_until_converged(
     """Train from the largest stored model until the loss stops falling, and report it step by step."""
     data = Warehouse(spark, folder)
     old = data.model(max(RANKS))
-    trainer = TrainingSet(purchase_ratings(data.transactions)).trainer([Objective(old.rank)], old.items)
+    trainer = start_training(RatingMatrix(purchase_ratings(data.transactions)), [Objective(old.rank)], old.items)
     progress = converge(trainer, min_gain, max_iterations)
     return local_frame(spark, progress, "round_no int, loss double, gain double, converged boolean")
 

@@ -53,7 +53,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` for the length of a block. It is filled at once, so the planner knows its true size."""
+    """Keep ``frame`` for the length of a block. It is filled at once, so Spark knows its size and partitioning."""
     frame.persist()
     try:
         frame.select().write.format("noop").mode("append").save()

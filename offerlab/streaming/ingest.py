@@ -1,4 +1,8 @@
-"""Loading raw lines continuously. Spark's file sink makes each of the two outputs exactly-once."""
+"""Loading raw lines continuously.
+
+The typed table and the quarantine are two partitions of one file sink, so Spark commits a batch to both
+at once and exactly once.
+"""
 
 from dataclasses import dataclass
 
@@ -8,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from offerlab.jobs.ingest import typed_table
 from offerlab.sources.feeds import QUARANTINE, archived_lines
-from offerlab.sources.layouts import Layout, malformed, screen, well_formed
+from offerlab.sources.layouts import Layout, screen
 from offerlab.sources.store import Table
 
 
@@ -21,16 +25,15 @@ class StreamLoader:
     layout: Layout
 
     def load(self, lines: DataFrame) -> DataStreamWriter:
-        """The job that appends the well-formed lines."""
-        return self._append(typed_table(self.layout), well_formed(screen(archived_lines(lines), self.layout)))
-
-    def quarantine(self, lines: DataFrame) -> DataStreamWriter:
-        """The job that appends all other lines."""
-        return self._append(QUARANTINE, malformed(screen(archived_lines(lines), self.layout, columns=())))
+        """The job that parses each line once and appends it to one of the two tables."""
+        table = F.when(F.col("reason").isNull(), typed_table(self.layout).name).otherwise(QUARANTINE.name)
+        writer = screen(archived_lines(lines), self.layout).withColumn("table", table).writeStream.partitionBy("table")
+        return writer.format("parquet").options(path=self.path, checkpointLocation=f"{self.path}/_streams/ingest")
 
     def read(self, table: Table) -> DataFrame:
         """What the completed batches have appended to one of the two tables."""
-        return self.spark.read.schema(table.schema).parquet(f"{self.path}/{table.name}")
+        rows = self.spark.read.schema(f"{table.schema}, table string").parquet(self.path)
+        return rows.where(F.col("table") == table.name).drop("table")
 
     def control_totals(self) -> DataFrame:
         """Per transaction file, its rows in each table, and the users and the span of days loaded."""
@@ -43,8 +46,3 @@ class StreamLoader:
             F.min("txn_date").alias("first_date"),
             F.max("txn_date").alias("last_date"),
         )
-
-    def _append(self, table: Table, rows: DataFrame) -> DataStreamWriter:
-        return table.conform(rows).writeStream.format("parquet").options(
-            path=f"{self.path}/{table.name}", checkpointLocation=f"{self.path}/_streams/{table.name}"
-        )

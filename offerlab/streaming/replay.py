@@ -1,7 +1,7 @@
 """Replaying a stored table through a streaming job, to fill a new store or to rehearse a restart."""
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +13,11 @@ from offerlab.sources.folders import Folder
 Job = Callable[[DataFrame], DataStreamWriter]
 
 
-def replay(rows: DataFrame, *jobs: Job, batches_per_run: Sequence[int] = (1, 2)) -> None:
-    """Deliver all ``rows``, unchanged, to the jobs as a file stream, and wait until they are processed.
+def replay(rows: DataFrame, job: Job, batches_per_run: Sequence[int] = (1, 2)) -> None:
+    """Deliver all ``rows``, unchanged, to the job as a file stream, and wait until they are processed.
 
     Rows are dealt to batches by a hash, so they arrive in no useful order. After each run's batches the
-    jobs are stopped, and the next run starts them again from their saved progress.
+    job is stopped, and the next run starts it again from its saved progress.
     """
     spark = rows.sparkSession
     folder = Folder(spark, scratch_folder(spark, "replay"))
@@ -25,16 +25,13 @@ def replay(rows: DataFrame, *jobs: Job, batches_per_run: Sequence[int] = (1, 2))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
     folder.make("inbox")
     stream = spark.readStream.schema(rows.schema).parquet(f"{folder.path}/inbox", recursiveFileLookup=True)
-    delivered = 0
+    deliveries = count()
     for n_batches in batches_per_run:
-        with ExitStack() as running:
-            queries = []
-            for job in jobs:
-                queries.append(job(stream).start())
-                running.callback(queries[-1].stop)
-            for number in range(delivered, delivered + n_batches):
+        query = job(stream).start()
+        try:
+            for number in islice(deliveries, n_batches):
                 if folder.exists(f"waiting/delivery={number}"):
                     folder.rename(f"waiting/delivery={number}", f"inbox/{number}")
-                for query in queries:
-                    query.processAllAvailable()
-        delivered += n_batches
+                query.processAllAvailable()
+        finally:
+            query.stop()

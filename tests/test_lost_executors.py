@@ -3,11 +3,12 @@
 import numpy as np
 
 from offerlab.jobs.ingest import new_files, typed_table
-from offerlab.operators import trainers
+from offerlab.operators import rating_matrix
 from offerlab.operators.equations import Objective
 from offerlab.operators.numbering import with_row_index
+from offerlab.operators.rating_matrix import RatingMatrix
 from offerlab.operators.ratings import purchase_ratings
-from offerlab.operators.training import TrainingSet
+from offerlab.operators.training import start_training
 from offerlab.sources.feeds import Feed
 from offerlab.sources.layouts import RATING
 from tests.dense import Dense, stack
@@ -36,10 +37,10 @@ def test_lines_keep_their_numbers_when_their_files_are_read_again(spark, tmp_pat
 
 
 def test_training_goes_on_from_the_shared_folder(spark, either_way, odd, monkeypatch):
-    monkeypatch.setattr(trainers, "MIN_RATINGS_PER_TASK", 1)
+    monkeypatch.setattr(rating_matrix, "MIN_RATINGS_PER_TASK", 1)
     ratings, start = purchase_ratings(odd.transactions), odd.model().items
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        trainer = TrainingSet(ratings).trainer([Objective(8)], start)
+        trainer = start_training(RatingMatrix(ratings), [Objective(8)], start)
         for _ in range(2):
             trainer.step()
             lose_executors(spark)

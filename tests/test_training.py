@@ -6,11 +6,12 @@ from pyspark.ml.recommendation import ALS
 
 from offerlab.functions import blocks
 from offerlab.jobs.train import train_resumably
-from offerlab.operators import trainers
+from offerlab.operators import rating_matrix
 from offerlab.operators.equations import Objective, best_user_vectors
+from offerlab.operators.rating_matrix import RatingMatrix
 from offerlab.operators.selection import RankSearch, fit_best_rank, search_ranks
 from offerlab.operators.splits import subsets, with_subset
-from offerlab.operators.training import TrainingSet, fit
+from offerlab.operators.training import fit, start_training
 from offerlab.sources.store import Store
 from tests.dense import Dense, stack
 from tests.helpers import ratings_frame, rows, setting, vectors_frame
@@ -40,7 +41,8 @@ def random_items(rank):
 
 def test_every_objective_of_a_shared_pass_follows_its_definition(spark, either_way, triples):
     objectives, start = [Objective(2), Objective(4, penalty=0.3, alpha=15.0)], random_items(4)
-    trainer = TrainingSet(ratings_frame(spark, triples)).trainer(objectives, vectors_frame(spark, "item", start))
+    ratings = RatingMatrix(ratings_frame(spark, triples))
+    trainer = start_training(ratings, objectives, vectors_frame(spark, "item", start))
     trainer.step()
     trainer.step()
     for objective, model, loss in zip(objectives, trainer.models(), trainer.losses(), strict=True):
@@ -55,7 +57,7 @@ def test_from_the_same_start_it_reaches_the_vectors_of_spark_ml(spark, triples):
     ratings = ratings_frame(spark, triples)
     als = ALS(rank=4, regParam=0.01, alpha=1.0, implicitPrefs=True, userCol="user_id", itemCol="item_id", seed=0)
     after_one, after_ten = (als.setNumBlocks(2).setMaxIter(iterations).fit(ratings) for iterations in (1, 10))
-    trainer = TrainingSet(ratings).trainer([Objective(4)], after_one.itemFactors.toDF("item_id", "features"))
+    trainer = start_training(RatingMatrix(ratings), [Objective(4)], after_one.itemFactors.toDF("item_id", "features"))
     for _ in range(9):
         trainer.step()
     (model,) = trainer.models()
@@ -82,14 +84,14 @@ def test_the_seed_matters_and_the_partitioning_does_not(spark, triples):
 
 def test_the_winning_rank_is_refitted_on_the_held_out_ratings_too(spark, triples):
     ratings, ranks = ratings_frame(spark, triples), RankSearch((1, N_TASTES, 20))
-    assert [trial.chosen for trial in search_ranks(TrainingSet(with_subset(ratings)), ranks)] == [False, True, False]
+    assert [trial.chosen for trial in search_ranks(RatingMatrix(with_subset(ratings)), ranks)] == [False, True, False]
     model = fit_best_rank(ratings, ranks)
     assert model.rank == N_TASTES
     np.testing.assert_allclose(matrix(model.items), Dense.of(triples).best_items(matrix(model.users)), atol=1e-9)
 
 
 def test_resuming_repeats_no_iteration_and_keeps_the_objective(spark, tmp_path, triples):
-    ratings, start = TrainingSet(ratings_frame(spark, triples)), vectors_frame(spark, "item", random_items(2))
+    ratings, start = RatingMatrix(ratings_frame(spark, triples)), vectors_frame(spark, "item", random_items(2))
     for iterations in (1, 3, 3):
         train_resumably(Store(spark, tmp_path), ratings, start, Objective(2), iterations)
     assert Store(spark, tmp_path).version == 3
@@ -97,14 +99,16 @@ def test_resuming_repeats_no_iteration_and_keeps_the_objective(spark, tmp_path,
         train_resumably(Store(spark, tmp_path), ratings, start, Objective(2, alpha=5.0), 4)
 
 
-def test_many_tasks_and_blocks_hold_out_what_a_dense_fit_does(spark, either_way, triples, monkeypatch):
+@pytest.mark.parametrize("coalesced", [False, True])
+def test_many_tasks_and_blocks_hold_out_what_a_dense_fit_does(spark, either_way, triples, monkeypatch, coalesced):
     monkeypatch.setattr(blocks, "MAX_BLOCK_RATINGS", 30)
-    monkeypatch.setattr(trainers, "MIN_RATINGS_PER_TASK", 1)
+    monkeypatch.setattr(rating_matrix, "MIN_RATINGS_PER_TASK", 1)
     # Some of the lone users and items end up with nothing but a held-out rating.
     lone = [pair for new in range(100, 110) for pair in ((new, 1, 2.0), (1, new, 0.5))]
     split, start = with_subset(ratings_frame(spark, triples + lone), validation_share=0.4), random_items(3)
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        trainer = TrainingSet(split).trainer([Objective(3)], vectors_frame(spark, "item", start), hold_out=True)
+    start_items = vectors_frame(spark, "item", start)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", coalesced):
+        trainer = start_training(RatingMatrix(split), [Objective(3)], start_items, hold_out=True)
         trainer.step()
         trainer.step()
     train, held_out = map(rows, subsets(split))
