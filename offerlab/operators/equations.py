@@ -6,6 +6,7 @@ rate costs no task more than any other.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -59,14 +60,29 @@ def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
 
 
 def normal_equations(rated: DataFrame, key: str, objective: Objective) -> DataFrame:
-    """Rows (key, n_ratings, packed terms), from rows with a ``rating`` and the other side's ``features``."""
-    rank = objective.rank
+    """Rows (key, n_ratings, packed terms), from rows with a ``rating`` and the other side's ``features``.
+
+    Rows may have a ``sign``. Those with -1 are taken out of the sums instead of added.
+    """
+    rank, sign = objective.rank, F.col("sign") if "sign" in rated.columns else F.lit(1)
     weighed = rated.select(
-        key, (F.col("rating") * objective.alpha).alias("weight"), F.col("features").cast("array<double>").alias("v")
+        key,
+        sign.alias("sign"),
+        (sign * F.col("rating") * objective.alpha).alias("weight"),
+        F.col("features").cast("array<double>").alias("v"),
     )
     sums = [f"sum(weight * v[{i}] * v[{j}])" for i, j in triangle(rank)]
-    sums += [f"sum((1 + weight) * v[{i}])" for i in range(rank)]
-    return weighed.groupBy(key).agg(F.count("*").alias("n_ratings"), F.expr(f"array({', '.join(sums)}) AS terms"))
+    sums += [f"sum((sign + weight) * v[{i}])" for i in range(rank)]
+    return weighed.groupBy(key).agg(F.sum("sign").alias("n_ratings"), F.expr(f"array({', '.join(sums)}) AS terms"))
+
+
+def add_equations(equations: DataFrame, more: DataFrame, key: str) -> DataFrame:
+    """The sum of two tables of ``normal_equations``."""
+    return equations.join(more.toDF(key, "more_ratings", "more_terms"), key, "full").select(
+        key,
+        (F.zeroifnull("n_ratings") + F.zeroifnull("more_ratings")).alias("n_ratings"),
+        F.coalesce(F.zip_with("terms", "more_terms", add), "terms", "more_terms").alias("terms"),
+    )
 
 
 def solve_equations(equations: DataFrame, key: str, gram: np.ndarray, penalty: float) -> DataFrame:

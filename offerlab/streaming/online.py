@@ -22,11 +22,18 @@ from offerlab.functions.vectors import dot_with
 from offerlab.jobs.ingest import PAIR_COLUMNS
 from offerlab.jobs.ratings import RATINGS, upsert_ratings
 from offerlab.operators.candidates import candidate_items
-from offerlab.operators.equations import Objective, best_user_vectors, gram_matrix, normal_equations, solve_equations
+from offerlab.operators.equations import (
+    Objective,
+    add_equations,
+    best_user_vectors,
+    gram_matrix,
+    normal_equations,
+    solve_equations,
+)
 from offerlab.operators.model import FactorModel
 from offerlab.operators.ratings import add_purchases, purchase_counts, purchases
 from offerlab.operators.recommender import Recommender
-from offerlab.runtime import map_concurrently, materialize, union_all
+from offerlab.runtime import broadcast_if_small, cached, map_concurrently, materialize
 from offerlab.sources.models import ITEM_VECTORS, USER_VECTORS, load_model, save_model
 from offerlab.sources.offer_store import OfferStore, replace_offers
 from offerlab.sources.store import Commit, Table
@@ -53,30 +60,27 @@ def learn_online(
 
 def _learn(commit: Commit, counts: DataFrame, catalog: DataFrame) -> None:
     store, model = commit.store, load_model(commit.store)
-    inputs = [
-        add_purchases(store.read(RATINGS), counts),
-        model.users.join(counts, "user_id", "left_semi"),
-        store.read(POOL).unionByName(candidate_items(counts)).distinct(),
-    ]
-    ratings, earlier_users, pool = map_concurrently(store.spark, materialize, inputs)
-    upsert_ratings(commit, ratings.select("user_id").distinct(), ratings)
+    pool = store.read(POOL).unionByName(candidate_items(counts)).distinct()
     commit.overwrite(POOL, pool)
-
-    users = _update_users(commit, model, ratings, earlier_users)
-    items = _update_items(commit, model, ratings.join(users, "user_id"))
-    learned = FactorModel(model.rank, users.select("user_id", "features"), items)
-    replace_offers(commit, users, Recommender(learned, pool).offers(None, catalog))
-
-
-def _update_users(commit: Commit, model: FactorModel, ratings: DataFrame, earlier: DataFrame) -> DataFrame:
+    # The cache keeps the ratings together by user, so none of the steps below shuffles them again.
+    with cached(add_purchases(store.read(RATINGS), counts)) as ratings:
+        active = materialize(ratings.groupBy("user_id").agg(F.expr("count(earlier_rating) = 0 AS was_dormant")))
+        upsert_ratings(commit, active.select("user_id"), ratings)
+        users = _update_users(commit, model, active, ratings)
+        items = _update_items(commit, model, ratings.join(users, "user_id"))
+        learned = FactorModel(model.rank, users.select("user_id", "features"), items)
+        replace_offers(commit, users, Recommender(learned, pool).offers(None, catalog))
+        commit.wait()
+
+
+def _update_users(commit: Commit, model: FactorModel, active: DataFrame, ratings: DataFrame) -> DataFrame:
     """Solve the batch's users, and return their new ``features`` beside their ``earlier_features``.
 
     Whoever has bought only items without a vector keeps the vector that they had, if any.
     """
+    earlier = model.users.join(broadcast_if_small(active), "user_id", "left_semi")
     users = materialize(
-        ratings.groupBy("user_id")
-        .agg(F.expr("count(earlier_rating) = 0 AS was_dormant"))
-        .join(earlier.withColumnRenamed("features", "earlier_features"), "user_id", "left")
+        active.join(earlier.withColumnRenamed("features", "earlier_features"), "user_id", "left")
         .join(best_user_vectors(ratings, model.items, Objective(model.rank)), "user_id", "left")
         .withColumn("features", F.coalesce("features", "earlier_features"))
         .where("features IS NOT NULL")
@@ -95,12 +99,11 @@ def _update_users(commit: Commit, model: FactorModel, ratings: DataFrame, earlie
 def _update_items(commit: Commit, model: FactorModel, rated: DataFrame) -> DataFrame:
     """Swap what the batch's users add to the items' equations, solve those, and return all item vectors."""
     objective = Objective(model.rank)
-    before = rated.selectExpr("item_id", "earlier_rating AS rating", "earlier_features AS features").dropna()
-    equations = _swapped(
-        commit.store.read(ITEM_EQUATIONS),
-        removed=normal_equations(before, "item_id", objective),
-        added=normal_equations(rated, "item_id", objective),
+    swaps = rated.selectExpr(
+        "item_id", "stack(2, 1, rating, features, -1, earlier_rating, earlier_features) AS (sign, rating, features)"
     )
+    change = normal_equations(swaps.dropna(), "item_id", objective)
+    equations = materialize(add_equations(commit.store.read(ITEM_EQUATIONS), change, "item_id"))
     commit.overwrite(ITEM_EQUATIONS, equations)
 
     anchored = _anchored(equations, commit.store.read(ANCHORS), commit.notes["dormant_gram"])
@@ -110,14 +113,6 @@ def _update_items(commit: Commit, model: FactorModel, rated: DataFrame) -> DataF
     return items
 
 
-def _swapped(equations: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
-    negated = removed.selectExpr("item_id", "-n_ratings AS n_ratings", "transform(terms, term -> -term) AS terms")
-    parts = union_all([equations, negated, added]).groupBy("item_id")
-    total = "aggregate(slice(parts, 2, 2), parts[0], (sums, part) -> zip_with(sums, part, (a, b) -> a + b))"
-    summed = parts.agg(F.sum("n_ratings").alias("n_ratings"), F.collect_list("terms").alias("parts"))
-    return materialize(summed.selectExpr("item_id", "n_ratings", f"{total} AS terms"))
-
-
 def _anchored(equations: DataFrame, anchors: DataFrame, dormant_gram: list[list[float]]) -> DataFrame:
     """Add the dormant users' pull, their Gram matrix times the anchor, to each right-hand side."""
     pulls = [F.coalesce(dot_with("features", row), F.lit(0.0)) for row in dormant_gram]

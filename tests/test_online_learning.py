@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from offerlab.operators.candidates import candidate_items
 from offerlab.operators.evaluation import ranking_metrics
@@ -13,6 +14,7 @@ from offerlab.plans.common import copy_of_offers
 from offerlab.plans.streams import stream_online_model_updates
 from offerlab.sources.layouts import WIDE
 from offerlab.sources.models import load_model
+from offerlab.sources.warehouse import Warehouse
 from offerlab.streaming.online import learn_online
 from offerlab.streaming.replay import replay
 from tests.dense import Dense, best_first, stack
@@ -72,9 +74,10 @@ def test_one_pass_foretells_later_purchases_nearly_as_well_as_a_retraining(typic
     assert online > stale and online > 0.9 * retrained
 
 
-def test_only_customers_who_bought_something_get_new_offers(spark, odd):
-    offers = rows(stream_online_model_updates(spark, odd.folder))
-    active = {user for user, _ in rows(bought_pairs(odd.transactions))}
-    untouched = [offer for offer in rows(odd.stored_offers) if offer[0] not in active]
+@pytest.mark.parametrize("warehouse", ["odd", "single_row", "empty"], indirect=True)
+def test_only_customers_who_bought_something_get_new_offers(spark, warehouse):
+    data, offers = Warehouse(spark, warehouse), rows(stream_online_model_updates(spark, warehouse))
+    active = {user for user, _ in rows(bought_pairs(data.transactions))}
+    untouched = [offer for offer in rows(data.stored_offers) if offer[0] not in active]
     assert [offer for offer in offers if offer[0] not in active] == untouched
-    assert {text for user, text, _ in offers if user in active} <= {text for _, text in rows(odd.catalog)}
+    assert {text for user, text, _ in offers if user in active} <= {text for _, text in rows(data.catalog)}
