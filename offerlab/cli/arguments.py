@@ -77,6 +77,9 @@ def feed_arguments(name: str, *layouts: Layout) -> Argument:
     def declare(parser: ArgumentParser) -> None:
         parser.add_argument("files", metavar=name, help="a text file, folder or glob, or a .parquet archive of lines")
         parser.add_argument("--strict", action="store_true", help="fail on a malformed line instead of quarantining it")
+        parser.add_argument(
+            "--max-malformed", type=float, default=0.5, metavar="SHARE", help="fail if more lines are (%(default)s)"
+        )
         if len(layouts) > 1:
             parser.add_argument("--layout", choices=[layout.name for layout in layouts], help="default: %(default)s")
         parser.set_defaults(layout=layouts[0].name)
@@ -86,7 +89,7 @@ def feed_arguments(name: str, *layouts: Layout) -> Argument:
 
 def feed_of(args: Namespace) -> Feed:
     """The feed that ``feed_arguments`` name."""
-    return Feed(args.files, LAYOUTS[args.layout])
+    return Feed(args.files, LAYOUTS[args.layout], args.strict, args.max_malformed)
 
 
 def search_arguments(parser: ArgumentParser) -> None:

@@ -1,6 +1,7 @@
 """Commands that take in files: to tables or to ratings."""
 
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +10,7 @@ from offerlab.jobs.catalog import merge_edition
 from offerlab.jobs.history import append_feeds
 from offerlab.jobs.ingest import check_feeds, load_feed, load_whole_files, recover_lines
 from offerlab.jobs.ratings import export_ratings, merge_feeds
+from offerlab.sources.feeds import Feed
 from offerlab.sources.layouts import CATALOG, COMPACT, RATING, WIDE
 from offerlab.sources.store import Store
 
@@ -18,19 +20,24 @@ _TRANSACTIONS = feed_arguments("transactions", WIDE, COMPACT)
 _WHOLE_FILES = argument("--whole-files", action="store_true", help="let one malformed line refuse its whole file")
 
 
+def _however_malformed(args: Namespace) -> Feed:
+    """The feed, for the jobs whose very purpose is to judge its lines."""
+    return replace(feed_of(args), max_malformed=1.0)
+
+
 @command(feed_arguments("files", WIDE, COMPACT, RATING, CATALOG), STORE, _WHOLE_FILES)
 def load(spark: SparkSession, args: Namespace) -> None:
     """Append the files that were not loaded before to a typed table."""
-    if args.whole_files and not args.strict:
-        load_whole_files(Store(spark, args.store), feed_of(args))
+    if args.whole_files:
+        load_whole_files(Store(spark, args.store), _however_malformed(args))
     else:
-        load_feed(Store(spark, args.store), feed_of(args), args.strict)
+        load_feed(Store(spark, args.store), feed_of(args))
 
 
 @command(_TRANSACTIONS, STORE)
 def check(spark: SparkSession, args: Namespace) -> None:
     """Quarantine every transaction line that would stop a strict run, and load nothing."""
-    check_feeds(Store(spark, args.store), [feed_of(args)], args.strict)
+    check_feeds(Store(spark, args.store), [_however_malformed(args)])
 
 
 @command(STORE)
@@ -42,22 +49,22 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 @command(_TRANSACTIONS, STORE)
 def append_history(spark: SparkSession, args: Namespace) -> None:
     """Append new transaction files to the history that is stored by month."""
-    append_feeds(Store(spark, args.store), [feed_of(args)], args.strict)
+    append_feeds(Store(spark, args.store), [feed_of(args)])
 
 
 @command(feed_arguments("catalog", CATALOG), STORE)
 def merge_catalog(spark: SparkSession, args: Namespace) -> None:
     """Upsert an edition of the catalog file, leaving one description per category."""
-    merge_edition(Store(spark, args.store), feed_of(args), args.strict)
+    merge_edition(Store(spark, args.store), feed_of(args))
 
 
 @command(_TRANSACTIONS, STORE)
 def merge_ratings(spark: SparkSession, args: Namespace) -> None:
     """Count new transaction files into a stored ratings table."""
-    merge_feeds(Store(spark, args.store), [feed_of(args)], args.strict)
+    merge_feeds(Store(spark, args.store), [feed_of(args)])
 
 
 @command(_TRANSACTIONS, TEXT_OUTPUT, WORKSPACE)
 def export_preferences(spark: SparkSession, args: Namespace) -> None:
     """Turn transaction files into user,item,rating lines."""
-    export_ratings(Store(spark, args.workspace), feed_of(args), args.output, args.strict)
+    export_ratings(Store(spark, args.workspace), feed_of(args), args.output)

@@ -28,7 +28,7 @@ command = Commands()
 @command(feed_arguments("ratings", RATING), WORKSPACE, search_arguments)
 def train(spark: SparkSession, args: Namespace) -> None:
     """Choose the rank on user,item,rating files, fit it to all of them and save the model."""
-    train_on_rating_files(Store(spark, args.workspace), feed_of(args), args.strict, search_of(args))
+    train_on_rating_files(Store(spark, args.workspace), feed_of(args), search_of(args))
 
 
 @command(WAREHOUSE, WORKSPACE, N_ITERATIONS)

@@ -1,6 +1,7 @@
 """Commands that publish offers."""
 
 from argparse import ArgumentParser, Namespace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,6 @@ from offerlab.operators.candidates import requested_users
 from offerlab.runtime import local_frame
 from offerlab.sources.database import JDBC_SETTINGS, configured_database
 from offerlab.sources.exports import write_recommendations
-from offerlab.sources.feeds import Feed
 from offerlab.sources.layouts import CATALOG, COMPACT, WIDE
 from offerlab.sources.offer_store import OfferStore, OfferTarget
 from offerlab.sources.store import Store
@@ -68,7 +68,7 @@ def _choice_arguments(parser: ArgumentParser) -> None:
 
 
 def _options(args: Namespace) -> Options:
-    return Options(k=args.top, strict=args.strict, unseen_only=args.unseen_only, search=search_of(args))
+    return Options(k=args.top, unseen_only=args.unseen_only, search=search_of(args))
 
 
 @command(
@@ -81,8 +81,9 @@ def _options(args: Namespace) -> Options:
 )
 def recommend(spark: SparkSession, args: Namespace) -> None:
     """Train on transaction files, and replace the offers of the requested users."""
-    workspace, catalog, target = Store(spark, args.workspace), Feed(args.catalog, CATALOG), _target(spark, args)
-    recommend_to_store(workspace, feed_of(args), catalog, _requests(spark, args), target, _options(args))
+    workspace, transactions, target = Store(spark, args.workspace), feed_of(args), _target(spark, args)
+    catalog = replace(transactions, path=args.catalog, layout=CATALOG)
+    recommend_to_store(workspace, transactions, catalog, _requests(spark, args), target, _options(args))
 
 
 @command(feed_arguments("transactions", COMPACT, WIDE), TEXT_OUTPUT, _user_arguments, WORKSPACE, _choice_arguments)
@@ -117,7 +118,7 @@ def rescore(spark: SparkSession, args: Namespace) -> None:
     """Give the users in new transaction files fresh vectors and offers, without retraining."""
     data, store = Warehouse(spark, args.warehouse), OfferStore(spark, args.offer_store)
     model = model_of(data, args)
-    refresh_jobs.rescore_active(store, data.transactions, feed_of(args), model, data.catalog, args.strict)
+    refresh_jobs.rescore_active(store, data.transactions, feed_of(args), model, data.catalog)
 
 
 @command(WAREHOUSE, _target_arguments, MODEL, TOP)

@@ -18,7 +18,7 @@ def start_catalog(store: Store, catalog: DataFrame) -> None:
         commit.overwrite(MERGED_CATALOG, entries.selectExpr("*", "NULL AS old_description", "'inserted' AS action"))
 
 
-def merge_edition(store: Store, edition: Feed, strict: bool = False) -> None:
+def merge_edition(store: Store, edition: Feed) -> None:
     """Upsert by id. An id's last line wins, even without a description, and unmentioned ids are kept."""
     old = store.read(MERGED_CATALOG).selectExpr("item_id", "description AS old_description", "true AS listed")
     last_line = F.max(F.struct("file_name", "file_id", "line_no", "description"))
@@ -29,6 +29,6 @@ def merge_edition(store: Store, edition: Feed, strict: bool = False) -> None:
         .when(F.expr("new.description <=> old_description"), "unchanged")
         .otherwise("updated")
     )
-    with all_files(store, [edition], strict=strict) as (commit, rows):
+    with all_files(store, [edition]) as (commit, rows):
         both = old.join(rows.groupBy("item_id").agg(last_line.alias("new")), "item_id", "full")
         commit.overwrite(MERGED_CATALOG, both.withColumns({"description": description, "action": action}))

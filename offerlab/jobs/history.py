@@ -26,9 +26,9 @@ def start_history(store: Store, transactions: DataFrame) -> None:
         commit.overwrite(HISTORY, _by_month(transactions.withColumn("feed", F.lit("history"))))
 
 
-def append_feeds(store: Store, feeds: Sequence[Feed], strict: bool = False) -> None:
+def append_feeds(store: Store, feeds: Sequence[Feed]) -> None:
     """Append the well-formed lines of new files. Late purchases add files to their own months."""
-    with new_files(store, feeds, strict=strict) as (commit, rows):
+    with new_files(store, feeds) as (commit, rows):
         commit.append(HISTORY, _by_month(rows))
 
 

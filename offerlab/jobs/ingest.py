@@ -36,14 +36,14 @@ def _loaded_files(store: Store) -> DataFrame | None:
 
 @contextmanager
 def new_files(
-    store: Store, feeds: Sequence[Feed], columns: Sequence[str] | None = None, strict: bool = False
+    store: Store, feeds: Sequence[Feed], columns: Sequence[str] | None = None
 ) -> Iterator[tuple[Commit, DataFrame]]:
     """A commit, and the well-formed rows of the files that the store has not taken in yet.
 
     The commit already quarantines their other lines and registers the files, so whatever the block adds
     to it happens once per file.
     """
-    screening = open_feeds(store.spark, feeds, columns, strict=strict, skip_files=_loaded_files(store))
+    screening = open_feeds(store.spark, feeds, columns, skip_files=_loaded_files(store))
     with screening as screened, store.commit() as commit:
         commit.append(QUARANTINE, malformed(screened))
         commit.append(LOADED_FILES, _file_counts(screened))
@@ -52,24 +52,24 @@ def new_files(
 
 @contextmanager
 def all_files(
-    store: Store, feeds: Sequence[Feed], columns: Sequence[str] | None = None, strict: bool = False
+    store: Store, feeds: Sequence[Feed], columns: Sequence[str] | None = None
 ) -> Iterator[tuple[Commit, DataFrame]]:
     """Like ``new_files``, for jobs that read everything on each run. The feeds' quarantine is replaced."""
     names = local_frame(store.spark, [(feed.layout.name,) for feed in feeds], "feed string")
-    with open_feeds(store.spark, feeds, columns, strict=strict) as screened, store.commit() as commit:
+    with open_feeds(store.spark, feeds, columns) as screened, store.commit() as commit:
         commit.replace(QUARANTINE, names, malformed(screened))
         yield commit, well_formed(screened)
 
 
-def load_feed(store: Store, feed: Feed, strict: bool = False) -> None:
+def load_feed(store: Store, feed: Feed) -> None:
     """Append the well-formed lines of new files to ``typed_table``, and quarantine the others."""
-    with new_files(store, [feed], strict=strict) as (commit, rows):
+    with new_files(store, [feed]) as (commit, rows):
         commit.append(typed_table(feed.layout), rows)
 
 
-def check_feeds(store: Store, feeds: Sequence[Feed], strict: bool = False) -> None:
+def check_feeds(store: Store, feeds: Sequence[Feed]) -> None:
     """Quarantine every line that would stop a strict run, and load nothing."""
-    with all_files(store, feeds, columns=(), strict=strict):
+    with all_files(store, feeds, columns=()):
         pass
 
 

@@ -18,15 +18,15 @@ RATINGS = Table(
 )
 
 
-def rate_feed(store: Store, transactions: Feed, strict: bool = False) -> DataFrame:
+def rate_feed(store: Store, transactions: Feed) -> DataFrame:
     """The ratings of all files of a feed. Its malformed lines go to the store's quarantine."""
-    with all_files(store, [transactions], PAIR_COLUMNS, strict) as (_, rows):
+    with all_files(store, [transactions], PAIR_COLUMNS) as (_, rows):
         return materialize(purchase_ratings(rows))
 
 
-def export_ratings(store: Store, transactions: Feed, path: str, strict: bool = False) -> DataFrame:
+def export_ratings(store: Store, transactions: Feed, path: str) -> DataFrame:
     """Like ``rate_feed``, but write the ratings over the text export at ``path`` and read them from there."""
-    with all_files(store, [transactions], PAIR_COLUMNS, strict) as (_, rows):
+    with all_files(store, [transactions], PAIR_COLUMNS) as (_, rows):
         write_preferences(purchase_ratings(rows), path)
     return read_preferences(store.spark, path)
 
@@ -55,9 +55,9 @@ def merge_counts(commit: Commit, counts: DataFrame) -> None:
     upsert_ratings(commit, counts.select("user_id").distinct(), add_purchases(commit.store.read(RATINGS), counts))
 
 
-def merge_feeds(store: Store, feeds: Sequence[Feed], strict: bool = False) -> None:
+def merge_feeds(store: Store, feeds: Sequence[Feed]) -> None:
     """Count the well-formed lines of files that were not merged before."""
-    with new_files(store, feeds, PAIR_COLUMNS, strict) as (commit, rows):
+    with new_files(store, feeds, PAIR_COLUMNS) as (commit, rows):
         merge_counts(commit, materialize(purchase_counts(rows)))
 
 

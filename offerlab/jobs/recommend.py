@@ -29,14 +29,9 @@ DESCRIPTIONS = Table("descriptions", "item_id bigint, descriptions array<string>
 
 @dataclass(frozen=True)
 class Options:
-    """How a run treats its input, how it trains and what it offers.
-
-    Each user gets ``k`` items. With ``strict``, a malformed line fails the run before anything is
-    published. With ``unseen_only``, users are not offered what they have bought.
-    """
+    """Each user gets ``k`` items. With ``unseen_only``, users are not offered what they have bought."""
 
     k: int = OFFERS_PER_USER
-    strict: bool = False
     unseen_only: bool = False
     search: RankSearch = RankSearch()
 
@@ -62,7 +57,7 @@ def recommend_to_store(
     ``descriptions`` and the chosen ``model_rank``.
     """
     columns = (*PAIR_COLUMNS, "description")
-    with all_files(workspace, [transactions, catalog], columns, options.strict) as (commit, rows):
+    with all_files(workspace, [transactions, catalog], columns) as (commit, rows):
         commit.overwrite(DESCRIPTIONS, description_lists(rows.where(F.col("feed") == catalog.layout.name)))
         ratings = materialize(purchase_ratings(rows.where(F.col("feed") == transactions.layout.name)))
     write_preferences(ratings, f"{workspace.path}/preferences")
@@ -77,6 +72,6 @@ def recommend_to_text(
     workspace: Store, transactions: Feed, requests: DataFrame, path: str, options: Options = Options()
 ) -> DataFrame:
     """Write the requested users' top items over the text export at ``path``, and return it as read back."""
-    ratings = rate_feed(workspace, transactions, options.strict)
+    ratings = rate_feed(workspace, transactions)
     write_recommendations(_train_and_rank(workspace, ratings, requested_users(requests), options), path)
     return read_recommendations(workspace.spark, path)

@@ -29,11 +29,9 @@ def publish_model(store: Store, model: FactorModel) -> FactorModel:
     return load_model(store)
 
 
-def train_on_rating_files(
-    store: Store, ratings: Feed, strict: bool = False, search: RankSearch = RankSearch()
-) -> FactorModel:
+def train_on_rating_files(store: Store, ratings: Feed, search: RankSearch = RankSearch()) -> FactorModel:
     """Choose the rank on the ratings of ``user,item,rating`` files, fit it to all of them and save the model."""
-    with all_files(store, [ratings], strict=strict) as (commit, rows):
+    with all_files(store, [ratings]) as (commit, rows):
         save_model(commit, fit_best_rank(latest_ratings(rows), search))
     return load_model(store)
 

@@ -1,5 +1,6 @@
 """Reading feeds: headerless text files, or the same lines archived in a Parquet table."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,9 +21,11 @@ QUARANTINE = Table(
 _FILE_IDENTITY = ("_metadata.file_path AS file_name", "xxhash64(_metadata.file_path) AS file_id")
 _MAX_LISTED_FILES = 50_000
 
+_log = logging.getLogger(__name__)
+
 
 class MalformedLineError(ValueError):
-    """A strict run met a line that it cannot read."""
+    """A feed has more lines that cannot be read than it may have."""
 
 
 @dataclass(frozen=True)
@@ -33,10 +36,15 @@ class Feed:
     of a single file may leave out ``file_id``). Any other path is a text file, a folder or a glob, with
     LF or CRLF line ends. A text file's ``file_id`` is a hash of its full name, which is its ``file_name``.
     Ordering by (file_name, file_id, line_no) gives the lines of either kind in the order of sending.
+
+    Jobs quarantine malformed lines. They fail instead, before changing anything, if the feed is ``strict``
+    or if more than the share ``max_malformed`` of its lines are malformed, as under the wrong layout.
     """
 
     path: str
     layout: Layout
+    strict: bool = False
+    max_malformed: float = 1.0
 
     @property
     def is_archive(self) -> bool:
@@ -92,13 +100,20 @@ def _number_within_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def _refuse_malformed(screened: DataFrame) -> None:
-    line = malformed(screened).orderBy("feed", "file_name", "file_id", "line_no").first()
-    if line:
+def _check_tolerance(feed: Feed, screened: DataFrame) -> None:
+    tolerance = 0 if feed.strict else feed.max_malformed
+    if tolerance >= 1:
+        return
+    lines = screened.where(F.col("feed") == feed.layout.name)
+    n_lines, n_malformed = lines.selectExpr("count(*)", "count(reason)").first()
+    summary = f"{n_malformed} of the {n_lines} lines read from {feed.path} are malformed"
+    if n_malformed > tolerance * n_lines:
+        line = malformed(lines).orderBy("file_name", "file_id", "line_no").first()
         raise MalformedLineError(
             f"Line {line.line_no} of {line.feed} file {line.file_name or line.file_id} "
-            f"is malformed ({line.reason}): {line.raw_line!r}"
+            f"is malformed ({line.reason}): {line.raw_line!r}. {summary}."
         )
+    _log.log(logging.WARNING if n_malformed else logging.INFO, summary)
 
 
 @contextmanager
@@ -106,14 +121,12 @@ def open_feeds(
     spark: SparkSession,
     feeds: Sequence[Feed],
     columns: Sequence[str] | None = None,
-    *,
-    strict: bool = False,
     skip_files: DataFrame | None = None,
 ) -> Iterator[DataFrame]:
     """The screened lines of ``feeds``, read and parsed once however often the block uses them.
 
-    ``skip_files`` holds the (feed, file_id) of files to leave out. With ``strict``, the first malformed
-    line raises MalformedLineError before the block starts.
+    ``skip_files`` holds the (feed, file_id) of files to leave out. A feed with too many malformed lines
+    raises MalformedLineError, which names the first, before the block starts.
     """
 
     def wanted(feed: Feed) -> DataFrame:
@@ -124,6 +137,6 @@ def open_feeds(
     with cached(union_all(map(wanted, feeds))) as screened:
         if not all(feed.is_archive for feed in feeds):
             screened = _number_within_files(screened)
-        if strict:
-            _refuse_malformed(screened)
+        for feed in feeds:
+            _check_tolerance(feed, screened)
         yield screened.drop("split")

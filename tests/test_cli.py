@@ -113,6 +113,15 @@ def test_a_strict_run_ends_with_a_message(tmp_path, wide, capsys):
     assert "Line 1 of compact file" in capsys.readouterr().err
 
 
+def test_files_of_the_wrong_layout_cost_nobody_their_offers(spark, tmp_path, catalog, capsys):
+    compact, offers = write_lines(tmp_path / "compact.csv", example.COMPACT_LINES), OfferStore(spark, tmp_path / "o")
+    offers.append(offers_frame(spark, example.STORED_OFFERS))
+    with pytest.raises(SystemExit, match="1"):
+        run("recommend", compact, catalog, 1, "--workspace", tmp_path / "work", "--offer-store", offers.path)
+    assert "9 of the 9 lines" in capsys.readouterr().err
+    assert rows(OfferStore(spark, offers.path).offers()) == example.STORED_OFFERS
+
+
 def test_a_database_must_be_configured(spark, capsys):
     with pytest.raises(SystemExit, match="2"):
         run("withdraw", 1, "--database")

@@ -73,10 +73,18 @@ def test_a_strict_run_names_the_first_bad_line_and_loads_nothing(store, inbox):
     write_lines(inbox / "a.csv", example.WIDE_LINES)
     write_lines(inbox / "b.csv", [*example.WIDE_LINES[:2], example.COMPACT_LINES[0], "", "x"])
     with pytest.raises(MalformedLineError, match=r"Line 3 of wide file \S+/b.csv is malformed \(too_few_fields\)"):
-        load_feed(store, Feed(str(inbox), WIDE), strict=True)
+        load_feed(store, Feed(str(inbox), WIDE, strict=True))
     assert store.version == 0
 
 
+def test_a_feed_may_have_its_share_of_malformed_lines_and_no_more(store, inbox):
+    path = write_lines(inbox / "a", ["1,10,1", "2,10,1", "oops", "3,10,1"])
+    with pytest.raises(MalformedLineError, match="Line 3 .* 1 of the 4 lines"):
+        load_feed(store, Feed(path, RATING, max_malformed=0.2))
+    load_feed(store, Feed(path, RATING, max_malformed=0.25))
+    assert store.version == 1 and len(loaded_ratings(store)) == 3
+
+
 @pytest.mark.parametrize("max_listed", [0, 100])
 def test_a_rerun_loads_only_the_new_files(store, inbox, monkeypatch, max_listed):
     monkeypatch.setattr(feeds, "_MAX_LISTED_FILES", max_listed)

@@ -1,5 +1,6 @@
 """What the batch jobs leave in their stores, and that running them again or after a stop is safe."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -71,7 +72,7 @@ def test_a_refresh_that_stops_twice_ends_like_one_that_does_not(spark, odd):
 def test_rescoring_replaces_only_the_rescored_users_offers(odd):
     offers, inputs = copy_of_offers(odd), (odd.transactions, odd.feed(WIDE), odd.model(), odd.catalog)
     with pytest.raises(MalformedLineError):
-        rescore_active(offers, *inputs, strict=True)
+        rescore_active(offers, odd.transactions, replace(odd.feed(WIDE), strict=True), odd.model(), odd.catalog)
     top, catalog = rows(rescore_active(offers, *inputs)), rows(odd.catalog)
     rescored = {user for user, *_ in top}
     new = [(user, text, score) for user, _, item, score in top for listed, text in catalog if listed == item]
