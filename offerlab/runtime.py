@@ -54,12 +54,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` for the length of a block. It is filled at once, so Spark knows its size and partitioning."""
-    frame.persist()
+    was_cached = frame.is_cached
     try:
-        frame.select().write.format("noop").mode("append").save()
+        frame.persist().select().write.format("noop").mode("append").save()
         yield frame
     finally:
-        frame.unpersist()
+        if not was_cached:
+            frame.unpersist()
 
 
 def max_broadcast_items(spark: SparkSession) -> int:
