@@ -10,9 +10,17 @@ sum, with the second as one more row below it. Terms add up across tasks and bat
 
 import numpy as np
 
+# The most that alpha r may be. It already pins the score to 1, and more would drown or overflow the other terms.
+MAX_WEIGHT = 1e12
+
 _STACK_GROWTH = 1.25
 
 
+def weights_of(ratings: np.ndarray, alpha: float) -> np.ndarray:
+    """What ratings add to the confidence of 1 that every pair has."""
+    return np.minimum(alpha * ratings, MAX_WEIGHT)
+
+
 class GroupedRatings:
     """Some ratings, grouped by the side that is to be solved, their owners. Both sides' ids are row numbers here.
 
@@ -38,7 +46,7 @@ class GroupedRatings:
         rank = vectors.shape[1]
         padded, terms = np.vstack([vectors, np.zeros(rank)]), np.empty((len(self.n_ratings), rank + 1, rank))
         for members, others, ratings in self._stacks:
-            rated, weights = padded.take(others, axis=0), alpha * ratings[..., None]
+            rated, weights = padded.take(others, axis=0), weights_of(ratings[..., None], alpha)
             terms[members, :rank] = (weights * rated).mT @ rated
             terms[members, rank:] = (1 + weights).mT @ rated
         return terms

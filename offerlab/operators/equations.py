@@ -10,11 +10,11 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlab.functions.arrays import slices, to_matrix, to_vectors
-from offerlab.functions.least_squares import solve, triangle, unpack
+from offerlab.functions.least_squares import MAX_WEIGHT, solve, triangle, unpack
 from offerlab.functions.vectors import dot
 from offerlab.operators.model import FactorModel
 from offerlab.runtime import map_concurrently
@@ -38,6 +38,10 @@ class Objective:
         if self.rank < 1 or self.penalty <= 0 or self.alpha < 0:
             raise ValueError(f"{self} needs a positive rank and penalty, and an alpha of at least 0")
 
+    def weight(self) -> Column:
+        """What a row's ``rating`` adds to the confidence of 1 that every pair has."""
+        return F.least(self.alpha * F.col("rating"), F.lit(MAX_WEIGHT))
+
 
 @dataclass(frozen=True)
 class Loss:
@@ -68,7 +72,7 @@ def normal_equations(rated: DataFrame, key: str, objective: Objective) -> DataFr
     weighed = rated.select(
         key,
         sign.alias("sign"),
-        (sign * F.col("rating") * objective.alpha).alias("weight"),
+        (sign * objective.weight()).alias("weight"),
         F.col("features").cast("array<double>").alias("v"),
     )
     sums = [f"sum(weight * v[{i}] * v[{j}])" for i, j in triangle(rank)]
@@ -124,7 +128,7 @@ def model_loss(ratings: DataFrame, model: FactorModel, objective: Objective) ->
     lengths = dot("user_vector", "user_vector", rank) + dot("item_vector", "item_vector", rank)
     sums = model.with_vectors(ratings).agg(
         F.count("*").alias("n_rated"),
-        F.sum((1 + objective.alpha * F.col("rating")) * (1 - F.col("score")) ** 2).alias("rated_loss"),
+        F.sum((1 + objective.weight()) * (1 - F.col("score")) ** 2).alias("rated_loss"),
         F.sum(F.col("score") ** 2).alias("squares"),
         F.sum(lengths).alias("lengths"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from offerlab.functions.arrays import to_matrix, to_vectors
 from offerlab.functions.blocks import Block, unpack_blocks
-from offerlab.functions.least_squares import GroupedRatings, pack, solve, unpack
+from offerlab.functions.least_squares import GroupedRatings, pack, solve, unpack, weights_of
 from offerlab.operators.equations import Objective, best_item_vectors, best_user_vectors, model_loss
 from offerlab.operators.evaluation import Measure, mean_squared_error
 from offerlab.operators.model import FactorModel
@@ -167,7 +167,8 @@ class _Pass:
                 objective = self.objectives[number]
                 terms[number][places] += by_item.terms(users, objective.alpha)
                 terms[number][:, :-1] += users.T @ users
-                costs = 1 + objective.alpha * block.ratings + objective.penalty * np.vecdot(users, users)[block.rows]
+                penalties = objective.penalty * np.vecdot(users, users)
+                costs = 1 + weights_of(block.ratings, objective.alpha) + penalties[block.rows]
                 losses[number, places] += np.bincount(block.columns, costs)
         for number, sums in enumerate(terms):
             yield _for_model(number, item_id=self.item_ids, terms=to_vectors(pack(sums)), loss=losses[number])

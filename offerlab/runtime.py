@@ -2,6 +2,7 @@
 
 import math
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -21,6 +22,8 @@ BROADCAST_ITEMS_SETTING = "spark.offerlab.maxBroadcastItems"
 
 _DEFAULT_BROADCAST_ITEMS = 10_000
 _MAX_BROADCAST_NUMBERS = 8_000_000
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_PLANNING_A_CACHE = threading.Lock()
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -51,12 +54,29 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` for the length of a block. It is filled at once, so Spark knows its size and partitioning."""
     was_cached = frame.is_cached
+    # By default a cache keeps every shuffle partition, and a small batch would become hundreds of tasks and files.
+    with _PLANNING_A_CACHE, setting(frame.sparkSession, _COALESCE_CACHES, "true"):
+        frame.persist()
     try:
-        frame.persist().select().write.format("noop").mode("append").save()
+        frame.select().write.format("noop").mode("append").save()
         yield frame
     finally:
         if not was_cached:

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from offerlab.runtime import scratch_folder
+from offerlab.runtime import scratch_folder, setting, task_count
 from offerlab.sources.folders import Folder
 
+_ROWS_PER_PARTITION = (20_000, 5_000_000)
+
 Job = Callable[[DataFrame], DataStreamWriter]
 
 
@@ -25,9 +27,11 @@ def replay(rows: DataFrame, job: Job, batches_per_run: Sequence[int] = (1, 2)) -
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
     folder.make("inbox")
     stream = spark.readStream.schema(rows.schema).parquet(f"{folder.path}/inbox", recursiveFileLookup=True)
-    deliveries = count()
+    deliveries, n_partitions = count(), task_count(spark, rows.count(), *_ROWS_PER_PARTITION)
     for n_batches in batches_per_run:
-        query = job(stream).start()
+        # Spark never merges or splits the partitions of a stream's state, so their number must fit from the start.
+        with setting(spark, "spark.sql.shuffle.partitions", n_partitions):
+            query = job(stream).start()
         try:
             for number in islice(deliveries, n_batches):
                 if folder.exists(f"waiting/delivery={number}"):

@@ -3,11 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from offerlab.runtime import BROADCAST_ITEMS_SETTING
+from offerlab.runtime import BROADCAST_ITEMS_SETTING, setting
 from offerlab.session import build_session
 from offerlab.sources.store import Store
 from offerlab.sources.warehouse import Warehouse
-from tests.helpers import setting
 from tests.warehouses import write_odd_warehouse, write_single_row_warehouse, write_warehouse
 
 

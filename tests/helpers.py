@@ -3,7 +3,6 @@
 import importlib
 import importlib.util
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -56,19 +55,6 @@ class Inbox:
         job(stream).trigger(availableNow=True).start().awaitTermination()
 
 
-@contextmanager
-def setting(spark, key, value):
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
 def sql_of(name):
     """The DuckDB statement beside a query, or None."""
     module = f"{QUERIES[name].__module__}_sql"

@@ -10,6 +10,7 @@ from offerlab.operators.ratings import recency_ratings
 from offerlab.plans import publishing_sql, ratings_sql, streams_sql
 from offerlab.plans.common import copy_of_offers
 from offerlab.plans.directory import QUERIES
+from offerlab.runtime import setting
 from offerlab.sources.database import JDBC_SETTINGS, embedded_database
 from offerlab.sources.exports import read_preferences, read_recommendations
 from offerlab.sources.layouts import RATING, WIDE
@@ -17,7 +18,7 @@ from offerlab.sources.offer_store import OfferStore
 from offerlab.sources.store import Store
 from offerlab.streaming.ingest import StreamLoader
 from tests import example
-from tests.helpers import assert_matches_sql, assert_rows, offers_frame, rows, setting, write_lines
+from tests.helpers import assert_matches_sql, assert_rows, offers_frame, rows, write_lines
 
 
 def run(*arguments):

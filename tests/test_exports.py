@@ -4,9 +4,9 @@ from itertools import groupby
 
 import pytest
 
-from offerlab.runtime import local_frame
+from offerlab.runtime import local_frame, setting
 from offerlab.sources.exports import read_preferences, read_recommendations, write_preferences, write_recommendations
-from tests.helpers import ratings_frame, rows, setting, write_lines
+from tests.helpers import ratings_frame, rows, write_lines
 
 
 def test_preferences_survive_exactly_and_replace_the_earlier_ones(spark, tmp_path):

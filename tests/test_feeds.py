@@ -14,12 +14,13 @@ from offerlab.jobs.ingest import (
     recover_lines,
     typed_table,
 )
+from offerlab.runtime import setting
 from offerlab.sources import feeds
 from offerlab.sources.feeds import QUARANTINE, Feed, MalformedLineError
 from offerlab.sources.layouts import CATALOG, COMPACT, RATING, WIDE
 from offerlab.sources.store import Store
 from tests import example
-from tests.helpers import duck, rows, setting, tuples, write_lines
+from tests.helpers import duck, rows, tuples, write_lines
 
 
 @pytest.fixture

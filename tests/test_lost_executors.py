@@ -9,10 +9,11 @@ from offerlab.operators.numbering import with_row_index
 from offerlab.operators.rating_matrix import RatingMatrix
 from offerlab.operators.ratings import purchase_ratings
 from offerlab.operators.training import start_training
+from offerlab.runtime import setting
 from offerlab.sources.feeds import Feed
 from offerlab.sources.layouts import RATING
 from tests.dense import Dense, stack
-from tests.helpers import rows, setting, write_lines
+from tests.helpers import rows, write_lines
 
 
 def lose_executors(spark):

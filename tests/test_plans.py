@@ -10,8 +10,8 @@ from offerlab.jobs.history import HISTORY, start_history
 from offerlab.operators.ratings import purchase_ratings
 from offerlab.plans.ratings import preference_ratings, temporal_holdout_split
 from offerlab.plans.serving import top_offers_all_users
+from offerlab.runtime import setting
 from offerlab.sources.layouts import WIDE
-from tests.helpers import setting
 
 
 @pytest.fixture

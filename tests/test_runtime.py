@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from offerlab.runtime import CHECKPOINT_SETTING, collect_within, scratch_folder, shared_folder, task_count
+from offerlab.runtime import CHECKPOINT_SETTING, cached, collect_within, scratch_folder, shared_folder, task_count
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
@@ -25,3 +25,12 @@ def test_nothing_beyond_the_limit_is_collected(spark):
 
 def test_the_number_of_tasks_grows_with_the_rows(spark):
     assert [task_count(spark, n_rows, 10, 1000) for n_rows in (0, 19, 10**9)] == [1, 1, 10**6]
+
+
+def test_a_small_cache_has_one_partition_and_leaves_the_session_as_it_was(spark):
+    settings, counts = spark.conf.getAll, spark.range(100).selectExpr("id % 50 AS id").groupBy("id").count()
+    with cached(counts):
+        with cached(counts):
+            assert counts.select("id").rdd.getNumPartitions() == 1
+        assert counts.storageLevel.useMemory
+    assert not counts.storageLevel.useMemory and spark.conf.getAll == settings

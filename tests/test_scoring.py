@@ -6,9 +6,9 @@ import pytest
 from offerlab.operators.neighbours import similar_users
 from offerlab.operators.scoring import ItemScorer
 from offerlab.operators.segments import segment_users
-from offerlab.runtime import BROADCAST_ITEMS_SETTING, local_frame
+from offerlab.runtime import BROADCAST_ITEMS_SETTING, local_frame, setting
 from tests.dense import best_first
-from tests.helpers import model_of, rows, setting, vectors_frame
+from tests.helpers import model_of, rows, vectors_frame
 
 # Small whole numbers make most scores tie.
 USERS = np.random.default_rng(0).integers(-2, 3, (2500, 3)).astype(float)

@@ -12,9 +12,10 @@ from offerlab.operators.rating_matrix import RatingMatrix
 from offerlab.operators.selection import RankSearch, fit_best_rank, search_ranks
 from offerlab.operators.splits import subsets, with_subset
 from offerlab.operators.training import fit, start_training
+from offerlab.runtime import setting
 from offerlab.sources.store import Store
 from tests.dense import Dense, stack
-from tests.helpers import ratings_frame, rows, setting, vectors_frame
+from tests.helpers import ratings_frame, rows, vectors_frame
 
 N_TASTES = 3
 
@@ -74,6 +75,17 @@ def test_users_prefer_the_unrated_items_of_their_own_taste(spark, triples):
     assert np.percentile(scores[unrated & own], 5) > np.percentile(scores[unrated & ~own], 95)
 
 
+def test_a_rating_that_would_overflow_gives_the_model_of_a_very_large_one(spark, either_way, triples):
+    ratings, start = RatingMatrix(ratings_frame(spark, [*triples, (90, 1, 1e300)])), random_items(3)
+    trainer = start_training(ratings, [Objective(3)], vectors_frame(spark, "item", start))
+    for _ in range(3):
+        trainer.step()
+    dense, (model,) = Dense.of([*triples, (90, 1, 1e8)]), trainer.models()
+    users, items = dense.iterate(stack(start, dense.item_ids, 3), 3)
+    np.testing.assert_allclose(matrix(model.users), users, atol=1e-3)
+    np.testing.assert_allclose(matrix(model.items), items, atol=1e-3)
+
+
 def test_the_seed_matters_and_the_partitioning_does_not(spark, triples):
     ratings = ratings_frame(spark, triples)
     runs = [(ratings, 0), (ratings.repartition(7), 0), (ratings, 1)]
