@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlab.jobs.ingest import PAIR_COLUMNS, all_files, new_files
 from offerlab.operators.ratings import add_purchases, purchase_counts, purchase_ratings, rate
-from offerlab.runtime import materialize
+from offerlab.runtime import broadcast_if_small, materialize
 from offerlab.sources.exports import read_preferences, write_preferences
 from offerlab.sources.feeds import Feed
 from offerlab.sources.store import Commit, Store, Table
@@ -51,8 +51,9 @@ def upsert_ratings(commit: Commit, users: DataFrame, rerated: DataFrame) -> None
 
 
 def merge_counts(commit: Commit, counts: DataFrame) -> None:
-    """Add new ``purchase_counts``, which are read several times. Only the rows of their users are written."""
-    upsert_ratings(commit, counts.select("user_id").distinct(), add_purchases(commit.store.read(RATINGS), counts))
+    """Add new ``purchase_counts``, which are read twice. Only the rows of their users are shuffled and written."""
+    users = materialize(counts.select("user_id").distinct())
+    upsert_ratings(commit, users, add_purchases(commit.store.read(RATINGS, broadcast_if_small(users)), counts))
 
 
 def merge_feeds(store: Store, feeds: Sequence[Feed]) -> None:

@@ -36,13 +36,12 @@ def purchase_ratings(transactions: DataFrame) -> DataFrame:
     return rate(purchase_counts(transactions)).select("user_id", "item_id", "rating")
 
 
-def add_purchases(counts: DataFrame, new_counts: DataFrame) -> DataFrame:
-    """Rate all pairs of the users in ``new_counts`` again, on top of their earlier ``counts``.
+def add_purchases(earlier: DataFrame, new_counts: DataFrame) -> DataFrame:
+    """Rate all pairs of some users again, from all their ``earlier`` counts and their ``new_counts``.
 
     ``earlier_rating`` is null for a first purchase of the item. ``is_changed`` marks pairs whose count grew
     or whose user gained an item, which lowers all of that user's other ratings.
     """
-    earlier = counts.join(new_counts.select("user_id"), "user_id", "left_semi")
     totals = (
         earlier.selectExpr("user_id", "item_id", "n_purchases", "n_purchases AS n_before")
         .unionByName(new_counts.selectExpr("user_id", "item_id", "n_purchases", "0L AS n_before"))

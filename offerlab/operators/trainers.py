@@ -4,6 +4,7 @@ An iteration sets every user vector to its exact best given the item vectors, th
 given those users. Neither way gathers the ratings of an item in one task.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
@@ -89,19 +90,14 @@ class BlockTrainer:
         self._broadcast = blocks.sparkSession.sparkContext.broadcast
         items = self._broadcast([vectors[:, : each.rank].reshape(-1, each.rank) for each in objectives])
         self._blocks = blocks
-        self._needs_shuffle = blocks.rdd.getNumPartitions() > 1
+        self._n_tasks = blocks.rdd.getNumPartitions()
         self._next = _Pass(objectives, start["item_id"].to_numpy(), n_ratings, items, hold_out)
         self._last = self._next
         self._losses: list[float] = []
 
     def step(self) -> None:
         current = self._next
-        if self._needs_shuffle:
-            equations = self._blocks.mapInArrow(current.item_equations, _EQUATIONS).repartition("model", "item_id")
-            solved = equations.mapInArrow(current.solve_items, _SOLUTIONS)
-        else:
-            solved = self._blocks.mapInArrow(lambda rows: current.solve_items(current.item_equations(rows)), _SOLUTIONS)
-        solutions = solved.toArrow().sort_by("item_id")
+        solutions = self._solve(current).toArrow().sort_by("item_id")
         items, self._losses = [], []
         for number, objective in enumerate(current.objectives):
             rows = _of_model(solutions, number)
@@ -122,6 +118,14 @@ class BlockTrainer:
         measures = {number: Measure(*figures) for number, *figures in means}
         return [measures.get(number, Measure(0, None)) for number in range(len(self._last.objectives))]
 
+    def _solve(self, current: "_Pass") -> DataFrame:
+        if self._n_tasks <= 1:
+            return self._blocks.mapInArrow(lambda rows: current.solve_items(current.item_equations(rows)), _SOLUTIONS)
+        # So few solvers fetch the sums in large pieces, and so many share them even on a large cluster.
+        n_solvers = math.isqrt(self._n_tasks) + 1
+        equations = self._blocks.mapInArrow(current.item_equations, _EQUATIONS)
+        return equations.repartition(n_solvers, "model", "item_id").mapInArrow(current.solve_items, _SOLUTIONS)
+
     def _model(self, number: int) -> FactorModel:
         last, schema = self._last, "user_id bigint, features array<double>"
         items = pa.table({"item_id": last.item_ids, "features": to_vectors(self._next.items.value[number])})

@@ -21,7 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ITEMS_SETTING = "spark.offerlab.maxBroadcastItems"
 
 _DEFAULT_BROADCAST_ITEMS = 10_000
-_MAX_BROADCAST_NUMBERS = 8_000_000
+_MAX_BROADCAST_NUMBERS = 4_000_000
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _PLANNING_A_CACHE = threading.Lock()
 
@@ -95,7 +95,7 @@ def collect_within(frame: DataFrame, max_rows: int) -> pa.Table | None:
 
 
 def broadcast_if_small(lookup: DataFrame, numbers_per_row: int | None = None) -> DataFrame:
-    """Mark a materialized or cached table of numbers for broadcast, if it holds at most 64 MB of them.
+    """Mark a materialized or cached table of numbers for broadcast, if it holds at most 32 MB of them.
 
     Spark takes whatever is derived from a large table to be large. It would shuffle the other side of the
     join, hot keys and all, before learning better. A table that really is large is left to that shuffle.

@@ -113,14 +113,18 @@ class Store:
         """Whether any commit has written the table."""
         return table.name in self._manifest.written
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows in this version, whatever is committed later."""
+    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+        """The table's rows in this version, whatever is committed later.
+
+        Given ``matching``, only those that equal one of its rows in all of its columns. They are picked before
+        deletions are applied, so keys that are marked for broadcast spare the table any shuffle.
+        """
         if not self.has(table):
             return local_frame(self.spark, [], table.schema)
-        rows = self._scan(table, self._manifest.written[table.name])
+        rows = _narrowed(self._scan(table, self._manifest.written[table.name]), matching)
         for key_list, commit_ids in self._manifest.deleted.get(table.name, {}).items():
             keys = key_list.split(",")
-            gone = self._scan(_deletions(table, keys), commit_ids)
+            gone = _narrowed(self._scan(_deletions(table, keys), commit_ids), matching)
             same_key = [rows[key] == gone[key] for key in keys]
             rows = rows.join(gone, [*same_key, rows["commit_id"] < gone["commit_id"]], "left_anti")
         return rows.select(*table.struct.names)
@@ -175,6 +179,11 @@ class Store:
         _log.info("Published version %d of %s", draft.version, self.path)
 
 
+def _narrowed(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    applies = keys is not None and set(keys.columns) <= set(rows.columns)
+    return rows.join(keys, keys.columns, "left_semi") if applies else rows
+
+
 def _deletions(table: Table, keys: list[str]) -> Table:
     struct = table.struct
     columns = ", ".join(f"{key} {struct[key].dataType.simpleString()}" for key in keys)

@@ -62,25 +62,27 @@ def _learn(commit: Commit, counts: DataFrame, catalog: DataFrame) -> None:
     store, model = commit.store, load_model(commit.store)
     pool = store.read(POOL).unionByName(candidate_items(counts)).distinct()
     commit.overwrite(POOL, pool)
+    active = materialize(counts.select("user_id").distinct())
+    wanted = broadcast_if_small(active)
     # The cache keeps the ratings together by user, so none of the steps below shuffles them again.
-    with cached(add_purchases(store.read(RATINGS), counts)) as ratings:
-        active = materialize(ratings.groupBy("user_id").agg(F.expr("count(earlier_rating) = 0 AS was_dormant")))
-        upsert_ratings(commit, active.select("user_id"), ratings)
-        users = _update_users(commit, model, active, ratings)
+    with cached(add_purchases(store.read(RATINGS, wanted), counts)) as ratings:
+        upsert_ratings(commit, active, ratings)
+        users = _update_users(commit, model, ratings, store.read(USER_VECTORS, wanted))
         items = _update_items(commit, model, ratings.join(users, "user_id"))
         learned = FactorModel(model.rank, users.select("user_id", "features"), items)
         replace_offers(commit, users, Recommender(learned, pool).offers(None, catalog))
         commit.wait()
 
 
-def _update_users(commit: Commit, model: FactorModel, active: DataFrame, ratings: DataFrame) -> DataFrame:
+def _update_users(commit: Commit, model: FactorModel, ratings: DataFrame, earlier: DataFrame) -> DataFrame:
     """Solve the batch's users, and return their new ``features`` beside their ``earlier_features``.
 
     Whoever has bought only items without a vector keeps the vector that they had, if any.
     """
-    earlier = model.users.join(broadcast_if_small(active), "user_id", "left_semi")
     users = materialize(
-        active.join(earlier.withColumnRenamed("features", "earlier_features"), "user_id", "left")
+        ratings.groupBy("user_id")
+        .agg(F.expr("count(earlier_rating) = 0 AS was_dormant"))
+        .join(earlier.withColumnRenamed("features", "earlier_features"), "user_id", "left")
         .join(best_user_vectors(ratings, model.items, Objective(model.rank)), "user_id", "left")
         .withColumn("features", F.coalesce("features", "earlier_features"))
         .where("features IS NOT NULL")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from offerlab.jobs.ingest import PAIR_COLUMNS
 from offerlab.jobs.ratings import merge_counts
 from offerlab.operators.ratings import purchase_counts, purchases
+from offerlab.runtime import broadcast_if_small
 from offerlab.sources.store import Commit, Store, Table
 from offerlab.streaming.batches import into_store
 
@@ -39,7 +40,7 @@ def spot_first_purchases(rows: DataFrame, store: Store, history: DataFrame) -> D
 
 
 def _list_new_pairs(commit: Commit, pairs: DataFrame) -> None:
-    known = commit.store.read(KNOWN_PAIRS).join(pairs.select("user_id"), "user_id", "left_semi")
+    known = commit.store.read(KNOWN_PAIRS, broadcast_if_small(pairs.select("user_id")))
     n_known = F.count("is_known")
     firsts = (
         pairs.unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)

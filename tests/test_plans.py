@@ -7,11 +7,13 @@ import pytest
 from offerlab import runtime
 from offerlab.functions.blocks import pack_blocks
 from offerlab.jobs.history import HISTORY, start_history
+from offerlab.jobs.ratings import RATINGS, merge_feeds, start_ratings
 from offerlab.operators.ratings import purchase_ratings
 from offerlab.plans.ratings import preference_ratings, temporal_holdout_split
 from offerlab.plans.serving import top_offers_all_users
-from offerlab.runtime import setting
+from offerlab.runtime import broadcast_if_small, setting
 from offerlab.sources.layouts import WIDE
+from tests.helpers import rows, users_frame
 
 
 @pytest.fixture
@@ -64,6 +66,15 @@ def test_a_derived_lookup_is_broadcast_only_within_the_limit(spark, typical, pla
     assert ("BroadcastHashJoin" in plan) == is_broadcast == (["item_id"] not in shuffle_keys(plan))
 
 
+def test_a_batch_finds_its_users_without_shuffling_the_stored_ratings(spark, odd, store, plan_of):
+    start_ratings(store, odd.transactions)
+    merge_feeds(store, [odd.feed(WIDE)])
+    found = store.read(RATINGS, broadcast_if_small(users_frame(spark, 1, 7)))
+    below_each_shuffle = plan_of(found).split("Exchange hashpartitioning")[1:]
+    assert len(below_each_shuffle) == 2 and all("BroadcastHashJoin" in part for part in below_each_shuffle)
+    assert rows(found) == [row for row in rows(store.read(RATINGS)) if row[0] in (1, 7)] != []
+
+
 def test_one_month_of_the_history_is_read_from_its_own_folder(odd, store, plan_of):
     start_history(store, odd.transactions)
     plan = plan_of(store.read(HISTORY).where("txn_month = '2024-02'"))
