@@ -11,19 +11,13 @@ from pyspark.sql import DataFrame
 from offerlab.defaults import ITERATIONS, RANKS, SEED
 from offerlab.operators.candidates import most_popular, popularity, without_placeholder
 from offerlab.operators.equations import Objective
-from offerlab.operators.evaluation import (
-    Measure,
-    held_out_recall,
-    hits_against_popular,
-    mean_squared_error,
-    ranking_metrics,
-)
+from offerlab.operators.evaluation import Measure, hits_against_popular, mean_squared_error, ranking_metrics
 from offerlab.operators.model import FactorModel
 from offerlab.operators.rating_matrix import RatingMatrix
 from offerlab.operators.recommender import Recommender
-from offerlab.operators.splits import counts_around, subsets, with_subset
+from offerlab.operators.splits import counts_around, with_subset
 from offerlab.operators.training import fit, train
-from offerlab.runtime import cached, map_concurrently, materialize
+from offerlab.runtime import map_concurrently, materialize
 
 _log = logging.getLogger(__name__)
 
@@ -88,13 +82,9 @@ def fit_best_rank(ratings: DataFrame, search: RankSearch = RankSearch()) -> Fact
     return model
 
 
-def search_by_recall(split: DataFrame, objectives: Sequence[Objective]) -> list[Trial]:
+def search_by_recall(split: RatingMatrix, objectives: Sequence[Objective]) -> list[Trial]:
     """Train every objective, and compare how often held-out purchases reach the top ten. The highest wins."""
-    trained, held_out = subsets(split)
-    with cached(split), cached(held_out):
-        models = train(RatingMatrix(split), objectives, hold_out=True).models()
-        recalls = map_concurrently(split.sparkSession, lambda model: held_out_recall(model, trained, held_out), models)
-    return judge(recalls, highest_wins=True)
+    return judge(train(split, objectives, hold_out=True).validation_recalls(), highest_wins=True)
 
 
 def backtest(transactions: DataFrame, cutoff: date, objective: Objective = Objective()) -> DataFrame:

@@ -5,30 +5,24 @@ given those users. Neither way gathers the ratings of an item in one task.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlab.defaults import OFFERS_PER_USER
 from offerlab.functions.arrays import to_matrix, to_vectors
-from offerlab.functions.blocks import Block, unpack_blocks
-from offerlab.functions.least_squares import GroupedRatings, pack, solve, unpack, weights_of
 from offerlab.operators.equations import Objective, best_item_vectors, best_user_vectors, model_loss
-from offerlab.operators.evaluation import Measure, mean_squared_error
+from offerlab.operators.evaluation import Measure, held_out_recall, mean_squared_error
 from offerlab.operators.model import FactorModel
+from offerlab.operators.training_pass import EQUATIONS, OUTCOMES, SOLUTIONS, Batches, TrainingPass, rows_of_model
 from offerlab.runtime import broadcast_if_small, map_concurrently, materialize
 
-_EQUATIONS = "model bigint, item_id bigint, terms array<double>, loss double"
-_SOLUTIONS = "model bigint, item_id bigint, features array<double>, loss double"
-_ERRORS = "model bigint, error double"
-
-Batches = Iterable[pa.RecordBatch]
-
 
 class Trainer(Protocol):
     """One model per objective, all fitted to the same ratings."""
@@ -45,6 +39,9 @@ class Trainer(Protocol):
     def validation_errors(self) -> list[Measure]:
         """Their mean squared errors on the held-out ratings."""
 
+    def validation_recalls(self) -> list[Measure]:
+        """The shares of those ratings whose item is in the user's top ten of the items not rated in training."""
+
 
 class JoinTrainer:
     """Keeps both sides as checkpointed DataFrames and joins them to the ratings, for any number of items."""
@@ -68,8 +65,13 @@ class JoinTrainer:
         return [model_loss(self._ratings, *fit).total for fit in zip(self._models, self._objectives, strict=True)]
 
     def validation_errors(self) -> list[Measure]:
-        spark = self._held_out.sparkSession
-        return map_concurrently(spark, lambda model: mean_squared_error(model, self._held_out), self._models)
+        return self._measure_each(lambda model: mean_squared_error(model, self._held_out))
+
+    def validation_recalls(self) -> list[Measure]:
+        return self._measure_each(lambda model: held_out_recall(model, self._ratings, self._held_out))
+
+    def _measure_each(self, measure: Callable[[FactorModel], Measure]) -> list[Measure]:
+        return map_concurrently(self._ratings.sparkSession, measure, self._models)
 
     def _advance(self, objective: Objective, items: DataFrame) -> FactorModel:
         users = materialize(best_user_vectors(self._ratings, broadcast_if_small(items, 1 + objective.rank), objective))
@@ -91,7 +93,7 @@ class BlockTrainer:
         items = self._broadcast([vectors[:, : each.rank].reshape(-1, each.rank) for each in objectives])
         self._blocks = blocks
         self._n_tasks = blocks.rdd.getNumPartitions()
-        self._next = _Pass(objectives, start["item_id"].to_numpy(), n_ratings, items, hold_out)
+        self._next = TrainingPass(objectives, start["item_id"].to_numpy(), n_ratings, items, hold_out)
         self._last = self._next
         self._losses: list[float] = []
 
@@ -100,7 +102,7 @@ class BlockTrainer:
         solutions = self._solve(current).toArrow().sort_by("item_id")
         items, self._losses = [], []
         for number, objective in enumerate(current.objectives):
-            rows = _of_model(solutions, number)
+            rows = rows_of_model(solutions, number)
             items.append(to_matrix(rows["features"]).reshape(-1, objective.rank))
             self._losses.append(float(rows["loss"].to_numpy().sum()))
         self._last, self._next = current, replace(current, items=self._broadcast(items))
@@ -112,19 +114,25 @@ class BlockTrainer:
         return self._losses
 
     def validation_errors(self) -> list[Measure]:
-        last, items = self._last, self._next.items
-        errors = self._blocks.mapInArrow(lambda batches: last.errors(batches, items.value), _ERRORS)
-        means = errors.groupBy("model").agg(F.count("*"), F.expr("avg(error * error)")).collect()
+        return self._mean_outcomes(self._last.squared_errors)
+
+    def validation_recalls(self) -> list[Measure]:
+        return self._mean_outcomes(partial(self._last.hits, k=OFFERS_PER_USER))
+
+    def _mean_outcomes(self, judge: Callable[[Batches, list[np.ndarray]], Batches]) -> list[Measure]:
+        solved_items = self._next.items
+        outcomes = self._blocks.mapInArrow(lambda batches: judge(batches, solved_items.value), OUTCOMES)
+        means = outcomes.groupBy("model").agg(F.count("*"), F.avg("value")).collect()
         measures = {number: Measure(*figures) for number, *figures in means}
         return [measures.get(number, Measure(0, None)) for number in range(len(self._last.objectives))]
 
-    def _solve(self, current: "_Pass") -> DataFrame:
+    def _solve(self, current: TrainingPass) -> DataFrame:
         if self._n_tasks <= 1:
-            return self._blocks.mapInArrow(lambda rows: current.solve_items(current.item_equations(rows)), _SOLUTIONS)
-        # So few solvers fetch the sums in large pieces, and so many share them even on a large cluster.
+            return self._blocks.mapInArrow(lambda rows: current.solve_items(current.item_equations(rows)), SOLUTIONS)
+        # Few enough solvers to fetch the sums in large pieces, and enough to share them on a large cluster.
         n_solvers = math.isqrt(self._n_tasks) + 1
-        equations = self._blocks.mapInArrow(current.item_equations, _EQUATIONS)
-        return equations.repartition(n_solvers, "model", "item_id").mapInArrow(current.solve_items, _SOLUTIONS)
+        equations = self._blocks.mapInArrow(current.item_equations, EQUATIONS)
+        return equations.repartition(n_solvers, "model", "item_id").mapInArrow(current.solve_items, SOLUTIONS)
 
     def _model(self, number: int) -> FactorModel:
         last, schema = self._last, "user_id bigint, features array<double>"
@@ -134,94 +142,3 @@ class BlockTrainer:
             self._blocks.mapInArrow(lambda batches: last.user_vectors(batches, number), schema),
             self._blocks.sparkSession.createDataFrame(items),
         )
-
-
-def _of_model(rows: pa.Table | pa.RecordBatch, number: int) -> pa.Table | pa.RecordBatch:
-    return rows.filter(rows["model"].to_numpy() == number)
-
-
-def _for_model(number: int, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    rows = pa.record_batch(columns)
-    return rows.add_column(0, "model", pa.repeat(number, len(rows)))
-
-
-@dataclass(frozen=True)
-class _Pass:
-    """What the tasks of one iteration know and do. Models are numbered by their place in ``objectives``."""
-
-    objectives: Sequence[Objective]
-    # All items that have a rating to train on, in ascending order.
-    item_ids: np.ndarray
-    n_ratings: np.ndarray
-    # For each model, the vectors of those items before the iteration.
-    items: Broadcast[list[np.ndarray]]
-    hold_out: bool
-
-    def item_equations(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """What a task's users add to each item's terms, and to the loss while the item's vector is zero.
-
-        The terms include the users' Gram matrix, so that their sum over all tasks is a whole system.
-        """
-        terms = [np.zeros((len(self.item_ids), each.rank + 1, each.rank)) for each in self.objectives]
-        losses = np.zeros((len(self.objectives), len(self.item_ids)))
-        for block in map(self._training_part, unpack_blocks(batches)):
-            places = self._places(block.item_ids)
-            by_item = GroupedRatings(block.columns, block.rows, block.ratings)
-            for number, users in self._solve_users(block, range(len(self.objectives))):
-                objective = self.objectives[number]
-                terms[number][places] += by_item.terms(users, objective.alpha)
-                terms[number][:, :-1] += users.T @ users
-                penalties = objective.penalty * np.vecdot(users, users)
-                costs = 1 + weights_of(block.ratings, objective.alpha) + penalties[block.rows]
-                losses[number, places] += np.bincount(block.columns, costs)
-        for number, sums in enumerate(terms):
-            yield _for_model(number, item_id=self.item_ids, terms=to_vectors(pack(sums)), loss=losses[number])
-
-    def solve_items(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """From all ``item_equations`` of some items, their best vectors and their shares of the loss."""
-        terms = [np.zeros((len(self.item_ids), each.rank * (each.rank + 3) // 2)) for each in self.objectives]
-        losses = np.zeros((len(self.objectives), len(self.item_ids)))
-        for batch in batches:
-            for number in np.unique(batch["model"].to_numpy()):
-                rows = _of_model(batch, number)
-                places = self._places(rows["item_id"].to_numpy())
-                np.add.at(terms[number], places, to_matrix(rows["terms"]))
-                np.add.at(losses[number], places, rows["loss"].to_numpy())
-        for number, objective in enumerate(self.objectives):
-            # Every rating costs something, so the items of other tasks are those without a loss.
-            own = np.flatnonzero(losses[number])
-            sums, no_gram = unpack(terms[number][own], objective.rank), np.zeros((objective.rank, objective.rank))
-            vectors = solve(sums, self.n_ratings[own], no_gram, objective.penalty)
-            # The loss is quadratic in an item's vector, and its minimum lies this far below its value at zero.
-            loss = losses[number, own] - np.vecdot(vectors, sums[:, -1])
-            yield _for_model(number, item_id=self.item_ids[own], features=to_vectors(vectors), loss=loss)
-
-    def user_vectors(self, batches: Batches, number: int) -> Iterator[pa.RecordBatch]:
-        """The vectors that the iteration gives the users of one model."""
-        for block in map(self._training_part, unpack_blocks(batches)):
-            for _, users in self._solve_users(block, [number]):
-                yield pa.record_batch({"user_id": block.user_ids, "features": to_vectors(users)})
-
-    def errors(self, batches: Batches, solved_items: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        """Score less rating, for each model and held-out rating whose user and item were trained."""
-        for block in unpack_blocks(batches):
-            trained = self._training_part(block)
-            has_user, has_item = np.isin(block.user_ids, trained.user_ids), np.isin(block.item_ids, self.item_ids)
-            scorable = block.subset(block.held_out & has_user[block.rows] & has_item[block.columns])
-            rows = np.searchsorted(trained.user_ids, scorable.user_ids)[scorable.rows]
-            places = self._places(scorable.item_ids)[scorable.columns]
-            for number, users in self._solve_users(trained, range(len(self.objectives))):
-                yield _for_model(number, error=np.vecdot(users[rows], solved_items[number][places]) - scorable.ratings)
-
-    def _training_part(self, block: Block) -> Block:
-        return block.subset(~block.held_out) if self.hold_out else block
-
-    def _places(self, item_ids: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.item_ids, item_ids)
-
-    def _solve_users(self, block: Block, numbers: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
-        by_user = GroupedRatings(block.rows, block.columns, block.ratings)
-        for number in numbers:
-            objective, items = self.objectives[number], self.items.value[number]
-            terms = by_user.terms(items[self._places(block.item_ids)], objective.alpha)
-            yield number, solve(terms, by_user.n_ratings, items.T @ items, objective.penalty)

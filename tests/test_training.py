@@ -14,7 +14,7 @@ from offerlab.operators.splits import subsets, with_subset
 from offerlab.operators.training import fit, start_training
 from offerlab.runtime import setting
 from offerlab.sources.store import Store
-from tests.dense import Dense, stack
+from tests.dense import Dense, best_first, stack
 from tests.helpers import ratings_frame, rows, vectors_frame
 
 N_TASTES = 3
@@ -126,16 +126,20 @@ def test_many_tasks_and_blocks_hold_out_what_a_dense_fit_does(spark, either_way,
     train, held_out = map(rows, subsets(split))
     dense, (model,) = Dense.of(train), trainer.models()
     users, items = dense.iterate(stack(start, dense.item_ids, 3), 2)
-    errors = [
-        users[dense.user_ids.index(user)] @ items[dense.item_ids.index(item)] - rating
+    scorable = [
+        (dense.user_ids.index(user), dense.item_ids.index(item), rating)
         for user, item, rating in held_out
         if user in dense.user_ids and item in dense.item_ids
     ]
+    errors = [users[row] @ items[column] - rating for row, column, rating in scorable]
+    unrated = np.where(dense.ratings > 0, -np.inf, (users[:, None] * items).sum(axis=2))
+    hits = [column in dict(best_first(unrated[row], range(len(items)), 10)) for row, column, _ in scorable]
     assert len(dense.user_ids) < 100 and len(dense.item_ids) < 34
     np.testing.assert_allclose(matrix(model.users), users, atol=1e-9)
     np.testing.assert_allclose(matrix(model.items), items, atol=1e-9)
     assert trainer.losses() == [pytest.approx(dense.loss(users, items), rel=1e-9)]
     assert trainer.validation_errors() == [(len(errors), pytest.approx(np.mean(np.square(errors)), rel=1e-9))]
+    assert trainer.validation_recalls() == [(len(hits), pytest.approx(np.mean(hits), rel=1e-9))]
 
 
 def test_blocks_are_bounded_and_split_only_a_user_who_is_larger(spark, triples, monkeypatch):
