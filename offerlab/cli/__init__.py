@@ -29,5 +29,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(build_session(), args)
     except UsageError as error:
         parser.error(str(error))
-    except MalformedLineError as error:
+    except (MalformedLineError, FileExistsError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from offerlab.sources.folders import Folder
 
-_EXPORT_FILES = "{part-*.csv,.part-*.crc,_SUCCESS,._SUCCESS.crc,_temporary}"
+# An empty file that marks a finished export, and the folder that Spark leaves in an unfinished one.
+_MARKER, _UNFINISHED = "_OFFERLAB_EXPORT", "_temporary"
+_EXPORT_FILES = f"{{part-*.csv,.*.crc,_SUCCESS,{_MARKER}*,{_UNFINISHED}}}"
 
 
 def _export(rows: DataFrame, path: str) -> None:
-    """Write over an earlier export, but refuse a path that holds anything else."""
+    """Write over an earlier export, but refuse a path that holds anything else, even another job's CSV files."""
     folder = Folder(rows.sparkSession, path)
-    if folder.is_file() or folder.count("*") != folder.count(_EXPORT_FILES):
+    n_files, is_marked = folder.count("*"), folder.exists(_MARKER) or folder.exists(_UNFINISHED)
+    if folder.is_file() or n_files != (folder.count(_EXPORT_FILES) if is_marked else 0):
         raise FileExistsError(f"{path} holds files that are not an earlier export")
     rows.write.mode("overwrite").option("maxRecordsPerFile", 0).csv(folder.path)
+    folder.publish_text(_MARKER, "")
 
 
 def write_preferences(ratings: DataFrame, path: str) -> None:

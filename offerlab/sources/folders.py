@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -19,8 +20,9 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def _matches(self, pattern: str) -> Sequence[JavaObject]:
-        """Hadoop gives them sorted by path."""
-        return self._system.globStatus(self._at(pattern)) or ()
+        """Hadoop gives them sorted by path. The folder's own path is taken literally."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        return self._system.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or ()
 
     def is_file(self) -> bool:
         """Whether a plain file stands where the folder should be."""

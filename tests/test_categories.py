@@ -1,8 +1,10 @@
-"""Inferred items, against the true ones of transactions whose item is hidden."""
+"""Inferred items, against the true ones of transactions whose item is hidden, and on made-up vendors."""
 
 import pytest
 
 from offerlab.operators.categories import infer_items
+from offerlab.runtime import local_frame
+from tests.helpers import assert_rows
 
 
 def test_hidden_items_are_nearly_all_recovered(typical):
@@ -14,6 +16,23 @@ def test_hidden_items_are_nearly_all_recovered(typical):
     assert n_hidden > 1000 and n_guessed > 0.95 * n_hidden and n_right > 0.995 * n_guessed
 
 
+def test_only_clear_clues_that_agree_give_an_item(spark):
+    labelled = [("TEA LTD", "TEA", 1)] * 9 + [("TEA LTD", "ROPE", 2), ("RARE", "ROPE", 2), ("RARE", "ROPE", 2)]
+    labelled += [("", "MIXED", 3)] * 3 + [(None, "MIXED", 4)]
+    expected = [
+        ("TEA LTD", "TEA", 1, "both"),
+        ("TEA LTD", None, 1, "vendor"),
+        ("TEA LTD", None, 1, "vendor"),
+        ("RARE", "TEA", 1, "category"),
+        ("TEA LTD", "ROPE", None, "conflict"),
+        ("tea ltd", "MIXED", None, "none"),
+        ("", None, None, "none"),
+    ]
+    unlabelled = [(vendor, category, None) for vendor, category, *_ in expected]
+    transactions = local_frame(spark, labelled + unlabelled, "vendor string, category string, item_id bigint")
+    assert_rows(infer_items(transactions), expected)
+
+
 def test_a_clue_must_have_a_majority(odd):
     with pytest.raises(ValueError, match="several items"):
         infer_items(odd.transactions, min_share=0.5)

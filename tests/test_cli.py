@@ -108,6 +108,20 @@ def test_loading_commands(spark, tmp_path, wide, catalog, command, name, n_rows)
     assert spark.read.parquet(f"{tmp_path}/rows").count() == n_rows
 
 
+def test_repairing_loads_what_was_quarantined(spark, tmp_path):
+    # The semicolons are a made-up fault.
+    lines = write_lines(tmp_path / "wide.csv", [*example.WIDE_LINES, example.WIDE_LINES[0].replace(",", ";")])
+    run("load", lines, "--store", tmp_path / "store")
+    run("repair", "--store", tmp_path / "store")
+    assert [table(spark, tmp_path / "store", name).count() for name in ("wide_rows", "quarantine")] == [10, 0]
+
+
+def test_retraining_needs_a_saved_model(tmp_path, odd, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        run("retrain", odd.folder, "--workspace", tmp_path)
+    assert "No model has been saved" in capsys.readouterr().err
+
+
 def test_a_strict_run_ends_with_a_message(tmp_path, wide, capsys):
     with pytest.raises(SystemExit, match="1"):
         run("load", wide, "--layout", "compact", "--strict", "--store", tmp_path / "store")

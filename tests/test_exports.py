@@ -35,3 +35,21 @@ def test_a_path_that_holds_anything_else_is_refused(spark, tmp_path, target):
     with pytest.raises(FileExistsError):
         write_preferences(ratings_frame(spark, [(1, 2, 3.0)]), str(tmp_path / target))
     assert (tmp_path / "letter.txt").read_text() == "keep me"
+
+
+@pytest.mark.parametrize("name", ["input", "input[1]"])
+def test_the_csv_files_of_another_job_are_refused(spark, tmp_path, name):
+    ratings, path = ratings_frame(spark, [(1, 2, 3.0)]), tmp_path / name
+    ratings.write.csv(str(path))
+    files = sorted(path.iterdir())
+    with pytest.raises(FileExistsError):
+        write_preferences(ratings, str(path))
+    assert sorted(path.iterdir()) == files
+
+
+def test_an_export_to_which_someone_added_a_file_is_refused(spark, tmp_path):
+    ratings = ratings_frame(spark, [(1, 2, 3.0)])
+    write_preferences(ratings, str(tmp_path))
+    write_lines(tmp_path / "letter.txt", ["keep me"])
+    with pytest.raises(FileExistsError):
+        write_preferences(ratings, str(tmp_path))
