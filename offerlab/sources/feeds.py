@@ -84,6 +84,12 @@ def _new_lines(spark: SparkSession, feed: Feed, known_files: DataFrame) -> DataF
     return _lines(spark, feed, f"file_id IN ({ids})" if ids else "false")
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Share out the parsing of files that few tasks have to read, such as a large gzip file."""
+    cores_would_idle = 2 * lines.rdd.getNumPartitions() < lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition("file_id", "line_no") if cores_would_idle else lines
+
+
 def _number_within_files(lines: DataFrame) -> DataFrame:
     """Count text lines from 1 in each file, from the sizes of its splits and without shuffling them."""
     splits = (
@@ -131,7 +137,7 @@ def open_feeds(
 
     def wanted(feed: Feed) -> DataFrame:
         lines = _lines(spark, feed) if skip_files is None else _new_lines(spark, feed, skip_files)
-        return screen(lines, feed.layout, columns)
+        return screen(_spread(lines), feed.layout, columns)
 
     # Caching also pins the file splits, on which the line numbers of text files rest.
     with cached(union_all(map(wanted, feeds))) as screened:

@@ -55,6 +55,17 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, store, inbox):
     assert len(numbered) == 903 and all(line_no == written for line_no, written in numbered)
 
 
+def test_a_gzip_file_is_parsed_by_many_tasks_and_keeps_its_line_numbers(spark, store, inbox, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    inbox.mkdir()
+    (inbox / "a.gz").write_bytes(gzip.compress("".join(f"{number},1,1\n" for number in range(1, 301)).encode()))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        load_feed(store, Feed(str(inbox), RATING))
+    loaded = store.read(typed_table(RATING))
+    assert rows(loaded, "line_no", "user_id") == [(number, number) for number in range(1, 301)]
+    assert len(loaded.inputFiles()) > 1
+
+
 def test_each_malformed_line_gets_its_first_fault(store, inbox):
     faults = {
         "  ": "blank",
