@@ -1,17 +1,18 @@
 """Near-duplicate detection by SimHash (Charikar, 2002) and multi-index hashing (Norouzi and others, 2012)."""
 
+import json
 from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlab.llm.components import component_roots
 from offerlab.llm.frames import annotate, having_keys, look_up, row_key, stash, without_repeats
 from offerlab.llm.words import NON_SPACE, Words, hash_strings, join_words, offsets_of, ranges
-from offerlab.runtime import broadcast_if_small, local_frame, union_all
+from offerlab.runtime import broadcast_if_small, union_all
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -74,28 +75,18 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int
     """
     if not 0 <= max_distance <= _LARGEST_DISTANCE or bucket_limit < 1:
         raise ValueError(f"The distance must be 0 to {_LARGEST_DISTANCE}, and the bucket limit positive")
-    spark, own = fingerprints.sparkSession, F.col("fingerprint")
-    unsplit = fingerprints.select(own, F.lit(0).cast("bigint").alias("parent"))
-    entries = unsplit.select("parent", own.alias("low"))
-    probes = unsplit.select("parent", own.alias("high"), own.alias("target"), F.lit(max_distance).alias("budget"))
+    own, nothing = F.col("fingerprint"), F.lit(0).alias("fixed")
+    entries = fingerprints.select(nothing, own.alias("low"))
+    probes = fingerprints.select(nothing, own.alias("high"), own.alias("target"), F.lit(max_distance).alias("budget"))
     free_ranges, links = [range(_BITS)], []
     while True:
-        # A few rows for each flip of a ball; the distance bounds their number.
-        steps = local_frame(
-            spark,
-            [step for free in free_ranges for step in _ball_steps(free, max_distance)],
-            "parent bigint, budget int, fixed bigint, flip bigint",
-        )
-        entries, probes = _file_entries(entries, steps), _aim_probes(probes, steps)
+        entries, probes = _file_entries(entries, free_ranges), _aim_probes(probes, free_ranges, max_distance)
         crowded = stash(entries.groupBy(_BUCKET).count().where(F.col("count") > bucket_limit), "crowded")
         if crowded.isEmpty():
             return union_all([*links, _verified(probes, entries, max_distance)])
         crowded = broadcast_if_small(crowded.select(_BUCKET))
         links.append(_verified(*(side.join(crowded, _BUCKET, "anti") for side in (probes, entries)), max_distance))
-        entries, probes = (
-            stash(side.join(crowded, _BUCKET, "semi").drop("bucket").withColumnRenamed("fixed", "parent"), "crowd")
-            for side in (entries, probes)
-        )
+        entries, probes = (stash(side.join(crowded, _BUCKET, "semi"), "crowd") for side in (entries, probes))
         free_ranges = [half for free in free_ranges for half in _halves(free)]
 
 
@@ -142,41 +133,43 @@ def _mask(bits: range | tuple[int, ...]) -> int:
     return sum(-(1 << bit) if bit == _BITS - 1 else 1 << bit for bit in bits)
 
 
-def _ball_steps(free: range, max_distance: int) -> list[tuple[int, int, int, int]]:
-    """The flips to try in each half of the ``free`` bits, for every budget of differences that a probe may have left.
+def _ball(free: range, budget: int) -> list[dict[str, int]]:
+    """The flips to try in each half of the ``free`` bits, and the bits that are then fixed.
 
     With at most ``budget`` differences, either the upper half has at most ``budget // 2`` or the lower has
     at most ``(budget - 1) // 2``.
     """
     return [
-        (~_mask(free), budget, ~_mask(free) | _mask(half), _mask(flipped))
-        for budget in range(max_distance + 1)
+        {"fixed": ~_mask(free) | _mask(half), "flip": _mask(flipped)}
         for half, radius in zip(_halves(free), (budget // 2, (budget - 1) // 2))
         for n_flips in range(radius + 1)
         for flipped in combinations(half, n_flips)
     ]
 
 
-def _file_entries(entries: DataFrame, steps: DataFrame) -> DataFrame:
-    filed = entries.join(F.broadcast(steps.select("parent", "fixed").coalesce(1).distinct()), "parent")
-    return filed.select("fixed", F.col("low").bitwiseAND(F.col("fixed")).alias("bucket"), "low")
+def _by_fixed_bits(choices: dict[range, list], element: str) -> Column:
+    """The one of the lists whose range of free bits is what a row's ``fixed`` bits leave."""
+    constant = json.dumps({~_mask(free): options for free, options in choices.items()})
+    return F.from_json(F.lit(constant), f"map<string, array<{element}>>")[F.col("fixed").cast("string")]
 
 
-def _aim_probes(probes: DataFrame, steps: DataFrame) -> DataFrame:
-    target = F.col("target").bitwiseXOR(F.col("flip"))
-    # Only the larger of two fingerprints has to find the other, and their upper halves tell which one that is.
-    useful = (F.col("fixed") != _mask(_halves(range(_BITS))[0])) | (target <= F.col("high"))
-    return (
-        probes.join(F.broadcast(steps), ["parent", "budget"])
-        .where(useful)
-        .select(
-            "fixed",
-            target.bitwiseAND(F.col("fixed")).alias("bucket"),
-            "high",
-            target.alias("target"),
-            (F.col("budget") - F.bit_count("flip")).alias("budget"),
-        )
+def _file_entries(entries: DataFrame, free_ranges: list[range]) -> DataFrame:
+    """File each fingerprint under both halves of its free bits."""
+    tables = {free: [~_mask(free) | _mask(half) for half in _halves(free)] for free in free_ranges}
+    filed = entries.select(F.explode(_by_fixed_bits(tables, "bigint")).alias("fixed"), "low")
+    return filed.withColumn("bucket", F.col("low").bitwiseAND(F.col("fixed")))
+
+
+def _aim_probes(probes: DataFrame, free_ranges: list[range], max_distance: int) -> DataFrame:
+    """Send each probe to the buckets of its balls. ``target`` has its flips so far, and ``budget`` the rest."""
+    balls = {free: [_ball(free, budget) for budget in range(max_distance + 1)] for free in free_ranges}
+    steps = F.inline(_by_fixed_bits(balls, "array<struct<fixed bigint, flip bigint>>")[F.col("budget")])
+    aimed = probes.select("high", "target", "budget", steps).withColumns(
+        {"target": F.col("target").bitwiseXOR(F.col("flip")), "budget": F.col("budget") - F.bit_count("flip")}
     )
+    # Only the larger of two fingerprints has to find the other, and their upper halves tell which one that is.
+    useful = (F.col("fixed") != _mask(_halves(range(_BITS))[0])) | (F.col("target") <= F.col("high"))
+    return aimed.where(useful).drop("flip").withColumn("bucket", F.col("target").bitwiseAND(F.col("fixed")))
 
 
 def _verified(probes: DataFrame, entries: DataFrame, max_distance: int) -> DataFrame:
