@@ -3,11 +3,36 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlab.llm import secret_scan, sharding, simhash
+from offerlab.llm import pieces, secret_scan, sharding, simhash, top_k, toxicity
+from offerlab.llm.decontamination import find_contamination
 from offerlab.llm.frames import stash
+from offerlab.llm.pii import replace_personal_data
+from offerlab.llm.substring_dedup import remove_repeated_passages
 from offerlab.llm.tables import read_table
 from offerlab.llm.token_counts import count_tokens
 
+SECRET_SETTING = "spark.offerlab.surrogateSecret"
+
+
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a segmentation of each document, decode it again, and say whether that gives back the text."""
+    decoded = pieces.decode_pieces(pieces.encode_pieces(read_table(spark, folder, "documents")))
+    return decoded.select(
+        "doc_id",
+        "piece_ids",
+        F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("bigint").alias("n_pieces"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
+    )
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the passages of 13 or more words that an earlier document has, and digest the words that stay."""
+    trimmed = remove_repeated_passages(read_table(spark, folder, "documents"))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"\s\s++|[\x09-\x0D]", " "))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return trimmed.select("doc_id", "n_words", "n_removed", digest, "longest_repeat")
+
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Count each document's secrets by rule, and list their spans along with those that entropy adds."""
@@ -47,9 +72,55 @@ def shard_placement(spark: SparkSession, folder: str, n_shards: int = 40, record
     )
 
 
+def nearest_vectors(spark: SparkSession, folder: str, k: int = 5, every: int = 50) -> DataFrame:
+    """For each embedding whose id is a multiple of ``every``, find the ``k`` others of highest inner product."""
+    vectors = top_k.quantise(read_table(spark, folder, "embeddings"))
+    return top_k.top_k_search(vectors, vectors.where(F.col("vec_id") % every == 0), k)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn from four fifths of the labels, score every document, and locate its offending sentences."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    model = toxicity.train_toxicity(docs, labels.where(~toxicity.is_held_out()))
+    spans = F.transform("offending", lambda sentence: F.concat_ws(":", sentence["start"], sentence["end"]))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        toxicity.is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.array_join(spans, ",").alias("offending_spans"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how much of each document is benchmark text, and from which items."""
+    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def token_counts(
     spark: SparkSession, folder: str, tokenizer_file: str = "byte_bpe_50k.json", limit: int = 512
 ) -> DataFrame:
     """Count each document's bytes and tokens, and mark those that exceed a context of ``limit`` tokens."""
     counted = count_tokens(read_table(spark, folder, "documents"), tokenizer_file)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite each document with surrogates for its personal data.
+
+    The key is the setting ``spark.offerlab.surrogateSecret``. Without it the key is public, and anyone could
+    check a guess at an original, so set it for data that leaves your hands.
+    """
+    secret = spark.conf.get(SECRET_SETTING, "public trial key")
+    replaced = replace_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), secret)
+    spans = F.transform("surrogates", lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    n_replaced = F.size("surrogates").cast("bigint").alias("n_replaced")
+    return replaced.select("doc_id", "text", n_replaced, F.array_join(spans, ",").alias("spans"))
