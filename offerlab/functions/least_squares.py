@@ -10,15 +10,14 @@ sum, with the second as one more row below it. Terms add up across tasks and bat
 
 import numpy as np
 
-# The most that alpha r may be. It already pins the score to 1, and more would drown or overflow the other terms.
-MAX_WEIGHT = 1e12
+from offerlab.functions.heavy_ratings import HeavyRows, is_heavy
 
 _STACK_GROWTH = 1.25
 
 
-def weights_of(ratings: np.ndarray, alpha: float) -> np.ndarray:
-    """What ratings add to the confidence of 1 that every pair has."""
-    return np.minimum(alpha * ratings, MAX_WEIGHT)
+def plain_weights(ratings: np.ndarray, alpha: float) -> np.ndarray:
+    """What ratings add in the sums to the confidence of 1 that every pair has. Heavy ones come in as rows instead."""
+    return alpha * np.where(is_heavy(ratings, alpha), 0, ratings)
 
 
 class GroupedRatings:
@@ -29,7 +28,7 @@ class GroupedRatings:
     """
 
     def __init__(self, owners: np.ndarray, others: np.ndarray, ratings: np.ndarray):
-        self.n_ratings = np.bincount(owners)
+        self.n_ratings, self._unsorted = np.bincount(owners), (owners, others, ratings)
         by_owner = np.argsort(owners, kind="stable")
         others, ratings = np.append(others[by_owner], -1), np.append(ratings[by_owner], 0)
         starts = np.cumsum(self.n_ratings) - self.n_ratings
@@ -46,18 +45,28 @@ class GroupedRatings:
         rank = vectors.shape[1]
         padded, terms = np.vstack([vectors, np.zeros(rank)]), np.empty((len(self.n_ratings), rank + 1, rank))
         for members, others, ratings in self._stacks:
-            rated, weights = padded.take(others, axis=0), weights_of(ratings[..., None], alpha)
+            rated, weights = padded.take(others, axis=0), plain_weights(ratings[..., None], alpha)
             terms[members, :rank] = (weights * rated).mT @ rated
             terms[members, rank:] = (1 + weights).mT @ rated
         return terms
 
+    def heavy_rows(self, vectors: np.ndarray, alpha: float) -> HeavyRows:
+        """The weights that ``terms`` leaves out."""
+        heavy = np.flatnonzero(is_heavy(self._unsorted[-1], alpha))
+        owners, others, ratings = (values[heavy] for values in self._unsorted)
+        return HeavyRows.of(owners, vectors[others], ratings, alpha)
 
-def solve(terms: np.ndarray, n_ratings: np.ndarray, gram: np.ndarray, penalty: float) -> np.ndarray:
-    """The best vector for each id's ``terms``."""
+
+def solve(terms: np.ndarray, heavy: HeavyRows, n_ratings: np.ndarray, gram: np.ndarray, penalty: float) -> np.ndarray:
+    """The best vector for each id's ``terms`` and ``heavy`` rows."""
     diagonal = np.arange(len(gram))
     systems = terms[:, :-1] + gram
     systems[:, diagonal, diagonal] += penalty * n_ratings[:, None]
-    return np.linalg.solve(systems, terms[:, -1, :, None])[..., 0]
+    vectors = np.linalg.solve(systems, terms[:, -1, :, None])[..., 0]
+    if len(heavy.owners):
+        owners, own_vectors = heavy.solve(systems, terms[:, -1])
+        vectors[owners] = own_vectors
+    return vectors
 
 
 def triangle(rank: int) -> list[tuple[int, int]]:

@@ -10,11 +10,12 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlab.functions.arrays import slices, to_matrix, to_vectors
-from offerlab.functions.least_squares import MAX_WEIGHT, solve, triangle, unpack
+from offerlab.functions.heavy_ratings import HeavyRows, is_heavy
+from offerlab.functions.least_squares import solve, triangle, unpack
 from offerlab.functions.vectors import dot
 from offerlab.operators.model import FactorModel
 from offerlab.runtime import map_concurrently
@@ -38,10 +39,6 @@ class Objective:
         if self.rank < 1 or self.penalty <= 0 or self.alpha < 0:
             raise ValueError(f"{self} needs a positive rank and penalty, and an alpha of at least 0")
 
-    def weight(self) -> Column:
-        """What a row's ``rating`` adds to the confidence of 1 that every pair has."""
-        return F.least(self.alpha * F.col("rating"), F.lit(MAX_WEIGHT))
-
 
 @dataclass(frozen=True)
 class Loss:
@@ -59,8 +56,17 @@ class Loss:
 
 def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
     """The sum of v v' over all ``features``. It is rank by rank, however many vectors there are."""
-    sums = (f"coalesce(sum(double(features[{i}]) * features[{j}]), 0)" for i, j in triangle(rank))
-    return unpack(np.array(vectors.selectExpr(f"array({', '.join(sums)})").first()[0]), rank)
+    return gram_matrices(vectors.select("features"), rank)[0]
+
+
+def gram_matrices(vectors: DataFrame, rank: int) -> np.ndarray:
+    """The ``gram_matrix`` of each column, from one pass. Null vectors add nothing."""
+    sums = (f"coalesce(sum(double(col[{i}]) * col[{j}]), 0)" for i, j in triangle(rank))
+    by_column = vectors.select(F.posexplode(F.array(*vectors.columns))).groupBy("pos")
+    packed = np.zeros((len(vectors.columns), len(triangle(rank))))
+    for column, cells in by_column.agg(F.expr(f"array({', '.join(sums)})")).collect():
+        packed[column] = cells
+    return unpack(packed, rank)
 
 
 def normal_equations(rated: DataFrame, key: str, objective: Objective) -> DataFrame:
@@ -72,7 +78,7 @@ def normal_equations(rated: DataFrame, key: str, objective: Objective) -> DataFr
     weighed = rated.select(
         key,
         sign.alias("sign"),
-        (sign * objective.weight()).alias("weight"),
+        (sign * objective.alpha * F.col("rating")).alias("weight"),
         F.col("features").cast("array<double>").alias("v"),
     )
     sums = [f"sum(weight * v[{i}] * v[{j}])" for i, j in triangle(rank)]
@@ -90,21 +96,38 @@ def add_equations(equations: DataFrame, more: DataFrame, key: str) -> DataFrame:
 
 
 def solve_equations(equations: DataFrame, key: str, gram: np.ndarray, penalty: float) -> DataFrame:
-    """Rows (key, features), where ``gram`` is the other side's ``gram_matrix``."""
+    """Rows (key, features), where ``gram`` is the other side's ``gram_matrix``. Equations may have ``heavy`` rows."""
 
     def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, _SYSTEMS_PER_SLICE):
             terms = unpack(to_matrix(rows["terms"]), len(gram))
-            vectors = solve(terms, rows["n_ratings"].to_numpy(), gram, penalty)
+            heavy = HeavyRows.from_lists(rows["heavy"], len(gram))
+            vectors = solve(terms, heavy, rows["n_ratings"].to_numpy(), gram, penalty)
             yield pa.record_batch({key: rows[key], "features": to_vectors(vectors)})
 
-    return equations.select(key, "n_ratings", "terms").mapInArrow(
+    heavy_rows = "heavy" if "heavy" in equations.columns else "CAST(NULL AS array<double>) AS heavy"
+    return equations.selectExpr(key, "n_ratings", "terms", heavy_rows).mapInArrow(
         solve_batches, f"{key} bigint, features array<double>"
     )
 
 
+def _heavy_rows(rated: DataFrame, key: str, alpha: float) -> DataFrame:
+    """Rows (key, heavy). Each batch reduces a key's heavy ratings to a few rows before the shuffle."""
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            keys, owners = np.unique(rows[key].to_numpy(), return_inverse=True)
+            heavy = HeavyRows.of(owners, to_matrix(rows["features"]), rows["rating"].to_numpy(), alpha)
+            yield pa.record_batch({key: keys, "heavy": heavy.to_lists(len(keys))})
+
+    reduced = rated.select(key, "rating", "features").mapInArrow(reduce, f"{key} bigint, heavy array<double>")
+    return reduced.groupBy(key).agg(F.flatten(F.collect_list("heavy")).alias("heavy"))
+
+
 def _best_vectors(ratings: DataFrame, key: str, fixed: DataFrame, fixed_key: str, objective: Objective) -> DataFrame:
-    equations = normal_equations(ratings.join(fixed, fixed_key), key, objective)
+    rated, heavy = ratings.join(fixed, fixed_key), is_heavy(F.col("rating"), objective.alpha)
+    plain = normal_equations(rated.withColumn("rating", F.when(heavy, 0.0).otherwise(F.col("rating"))), key, objective)
+    equations = plain.join(_heavy_rows(rated.where(heavy), key, objective.alpha), key, "left")
     return solve_equations(equations, key, gram_matrix(fixed, objective.rank), objective.penalty)
 
 
@@ -126,9 +149,10 @@ def model_loss(ratings: DataFrame, model: FactorModel, objective: Objective) ->
     """
     rank = model.rank
     lengths = dot("user_vector", "user_vector", rank) + dot("item_vector", "item_vector", rank)
+    error = (1 - F.col("score")) ** 2
     sums = model.with_vectors(ratings).agg(
         F.count("*").alias("n_rated"),
-        F.sum((1 + objective.weight()) * (1 - F.col("score")) ** 2).alias("rated_loss"),
+        F.sum(error + objective.alpha * (F.col("rating") * error)).alias("rated_loss"),
         F.sum(F.col("score") ** 2).alias("squares"),
         F.sum(lengths).alias("lengths"),
     )

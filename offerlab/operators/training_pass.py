@@ -9,10 +9,11 @@ from pyspark import Broadcast
 
 from offerlab.functions.arrays import best_cells, dot_table, to_matrix, to_vectors
 from offerlab.functions.blocks import Block, unpack_blocks
-from offerlab.functions.least_squares import GroupedRatings, pack, solve, triangle, unpack, weights_of
+from offerlab.functions.heavy_ratings import HeavyRows
+from offerlab.functions.least_squares import GroupedRatings, pack, plain_weights, solve, triangle, unpack
 from offerlab.operators.equations import Objective
 
-EQUATIONS = "model bigint, item_id bigint, terms array<double>, loss double"
+EQUATIONS = "model bigint, item_id bigint, terms array<double>, heavy array<double>, loss double"
 SOLUTIONS = "model bigint, item_id bigint, features array<double>, loss double"
 OUTCOMES = "model bigint, value double"
 
@@ -49,6 +50,7 @@ class TrainingPass:
         The terms include the users' Gram matrix, so that their sum over all tasks is a whole system.
         """
         terms = [np.zeros((len(self.item_ids), each.rank + 1, each.rank)) for each in self.objectives]
+        heavy = [HeavyRows.none(each.rank) for each in self.objectives]
         losses = np.zeros((len(self.objectives), len(self.item_ids)))
         for block in map(self._training_part, unpack_blocks(batches)):
             places = self._places(block.item_ids)
@@ -58,15 +60,18 @@ class TrainingPass:
                 users = self._solve_users(by_user, places, number)
                 terms[number][places] += by_item.terms(users, objective.alpha)
                 terms[number][:, :-1] += users.T @ users
+                heavy[number] = heavy[number].merged(by_item.heavy_rows(users, objective.alpha).renumbered(places))
                 penalties = objective.penalty * np.vecdot(users, users)
-                costs = 1 + weights_of(block.ratings, objective.alpha) + penalties[block.rows]
+                costs = 1 + plain_weights(block.ratings, objective.alpha) + penalties[block.rows]
                 losses[number, places] += np.bincount(block.columns, costs)
         for number, sums in enumerate(terms):
-            yield _for_model(number, item_id=self.item_ids, terms=to_vectors(pack(sums)), loss=losses[number])
+            packed, rows = to_vectors(pack(sums)), heavy[number].to_lists(len(sums))
+            yield _for_model(number, item_id=self.item_ids, terms=packed, heavy=rows, loss=losses[number])
 
     def solve_items(self, batches: Batches) -> Batches:
         """``SOLUTIONS``: from all ``item_equations`` of some items, their best vectors and shares of the loss."""
         terms = [np.zeros((len(self.item_ids), len(triangle(each.rank)) + each.rank)) for each in self.objectives]
+        heavy = [HeavyRows.none(each.rank) for each in self.objectives]
         losses = np.zeros((len(self.objectives), len(self.item_ids)))
         for batch in batches:
             for number in np.unique(batch["model"].to_numpy()):
@@ -74,13 +79,17 @@ class TrainingPass:
                 places = self._places(rows["item_id"].to_numpy())
                 np.add.at(terms[number], places, to_matrix(rows["terms"]))
                 np.add.at(losses[number], places, rows["loss"].to_numpy())
+                more = HeavyRows.from_lists(rows["heavy"], self.objectives[number].rank)
+                heavy[number] = heavy[number].merged(more.renumbered(places))
         for number, objective in enumerate(self.objectives):
             # Every rating costs something, so the items of other tasks are those without a loss.
             own = np.flatnonzero(losses[number])
             sums, no_gram = unpack(terms[number][own], objective.rank), np.zeros((objective.rank, objective.rank))
-            vectors = solve(sums, self.n_ratings[own], no_gram, objective.penalty)
-            # The loss is quadratic in an item's vector, and its minimum lies this far below its value at zero.
-            loss = losses[number, own] - np.vecdot(vectors, sums[:, -1])
+            own_heavy = heavy[number].renumbered(np.cumsum(losses[number] != 0) - 1)
+            vectors = solve(sums, own_heavy, self.n_ratings[own], no_gram, objective.penalty)
+            # For the equations A x = b, the plain terms' loss is x'(A x - 2 b) more than at zero.
+            pulls = np.vecdot(sums[:, :-1], vectors[:, None]) + objective.penalty * self.n_ratings[own, None] * vectors
+            loss = losses[number, own] + np.vecdot(vectors, pulls - 2 * sums[:, -1]) + own_heavy.costs(vectors)
             yield _for_model(number, item_id=self.item_ids[own], features=to_vectors(vectors), loss=loss)
 
     def user_vectors(self, batches: Batches, number: int) -> Batches:
@@ -128,5 +137,6 @@ class TrainingPass:
 
     def _solve_users(self, by_user: GroupedRatings, places: np.ndarray, number: int) -> np.ndarray:
         objective, items = self.objectives[number], self.items.value[number]
-        terms = by_user.terms(items[places], objective.alpha)
-        return solve(terms, by_user.n_ratings, items.T @ items, objective.penalty)
+        rated = items[places], objective.alpha
+        terms, heavy = by_user.terms(*rated), by_user.heavy_rows(*rated)
+        return solve(terms, heavy, by_user.n_ratings, items.T @ items, objective.penalty)

@@ -1,21 +1,26 @@
 """Training, against dense algebra and against Spark's own ALS."""
 
+from dataclasses import replace
+from fractions import Fraction
+
 import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
 
-from offerlab.functions import blocks
-from offerlab.jobs.train import train_resumably
+from offerlab.functions import blocks, heavy_ratings
+from offerlab.jobs.train import train_on_rating_files, train_resumably
 from offerlab.operators import rating_matrix
-from offerlab.operators.equations import Objective, best_user_vectors
+from offerlab.operators.equations import Objective, best_item_vectors, best_user_vectors
 from offerlab.operators.rating_matrix import RatingMatrix
 from offerlab.operators.selection import RankSearch, fit_best_rank, search_ranks
 from offerlab.operators.splits import subsets, with_subset
 from offerlab.operators.training import fit, start_training
 from offerlab.runtime import setting
+from offerlab.sources.feeds import Feed
+from offerlab.sources.layouts import RATING
 from offerlab.sources.store import Store
 from tests.dense import Dense, best_first, stack
-from tests.helpers import ratings_frame, rows, vectors_frame
+from tests.helpers import ratings_frame, rows, vectors_frame, write_lines
 
 N_TASTES = 3
 
@@ -75,15 +80,57 @@ def test_users_prefer_the_unrated_items_of_their_own_taste(spark, triples):
     assert np.percentile(scores[unrated & own], 5) > np.percentile(scores[unrated & ~own], 95)
 
 
-def test_a_rating_that_would_overflow_gives_the_model_of_a_very_large_one(spark, either_way, triples):
-    ratings, start = RatingMatrix(ratings_frame(spark, [*triples, (90, 1, 1e300)])), random_items(3)
+def exact_best_item(dense, users, column):
+    """Gauss-Jordan elimination in rational numbers, which no weight can upset."""
+    exact = np.vectorize(Fraction, otypes=[object])
+    ratings, vectors, rank = exact(dense.ratings[:, column]), exact(users), users.shape[1]
+    ridge = exact(dense.penalty * np.count_nonzero(ratings) * np.eye(rank))
+    weighted = vectors.T * (1 + ratings)
+    system = np.column_stack([weighted @ vectors + ridge, weighted @ (ratings > 0)])
+    for pivot in range(rank):
+        row = system[pivot] / system[pivot, pivot]
+        system -= np.outer(system[:, pivot], row)
+        system[pivot] = row
+    return system[:, -1].astype(float)
+
+
+def test_heavy_ratings_are_fitted_with_their_true_weights(spark, either_way, triples, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_RATINGS", 60)
+    # Users 90 and 91 are twins.
+    heavy = [(1, 24, 1e15), (2, 25, 1e28), (90, 1, 1e300), (91, 1, 1e300), (92, 2, 1.7e308), (93, 3, 2e6)]
+    dense, model = Dense.of(triples + heavy), fit(ratings_frame(spark, triples + heavy), Objective(3), iterations=1)
+    users, items = matrix(model.users), matrix(model.items)
+    np.testing.assert_allclose(items, [exact_best_item(dense, users, item) for item in range(26)], atol=1e-7)
+
+
+def test_heavy_ratings_that_cannot_all_be_met_are_weighed_against_each_other(spark):
+    heavy = [(user, item, weight * 3.0**user) for item, weight in enumerate((1e15, 1e28, 1e300)) for user in range(7)]
+    users = np.random.default_rng(2).normal(size=(7, 3))
+    ratings, vectors = ratings_frame(spark, heavy).repartition(3), vectors_frame(spark, "user", dict(enumerate(users)))
+    expected = [exact_best_item(Dense.of(heavy), users, item) for item in range(3)]
+    np.testing.assert_allclose(matrix(best_item_vectors(ratings, vectors, Objective(3))), expected, atol=1e-12)
+
+
+def test_rows_and_plain_sums_give_the_same_model_and_loss(spark, either_way, triples, monkeypatch):
+    monkeypatch.setattr(heavy_ratings, "_HEAVY_FROM", 1.0)
+    dense, start = Dense.of(triples), random_items(3)
+    ratings = RatingMatrix(ratings_frame(spark, triples))
     trainer = start_training(ratings, [Objective(3)], vectors_frame(spark, "item", start))
-    for _ in range(3):
-        trainer.step()
-    dense, (model,) = Dense.of([*triples, (90, 1, 1e8)]), trainer.models()
-    users, items = dense.iterate(stack(start, dense.item_ids, 3), 3)
-    np.testing.assert_allclose(matrix(model.users), users, atol=1e-3)
-    np.testing.assert_allclose(matrix(model.items), items, atol=1e-3)
+    trainer.step()
+    users, items = dense.iterate(stack(start, dense.item_ids, 3), 1)
+    np.testing.assert_allclose(matrix(trainer.models()[0].items), items, atol=1e-9)
+    assert trainer.losses() == [pytest.approx(dense.loss(users, items), rel=1e-9)]
+
+
+def test_a_file_with_heavy_ratings_trains_until_little_is_left_to_gain(tmp_path, store, triples):
+    ratings = [*triples, (90, 1, 1e15), (91, 2, 1e28)]
+    path = write_lines(tmp_path / "ratings.csv", [",".join(map(str, rating)) for rating in ratings])
+    dense, model = Dense.of(ratings), train_on_rating_files(store, Feed(path, RATING))
+    users, items = matrix(model.users), matrix(model.items)
+    mirrored = replace(dense, ratings=dense.ratings.T)
+    next_users = np.array([exact_best_item(mirrored, items, user) for user in range(92)])
+    next_items = np.array([exact_best_item(dense, next_users, item) for item in range(24)])
+    assert 0.98 * dense.loss(users, items) < dense.loss(next_users, next_items) < len(ratings)
 
 
 def test_the_seed_matters_and_the_partitioning_does_not(spark, triples):
