@@ -11,19 +11,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from offerlab.defaults import OFFERS_PER_USER
 from offerlab.functions.arrays import slices, unnest
 from offerlab.functions.blocks import unpack_blocks
-from offerlab.functions.shortlists import SHORTLIST, explode_shortlists, shortlist_rows
+from offerlab.functions.shortlists import SHORTLIST, explode_shortlists, merged_shortlist, shortlist_rows
 from offerlab.operators.rating_matrix import RatingMatrix
+from offerlab.runtime import materialize, task_count
 
 # The side of the largest item-by-item matrix that a task holds (32 MB).
 _MAX_TILE = 2048
 _USERS_PER_PRODUCT = 4096
 _USERS_PER_SLICE = 256
+_USERS_PER_GROUP = (20_000, 200_000)
 _SCORE_DECIMALS = 9
 _COMMON_BUYERS = "item_a bigint, item_b bigint, n_both bigint"
 
@@ -52,7 +54,7 @@ def affinity_offers(ratings: DataFrame, k: int = OFFERS_PER_USER) -> DataFrame:
     affinities = _overlaps(matrix).selectExpr(
         "stack(2, item_a, item_b, n_both / n_a, item_b, item_a, n_both / n_b) AS (item_id, other_id, affinity)"
     )
-    return _score_blocks(matrix, affinities, k) if matrix.is_packed else _score_rows(matrix.rows, affinities, k)
+    return (_score_blocks if matrix.is_packed else _score_tiles)(matrix, affinities, k)
 
 
 def _overlaps(matrix: RatingMatrix) -> DataFrame:
@@ -132,13 +134,47 @@ def _score_blocks(matrix: RatingMatrix, affinities: DataFrame, k: int) -> DataFr
     return explode_shortlists(matrix.blocks.mapInArrow(shortlist, f"user_id bigint, best {SHORTLIST}"), "item_id")
 
 
-def _score_rows(ratings: DataFrame, affinities: DataFrame, k: int) -> DataFrame:
-    best_first = Window.partitionBy("user_id").orderBy(F.round("score", _SCORE_DECIMALS).desc(), "item_id")
-    return (
-        ratings.join(affinities, "item_id")
-        .groupBy("user_id", F.col("other_id").alias("item_id"))
-        .agg(F.expr("sum(rating * affinity) AS score"))
-        .join(ratings, ["user_id", "item_id"], "left_anti")
-        .select("user_id", F.row_number().over(best_first).alias("position"), "item_id", "score")
-        .where(F.col("position") <= k)
-    )
+def _score_tiles(matrix: RatingMatrix, affinities: DataFrame, k: int) -> DataFrame:
+    """Groups of users meet tiles of the items to be offered, and each user's shortlists are merged.
+
+    A tile has its items' affinities from all others, so it is the narrower the more items there are.
+    """
+    spark, n_items = affinities.sparkSession, matrix.items.count()
+    n_tiles = math.ceil(n_items / max(1, matrix.max_items**2 // n_items))
+    baskets = materialize(matrix.rows.groupBy("user_id").agg(F.expr("collect_list((item_id, rating)) AS cells")))
+    columns = affinities.groupBy("other_id").agg(F.expr("collect_list((item_id, affinity)) AS cells"))
+    n_groups = task_count(spark, baskets.count(), *_USERS_PER_GROUP)
+    users_per_slice = min(_USERS_PER_SLICE, _MAX_TILE**2 // n_items)
+
+    def shortlist(group: pa.Table, tile: pa.Table) -> pa.Table:
+        if not (len(group) and len(tile)):
+            return pa.table({})
+        tile, lists = tile.sort_by("other_id"), []
+        offered_ids, (source_ids, affinity) = tile["other_id"].to_numpy(), _dense(tile["cells"].combine_chunks())
+        for users in slices(group.to_batches(), users_per_slice):
+            rated_ids, ratings = _dense(users["cells"])
+            _, rated, sources = np.intersect1d(rated_ids, source_ids, assume_unique=True, return_indices=True)
+            scores = ratings[:, rated] @ affinity[:, sources].T
+            _, rated, offered = np.intersect1d(rated_ids, offered_ids, assume_unique=True, return_indices=True)
+            scores[:, offered] *= ratings[:, rated] == 0
+            best = shortlist_rows(np.where(scores > 0, scores, -np.inf), offered_ids, k, _SCORE_DECIMALS)
+            lists.append(pa.record_batch({"user_id": users["user_id"], "best": best}))
+        return pa.Table.from_batches(lists)
+
+    def dealt(frame: DataFrame, key: str, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
+        places = f"int(pmod(xxhash64({key}), {n_own})) AS {own}", f"explode(sequence(0, {n_other - 1})) AS {other}"
+        return frame.selectExpr("*", *places).groupBy("group_no", "tile_no")
+
+    groups = dealt(baskets, "user_id", "group_no", n_groups, "tile_no", n_tiles)
+    tiles = dealt(columns, "other_id", "tile_no", n_tiles, "group_no", n_groups)
+    lists = groups.cogroup(tiles).applyInArrow(shortlist, f"user_id bigint, best {SHORTLIST}")
+    return explode_shortlists(lists.groupBy("user_id").agg(merged_shortlist(k)), "item_id")
+
+
+def _dense(cell_lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """From lists of (item_id, value): the sorted ids, and a matrix with a row per list and a column per id."""
+    rows, cells = unnest(cell_lists)
+    item_ids, columns = np.unique(cells.field(0).to_numpy(), return_inverse=True)
+    values = np.zeros((len(cell_lists), len(item_ids)))
+    values[rows, columns] = cells.field(1).to_numpy()
+    return item_ids, values

@@ -1,5 +1,6 @@
 """Nearest neighbours by cosine: exact among the few items, approximate among the many users."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,17 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlab.defaults import SEED
-from offerlab.functions.arrays import best_cells, slices, to_matrix
+from offerlab.functions.arrays import best_cells, dot_table, slices, to_matrix
 from offerlab.functions.shortlists import SHORTLIST, explode_shortlists, to_shortlists
 from offerlab.functions.vectors import divided, dot
+from offerlab.operators.numbering import with_row_index
 from offerlab.operators.scoring import ItemScorer
-from offerlab.runtime import materialize, task_count
+from offerlab.runtime import materialize
 
 _SIMILARITY_DECIMALS = 9
 
-_ROWS_PER_RANGE = (4_000, 400_000)
-_FIRST_TREES, _MORE_TREES, _MAX_TREES = 5, 3, 50
-_PROBES = 500
+_LEAVES_PER_CELL = 256
+_FIRST_TREES, _MORE_TREES = 5, 3
+_PROBES = 1000
 _TOLERANCE = 1e-7
 
 
@@ -28,63 +30,53 @@ def unit_vectors(vectors: DataFrame, key: str, rank: int) -> DataFrame:
     return measured.select(key, divided("features", "length", rank).alias("features"))
 
 
-def _exact_neighbours(units: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
-    """Shortlists (user_id, best) of the other rows of (id, features) that are nearest to each."""
-    queries = units.toDF("user_id", "features")
-    themselves = queries.selectExpr("user_id", "user_id AS item_id")
-    return ItemScorer(units.toDF("item_id", "features")).shortlists(queries, k, themselves, decimals)
-
-
 def similar_items(items: DataFrame, rank: int, k: int) -> DataFrame:
     """Rows (item_id, position, similar_item_id, similarity). Cosines that agree to nine places are tied."""
-    lists = _exact_neighbours(unit_vectors(items, "item_id", rank), k, _SIMILARITY_DECIMALS)
+    units = unit_vectors(items, "item_id", rank)
+    queries = units.toDF("user_id", "features")
+    themselves = queries.selectExpr("user_id", "user_id AS item_id")
+    lists = ItemScorer(units).shortlists(queries, k, themselves, _SIMILARITY_DECIMALS)
     return explode_shortlists(lists.withColumnRenamed("user_id", "item_id"), "similar_item_id", "similarity")
 
 
 def similar_users(
-    users: DataFrame, rank: int, k: int, min_recall: float = 0.95, leaf_size: int = 768, seed: int = SEED
+    users: DataFrame,
+    rank: int,
+    k: int,
+    min_recall: float = 0.95,
+    leaf_size: int = 768,
+    max_trees: int = 50,
+    seed: int = SEED,
 ) -> DataFrame:
     """Rows (user_id, position, neighbour_id, similarity) with true cosines of nearly the nearest users.
 
-    This is a forest of random trees, whose work grows in line with the users. A tree sorts them along a
-    randomly turned space-filling curve, so that Spark's range partitions are compact and equally full,
-    even where many users share one vector. Each task halves its range into leaves of at most
-    ``leaf_size`` users and searches those exactly. Trees are added until the recall, measured against
-    the exact answer for some hundred users, reaches ``min_recall``. Should they fail to, the exact
-    search takes over.
+    This is a forest of random trees at every size, and a tree's work grows in line with the users. It numbers
+    them along a randomly turned space-filling curve and cuts that into cells, which are compact and equally full
+    even where many users share one vector. Each cell is halved into leaves of at most ``leaf_size`` users, and
+    those are searched exactly. The result depends on the vectors and the seed, not on the cluster.
+
+    Trees are added until the recall, measured against the exact answer for a thousand users, reaches
+    ``min_recall``. If ``max_trees`` do not get there, that is an error.
     """
     if leaf_size <= 2 * k:
         raise ValueError(f"Halves of a leaf of {leaf_size} users are too small for {k} neighbours")
     units = materialize(unit_vectors(users, "user_id", rank))
     n_users = units.count()
-    found = _grow_forest(units, n_users, k, min_recall, leaf_size, seed) if n_users > leaf_size else None
-    lists = _exact_neighbours(units, k) if found is None else found
-    return explode_shortlists(lists, "neighbour_id", "similarity")
-
-
-def _grow_forest(
-    units: DataFrame, n_users: int, k: int, min_recall: float, leaf_size: int, seed: int
-) -> DataFrame | None:
+    k = max(1, min(k, n_users - 1))
     probes = units.orderBy(F.xxhash64("user_id", F.lit(seed))).limit(_PROBES).toDF("item_id", "features")
     # A probe finds itself as well, so its k-th neighbour stands one place further down.
     truth = ItemScorer(probes).top_users(units, k + 1).where(F.col("position") == k + 1)
     bars = F.broadcast(materialize(truth.selectExpr("item_id AS user_id", f"score - {_TOLERANCE}D AS bar")))
-    found, trees = None, range(_FIRST_TREES)
-    while trees.stop <= _MAX_TREES:
+    reached = f"coalesce(avg(size(filter(best, entry -> entry.score >= bar)) / {k}), 1)"
+    found, trees = None, range(min(_FIRST_TREES, max_trees))
+    while True:
         lists = _search_trees(units, n_users, trees, k, leaf_size, seed)
         found = materialize(_merge(lists if found is None else lists.unionByName(found), k))
-        shortest, recall = (
-            found.join(bars, "user_id", "left")
-            .selectExpr(
-                "min(size(best))",
-                f"avg(size(filter(best, entry -> entry.score >= bar)) / {k}) FILTER (WHERE bar IS NOT NULL)",
-            )
-            .first()
-        )
-        if shortest == k and recall >= min_recall:
-            return found
-        trees = range(trees.stop, trees.stop + _MORE_TREES)
-    return None
+        (recall,) = found.join(bars, "user_id").selectExpr(reached).first()
+        if recall >= min_recall:
+            return explode_shortlists(found, "neighbour_id", "similarity")
+        if not (trees := range(trees.stop, min(trees.stop + _MORE_TREES, max_trees))):
+            raise RuntimeError(f"{max_trees} trees reach a recall of only {recall:.3f}; allow more, or larger leaves")
 
 
 def _merge(lists: DataFrame, k: int) -> DataFrame:
@@ -102,28 +94,27 @@ def _search_trees(units: DataFrame, n_users: int, trees: range, k: int, leaf_siz
                 keys = _curve_keys(vectors, np.random.default_rng([seed, tree]))
                 yield rows.append_column("tree", pa.repeat(tree, len(rows))).append_column("key", keys)
 
-    def search_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        rows = pa.Table.from_batches(batches).sort_by("user_id")
-        user_ids, tree_of, vectors = rows["user_id"].to_numpy(), rows["tree"].to_numpy(), to_matrix(rows["features"])
-        for tree in np.unique(tree_of):
-            random = np.random.default_rng([seed, tree])
-            for leaf in _leaves(vectors, np.flatnonzero(tree_of == tree), leaf_size, random):
-                best = _search_leaf(user_ids[leaf], vectors[leaf], k)
-                yield pa.record_batch({"user_id": user_ids[leaf], "best": best})
-
-    n_ranges = task_count(units.sparkSession, n_users * len(trees), *_ROWS_PER_RANGE)
+    def search_cell(cell: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows, random = rows.sort_by("user_id"), np.random.default_rng([seed, *(part.as_py() for part in cell)])
+        user_ids, vectors = rows["user_id"].to_numpy(), to_matrix(rows["features"])
+        return pa.concat_tables(
+            pa.table({"user_id": user_ids[leaf], "best": _search_leaf(user_ids[leaf], vectors[leaf], k)})
+            for leaf in _leaves(vectors, np.arange(len(rows)), leaf_size, random)
+        )
+
     placed = units.mapInArrow(place_on_curves, "user_id bigint, features array<double>, tree bigint, key binary")
-    ranges = placed.repartitionByRange(n_ranges, "tree", "key", "user_id").drop("key")
-    return ranges.mapInArrow(search_range, f"user_id bigint, best {SHORTLIST}")
+    n_cells = math.ceil(n_users / (_LEAVES_PER_CELL * leaf_size))
+    cells = with_row_index(placed, ["key", "user_id"], ["tree"]).selectExpr(
+        "user_id", "features", "tree", f"row_index * {n_cells} DIV {max(1, n_users)} AS cell"
+    )
+    return cells.groupBy("tree", "cell").applyInArrow(search_cell, f"user_id bigint, best {SHORTLIST}")
 
 
 def _curve_keys(units: np.ndarray, random: np.random.Generator) -> pa.Array:
     """Z-order keys after a random turn and shift: the coordinates' 16 bits, interleaved from the highest."""
     n_rows, rank = units.shape
     turn, _ = np.linalg.qr(random.normal(size=(rank, rank)))
-    cells = ((units @ turn + random.uniform(1.01, 2.99, rank)) * 2**14).astype(">u2")
+    cells = ((dot_table(units, turn) + random.uniform(1.01, 2.99, rank)) * 2**14).astype(">u2")
     bits = np.unpackbits(cells.view(np.uint8), axis=1).reshape(n_rows, rank, 16)
     keys = np.packbits(bits.transpose(0, 2, 1).reshape(n_rows, -1), axis=1)
     return pa.Array.from_buffers(pa.binary(2 * rank), n_rows, [None, pa.py_buffer(keys)]).cast(pa.binary())

@@ -3,12 +3,13 @@
 import numpy as np
 import pytest
 
+from offerlab.operators import co_purchases, neighbours
 from offerlab.operators.neighbours import similar_users
 from offerlab.operators.scoring import ItemScorer
 from offerlab.operators.segments import segment_users
 from offerlab.runtime import BROADCAST_ITEMS_SETTING, local_frame, setting
 from tests.dense import best_first
-from tests.helpers import model_of, rows, vectors_frame
+from tests.helpers import assert_rows, model_of, ratings_frame, rows, vectors_frame
 
 # Small whole numbers make most scores tie.
 USERS = np.random.default_rng(0).integers(-2, 3, (2500, 3)).astype(float)
@@ -64,12 +65,49 @@ def test_lookalikes_are_found_when_a_third_of_all_users_share_one_vector(spark):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T
     np.fill_diagonal(cosines, -np.inf)
-    users, _, neighbours, similarities = map(np.array, zip(*found))
-    assert len(set(zip(users, neighbours))) == len(found) == 5 * len(vectors)
-    np.testing.assert_allclose(similarities, cosines[users, neighbours], atol=1e-9)
+    users, _, others, similarities = map(np.array, zip(*found))
+    assert len(set(zip(users, others))) == len(found) == 5 * len(vectors)
+    np.testing.assert_allclose(similarities, cosines[users, others], atol=1e-9)
     assert np.mean(similarities >= np.sort(cosines)[users, -5] - 1e-9) >= 0.92
 
 
+def random_users(spark, n_users):
+    return vectors_frame(spark, "user", dict(enumerate(np.random.default_rng(4).normal(size=(n_users, 8)))))
+
+
+def test_lookalikes_are_the_same_under_any_number_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_LEAVES_PER_CELL", 2)
+    found = []
+    for n_tasks in (1, 7):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_tasks)
+        with (
+            setting(spark, "spark.sql.shuffle.partitions", n_tasks),
+            setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        ):
+            found.append(rows(similar_users(random_users(spark, 900).repartition(n_tasks), 8, 3, 0.9, leaf_size=128)))
+    assert found[0] == found[1] and len(found[0]) == 2700
+
+
+@pytest.mark.parametrize("n_users", [2, 11])
+def test_a_few_users_are_all_lookalikes_of_each_other(spark, n_users):
+    pairs = rows(similar_users(random_users(spark, n_users), 8, k=10), "user_id", "neighbour_id")
+    assert pairs == [(user, other) for user in range(n_users) for other in range(n_users) if other != user]
+
+
+def test_missing_the_recall_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="2 trees reach a recall of only"):
+        similar_users(random_users(spark, 500), 8, k=3, leaf_size=8, max_trees=2)
+
+
+def test_co_purchase_offers_are_the_same_from_tiles_as_from_one_matrix(spark, monkeypatch):
+    monkeypatch.setattr(co_purchases, "_USERS_PER_GROUP", (1, 100))
+    bought = np.random.default_rng(5).random((400, 60)) < 1 / np.arange(1, 61)
+    ratings = ratings_frame(spark, [(user, item, 1.0 + user % 3) for user, item in np.argwhere(bought).tolist()])
+    whole = rows(co_purchases.affinity_offers(ratings))
+    with setting(spark, BROADCAST_ITEMS_SETTING, 25):
+        assert_rows(co_purchases.affinity_offers(ratings), whole)
+
+
 def test_there_are_no_more_segments_than_distinct_vectors(spark):
     model = model_of(spark, 2, {9: [0, 1], 4: [0, 0], 5: [0, 1], 6: [-0.0, 0]}, {})
     segmentation = segment_users(model, k=3)
