@@ -1,23 +1,37 @@
-"""The headerless text exports: ``user,item,rating`` preferences and ``user,item,score`` recommendations."""
+"""The headerless text exports: ``user,item,rating`` preferences and ``user,item,score`` recommendations.
+
+An export is written and marked in ``_<name>.editions`` beside its folder, and then renamed into place. So the
+folder never holds a part of one, wherever a run stops. The export that it replaces moves there and is kept.
+"""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlab.sources.folders import Folder
 
-# An empty file that marks a finished export, and the folder that Spark leaves in an unfinished one.
-_MARKER, _UNFINISHED = "_OFFERLAB_EXPORT", "_temporary"
-_EXPORT_FILES = f"{{part-*.csv,.*.crc,_SUCCESS,{_MARKER}*,{_UNFINISHED}}}"
+_MARKER = "_OFFERLAB_EXPORT"
+_EXPORT_FILES = f"{{part-*.csv,.*.crc,_SUCCESS,{_MARKER}}}"
+
+
+def _check_replaceable(folder: Folder) -> None:
+    """Refuse a path that holds anything but an earlier export, even another job's finished or unfinished CSV files."""
+    if folder.is_file() or folder.count("*") != (folder.count(_EXPORT_FILES) if folder.exists(_MARKER) else 0):
+        raise FileExistsError(f"{folder.path} holds files that are not an earlier export")
 
 
 def _export(rows: DataFrame, path: str) -> None:
-    """Write over an earlier export, but refuse a path that holds anything else, even another job's CSV files."""
-    folder = Folder(rows.sparkSession, path)
-    n_files, is_marked = folder.count("*"), folder.exists(_MARKER) or folder.exists(_UNFINISHED)
-    if folder.is_file() or n_files != (folder.count(_EXPORT_FILES) if is_marked else 0):
-        raise FileExistsError(f"{path} holds files that are not an earlier export")
-    rows.write.mode("overwrite").option("maxRecordsPerFile", 0).csv(folder.path)
-    folder.publish_text(_MARKER, "")
+    target = Folder(rows.sparkSession, path)
+    _check_replaceable(target)
+    above, _, name = target.full_path().rpartition("/")
+    parent, edition = Folder(rows.sparkSession, f"{above}/."), f"_{name}.editions/{uuid.uuid4().hex[:12]}"
+    rows.write.option("maxRecordsPerFile", 0).csv(f"{above}/{edition}")
+    parent.publish_text(f"{edition}/{_MARKER}", "")
+    if parent.exists(name):
+        _check_replaceable(target)
+        parent.rename(name, f"{edition}-predecessor")
+    parent.rename(edition, name)
 
 
 def write_preferences(ratings: DataFrame, path: str) -> None:

@@ -24,6 +24,10 @@ class Folder:
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
         return self._system.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or ()
 
+    def full_path(self) -> str:
+        """The folder's path with its scheme, from the root."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toString().rstrip("/")
+
     def is_file(self) -> bool:
         """Whether a plain file stands where the folder should be."""
         return self._system.isFile(self._hadoop_path(self.path))

@@ -6,7 +6,7 @@ import pytest
 
 from offerlab.runtime import local_frame, setting
 from offerlab.sources.exports import read_preferences, read_recommendations, write_preferences, write_recommendations
-from tests.helpers import ratings_frame, rows, write_lines
+from tests.helpers import failing, ratings_frame, rows, write_lines
 
 
 def test_preferences_survive_exactly_and_replace_the_earlier_ones(spark, tmp_path):
@@ -53,3 +53,22 @@ def test_an_export_to_which_someone_added_a_file_is_refused(spark, tmp_path):
     write_lines(tmp_path / "letter.txt", ["keep me"])
     with pytest.raises(FileExistsError):
         write_preferences(ratings, str(tmp_path))
+
+
+@pytest.mark.parametrize("exported_before", [False, True])
+def test_the_unfinished_output_of_another_job_is_refused(spark, tmp_path, exported_before):
+    ratings, path = ratings_frame(spark, [(1, 2, 3.0)]), tmp_path / "out"
+    if exported_before:
+        write_preferences(ratings, str(path))
+    (path / "_temporary/0").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        write_preferences(ratings, str(path))
+    assert (path / "_temporary/0").exists()
+
+
+def test_a_write_that_fails_midway_leaves_the_earlier_export(spark, tmp_path):
+    path = str(tmp_path / "out")
+    write_preferences(ratings_frame(spark, [(1, 2, 3.0)]), path)
+    with pytest.raises(Exception, match="made-up failure"):
+        write_preferences(failing(ratings_frame(spark, [(4, 5, 6.0)])), path)
+    assert rows(read_preferences(spark, path)) == [(1, 2, 3.0)]
