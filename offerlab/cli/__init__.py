@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from offerlab.cli import loading, models, offers, queries, stores, streams
 from offerlab.cli.arguments import UsageError
 from offerlab.session import build_session
-from offerlab.sources.feeds import MalformedLineError
+from offerlab.sources.feeds import ChangedFileError, MalformedLineError
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -29,5 +29,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(build_session(), args)
     except UsageError as error:
         parser.error(str(error))
-    except (MalformedLineError, FileExistsError, FileNotFoundError) as error:
+    except (MalformedLineError, ChangedFileError, FileExistsError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

@@ -78,7 +78,7 @@ def feed_arguments(name: str, *layouts: Layout) -> Argument:
         parser.add_argument("files", metavar=name, help="a text file, folder or glob, or a .parquet archive of lines")
         parser.add_argument("--strict", action="store_true", help="fail on a malformed line instead of quarantining it")
         parser.add_argument(
-            "--max-malformed", type=float, default=0.5, metavar="SHARE", help="fail if more lines are (%(default)s)"
+            "--max-malformed", type=float, default=1.0, metavar="SHARE", help="fail if a greater share is malformed"
         )
         if len(layouts) > 1:
             parser.add_argument("--layout", choices=[layout.name for layout in layouts], help="default: %(default)s")

@@ -1,7 +1,6 @@
 """Commands that take in files: to tables or to ratings."""
 
 from argparse import Namespace
-from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +9,6 @@ from offerlab.jobs.catalog import merge_edition
 from offerlab.jobs.history import append_feeds
 from offerlab.jobs.ingest import check_feeds, load_feed, load_whole_files, recover_lines
 from offerlab.jobs.ratings import export_ratings, merge_feeds
-from offerlab.sources.feeds import Feed
 from offerlab.sources.layouts import CATALOG, COMPACT, RATING, WIDE
 from offerlab.sources.store import Store
 
@@ -20,24 +18,17 @@ _TRANSACTIONS = feed_arguments("transactions", WIDE, COMPACT)
 _WHOLE_FILES = argument("--whole-files", action="store_true", help="let one malformed line refuse its whole file")
 
 
-def _however_malformed(args: Namespace) -> Feed:
-    """The feed, for the jobs whose very purpose is to judge its lines."""
-    return replace(feed_of(args), max_malformed=1.0)
-
-
 @command(feed_arguments("files", WIDE, COMPACT, RATING, CATALOG), STORE, _WHOLE_FILES)
 def load(spark: SparkSession, args: Namespace) -> None:
     """Append the files that were not loaded before to a typed table."""
-    if args.whole_files:
-        load_whole_files(Store(spark, args.store), _however_malformed(args))
-    else:
-        load_feed(Store(spark, args.store), feed_of(args))
+    job = load_whole_files if args.whole_files else load_feed
+    job(Store(spark, args.store), feed_of(args))
 
 
 @command(_TRANSACTIONS, STORE)
 def check(spark: SparkSession, args: Namespace) -> None:
     """Quarantine every transaction line that would stop a strict run, and load nothing."""
-    check_feeds(Store(spark, args.store), [_however_malformed(args)])
+    check_feeds(Store(spark, args.store), [feed_of(args)])
 
 
 @command(STORE)

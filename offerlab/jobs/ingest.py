@@ -14,7 +14,7 @@ from offerlab.sources.store import Commit, Store, Table
 
 _FILE_COUNTS = "feed string, file_id bigint, file_name string, n_lines bigint, n_bad bigint"
 
-LOADED_FILES = Table("loaded_files", _FILE_COUNTS)
+LOADED_FILES = Table("loaded_files", f"{_FILE_COUNTS}, stamp bigint, checksum bigint")
 VERDICTS = Table("verdicts", f"{_FILE_COUNTS}, first_bad_line_no bigint, first_bad_line string")
 
 PAIR_COLUMNS = ("user_id", "item_id")
@@ -26,8 +26,8 @@ def typed_table(layout: Layout) -> Table:
 
 
 def _file_counts(screened: DataFrame) -> DataFrame:
-    files = screened.groupBy("feed", "file_id", "file_name")
-    return files.agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_bad"))
+    files = screened.groupBy("feed", "file_id", "file_name", "stamp")
+    return files.agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_bad"), F.expr("sum(checksum) checksum"))
 
 
 def _loaded_files(store: Store) -> DataFrame | None:
@@ -100,11 +100,15 @@ def file_report(store: Store, layout: Layout) -> DataFrame:
 
 
 def recover_lines(store: Store, layouts: Sequence[Layout]) -> DataFrame:
-    """Move the quarantined transaction lines that can be repaired to their typed tables, and return them."""
+    """Move the quarantined transaction lines that can be repaired to their typed tables, and return them.
+
+    A line that is quarantined anew, as by ``check_feeds``, replaces its own earlier row.
+    """
     quarantine = store.read(QUARANTINE)
     recovered = materialize(union_all(repaired(quarantine, layout) for layout in layouts))
     with store.commit() as commit:
         commit.replace(QUARANTINE, recovered.select("feed", "file_id", "line_no"))
         for layout in layouts:
-            commit.append(typed_table(layout), recovered.where(F.col("feed") == layout.name))
+            own = recovered.where(F.col("feed") == layout.name)
+            commit.replace(typed_table(layout), own.select("file_id", "line_no"), own)
     return recovered

@@ -10,6 +10,11 @@ from offerlab.plans.common_sql import (
     as_wide,
 )
 
+_LINE_FEED = r"\n"
+_WITH_COMMAS = ", ".join(
+    f"replace({name}, chr(10), ',') AS {name}" for name in ("last_name", "first_initial", "memo", "vendor", "category")
+)
+
 INGEST_WIDE_TRANSACTIONS = f"WITH {WIDE_ROWS} SELECT * FROM wide_rows"
 
 INGEST_COMPACT_TRANSACTIONS = f"WITH {COMPACT_ROWS} SELECT * FROM compact_rows"
@@ -28,10 +33,12 @@ FROM (FROM wide_judged UNION ALL FROM compact_judged) WHERE reason IS NOT NULL
 def _rewritten(feed: str, amount: int, day: int, item: int, other_layout: str) -> str:
     """``new_<feed>_lines`` holds each malformed line once per repair. Fields count from 1 here."""
 
-    def in_fields(places: str, pattern: str, replacement: str) -> str:
+    def in_fields(places: str, pattern: str, replacement: str, fields: str = "f") -> str:
         changed = f"if(place IN ({places}), regexp_replace(field, '{pattern}', '{replacement}'), field)"
-        return f"array_to_string(list_transform(f, lambda field, place: {changed}), ',')"
+        return f"array_to_string(list_transform({fields}, lambda field, place: {changed}), ',')"
 
+    quoted_comma = ',"([^",]*),( [^",]*|[0-9]{3}[.][0-9]+)"(,|$)'
+    unquoted = rf"string_split(regexp_replace(raw_line, '{quoted_comma}', ',\1' || chr(10) || '\2\3'), ',')"
     return rf"""
 new_{feed}_lines AS (
     SELECT file_id, line_no, unnest(range(6)) AS attempt,
@@ -39,7 +46,7 @@ new_{feed}_lines AS (
            unnest([
                if(len(f) = 1, replace(raw_line, ';', ','), raw_line),
                {other_layout},
-               regexp_replace(raw_line, ',"([^",]*),( [^",]*|[0-9]{{3}}[.][0-9]+)"(,|$)', ',\1\2\3'),
+               {in_fields(f"1, {amount}, {day}, {item}", _LINE_FEED, "", unquoted)},
                {in_fields(amount, r"^ *(-?)[$]", r"\1")},
                {in_fields(day, r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([T ]|$)", r"\2/\3/\1 ")},
                {in_fields(f"1, {item}", r"^([0-9]{1,15})[.]0+$", r"\1")}
@@ -55,7 +62,8 @@ REPAIR_QUARANTINED_LINES = f"""
 WITH {WIDE_ROWS}, {_rewritten("wide", 8, 10, 13, _COMPACT_AS_WIDE)}, {as_wide("new_wide")},
 {COMPACT_ROWS}, {_rewritten("compact", 5, 7, 8, _WIDE_AS_COMPACT)}, {as_compact("new_compact")}
 SELECT replace(feed, 'new_', '') AS feed, file_id, line_no, repair, {TRANSACTION_COLUMNS}
-FROM (FROM new_wide_judged UNION ALL FROM new_compact_judged) WHERE reason IS NULL
+FROM (SELECT * REPLACE ({_WITH_COMMAS}) FROM (FROM new_wide_judged UNION ALL FROM new_compact_judged))
+WHERE reason IS NULL
 QUALIFY attempt = min(attempt) OVER (PARTITION BY feed, file_id, line_no)
 """
 

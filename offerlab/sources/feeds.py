@@ -19,6 +19,9 @@ QUARANTINE = Table(
 )
 
 _FILE_IDENTITY = ("_metadata.file_path AS file_name", "xxhash64(_metadata.file_path) AS file_id")
+_STAMP = "xxhash64(_metadata.file_size, _metadata.file_modification_time) AS stamp"
+# An archive is a Parquet file, or a folder of them.
+_ARCHIVE_NAME = r"\A.*?\.parquet(?=/|\z)"
 _MAX_LISTED_FILES = 50_000
 
 _log = logging.getLogger(__name__)
@@ -28,13 +31,17 @@ class MalformedLineError(ValueError):
     """A feed has more lines that cannot be read than it may have."""
 
 
+class ChangedFileError(ValueError):
+    """A file that was loaded now has other lines. Skipping it would lose some, and loading it would double others."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """Where lines of one layout lie.
 
     A path that ends in ``.parquet`` is an archive with one row per line (``ARCHIVE_SCHEMA``; the archive
     of a single file may leave out ``file_id``). Any other path is a text file, a folder or a glob, with
-    LF or CRLF line ends. A text file's ``file_id`` is a hash of its full name, which is its ``file_name``.
+    LF or CRLF line ends. A file without a ``file_id`` gets a hash of its full name, which is its ``file_name``.
     Ordering by (file_name, file_id, line_no) gives the lines of either kind in the order of sending.
 
     Jobs quarantine malformed lines. They fail instead, before changing anything, if the feed is ``strict``
@@ -52,38 +59,64 @@ class Feed:
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:
-    """The rows of an archive, read as a batch or as a stream, in the form that ``screen`` takes."""
+    """A stream of an archive's rows, in the form that ``screen`` takes."""
     return archive.selectExpr("string(NULL) AS file_name", "coalesce(file_id, 0) AS file_id", "line_no", "raw_line")
 
 
 def _lines(spark: SparkSession, feed: Feed, file_filter: str = "true") -> DataFrame:
-    """A feed's lines. Those of text files have a ``split`` and are numbered only relative to it."""
-    if feed.is_archive:
-        archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(feed.path)
-        return archived_lines(archive).where(file_filter).selectExpr("*", "bigint(NULL) AS split")
-    return (
-        spark.read.text(feed.path)
-        .selectExpr(*_FILE_IDENTITY, "value AS raw_line", "_metadata.file_block_start AS split")
-        .where(file_filter)
-        .withColumn("line_no", F.monotonically_increasing_id())
-    )
+    """A feed's lines. Those of text files have a ``split`` and are numbered only relative to it.
 
-
-def _new_lines(spark: SparkSession, feed: Feed, known_files: DataFrame) -> DataFrame:
-    """The lines of all other files. Their ids become a filter, so Spark never opens the known text files."""
+    A text file's ``stamp`` stands for its size and time. The lines' ``checksum`` adds up to that of their file.
+    """
     if feed.is_archive:
-        files = _lines(spark, feed)
+        name = F.when(F.isnull("file_id"), F.regexp_extract("_metadata.file_path", _ARCHIVE_NAME, 0))
+        identity = name.alias("file_name"), F.coalesce("file_id", F.xxhash64(name)).alias("file_id")
+        # The first filter is the one that reaches the Parquet reader.
+        archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(feed.path).where(f"file_id IS NULL OR {file_filter}")
+        lines = archive.select(*identity, "line_no", "raw_line").where(file_filter)
+        lines = lines.selectExpr("*", "bigint(NULL) AS stamp", "bigint(NULL) AS split")
     else:
-        files = spark.read.format("binaryFile").load(feed.path).selectExpr(*_FILE_IDENTITY)
-    known = known_files.where(F.col("feed") == feed.layout.name)
-    new = files.select("file_id").distinct().join(known, "file_id", "left_anti")
-    listed = collect_within(new, _MAX_LISTED_FILES)
+        lines = (
+            spark.read.text(feed.path)
+            .selectExpr(*_FILE_IDENTITY, "value AS raw_line", _STAMP, "_metadata.file_block_start AS split")
+            .where(file_filter)
+            .withColumn("line_no", F.monotonically_increasing_id())
+        )
+    return lines.withColumn("checksum", F.hash("raw_line"))
+
+
+def _lines_of(spark: SparkSession, feed: Feed, files: DataFrame) -> DataFrame:
+    """The lines of some files. Their ids become a filter, so Spark never opens the other text files."""
+    listed = collect_within(files.select("file_id"), _MAX_LISTED_FILES)
     if listed is None:
-        return _lines(spark, feed).join(broadcast_if_small(materialize(new)), "file_id", "left_semi")
+        return _lines(spark, feed).join(broadcast_if_small(files.select("file_id")), "file_id", "left_semi")
     ids = ", ".join(f"{file_id}L" for file_id in listed["file_id"].to_pylist())
     return _lines(spark, feed, f"file_id IN ({ids})" if ids else "false")
 
 
+def _new_lines(spark: SparkSession, feed: Feed, known_files: DataFrame) -> DataFrame:
+    """The lines of the files that are not known, after making sure that the known ones are as they were.
+
+    A known text file is read again only if its stamp differs. Archived files have none, so they always are.
+    """
+    if feed.is_archive:
+        listing = _lines(spark, feed)
+    else:
+        listing = spark.read.format("binaryFile").load(feed.path).selectExpr(*_FILE_IDENTITY, _STAMP)
+    known = known_files.where(F.col("feed") == feed.layout.name).select("file_id", F.struct("*").alias("known"))
+    files = materialize(listing.select("file_id", "stamp").distinct().join(known, "file_id", "left"))
+    suspects = files.where("known IS NOT NULL AND (stamp = known.stamp) IS NOT TRUE")
+    contents = _lines_of(spark, feed, suspects).groupBy("file_id").agg(F.count("*"), F.sum("checksum"))
+    compared = contents.toDF("file_id", "n_lines", "checksum").join(suspects, "file_id")
+    if changed := compared.where("n_lines != known.n_lines OR checksum != known.checksum").first():
+        raise ChangedFileError(
+            f"The {feed.layout.name} file {changed.known.file_name or changed.file_id} has changed since it was loaded "
+            f"({changed.known.n_lines} lines then, {changed.n_lines} now). Take it out of {feed.path}, and send "
+            "what is new as a new file."
+        )
+    return _lines_of(spark, feed, files.where("known IS NULL"))
+
+
 def _spread(lines: DataFrame) -> DataFrame:
     """Share out the parsing of files that few tasks have to read, such as a large gzip file."""
     cores_would_idle = 2 * lines.rdd.getNumPartitions() < lines.sparkSession.sparkContext.defaultParallelism
@@ -131,8 +164,9 @@ def open_feeds(
 ) -> Iterator[DataFrame]:
     """The screened lines of ``feeds``, read and parsed once however often the block uses them.
 
-    ``skip_files`` holds the (feed, file_id) of files to leave out. A feed with too many malformed lines
-    raises MalformedLineError, which names the first, before the block starts.
+    ``skip_files`` holds the feed, file_id, file_name, stamp, n_lines and checksum of files to leave out. Before
+    the block starts, one that has changed raises ChangedFileError, and a feed with too many malformed lines
+    raises MalformedLineError, which names the first.
     """
 
     def wanted(feed: Feed) -> DataFrame:

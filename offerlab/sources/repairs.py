@@ -12,6 +12,9 @@ from offerlab.sources.layouts import COMPACT, WIDE, Layout, screen, well_formed
 
 # The first quoted field with a comma before a space, as in "SHOP, LTD", or between thousands, as in "1,250.00".
 _QUOTED_COMMA = r'(?s)\A(.*?),"([^",]*),( [^",]*|[0-9]{3}\.[0-9]+)"(,|\z)'
+# No line holds a line feed, so it can stand in for that comma while the line is split.
+_KEPT_COMMA = "\n"
+_TYPED_FIELDS = ("user_id", "item_id", "amount", "txn_date")
 _DOLLAR_SIGN = r"\A *(-?)\$"
 _ISO_DATE = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})([T ]|\z)"
 # An id that was written as a double is still exact up to 15 digits.
@@ -34,10 +37,11 @@ def _rearranged(fields: Column, sent: Layout, wanted: Layout) -> Column:
 def _rewrites(line: Column, layout: Layout) -> dict[str, Column]:
     """Each repair's name and what it makes of the line, in the order of preference."""
     fields, at = split_fields(line), layout.positions
+    unquoted = split_fields(F.regexp_replace(line, _QUOTED_COMMA, f"$1,$2{_KEPT_COMMA}$3$4"))
     return {
         "semicolons": F.when(F.size(fields) == 1, F.translate(line, ";", ",")),
         "other_layout": _rearranged(fields, COMPACT if layout == WIDE else WIDE, layout),
-        "quoted_comma": F.regexp_replace(line, _QUOTED_COMMA, "$1,$2$3$4"),
+        "quoted_comma": _in_fields(unquoted, [at[name] for name in _TYPED_FIELDS], _KEPT_COMMA, ""),
         "dollar_sign": _in_fields(fields, [at["amount"]], _DOLLAR_SIGN, "$1"),
         "iso_date": _in_fields(fields, [at["txn_date"]], _ISO_DATE, "$2/$3/$1 "),
         "decimal_id": _in_fields(fields, [at["user_id"], at["item_id"]], _DECIMAL_ID, "$1"),
@@ -46,7 +50,7 @@ def _rewrites(line: Column, layout: Layout) -> dict[str, Column]:
 
 def repaired(quarantine: DataFrame, layout: Layout) -> DataFrame:
     """The typed rows of a layout's quarantined lines that can be repaired, each with the name of its ``repair``."""
-    place = ["file_id", "line_no"]
+    place, texts = ["file_id", "line_no"], [name for name in layout.columns if name not in _TYPED_FIELDS]
     rewrites = [
         F.struct(F.lit(attempt).alias("attempt"), F.lit(name).alias("repair"), text.alias("raw_line"))
         for attempt, (name, text) in enumerate(_rewrites(F.col("raw_line"), layout).items())
@@ -57,4 +61,5 @@ def repaired(quarantine: DataFrame, layout: Layout) -> DataFrame:
         .groupBy("feed", *place)
         .agg(F.min_by(F.struct("repair", *layout.columns), "attempt").alias("row"))
         .select("feed", *place, "row.*")
+        .withColumns({name: F.translate(name, _KEPT_COMMA, ",") for name in texts})
     )

@@ -96,6 +96,7 @@ def test_rescoring_and_backfilling_fill_an_empty_store(spark, tmp_path, odd):
     [
         ("load", "wide_rows", 9),
         ("load --whole-files", "verdicts", 1),
+        ("load --layout compact", "quarantine", 9),
         ("check --layout compact", "quarantine", 9),
         ("append-history", "history", 9),
         ("merge-ratings", "ratings", 6),
@@ -128,11 +129,12 @@ def test_a_strict_run_ends_with_a_message(tmp_path, wide, capsys):
     assert "Line 1 of compact file" in capsys.readouterr().err
 
 
-def test_files_of_the_wrong_layout_cost_nobody_their_offers(spark, tmp_path, catalog, capsys):
+def test_with_a_tolerance_the_wrong_layout_costs_nobody_their_offers(spark, tmp_path, catalog, capsys):
     compact, offers = write_lines(tmp_path / "compact.csv", example.COMPACT_LINES), OfferStore(spark, tmp_path / "o")
     offers.append(offers_frame(spark, example.STORED_OFFERS))
+    places = "--workspace", tmp_path / "work", "--offer-store", offers.path
     with pytest.raises(SystemExit, match="1"):
-        run("recommend", compact, catalog, 1, "--workspace", tmp_path / "work", "--offer-store", offers.path)
+        run("recommend", compact, catalog, 1, *places, "--max-malformed", 0.5)
     assert "9 of the 9 lines" in capsys.readouterr().err
     assert rows(OfferStore(spark, offers.path).offers()) == example.STORED_OFFERS
 

@@ -1,8 +1,12 @@
 """Loading text files. The broken lines and the damaged file are made up for these tests."""
 
 import gzip
+import os
+from contextlib import nullcontext
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from offerlab.jobs.ingest import (
@@ -16,7 +20,7 @@ from offerlab.jobs.ingest import (
 )
 from offerlab.runtime import setting
 from offerlab.sources import feeds
-from offerlab.sources.feeds import QUARANTINE, Feed, MalformedLineError
+from offerlab.sources.feeds import QUARANTINE, ChangedFileError, Feed, MalformedLineError
 from offerlab.sources.layouts import CATALOG, COMPACT, RATING, WIDE
 from offerlab.sources.store import Store
 from tests import example
@@ -110,16 +114,40 @@ def test_a_rerun_loads_only_the_new_files(store, inbox, monkeypatch, max_listed)
         assert rows(store.read(LOADED_FILES), "n_lines", "n_bad") == [(2, 1), (3, 1)]
 
 
-def test_a_loaded_file_is_not_opened_again(store, inbox):
+def test_a_loaded_file_of_the_same_size_and_time_is_not_opened_again(store, inbox):
     inbox.mkdir()
-    (inbox / "a.gz").write_bytes(gzip.compress(b"1,10,1"))
+    packed = inbox / "a.gz"
+    packed.write_bytes(gzip.compress(b"1,10,1"))
     load_feed(store, Feed(str(inbox), RATING))
-    (inbox / "a.gz").write_bytes(b"no longer readable")
+    before = packed.stat()
+    packed.write_bytes(bytes(before.st_size))
+    os.utime(packed, ns=(before.st_atime_ns, before.st_mtime_ns))
     write_lines(inbox / "b", ["2,20,2"])
     load_feed(store, Feed(str(inbox), RATING))
     assert loaded_ratings(store) == [(1, 10, 1.0), (2, 20, 2.0)]
 
 
+@pytest.mark.parametrize("load", [load_feed, load_whole_files])
+def test_a_grown_or_replaced_file_is_named_and_a_touched_one_is_skipped(store, inbox, load):
+    for second, lines in enumerate([["1,10,1"], ["1,10,1", "2,20,2", "oops"], ["1,10,2"], ["1,10,1"]], 1):
+        os.utime(write_lines(inbox / "a.csv", lines), (second, second))
+        with nullcontext() if lines == ["1,10,1"] else pytest.raises(ChangedFileError, match=r"/a\.csv has changed"):
+            load(store, Feed(str(inbox), RATING))
+    assert loaded_ratings(store) == [(1, 10, 1.0)]
+
+
+def test_archives_are_told_apart_by_their_paths_and_checked_by_their_lines(store, tmp_path):
+    def archive(name, line, **columns):
+        pq.write_table(pa.table({"line_no": [1], "raw_line": [line], **columns}), tmp_path / f"{name}.parquet")
+        return Feed(f"{tmp_path}/{name}.parquet", RATING)
+
+    for feed in (first := archive("a", "1,10,1"), archive("b", "2,20,2"), archive("c", "3,30,3", file_id=[7]), first):
+        load_feed(store, feed)
+    assert loaded_ratings(store) == [(1, 10, 1.0), (2, 20, 2.0), (3, 30, 3.0)]
+    with pytest.raises(ChangedFileError, match="file 7 has changed"):
+        load_feed(store, archive("d", "4,40,4", file_id=[7]))
+
+
 def test_a_refused_file_is_loaded_once_it_is_repaired(store, inbox):
     write_lines(inbox / "good", ["1,10,1"])
     write_lines(inbox / "bad", ["2,20,2", "3,30,NaN"])
@@ -151,9 +179,13 @@ def test_repaired_lines_move_from_the_quarantine_to_the_table_once(store, inbox)
         "1,Alder,A,,5,TEA LTD,2021-02-30,10,TEA",
         "1,Alder,A,,$5,TEA LTD,2021-03-04,10,TEA",
     ]
-    load_feed(store, Feed(write_lines(inbox / "a.csv", [*repairable, *doubtful]), COMPACT))
+    feed = Feed(write_lines(inbox / "a.csv", [*repairable, *doubtful]), COMPACT)
+    load_feed(store, feed)
     assert rows(recover_lines(store, [COMPACT]), "line_no", "repair") == list(enumerate(repairable.values(), 1))
     assert rows(recover_lines(store, [COMPACT])) == []
-    purchase = 1, "Alder", "A", "", -1250.0, "TEA LTD", date(2021, 3, 4), 10, "TEA"
-    assert rows(store.read(typed_table(COMPACT)), *COMPACT.columns) == [purchase] * len(repairable)
+    check_feeds(store, [feed])
+    recover_lines(store, [COMPACT])
+    assert rows(store.read(typed_table(COMPACT)), *COMPACT.columns) == [
+        (1, "Alder", "A", "", -1250.0, vendor, date(2021, 3, 4), 10, "TEA") for vendor in ["TEA LTD"] * 6 + ["TEA, LTD"]
+    ]
     assert [line for _, line in rows(store.read(QUARANTINE), "line_no", "raw_line")] == doubtful
