@@ -10,19 +10,22 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
+from itertools import pairwise
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from offerlab.runtime import cached, scratch_folder
+from offerlab.runtime import cached, materialize, scratch_folder
 from offerlab.sources.offer_store import OFFER_COLUMNS
 
 JDBC_SETTINGS = "spark.offerlab.jdbc."
 
 _COLUMNS = ("UserID", "MCC", "Rating")
 _COPY_ATTEMPTS = 3
+_DEFAULT_CONNECTIONS = 8
 
 _log = logging.getLogger(__name__)
 
@@ -39,7 +42,7 @@ class OfferDatabase:
         url: str,
         table: str = "recommendations",
         properties: Mapping[str, str] | None = None,
-        connections: int = 7,
+        connections: int = _DEFAULT_CONNECTIONS,
     ):
         if not re.fullmatch(r"\w+(\.\w+)*", table):
             raise ValueError(f"{table!r} is not a plain table name")
@@ -54,13 +57,22 @@ class OfferDatabase:
         self._copy(offers.select(*OFFER_COLUMNS).toDF(*_COLUMNS), self._table)
         self._index(self._table)
 
-    def offers(self) -> DataFrame:
-        """The table's rows at the time of each action on the result."""
-        user, n = self._quoted(self._own_columns())[0], self._connections
-        shares = [f"ABS(MOD({user}, {n})) = {share}" for share in range(n)]
-        shares[0] += f" OR {user} IS NULL"
-        rows = self._spark.read.jdbc(self.url, self._table, predicates=shares, properties=self._properties)
-        return rows.selectExpr("bigint(UserID) AS user_id", "string(MCC) AS mcc", "double(Rating) AS rating")
+    def offers(self, spread_like: DataFrame | None = None) -> DataFrame:
+        """The table's rows at the time of each action on the result.
+
+        Each task reads one range of the index. The ranges hold equally many of the users ``spread_like`` or,
+        without those, are equally wide.
+        """
+        user = self._quoted(self._own_columns())[0]
+        bounds = [] if spread_like is None else self._quantiles(spread_like)
+        return self._read([*_ranges(user, bounds or self._even_bounds(user)), f"{user} IS NULL"])
+
+    def offers_of(self, users: DataFrame) -> DataFrame:
+        """The rows that ``users`` have now, which the database looks up from a staged list."""
+        own, staged = self._quoted(self._own_columns())[0], self._quoted(_COLUMNS)[0]
+        with self._staged_users(users) as table:
+            shares = _ranges(staged, self._quantiles(users))
+            return materialize(self._read([f"{own} IN (SELECT {staged} FROM {table} WHERE {one})" for one in shares]))
 
     def append(self, offers: DataFrame) -> None:
         """Add ``offers`` in one transaction."""
@@ -93,8 +105,7 @@ class OfferDatabase:
     def _deletion(self, users: DataFrame) -> Iterator[str]:
         """Stage ``users``, and give the statement that deletes their offers."""
         own, staged = self._quoted(self._own_columns())[0], self._quoted(_COLUMNS)[0]
-        with self._staged(users.select("user_id").toDF(_COLUMNS[0])) as table:
-            self._index(table)
+        with self._staged_users(users) as table:
             yield f"DELETE FROM {self._table} WHERE {own} IN (SELECT {staged} FROM {table})"
 
     @contextmanager
@@ -115,6 +126,19 @@ class OfferDatabase:
         finally:
             connection.close()
 
+    def _read(self, predicates: list[str]) -> DataFrame:
+        rows = self._spark.read.jdbc(self.url, self._table, predicates=predicates, properties=self._properties)
+        typed = rows.selectExpr("bigint(UserID) AS user_id", "string(MCC) AS mcc", "double(Rating) AS rating")
+        return typed.coalesce(self._connections)
+
+    def _quantiles(self, users: DataFrame) -> list[int]:
+        shares = [share / self._connections for share in range(self._connections)]
+        return (users.agg(F.percentile_approx("user_id", shares)).first()[0] or [])[1:]
+
+    def _even_bounds(self, user: str) -> list[int]:
+        low, high = (self._number(f"SELECT {end}({user}) FROM {self._table}") for end in ("MIN", "MAX"))
+        return [low + (high - low) * share // self._connections for share in range(1, self._connections)]
+
     def _own_columns(self) -> tuple[str, ...]:
         """The three column names in the letter case that the database gave them."""
         names = self._spark.read.jdbc(self.url, self._table, properties=self._properties).columns
@@ -129,9 +153,9 @@ class OfferDatabase:
     def _index(self, table: str) -> None:
         self.execute(f"CREATE INDEX {table.rpartition('.')[2]}_user ON {table} ({self._quoted(_COLUMNS)[0]})")
 
-    def _count(self, table: str) -> int:
+    def _number(self, query: str) -> int:
         with self._connection() as connection:
-            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result = connection.createStatement().executeQuery(query)
             result.next()
             return result.getLong(1)
 
@@ -146,7 +170,7 @@ class OfferDatabase:
                 spread.limit(0).write.jdbc(self.url, table, "errorifexists", self._properties)
                 try:
                     spread.write.jdbc(self.url, table, "append", self._properties)
-                    if self._count(table) == spread.count():
+                    if self._number(f"SELECT COUNT(*) FROM {table}") == spread.count():
                         return
                 except BaseException:
                     self._drop(table)
@@ -163,6 +187,12 @@ class OfferDatabase:
         finally:
             self._drop(table)
 
+    @contextmanager
+    def _staged_users(self, users: DataFrame) -> Iterator[str]:
+        with self._staged(users.select("user_id").toDF(_COLUMNS[0])) as table:
+            self._index(table)
+            yield table
+
     def _drop(self, table: str) -> None:
         """Drop a table that this run created. Failing to must not hide how the run itself ended."""
         try:
@@ -171,6 +201,16 @@ class OfferDatabase:
             _log.warning("Could not drop %s", table, exc_info=True)
 
 
+def _ranges(column: str, bounds: list[int]) -> list[str]:
+    """Conditions that an index can serve and that cover every 64-bit id once. A new one starts at each bound."""
+    starts = sorted({-(2**63), *bounds, 2**63})
+    return [f"{column} BETWEEN {start} AND {end - 1}" for start, end in pairwise(starts)]
+
+
+def _connections(spark: SparkSession) -> int:
+    return int(spark.conf.get(f"{JDBC_SETTINGS}connections", str(_DEFAULT_CONNECTIONS)))
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[OfferDatabase]:
     """A new Derby database inside a local session's JVM. It needs no server, and no other process sees it."""
@@ -179,7 +219,7 @@ def embedded_database(spark: SparkSession) -> Iterator[OfferDatabase]:
         raise RuntimeError(f"Executors cannot reach an embedded database; set {JDBC_SETTINGS}url")
     java, url = spark._jvm.java, f"jdbc:derby:{folder.path}"
     java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder.path}.log")
-    database = OfferDatabase(spark, f"{url};create=true")
+    database = OfferDatabase(spark, f"{url};create=true", connections=_connections(spark))
     # Derby locks the whole table for a large insert, and the other tasks have to wait their turn.
     database.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')")
     try:
@@ -193,7 +233,7 @@ def embedded_database(spark: SparkSession) -> Iterator[OfferDatabase]:
 def configured_database(spark: SparkSession) -> OfferDatabase | None:
     """The database that the session's ``spark.offerlab.jdbc.*`` settings name, if they name one.
 
-    They are ``url``, optionally ``table``, and any JDBC options such as ``user`` and ``password``.
+    They are ``url``, optionally ``table`` and ``connections``, and any JDBC options such as ``user`` and ``password``.
     """
     settings = {
         key.removeprefix(JDBC_SETTINGS): value
@@ -202,4 +242,5 @@ def configured_database(spark: SparkSession) -> OfferDatabase | None:
     }
     if "url" not in settings:
         return None
-    return OfferDatabase(spark, settings.pop("url"), settings.pop("table", "recommendations"), settings)
+    options = {key: value for key, value in settings.items() if key not in ("url", "table", "connections")}
+    return OfferDatabase(spark, settings["url"], settings.get("table", "recommendations"), options, _connections(spark))

@@ -1,12 +1,16 @@
 """The offer store and the database behave alike. The database is embedded, so no server is started."""
 
+import re
+
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 
-from offerlab.sources.database import OfferDatabase, embedded_database
+from offerlab.runtime import setting
+from offerlab.sources.database import JDBC_SETTINGS, OfferDatabase, configured_database, embedded_database
 from offerlab.sources.offer_store import OfferStore
-from tests.helpers import assert_rows, failing, offers_frame, users_frame
+from tests.helpers import assert_rows, failing, offers_frame, rows, users_frame
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 KEPT = [(LOWEST, "Café 'Ω' ", -0.5), (2, None, 0.2), (2, None, 0.2), (2**32 + 1, "x" * 5000, 5e-4)]
@@ -56,6 +60,28 @@ def test_old_offers_stay_if_the_new_ones_cannot_be_computed(spark, target):
     assert_rows(target.offers(), KEPT + REQUESTED)
 
 
+def test_extreme_ids_are_read_however_the_ranges_fall(spark, target):
+    for users in ([], [LOWEST], [HIGHEST], [LOWEST, 2, 2, None, 77, HIGHEST]):
+        assert_rows(target.offers(spread_like=users_frame(spark, *users)), KEPT + REQUESTED)
+        assert_rows(target.offers_of(users_frame(spark, *users)), [row for row in KEPT + REQUESTED if row[0] in users])
+
+
+def test_the_configured_connections_read_equally_full_ranges_of_the_index(spark, database, monkeypatch):
+    ids, read, asked = [*range(288), *range(2**62, 2**62 + 12)], DataFrameReader.jdbc, []
+
+    def noting_predicates(reader, *place, **options):
+        asked.extend(options.get("predicates", []))
+        return read(reader, *place, **options)
+
+    database.create(offers_frame(spark, [(user, "TEA", 0.5) for user in (*ids, None)]))
+    monkeypatch.setattr(DataFrameReader, "jdbc", noting_predicates)
+    with setting(spark, f"{JDBC_SETTINGS}url", database.url), setting(spark, f"{JDBC_SETTINGS}connections", 3):
+        offers = configured_database(spark).offers(spread_like=users_frame(spark, *ids))
+    sizes = [size for _, size in rows(offers.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 301 and sizes == pytest.approx([100] * 3, abs=2)
+    assert asked and all(re.fullmatch(r'"UserID" (BETWEEN -?\d+ AND \d+|IS NULL)', one) for one in asked)
+
+
 def test_a_refused_insert_rolls_the_delete_back(spark, database):
     database.execute(
         "CREATE TABLE recommendations (UserID INT, MCC VARCHAR(80) NOT NULL, Rating DOUBLE, Remark INT)",
