@@ -4,6 +4,7 @@
 ``requests`` holds the ``user_id`` of those to serve.
 """
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,14 +12,13 @@ from pyspark.sql import functions as F
 
 from offerlab.defaults import OFFERS_PER_USER
 from offerlab.jobs.ingest import PAIR_COLUMNS, all_files
-from offerlab.jobs.ratings import rate_feed
 from offerlab.jobs.train import publish_model
 from offerlab.operators.candidates import candidate_items, requested_users
 from offerlab.operators.offers import description_lists, with_descriptions
 from offerlab.operators.ratings import purchase_ratings
 from offerlab.operators.recommender import Recommender
 from offerlab.operators.selection import RankSearch, fit_best_rank
-from offerlab.runtime import materialize
+from offerlab.runtime import cached, materialize
 from offerlab.sources.exports import read_recommendations, write_preferences, write_recommendations
 from offerlab.sources.feeds import Feed
 from offerlab.sources.offer_store import OfferTarget
@@ -57,13 +57,16 @@ def recommend_to_store(
     ``descriptions`` and the chosen ``model_rank``.
     """
     columns = (*PAIR_COLUMNS, "description")
-    with all_files(workspace, [transactions, catalog], columns) as (commit, rows):
-        commit.overwrite(DESCRIPTIONS, description_lists(rows.where(F.col("feed") == catalog.layout.name)))
-        ratings = materialize(purchase_ratings(rows.where(F.col("feed") == transactions.layout.name)))
-    write_preferences(ratings, f"{workspace.path}/preferences")
     users = requested_users(requests)
-    top = _train_and_rank(workspace, ratings, users, options)
-    top = materialize(with_descriptions(top, workspace.read(DESCRIPTIONS)))
+    # The ratings outlast the parsed lines. Unlike a checkpoint, their cache keeps them together by user for training.
+    with ExitStack() as caches:
+        with all_files(workspace, [transactions, catalog], columns) as (commit, rows):
+            commit.overwrite(DESCRIPTIONS, description_lists(rows.where(F.col("feed") == catalog.layout.name)))
+            bought = rows.where(F.col("feed") == transactions.layout.name)
+            ratings = caches.enter_context(cached(purchase_ratings(bought)))
+        write_preferences(ratings, f"{workspace.path}/preferences")
+        top = _train_and_rank(workspace, ratings, users, options)
+        top = materialize(with_descriptions(top, workspace.read(DESCRIPTIONS)))
     target.replace(users, top.selectExpr("user_id", "explode(descriptions) AS mcc", "score AS rating"))
     return top.select("user_id", "position", "item_id", "score", "descriptions", "model_rank")
 
@@ -72,6 +75,8 @@ def recommend_to_text(
     workspace: Store, transactions: Feed, requests: DataFrame, path: str, options: Options = Options()
 ) -> DataFrame:
     """Write the requested users' top items over the text export at ``path``, and return it as read back."""
-    ratings = rate_feed(workspace, transactions)
-    write_recommendations(_train_and_rank(workspace, ratings, requested_users(requests), options), path)
+    with ExitStack() as caches:
+        with all_files(workspace, [transactions], PAIR_COLUMNS) as (_, rows):
+            ratings = caches.enter_context(cached(purchase_ratings(rows)))
+        write_recommendations(_train_and_rank(workspace, ratings, requested_users(requests), options), path)
     return read_recommendations(workspace.spark, path)

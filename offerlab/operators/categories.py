@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlab.runtime import materialize
+from offerlab.runtime import broadcast_if_small, materialize
 
 
 def infer_items(transactions: DataFrame, min_rows: int = 3, min_share: float = 0.9) -> DataFrame:
@@ -21,7 +21,7 @@ def infer_items(transactions: DataFrame, min_rows: int = 3, min_share: float = 0
         votes = labelled.where(F.col(clue) != "").groupBy(clue, "item_id").agg(F.sum("count").alias("n"))
         is_clear = (F.sum("n") >= min_rows) & (F.max("n") / F.sum("n") >= min_share)
         leaders = votes.groupBy(clue).agg(F.max_by("item_id", "n").alias(f"by_{clue}"), is_clear.alias("is_clear"))
-        return leaders.where("is_clear").drop("is_clear")
+        return broadcast_if_small(materialize(leaders.where("is_clear").drop("is_clear")))
 
     by_vendor, by_category = F.col("by_vendor"), F.col("by_category")
     evidence = (

@@ -26,7 +26,7 @@ class RatingMatrix:
         held_out = F.col("subset") == "validation" if "subset" in ratings.columns else F.lit(False)
         self._ratings = ratings.where("rating > 0").select("user_id", "item_id", "rating", held_out.alias("held_out"))
         self.max_items = min(max_items, max_broadcast_items(spark), MAX_BLOCK_RATINGS)
-        blocks = materialize(pack_blocks(self._ratings))
+        blocks = materialize(pack_blocks(self._ratings), keep=True)
         few = collect_within(item_counts(blocks), self.max_items)
         self.is_packed = few is not None
         if self.is_packed:
@@ -40,7 +40,7 @@ class RatingMatrix:
     @cached_property
     def rows(self) -> DataFrame:
         """The ratings as (user_id, item_id, rating, held_out)."""
-        return materialize(self._ratings)
+        return materialize(self._ratings, keep=True)
 
     def count_users(self) -> int:
         """How many users have a rating."""
@@ -57,5 +57,5 @@ def _spread(blocks: DataFrame, n_ratings: int) -> DataFrame:
     """Divide the blocks by the work of a pass. The shuffle that made them was sized only by its bytes."""
     n_tasks = task_count(blocks.sparkSession, n_ratings, MIN_RATINGS_PER_TASK, MAX_RATINGS_PER_TASK)
     if n_tasks >= 2 * blocks.rdd.getNumPartitions():
-        return materialize(blocks.repartition(n_tasks))
+        return materialize(blocks.repartition(n_tasks), keep=True)
     return blocks.coalesce(n_tasks)

@@ -21,6 +21,7 @@ from offerlab.runtime import collect_within, materialize, max_broadcast_items, t
 # Scores held at once, few enough to stay in the processor's cache.
 _CELLS_PER_SLICE = 1 << 16
 _USERS_PER_GROUP = (1_000, 50_000)
+_PAIRS_PER_TASK = (50_000, 5_000_000)
 _MERGE_SALTS = 256
 
 # Slices of user rows, each with its scores for one block of items.
@@ -114,8 +115,8 @@ class ItemScorer:
 
     def rank_all(self, users: DataFrame) -> DataFrame:
         """Like ``top_items``, for all items."""
-        # Every user becomes hundreds of rows, so even a few users are worth spreading over all cores.
-        spread = users.repartition(self._spark.sparkContext.defaultParallelism, "user_id")
+        # Every user becomes a row per item, so it is the pairs that say how many tasks are needed.
+        spread = users.repartition(task_count(self._spark, users.count() * self._n_items, *_PAIRS_PER_TASK), "user_id")
         ranked = explode_shortlists(self._block_shortlists(spread, self._n_items), "item_id")
         if self._n_blocks == 1:
             return ranked

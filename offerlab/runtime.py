@@ -48,10 +48,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
+def materialize(frame: DataFrame, keep: bool = False) -> DataFrame:
+    """Compute ``frame`` once into the shared folder, where it outlives any executor.
+
+    With ``keep``, executors hold on to what they first read from there, until the result is out of use.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    saved = frame.checkpoint()
+    if keep:
+        # Spark frees a cache at this level by itself, whereas that of a DataFrame would stay for good.
+        level = frame.sparkSession._jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK()
+        saved._jdf.logicalPlan().rdd().persist(level)
+    return saved
 
 
 @contextmanager
@@ -95,12 +103,14 @@ def collect_within(frame: DataFrame, max_rows: int) -> pa.Table | None:
 
 
 def broadcast_if_small(lookup: DataFrame, numbers_per_row: int | None = None) -> DataFrame:
-    """Mark a materialized or cached table of numbers for broadcast, if it holds at most 32 MB of them.
+    """Mark a materialized or cached table for broadcast, if it holds at most 32 MB of numbers and text.
 
     Spark takes whatever is derived from a large table to be large. It would shuffle the other side of the
     join, hot keys and all, before learning better. A table that really is large is left to that shuffle.
     """
-    n_numbers = lookup.count() * (numbers_per_row or len(lookup.columns))
+    texts = [f"coalesce(sum(octet_length({name})), 0)" for name, kind in lookup.dtypes if kind == "string"]
+    n_rows, *text_bytes = lookup.selectExpr("count(*)", *texts).first()
+    n_numbers = n_rows * (numbers_per_row or len(lookup.columns)) + sum(text_bytes) // 8
     return F.broadcast(lookup) if n_numbers <= _MAX_BROADCAST_NUMBERS else lookup
 
 
