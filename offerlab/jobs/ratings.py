@@ -18,14 +18,11 @@ RATINGS = Table(
 )
 
 
-def rate_feed(store: Store, transactions: Feed) -> DataFrame:
-    """The ratings of all files of a feed. Its malformed lines go to the store's quarantine."""
-    with all_files(store, [transactions], PAIR_COLUMNS) as (_, rows):
-        return materialize(purchase_ratings(rows))
-
-
 def export_ratings(store: Store, transactions: Feed, path: str) -> DataFrame:
-    """Like ``rate_feed``, but write the ratings over the text export at ``path`` and read them from there."""
+    """Write the ratings of all files of a feed over the text export at ``path``, and read them from there.
+
+    The malformed lines go to the store's quarantine.
+    """
     with all_files(store, [transactions], PAIR_COLUMNS) as (_, rows):
         write_preferences(purchase_ratings(rows), path)
     return read_preferences(store.spark, path)
@@ -51,8 +48,8 @@ def upsert_ratings(commit: Commit, users: DataFrame, rerated: DataFrame) -> None
 
 
 def merge_counts(commit: Commit, counts: DataFrame) -> None:
-    """Add new ``purchase_counts``, which are read twice. Only the rows of their users are shuffled and written."""
-    users = materialize(counts.select("user_id").distinct())
+    """Add new ``purchase_counts``, which must be cached or materialized. Only their users' rows are touched."""
+    users = counts.select("user_id").distinct()
     upsert_ratings(commit, users, add_purchases(commit.store.read(RATINGS, broadcast_if_small(users)), counts))
 
 

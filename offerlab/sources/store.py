@@ -25,11 +25,12 @@ from functools import cached_property
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offerlab.runtime import local_frame
+from offerlab.sources.buckets import Buckets
 from offerlab.sources.folders import Folder
 
 _log = logging.getLogger(__name__)
@@ -69,6 +70,13 @@ class Manifest:
     deleted: dict[str, dict[str, list[str]]] = field(default_factory=dict)
     # Small facts that must change with the tables, such as the last batch applied.
     notes: dict[str, Any] = field(default_factory=dict)
+    # Table name -> the fields of its ``Buckets``, if it has any.
+    bucketed: dict[str, dict[str, Any]] = field(default_factory=dict)
+
+    def buckets(self, table: Table) -> Buckets | None:
+        """The buckets of a table, which its deleted keys share."""
+        fields = self.bucketed.get(table.name.removesuffix(".deleted"))
+        return Buckets(**fields) if fields and fields["key"] in table.struct.names else None
 
 
 def _manifest_name(version: int) -> str:
@@ -78,7 +86,8 @@ def _manifest_name(version: int) -> str:
 class Store:
     """The tables under one folder, as of its latest commit. An absent folder is an empty store.
 
-    A table that has gathered ``max_deletions`` deletions is rewritten by its next one, so reads stay cheap.
+    A table that has gathered ``max_deletions`` deletions is rewritten by its next one, so reads stay cheap. Of a
+    bucketed table, a commit rewrites only one bucket.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_deletions: int = 32):
@@ -117,17 +126,14 @@ class Store:
         """The table's rows in this version, whatever is committed later.
 
         Given ``matching``, only those that equal one of its rows in all of its columns. They are picked before
-        deletions are applied, so keys that are marked for broadcast spare the table any shuffle.
+        deletions are applied, so keys that are marked for broadcast spare the table any shuffle. Of a bucketed
+        table, only their folders and pages are read.
         """
         if not self.has(table):
             return local_frame(self.spark, [], table.schema)
-        rows = _narrowed(self._scan(table, self._manifest.written[table.name]), matching)
-        for key_list, commit_ids in self._manifest.deleted.get(table.name, {}).items():
-            keys = key_list.split(",")
-            gone = _narrowed(self._scan(_deletions(table, keys), commit_ids), matching)
-            same_key = [rows[key] == gone[key] for key in keys]
-            rows = rows.join(gone, [*same_key, rows["commit_id"] < gone["commit_id"]], "left_anti")
-        return rows.select(*table.struct.names)
+        buckets = self._manifest.buckets(table)
+        is_lookup = buckets and matching is not None and buckets.key in matching.columns
+        return self._rows(table, buckets.holding(matching) if is_lookup else F.lit(True), matching)
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
@@ -140,11 +146,24 @@ class Store:
             commit.wait()
         self._publish(draft)
 
-    def compact(self, table: Table) -> None:
-        """Write a table's rows anew in one commit, so that reading it takes few files and no deletions."""
-        together = [table.partition_by] if table.partition_by else []
+    def compact(self, table: Table, key: str | None = None) -> None:
+        """Write a table's rows anew in one commit, so that reading it takes few files and no deletions.
+
+        If it is bucketed, or is to be by ``key``, it gets as many buckets as its size now calls for.
+        """
+        rows, key = self.read(table), key or self._manifest.bucketed.get(table.name, {}).get("key")
+        if key and table.partition_by:
+            raise ValueError(f"{table.name} has a folder per {table.partition_by} and cannot be bucketed as well")
         with self.commit() as commit:
-            commit.overwrite(table, self.read(table).hint("rebalance", *together))
+            if key:
+                commit.overwrite(table, rows, Buckets.for_table(key, rows.count()))
+            else:
+                commit.overwrite(table, rows.hint("rebalance", *filter(None, [table.partition_by])))
+
+    def bucket(self, table: Table, key: str) -> None:
+        """Lay a table out for many small lookups and changes by ``key``, unless it already is."""
+        if table.name not in self._manifest.bucketed:
+            self.compact(table, key)
 
     def unused_folders(self, table: Table) -> list[str]:
         """The folders of a table that only older versions or failed commits refer to, and that may be expired."""
@@ -158,13 +177,24 @@ class Store:
 
         return [folder for folder in folders if is_unused(folder.rpartition("=")[2])]
 
-    def _scan(self, table: Table, commit_ids: list[str]) -> DataFrame:
-        """The rows that some commits wrote, deleted since or not, with their ``commit_id``."""
-        root = f"{self.path}/{table.name}"
-        reader = self.spark.read.schema(f"{table.schema}, commit_id string").option("basePath", root)
+    def _rows(self, table: Table, part: Column, matching: DataFrame | None = None) -> DataFrame:
+        rows = _narrowed(self._scan(table, self._manifest.written[table.name], part), matching)
+        for key_list, commit_ids in self._manifest.deleted.get(table.name, {}).items():
+            keys = key_list.split(",")
+            gone = _narrowed(self._scan(_deletions(table, keys), commit_ids, part), matching)
+            same_key = [rows[key] == gone[key] for key in keys]
+            rows = rows.join(gone, [*same_key, rows["commit_id"] < gone["commit_id"]], "left_anti")
+        return rows.select(*table.struct.names)
+
+    def _scan(self, table: Table, commit_ids: list[str], part: Column) -> DataFrame:
+        """The rows that some commits wrote, deleted since or not, with their ``commit_id``. ``part`` picks buckets."""
+        root, buckets = f"{self.path}/{table.name}", self._manifest.buckets(table)
+        folders = "commit_id string, bucket int" if buckets else "commit_id string"
+        reader = self.spark.read.schema(f"{table.schema}, {folders}").option("basePath", root)
         if table.partition_by:
             return reader.parquet(root).where(F.col("commit_id").isin(commit_ids))
-        return reader.parquet(*(f"{root}/commit_id={commit_id}" for commit_id in commit_ids))
+        rows = reader.parquet(*(f"{root}/commit_id={commit_id}" for commit_id in commit_ids))
+        return rows.where(buckets.in_force() & part) if buckets else rows
 
     def _load_latest(self) -> Manifest:
         name = self._folder.last_name("_versions/*.json")
@@ -209,9 +239,11 @@ class Commit:
         self._claim(table)
         self._add(table, rows)
 
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Let the table hold only ``rows``."""
+    def overwrite(self, table: Table, rows: DataFrame, buckets: Buckets | None = None) -> None:
+        """Let the table hold only ``rows``, from now on in these ``buckets`` if any are given."""
         self._claim(table)
+        if buckets:
+            self._draft.bucketed[table.name] = asdict(buckets)
         self._draft.written.pop(table.name, None)
         self._draft.deleted.pop(table.name, None)
         self._add(table, rows)
@@ -222,12 +254,11 @@ class Commit:
         A null key matches nothing.
         """
         deleted = self._draft.deleted.setdefault(table.name, {})
-        if sum(map(len, deleted.values())) >= self.store.max_deletions:
-            kept = self.store.read(table).join(keys, keys.columns, "left_anti")
-            self.overwrite(table, kept if rows is None else kept.unionByName(table.conform(rows)))
-            return
         self._claim(table)
-        if self.store.has(table):
+        if sum(map(len, deleted.values())) >= self.store.max_deletions:
+            kept = self._take_oldest_part(table).join(keys, keys.columns, "left_anti")
+            rows = kept if rows is None else kept.unionByName(table.conform(rows))
+        if self._draft.written.get(table.name):
             self._write(_deletions(table, keys.columns), keys)
             deleted.setdefault(",".join(keys.columns), []).append(self._id)
         if rows is not None:
@@ -238,6 +269,19 @@ class Commit:
         for write in self._writes:
             write.result()
 
+    def _take_oldest_part(self, table: Table) -> DataFrame:
+        """Void the bucket that was rewritten longest ago, or an unbucketed table, and return its rows."""
+        buckets = self._draft.buckets(table)
+        rewritten_in = buckets.rewritten_in if buckets else [""]
+        oldest = rewritten_in.index(min(rewritten_in))
+        rewritten_in[oldest] = self._id
+        first, deleted = min(rewritten_in), self._draft.deleted[table.name]
+        self._draft.written[table.name] = [own for own in self._draft.written[table.name] if own >= first]
+        for key_list in list(deleted):
+            if later := [own for own in deleted.pop(key_list) if own > first]:
+                deleted[key_list] = later
+        return self.store._rows(table, F.col("bucket") == oldest)
+
     def _claim(self, table: Table) -> None:
         if table.name in self._changed:
             raise ValueError(f"This commit has already changed {table.name}")
@@ -254,6 +298,7 @@ class Commit:
             writer = rows.withColumn("commit_id", F.lit(self._id)).write.mode("append")
             writer = writer.partitionBy(table.partition_by, "commit_id")
         else:
-            writer, target = rows.write, f"{target}/commit_id={self._id}"
+            buckets = self._draft.buckets(table)
+            writer, target = buckets.writer(rows) if buckets else rows.write, f"{target}/commit_id={self._id}"
         save = inheritable_thread_target(self.store.spark)(DataFrameWriter.parquet)
         self._writes.append(self._pool.submit(save, writer, target))

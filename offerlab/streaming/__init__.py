@@ -1,5 +1,5 @@
 """Structured Streaming jobs. Each takes a streaming DataFrame from any source and returns a writer to start.
 
 Purchases arrive up to months late and none may be dropped, so there are no watermarks. Spark's own state
-holds at most one row per user and item. What has to be remembered per purchase lies in a table instead.
+therefore only grows, and belongs in RocksDB. The tables that batches look up or change are bucketed by user.
 """

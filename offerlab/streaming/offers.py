@@ -23,6 +23,7 @@ def serve_requests(
     def serve(commit: Commit, users: DataFrame) -> None:
         replace_offers(commit, users, recommender.offers(users, catalog))
 
+    store.bucket(OFFERS, "user_id")
     latest = requests.where("user_id IS NOT NULL").groupBy("user_id").agg(F.max("requested_at").alias("requested_at"))
     return into_store(latest, store, "requests", serve)
 
@@ -34,5 +35,6 @@ def retire_bought(transactions: DataFrame, store: OfferStore, catalog: DataFrame
         bought = describe(pairs, catalog.distinct())
         commit.replace(OFFERS, bought.selectExpr("user_id", "description AS mcc"))
 
+    store.bucket(OFFERS, "user_id")
     paid = transactions.where("amount > 0").select("user_id", "item_id")
     return into_store(paid, store, "retirements", retire, bought_pairs)

@@ -25,7 +25,7 @@ from offerlab.operators.candidates import candidate_items
 from offerlab.operators.equations import (
     Objective,
     add_equations,
-    best_user_vectors,
+    gram_matrices,
     gram_matrix,
     normal_equations,
     solve_equations,
@@ -33,9 +33,9 @@ from offerlab.operators.equations import (
 from offerlab.operators.model import FactorModel
 from offerlab.operators.ratings import add_purchases, purchase_counts, purchases
 from offerlab.operators.recommender import Recommender
-from offerlab.runtime import broadcast_if_small, cached, map_concurrently, materialize
+from offerlab.runtime import broadcast_if_small, cached, materialize
 from offerlab.sources.models import ITEM_VECTORS, USER_VECTORS, load_model, save_model
-from offerlab.sources.offer_store import OfferStore, replace_offers
+from offerlab.sources.offer_store import OFFERS, OfferStore, replace_offers
 from offerlab.sources.store import Commit, Table
 from offerlab.streaming.batches import into_store
 
@@ -54,6 +54,8 @@ def learn_online(
             commit.overwrite(ANCHORS, start.items)
             gram = gram_matrix(start.users, start.rank).tolist()
             commit.notes.update(user_gram=gram, dormant_gram=gram)
+    for table in (RATINGS, USER_VECTORS, OFFERS):
+        store.bucket(table, "user_id")
     pairs = purchases(transactions).select(*PAIR_COLUMNS)
     return into_store(pairs, store, "online_model", partial(_learn, catalog=catalog), purchase_counts)
 
@@ -62,7 +64,7 @@ def _learn(commit: Commit, counts: DataFrame, catalog: DataFrame) -> None:
     store, model = commit.store, load_model(commit.store)
     pool = store.read(POOL).unionByName(candidate_items(counts)).distinct()
     commit.overwrite(POOL, pool)
-    active = materialize(counts.select("user_id").distinct())
+    active = counts.select("user_id").distinct()
     wanted = broadcast_if_small(active)
     # The cache keeps the ratings together by user, so none of the steps below shuffles them again.
     with cached(add_purchases(store.read(RATINGS, wanted), counts)) as ratings:
@@ -79,20 +81,21 @@ def _update_users(commit: Commit, model: FactorModel, ratings: DataFrame, earlie
 
     Whoever has bought only items without a vector keeps the vector that they had, if any.
     """
+    objective = Objective(model.rank)
+    equations = normal_equations(ratings.join(model.items, "item_id"), "user_id", objective)
+    solved = solve_equations(equations, "user_id", gram_matrix(model.items, model.rank), objective.penalty)
     users = materialize(
         ratings.groupBy("user_id")
         .agg(F.expr("count(earlier_rating) = 0 AS was_dormant"))
         .join(earlier.withColumnRenamed("features", "earlier_features"), "user_id", "left")
-        .join(best_user_vectors(ratings, model.items, Objective(model.rank)), "user_id", "left")
+        .join(solved, "user_id", "left")
         .withColumn("features", F.coalesce("features", "earlier_features"))
         .where("features IS NOT NULL")
     )
     commit.replace(USER_VECTORS, users.select("user_id"), users)
 
-    replaced = users.selectExpr("earlier_features AS features", "was_dormant")
-    added, removed, woken = map_concurrently(
-        users.sparkSession, partial(gram_matrix, rank=model.rank), [users, replaced, replaced.where("was_dormant")]
-    )
+    vectors = users.selectExpr("features", "earlier_features", "IF(was_dormant, earlier_features, NULL) AS woken")
+    added, removed, woken = gram_matrices(vectors, model.rank)
     commit.notes["user_gram"] = (commit.notes["user_gram"] + added - removed).tolist()
     commit.notes["dormant_gram"] = (commit.notes["dormant_gram"] - woken).tolist()
     return users

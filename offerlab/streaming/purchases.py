@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offerlab.jobs.ingest import PAIR_COLUMNS
-from offerlab.jobs.ratings import merge_counts
+from offerlab.jobs.ratings import RATINGS, merge_counts
 from offerlab.operators.ratings import purchase_counts, purchases
-from offerlab.runtime import broadcast_if_small
+from offerlab.runtime import broadcast_if_small, cached
+from offerlab.sources.buckets import Buckets
 from offerlab.sources.store import Commit, Store, Table
 from offerlab.streaming.batches import into_store
 
@@ -21,6 +22,7 @@ KNOWN_PAIRS = Table("known_pairs", "user_id bigint, item_id bigint")
 
 def maintain_ratings(transactions: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the store's ratings current. Each batch upserts all ratings of its users."""
+    store.bucket(RATINGS, "user_id")
     return into_store(purchases(transactions).select(*PAIR_COLUMNS), store, "ratings", merge_counts, purchase_counts)
 
 
@@ -31,8 +33,11 @@ def spot_first_purchases(rows: DataFrame, store: Store, history: DataFrame) -> D
     of the one listed. The history is reduced to its distinct pairs once, when the store is new.
     """
     if not store.has(KNOWN_PAIRS):
-        with store.commit() as commit:
-            commit.overwrite(KNOWN_PAIRS, history.where("user_id IS NOT NULL").select(*PAIR_COLUMNS).distinct())
+        known = history.where("user_id IS NOT NULL").select(*PAIR_COLUMNS).distinct()
+        with cached(known), store.commit() as commit:
+            buckets = Buckets.for_table("user_id", known.count())
+            commit.overwrite(KNOWN_PAIRS, known, buckets)
+            commit.overwrite(FIRST_PURCHASES, store.read(FIRST_PURCHASES), buckets)
     earliest = F.min(F.struct("txn_date", "file_id", "line_no", "vendor")).alias("earliest")
     # The key is one struct because Spark 4.1 cannot cache a batch that is sorted by its source's own columns.
     pairs = rows.groupBy(F.struct(*PAIR_COLUMNS).alias("pair")).agg(earliest).select("pair.*", "earliest.*")

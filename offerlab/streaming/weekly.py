@@ -1,67 +1,53 @@
 """Counting a stream of transactions per item and week of purchase, telling apart resent and late rows.
 
-Rows that differ only in ``received_at`` are copies of one transaction, which is late if all of them are.
-Copies come up to months apart and no row may be dropped, so no watermark could bound what has to be
-remembered. The SHA-256 digests of the transactions seen so far therefore lie in a table with one folder
-per month of purchase, and a batch reads only the folders of its own months.
+Rows that differ only in ``received_at`` are copies of one transaction, which is late if all of them are. A row
+states up to two facts about its transaction: that it exists, and that it came on time. Spark's keyed state lets
+each fact through once, however far apart its copies come, so a batch looks up its own rows and reads no others.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offerlab.functions.digests import transaction_digest
-from offerlab.runtime import cached
 from offerlab.sources.store import Commit, Store, Table
 from offerlab.streaming.batches import into_store
 
 WEEKLY_COUNTS = Table(
     "weekly_counts", "item_id bigint, week_start date, n_rows bigint, n_transactions bigint, n_late bigint"
 )
-# A transaction has a second row if it first came late and a copy that was on time turned up afterwards.
-SEEN_TRANSACTIONS = Table("seen_transactions", "digest binary, on_time boolean, month date", partition_by="month")
 
+_WEEK = ("item_id", "week_start")
 _COUNTS = ("n_rows", "n_transactions", "n_late")
 
 
 def count_weekly(transactions: DataFrame, store: Store, late_after_days: int = 7) -> DataStreamWriter:
     """Keep ``WEEKLY_COUNTS`` current, correcting old weeks when late rows come."""
-    copies = transactions.where("item_id IS NOT NULL AND txn_date IS NOT NULL").select(
-        "item_id",
-        F.trunc("txn_date", "week").alias("week_start"),
-        F.trunc("txn_date", "month").alias("month"),
-        transaction_digest().alias("digest"),
-        (F.datediff(F.col("received_at").cast("date"), "txn_date") <= late_after_days).alias("on_time"),
-    )
-    return into_store(copies, store, "weekly_counts", _add_to_weeks, _count_copies)
+    dated = transactions.where("item_id IS NOT NULL AND txn_date IS NOT NULL")
+    copies = dated.withColumn("week_start", F.trunc("txn_date", "week"))
+    on_time = F.datediff(F.col("received_at").cast("date"), "txn_date") <= late_after_days
+    # That a transaction exists counts it as late, and that it came on time takes this back.
+    effects = F.explode(F.when(on_time, F.lit([1, -1])).otherwise(F.lit([1])))
+    facts = copies.select(*_WEEK, transaction_digest().alias("digest"), "received_at", "txn_date")
+    facts = facts.select(*_WEEK, "digest", effects.alias("n_late"))
+    new_facts = facts.mapInArrow(_without_repeats, facts.schema).dropDuplicates(["digest", "n_late"])
+    changes = new_facts.selectExpr(*_WEEK, "0 AS n_rows", "int(n_late > 0) AS n_transactions", "n_late")
+    rows = copies.selectExpr(*_WEEK, "1 AS n_rows", "0 AS n_transactions", "0 AS n_late")
+    return into_store(changes.union(rows), store, "weekly_counts", _add_to_weeks, _sum_by_week)
 
 
-def _count_copies(copies: DataFrame) -> DataFrame:
-    transactions = copies.groupBy("digest", "item_id", "week_start", "month")
-    return transactions.agg(F.count("*").alias("n_rows"), F.max("on_time").alias("on_time"))
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream drops duplicates only after its shuffle, where all copies of a much resent row would meet."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
 
-def _seen_before(store: Store, batch: DataFrame) -> DataFrame:
-    """The ``digest`` of each of a batch's transactions that an earlier batch had, and whether it ``was_on_time``."""
-    months = [row.month for row in batch.select("month").distinct().collect()]
-    seen = store.read(SEEN_TRANSACTIONS).where(F.col("month").isin(months))
-    return seen.join(batch, "digest", "left_semi").groupBy("digest").agg(F.max("on_time").alias("was_on_time"))
+def _sum_by_week(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_WEEK).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
-def _add_to_weeks(commit: Commit, batch: DataFrame) -> None:
-    with cached(_seen_before(commit.store, batch)) as seen:
-        # An excused transaction was counted as late, and no longer is.
-        transactions = batch.join(seen, "digest", "left").selectExpr(
-            "*", "was_on_time IS NULL AS is_new", "on_time AND was_on_time <=> false AS is_excused"
-        )
-        changes = transactions.selectExpr(
-            "item_id",
-            "week_start",
-            "n_rows",
-            "bigint(is_new) AS n_transactions",
-            "bigint(is_new AND NOT on_time) - bigint(is_excused) AS n_late",
-        )
-        weeks = changes.unionByName(commit.store.read(WEEKLY_COUNTS)).groupBy("item_id", "week_start")
-        commit.overwrite(WEEKLY_COUNTS, weeks.agg(*(F.sum(name).alias(name) for name in _COUNTS)))
-        commit.append(SEEN_TRANSACTIONS, transactions.where("is_new OR is_excused").hint("rebalance", "month"))
-        commit.wait()
+def _add_to_weeks(commit: Commit, changes: DataFrame) -> None:
+    commit.overwrite(WEEKLY_COUNTS, _sum_by_week(changes.unionByName(commit.store.read(WEEKLY_COUNTS))))

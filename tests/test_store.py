@@ -4,9 +4,11 @@ import random
 import shutil
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from offerlab.runtime import local_frame
+from offerlab.sources import buckets
 from offerlab.sources.store import ConcurrentCommitError, Store, Table
 from tests.helpers import assert_rows, failing, rows
 
@@ -80,7 +82,11 @@ def test_a_replacement_leaves_the_other_rows_files_in_use(store, frame):
     assert rows(store.read(NOTES)) == [(1, "new"), (2, "b")]
 
 
-def test_any_run_of_changes_equals_the_same_on_a_list(store, frame):
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_any_run_of_changes_equals_the_same_on_a_list(store, frame, monkeypatch, bucketed):
+    monkeypatch.setattr(buckets, "MIN_BUCKETS", 2)
+    if bucketed:
+        store.bucket(NOTES, "key")
     pick, expected = random.Random(3), [(1, "a"), (2, "b")]
     for _ in range(10):
         keys, added = ([(pick.choice([1, 2, 3, None]), pick.choice("ab")) for _ in range(n)] for n in (2, 4))
@@ -90,8 +96,27 @@ def test_any_run_of_changes_equals_the_same_on_a_list(store, frame):
         gone = {key[:width] for key in keys if key[0] is not None}
         expected = [row for row in expected if row[:width] not in gone] + added
         assert_rows(store.read(NOTES), expected)
-    folders = {path.rpartition("/")[0] for path in store.read(NOTES).inputFiles()}
-    assert len(folders) <= 2 * store.max_deletions + 1
+    assert_rows(store.read(NOTES, frame((2, None)).select("key")), [row for row in expected if row[0] == 2])
+    folders = {path.rpartition("/")[0].partition("/bucket=")[0] for path in store.read(NOTES).inputFiles()}
+    assert len(folders) <= 2 * (store.max_deletions + bucketed) + 1
+
+
+def test_no_commit_rewrites_more_than_one_bucket(spark, store, frame):
+    with store.commit() as commit:
+        commit.overwrite(NOTES, frame(*((key, "old") for key in range(800))))
+    store.bucket(NOTES, "key")
+    first_files = set(store.read(NOTES).inputFiles())
+    for key in range(11):
+        before = set(store.read(NOTES).inputFiles())
+        with store.commit() as commit:
+            commit.replace(NOTES, frame((key, None)).select("key"), frame((key, "new")))
+        written = set(store.read(NOTES).inputFiles()) - before
+        assert sum(pq.read_metadata(urlparse(file).path).num_rows for file in written) < 150
+    assert rows(store.read(NOTES)) == [(key, "new" if key < 11 else "old") for key in range(800)]
+    assert not first_files & set(store.read(NOTES).inputFiles())
+    for keys in ([], range(0, 900, 9), range(5, 900)):
+        wanted = frame(*((key, None) for key in keys)).select("key")
+        assert rows(store.read(NOTES, wanted), "key") == [(key,) for key in keys if key < 800]
 
 
 def test_a_commit_changes_each_table_once(store, frame):

@@ -5,16 +5,18 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from offerlab.jobs.ratings import read_ratings
+from offerlab.jobs.ratings import RATINGS, read_ratings, start_ratings
+from offerlab.operators.model import FactorModel
 from offerlab.operators.recommender import Recommender
-from offerlab.runtime import local_frame
+from offerlab.runtime import local_frame, setting
 from offerlab.sources.offer_store import OFFERS, OfferStore
 from offerlab.sources.store import Store
 from offerlab.sources.warehouse import REQUEST_SCHEMA, TRANSACTION_SCHEMA
 from offerlab.streaming.offers import serve_requests
+from offerlab.streaming.online import learn_online
 from offerlab.streaming.purchases import FIRST_PURCHASES, maintain_ratings, spot_first_purchases
 from offerlab.streaming.weekly import WEEKLY_COUNTS, count_weekly
-from tests.helpers import Inbox, model_of, rows
+from tests.helpers import Inbox, model_of, rows, users_frame
 
 PAIR_SCHEMA = "user_id bigint, item_id bigint"
 MONDAY = date(2024, 3, 4)
@@ -81,3 +83,36 @@ def test_an_older_request_that_comes_later_keeps_the_newer_time(spark, tmp_path)
     for day in (5, 2):
         inbox.run(lambda stream: serve_requests(stream, offers, recommender, catalog), [(1, datetime(2025, 4, day))])
     assert rows(offers.read(OFFERS)) == [(1, "TEA", 6.0, datetime(2025, 4, 5))]
+
+
+@pytest.mark.parametrize("name", ["ratings", "first purchases", "online model"])
+def test_a_batch_of_one_user_opens_only_the_files_of_its_bucket(spark, tmp_path, name):
+    history = spark.range(4000).selectExpr("id DIV 4 AS user_id", "id % 4 AS item_id")
+    sides = (history.selectExpr(key, f"array(cos({key})) AS features").distinct() for key in history.columns)
+    model, store = FactorModel(1, *sides), OfferStore(spark, tmp_path / "store")
+    catalog = local_frame(spark, [(1, "TEA")], "item_id bigint, description string")
+    start_ratings(store, history)
+    job = {
+        "ratings": lambda stream: maintain_ratings(stream, store),
+        "first purchases": lambda stream: spot_first_purchases(stream, store, history),
+        "online model": lambda stream: learn_online(stream, store, model, catalog),
+    }[name]
+    inbox = Inbox(spark, tmp_path, f"{PAIR_SCHEMA}, file_id bigint, line_no bigint, txn_date date, vendor string")
+    inbox.run(job, [(7, 9, 1, 1, MONDAY, "SHOP")])
+    (own,) = {folder.name for folder in tmp_path.glob(f"store/*/commit_id={store.version:08d}*/bucket=*")}
+    others = [file for file in tmp_path.glob("store/*/*/bucket=*/*.parquet") if file.parent.name != own]
+    for file in others:
+        file.write_bytes(b"made-up damage")
+    version = store.version
+    inbox.run(job, [(7, 8, 1, 2, MONDAY, "SHOP")])
+    assert len(others) >= 7 and store.version == version + 1
+
+
+def test_looking_up_a_user_decodes_a_small_share_of_a_large_table(spark, store):
+    start_ratings(store, spark.range(800_000).selectExpr("xxhash64(id DIV 10) AS user_id", "id % 10 AS item_id"))
+    store.bucket(RATINGS, "user_id")
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        found = store.read(RATINGS, users_frame(spark, spark.sql("SELECT xxhash64(7L)").first()[0]))
+        assert len(found.collect()) == 10
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 0.005 * 800_000
