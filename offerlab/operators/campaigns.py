@@ -13,7 +13,10 @@ from offerlab.functions.arrays import slices, to_matrix
 from offerlab.operators.candidates import without_placeholder
 from offerlab.operators.ratings import purchases
 from offerlab.operators.recommender import Recommender
-from offerlab.runtime import map_concurrently, materialize
+from offerlab.runtime import broadcast_if_small, map_concurrently, materialize
+
+# Items whose vectors have this cosine are near-twins.
+TWIN_COSINE = 0.98
 
 _USERS_PER_SLICE = 1024
 
@@ -22,11 +25,14 @@ def _pick_varied(scores: np.ndarray, vectors: np.ndarray, k: int, aversion: floa
     """For each user's row of candidates, the column numbers of up to ``k`` picks."""
     lengths = np.linalg.norm(vectors, axis=2, keepdims=True)
     units = vectors / np.where(lengths > 0, lengths, 1)
-    users, unpicked, likeness = np.arange(len(scores)), scores.copy(), np.zeros_like(scores)
+    spread = np.ptp(scores, axis=1, keepdims=True)
+    relevance = (scores - scores.min(axis=1, keepdims=True)) / np.where(spread > 0, spread, 1)
+    users, is_picked, likeness = np.arange(len(scores)), np.zeros(scores.shape, bool), np.zeros_like(scores)
     picks = []
     for _ in range(min(k, scores.shape[1])):
-        pick = (unpicked - aversion * likeness).argmax(axis=1)
-        unpicked[users, pick] = -np.inf
+        merits = np.where(likeness < TWIN_COSINE, relevance - aversion * likeness, -aversion - likeness.round(9))
+        pick = np.where(is_picked, -np.inf, merits).argmax(axis=1)
+        is_picked[users, pick] = True
         likeness = np.maximum(likeness, (units * units[users, pick, None]).sum(axis=2))
         picks.append(pick)
     return np.column_stack(picks)
@@ -35,8 +41,9 @@ def _pick_varied(scores: np.ndarray, vectors: np.ndarray, k: int, aversion: floa
 def diversify(recommender: Recommender, users: DataFrame, aversion: float, k: int = OFFERS_PER_USER) -> DataFrame:
     """Choose ``k`` varied items from each user's longer top list, as (user_id, position, item_id, score).
 
-    Each pick is the item whose score is highest after taking off ``aversion`` times its greatest positive cosine
-    with an earlier pick. This is maximal marginal relevance (Carbonell and Goldstein, SIGIR 1998).
+    A user's scores are scaled from 0 to 1. Each pick is the item that scores highest after taking off ``aversion``
+    times its greatest positive cosine with an earlier pick: maximal marginal relevance (Carbonell and Goldstein,
+    SIGIR 1998). Near-twins of earlier picks come only when nothing else is left, the least alike first.
     """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +75,7 @@ def with_vendors(top: DataFrame, transactions: DataFrame) -> DataFrame:
     leader = F.expr("min(struct(-count, vendor)).vendor")
     own = visits.join(top, ["user_id", "item_id"], "left_semi").groupBy("user_id", "item_id").agg(leader.alias("own"))
     buyers = without_placeholder(visits).groupBy("item_id", "vendor").count()
-    popular = buyers.groupBy("item_id").agg(leader.alias("popular"))
+    popular = broadcast_if_small(materialize(buyers.groupBy("item_id").agg(leader.alias("popular"))))
     return (
         top.join(own, ["user_id", "item_id"], "left")
         .join(popular, "item_id", "left")

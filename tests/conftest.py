@@ -41,10 +41,10 @@ def either_way(request, spark):
 
 
 @pytest.fixture(scope="session")
-def folders(test_data, tmp_path_factory):
+def folders(tmp_path_factory):
+    """The warehouses that the tests make themselves."""
     odd = write_odd_warehouse(tmp_path_factory.mktemp("odd"))
     return {
-        "typical": test_data / "sf0.01",
         "odd": odd,
         "odd_in_blocks": odd,
         "single_row": write_single_row_warehouse(tmp_path_factory.mktemp("single")),
@@ -56,7 +56,7 @@ def folders(test_data, tmp_path_factory):
 def warehouse(request, spark, folders):
     """The folder of each kind of warehouse in turn. In ``odd_in_blocks`` the items are too many to broadcast."""
     with setting(spark, BROADCAST_ITEMS_SETTING, 5 if request.param == "odd_in_blocks" else 10_000):
-        yield str(folders[request.param])
+        yield request.getfixturevalue("typical").folder if request.param == "typical" else str(folders[request.param])
 
 
 @pytest.fixture
@@ -65,8 +65,8 @@ def odd(spark, folders):
 
 
 @pytest.fixture
-def typical(spark, folders):
-    return Warehouse(spark, str(folders["typical"]))
+def typical(spark, test_data):
+    return Warehouse(spark, str(test_data / "sf0.01"))
 
 
 @pytest.fixture

@@ -1,6 +1,7 @@
 """The shape of the plans on which scale depends: what is read, what is shuffled and what is broadcast."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -8,10 +9,15 @@ from offerlab import runtime
 from offerlab.functions.blocks import pack_blocks
 from offerlab.jobs.history import HISTORY, start_history
 from offerlab.jobs.ratings import RATINGS, merge_feeds, start_ratings
+from offerlab.operators import rating_matrix
+from offerlab.operators.equations import Objective
 from offerlab.operators.ratings import purchase_ratings
+from offerlab.operators.training import train
+from offerlab.plans.campaigns import featured_vendors
+from offerlab.plans.publishing import recommend_offers, recommend_to_file
 from offerlab.plans.ratings import preference_ratings, temporal_holdout_split
 from offerlab.plans.serving import top_offers_all_users
-from offerlab.runtime import broadcast_if_small, setting
+from offerlab.runtime import CHECKPOINT_SETTING, broadcast_if_small, setting
 from offerlab.sources.layouts import WIDE
 from tests.helpers import rows, users_frame
 
@@ -49,6 +55,34 @@ def test_packing_ratings_for_training_adds_no_shuffle(typical, plan_of):
     assert shuffle_keys(plan_of(pack_blocks(ratings))) == shuffle_keys(plan_of(ratings))
 
 
+@pytest.mark.parametrize("job", [recommend_offers, recommend_to_file])
+def test_the_main_jobs_pack_their_ratings_without_shuffling_them_again(spark, odd, plan_of, monkeypatch, job):
+    plans = []
+
+    def pack_and_explain(ratings):
+        plans.append(plan_of(pack_blocks(ratings)))
+        return pack_blocks(ratings)
+
+    monkeypatch.setattr(rating_matrix, "pack_blocks", pack_and_explain)
+    job(spark, odd.folder)
+    above_the_ratings, cache, _ = plans[0].partition("InMemoryTableScan")
+    assert cache and "Exchange" not in above_the_ratings
+
+
+def test_training_reads_the_blocks_from_the_shared_folder_only_once(spark, odd):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    earlier = set(shared.glob("*/rdd-*"))
+    matrix = rating_matrix.RatingMatrix(purchase_ratings(odd.transactions))
+    files = [file for folder in set(shared.glob("*/rdd-*")) - earlier for file in folder.glob("part-*")]
+    for file in files:
+        file.write_bytes(b"made-up damage")
+    assert files and train(matrix, [Objective(2)], iterations=2).losses()[0] > 0
+
+
+def test_offers_meet_the_popular_vendors_without_a_shuffle_by_item(spark, odd, plan_of):
+    assert ["item_id"] not in shuffle_keys(plan_of(featured_vendors(spark, odd.folder)))
+
+
 def test_scoring_all_users_needs_no_join_and_no_shuffle(spark, typical, plan_of):
     plan = plan_of(top_offers_all_users(spark, typical.folder))
     assert "EqualTo(model_rank,8)" in plan and not re.search("Exchange|Join|Cartesian", plan)
