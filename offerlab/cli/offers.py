@@ -22,7 +22,9 @@ from offerlab.cli.arguments import (
     search_of,
 )
 from offerlab.jobs import refresh as refresh_jobs
+from offerlab.jobs.erasure import erase_users
 from offerlab.jobs.recommend import Options, recommend_to_store, recommend_to_text
+from offerlab.jobs.relabel import relabel_offers
 from offerlab.operators.candidates import requested_users
 from offerlab.runtime import local_frame
 from offerlab.sources.database import JDBC_SETTINGS, configured_database
@@ -132,3 +134,15 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 def withdraw(spark: SparkSession, args: Namespace) -> None:
     """Remove all offers of the requested users."""
     _target(spark, args).withdraw(requested_users(_requests(spark, args)))
+
+
+@command(WAREHOUSE, feed_arguments("edition", CATALOG), _OFFER_STORE)
+def relabel(spark: SparkSession, args: Namespace) -> None:
+    """Rename and withdraw stored offers as a new edition of the warehouse's catalog asks."""
+    relabel_offers(OfferStore(spark, args.offer_store), Warehouse(spark, args.warehouse).catalog, feed_of(args))
+
+
+@command(WAREHOUSE, argument("successor", help="the folder of the new warehouse"), _user_arguments)
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Write the warehouse anew without any row of the requested users, and show the counts."""
+    erase_users(Warehouse(spark, args.warehouse), _requests(spark, args), args.successor).show()

@@ -1,6 +1,6 @@
-"""A short identity for a transaction, for jobs that must remember or compare very many."""
+"""Short identities, for jobs that must remember or compare very many transactions, or whole tables."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlab.functions.fields import TRANSACTION_COLUMNS
@@ -11,3 +11,9 @@ def transaction_digest() -> Column:
     # Adding zero turns -0.0 into 0.0, which it equals but does not print like.
     content = F.struct(*TRANSACTION_COLUMNS).withField("amount", F.col("amount") + 0.0)
     return F.unhex(F.sha2(F.to_json(content), 256))
+
+
+def table_digest(rows: DataFrame) -> str:
+    """The number of rows and the sum of their hashes, which their order does not change."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(19,0)")
+    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(hashes)).first())

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import asdict, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -10,14 +11,17 @@ from offerlab.jobs.ingest import all_files
 from offerlab.operators.candidates import candidate_items
 from offerlab.operators.equations import Objective, best_item_vectors, best_user_vectors
 from offerlab.operators.model import FactorModel
+from offerlab.operators.propensity import fit_propensity
 from offerlab.operators.rating_matrix import RatingMatrix
 from offerlab.operators.ratings import bought_pairs, latest_ratings, purchase_ratings
 from offerlab.operators.selection import RankSearch, Trial, compare_rankings, fit_best_rank
 from offerlab.operators.training import fit, start_training
-from offerlab.runtime import materialize
+from offerlab.runtime import local_frame, materialize
 from offerlab.sources.feeds import Feed
 from offerlab.sources.models import ITEM_VECTORS, USER_VECTORS, load_model, save_model
-from offerlab.sources.store import Store
+from offerlab.sources.store import Store, Table
+
+PROPENSITY_WEIGHTS = Table("propensity_weights", "feature string, weight double")
 
 _log = logging.getLogger(__name__)
 
@@ -91,3 +95,15 @@ def retrain_if_better(store: Store, history: DataFrame, later: DataFrame, min_ga
     if is_better:
         publish_model(store, retrained)
     return [Trial(*before, chosen=not is_better), Trial(*after, chosen=is_better)]
+
+
+def train_propensity(store: Store, transactions: DataFrame, day: date) -> None:
+    """Learn from the purchases before ``day`` what customers buy in the following quarter, and save the weights."""
+    weights = fit_propensity(transactions, day)
+    with store.commit() as commit:
+        commit.overwrite(PROPENSITY_WEIGHTS, local_frame(store.spark, weights.items(), PROPENSITY_WEIGHTS.schema))
+
+
+def saved_propensity(store: Store) -> dict[str, float]:
+    """The weights that ``train_propensity`` saved, one per feature."""
+    return dict(store.read(PROPENSITY_WEIGHTS).collect())

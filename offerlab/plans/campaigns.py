@@ -1,14 +1,21 @@
 """Queries that shape offers for a campaign. They publish nothing."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from offerlab.jobs.train import saved_propensity, train_propensity
+from offerlab.operators.allocation import allocate
 from offerlab.operators.campaigns import diversify, lapsed_habits, with_vendors
-from offerlab.operators.candidates import candidate_items, requested_users
+from offerlab.operators.candidates import candidate_items, requested_users, without_placeholder
+from offerlab.operators.propensity import likeliest
+from offerlab.operators.ratings import bought_pairs
 from offerlab.operators.recommender import Recommender
-from offerlab.plans.common import serving_recommender
+from offerlab.plans.common import scratch_store, serving_recommender
 from offerlab.plans.ratings import HISTORY_END
+from offerlab.runtime import union_all
+from offerlab.sources.layouts import COMPACT, WIDE
 from offerlab.sources.warehouse import Warehouse
 
 
@@ -28,3 +35,21 @@ def featured_vendors(spark: SparkSession, folder: str) -> DataFrame:
 def win_back_offers(spark: SparkSession, folder: str, as_of: date = HISTORY_END) -> DataFrame:
     """Find the categories that active customers used to buy regularly and have stopped buying."""
     return lapsed_habits(Warehouse(spark, folder).transactions, as_of)
+
+
+def allocate_limited_offers(spark: SparkSession, folder: str, one_in: int = 10) -> DataFrame:
+    """Share out ten offers per customer, best scores first, when a category can serve only a tenth of them."""
+    data = Warehouse(spark, folder)
+    pool = data.model().items.join(candidate_items(data.transactions), "item_id", "left_semi")
+    return allocate(without_placeholder(data.model().users), pool, one_in)
+
+
+def purchase_propensity(spark: SparkSession, folder: str, as_of: date = HISTORY_END) -> DataFrame:
+    """Learn each customer's ten likeliest categories of the next quarter, and mark those bought in the new files."""
+    data, day = Warehouse(spark, folder), as_of + timedelta(days=1)
+    store = scratch_store(data, "propensity")
+    train_propensity(store, data.transactions, day)
+    top, pair = likeliest(data.transactions, day, saved_propensity(store)), ["user_id", "item_id"]
+    later = bought_pairs(union_all(data.arrivals(layout, *pair) for layout in (WIDE, COMPACT)))
+    marked = top.join(later.withColumn("bought", F.lit(True)), pair, "left")
+    return marked.select(*top.columns, F.isnotnull("bought").alias("bought"))

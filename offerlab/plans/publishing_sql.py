@@ -1,6 +1,6 @@
 """What the queries of ``publishing`` return, in DuckDB SQL."""
 
-from offerlab.plans.common_sql import RANKED, REFRESHED, REQUESTED
+from offerlab.plans.common_sql import CATALOG_ROWS, RANKED, REFRESHED, REQUESTED
 
 EXPORT_RECOMMENDATIONS = f"WITH {RANKED}, {REQUESTED} SELECT * FROM top JOIN requested USING (user_id)"
 
@@ -40,3 +40,36 @@ WITH {RANKED}
 SELECT user_id, description AS mcc, score AS rating
 FROM top ANTI JOIN stored_offers USING (user_id) JOIN category_catalog USING (item_id)
 """
+
+RELABEL_STORED_OFFERS = f"""
+WITH {CATALOG_ROWS},
+edition AS (FROM catalog_rows QUALIFY line_no = max(line_no) OVER (PARTITION BY item_id)),
+moves AS (
+    SELECT DISTINCT c.description AS was, e.description AS now FROM category_catalog c JOIN edition e USING (item_id)
+),
+judged AS (
+    SELECT *, CASE WHEN NOT EXISTS (FROM category_catalog WHERE description = mcc) THEN 'unmatched'
+                   WHEN NOT EXISTS (FROM moves WHERE was = mcc) THEN 'withdrawn'
+                   WHEN EXISTS (FROM moves WHERE was = mcc AND now = mcc) THEN 'unchanged'
+                   WHEN (SELECT count(*) FROM moves WHERE was = mcc) > 1 THEN 'ambiguous' ELSE 'renamed' END AS action
+    FROM stored_offers
+)
+SELECT user_id, mcc AS old_mcc,
+       if(action IN ('renamed', 'withdrawn'), (SELECT max(now) FROM moves WHERE was = mcc), mcc) AS new_mcc,
+       rating, action
+FROM judged
+"""
+
+_LINE_OWNER = "try_cast(regexp_extract(raw_line, '^ *([+-]?[0-9]+)', 1) AS BIGINT)"
+_OWNERS = dict.fromkeys(("card_transactions", "user_factors", "stored_offers"), "user_id")
+_OWNERS |= dict.fromkeys(("wide_lines", "compact_lines", "rating_lines"), _LINE_OWNER)
+
+ERASE_CUSTOMERS = f"WITH {REQUESTED}" + "UNION ALL".join(
+    f"""
+SELECT '{table}' AS table_name, count(erased) AS n_erased, count(DISTINCT erased) AS n_users_erased,
+       count(*) - n_erased AS n_left, count(DISTINCT owner) - n_users_erased AS n_users_left,
+       count(*) - count(owner) AS n_ownerless
+FROM (SELECT {owner} AS owner FROM {table}) LEFT JOIN requested AS r (erased) ON owner = erased AND erased <> 0
+"""
+    for table, owner in _OWNERS.items()
+)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from offerlab.defaults import RANKS, SERVING_RANK
 from offerlab.operators.model import FactorModel
 from offerlab.sources.feeds import ARCHIVE_SCHEMA, Feed
+from offerlab.sources.folders import Folder
 from offerlab.sources.layouts import WIDE, Layout, screen, well_formed
 
 TRANSACTION_SCHEMA = f"{WIDE.schema}, received_at timestamp_ntz"
@@ -27,6 +28,13 @@ class Warehouse:
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))
 
+    def has(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).exists(f"{name}.parquet")
+
+    def whole(self, name: str) -> DataFrame:
+        """A table with exactly the columns that its files have, for jobs that copy it."""
+        return self.spark.read.parquet(self._path(name))
+
     @property
     def transactions(self) -> DataFrame:
         """The loaded purchase history. Rows may repeat, and only ``received_at`` is never null."""

@@ -1,24 +1,33 @@
 """What the batch jobs leave in their stores, and that running them again or after a stop is safe."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from offerlab.jobs.catalog import MERGED_CATALOG, merge_edition, start_catalog
+from offerlab.jobs.erasure import erase_users
 from offerlab.jobs.history import append_feeds, control_totals, start_history
 from offerlab.jobs.ratings import merge_feeds, read_ratings, start_ratings
 from offerlab.jobs.recommend import recommend_to_store
 from offerlab.jobs.refresh import PROGRESS, RefreshStopped, backfill, refresh_by_day, rescore_active
+from offerlab.jobs.relabel import relabel_offers
 from offerlab.jobs.train import add_new_users, publish_model, retrain_if_better
 from offerlab.operators.ratings import bought_pairs
 from offerlab.plans import loading_sql, publishing_sql, ratings_sql
 from offerlab.plans.common import copy_of_offers, serving_recommender
-from offerlab.sources.feeds import QUARANTINE, MalformedLineError
+from offerlab.runtime import local_frame
+from offerlab.sources import exports
+from offerlab.sources.feeds import QUARANTINE, Feed, MalformedLineError
+from offerlab.sources.folders import Folder
 from offerlab.sources.layouts import CATALOG, COMPACT, WIDE
 from offerlab.sources.models import USER_VECTORS, load_model
-from offerlab.sources.offer_store import OfferStore
-from tests.helpers import assert_matches_sql, assert_rows, rows
+from offerlab.sources.offer_store import OFFERS, OfferStore
+from offerlab.sources.warehouse import REQUEST_SCHEMA, Warehouse
+from tests.helpers import assert_matches_sql, assert_rows, failing, offers_frame, rows, users_frame, write_lines
 
 
 def test_feeds_are_appended_to_their_months_once(tmp_path, odd, store):
@@ -69,6 +78,16 @@ def test_a_refresh_that_stops_twice_ends_like_one_that_does_not(spark, odd):
     assert [run_no for _, run_no, _ in progress] == [2, 2, 3] and progress[-1][2] == offers.offers().count()
 
 
+def test_late_and_renewed_requests_are_served_once(spark, tmp_path, odd):
+    offers, recommender, requests = OfferStore(spark, tmp_path), serving_recommender(odd), []
+    for arrivals in ([(1, 1), (3, 2)], [(4, 1), (1, 3)], [(3, 1)]):
+        requests += [(user, datetime(2025, 4, day)) for user, day in arrivals]
+        refresh_by_day(offers, recommender, odd.catalog, local_frame(spark, requests, REQUEST_SCHEMA))
+    batches = rows(offers.read(PROGRESS).selectExpr("run_no", "day(batch_date)", "n_users", "n_deleted > 0"))
+    assert batches == [(1, 1, 1, False), (1, 2, 1, False), (2, 1, 1, False), (2, 3, 1, True)]
+    assert_rows(offers.offers(), rows(recommender.offers(None, odd.catalog).where("user_id IN (1, 3, 4)")))
+
+
 def test_rescoring_replaces_only_the_rescored_users_offers(odd):
     offers, inputs = copy_of_offers(odd), (odd.transactions, odd.feed(WIDE), odd.model(), odd.catalog)
     with pytest.raises(MalformedLineError):
@@ -88,10 +107,28 @@ def test_folding_in_changes_no_old_vector(odd, store):
     assert rows(load_model(store).users) == sorted(old + added)
 
 
-def test_the_main_job_run_twice_leaves_one_set_of_offers(odd, store):
+def test_the_main_job_leaves_one_set_of_offers_wherever_its_export_was_stopped(odd, store, monkeypatch):
     offers, requested = copy_of_offers(odd), {user for user, _ in rows(odd.requests)}
-    for _ in range(2):
-        top = recommend_to_store(store, odd.feed(WIDE), odd.feed(CATALOG), odd.requests, offers)
+    run = partial(recommend_to_store, store, odd.feed(WIDE), odd.feed(CATALOG), odd.requests, offers)
+    export, write, rename = exports._export, DataFrameWriter.csv, Folder.rename
+
+    def stop(*_):
+        raise OSError("made-up failure")
+
+    stops = {
+        "before the write": (DataFrameWriter, "csv", stop),
+        "during it": (exports, "_export", lambda ratings, path: export(failing(ratings), path)),
+        "just after it": (DataFrameWriter, "csv", lambda writer, path: stop(write(writer, path))),
+        "between the renames": (Folder, "rename", lambda *at: (stop if at[-1] == "preferences" else rename)(*at)),
+    }
+    run()
+    for fault in stops.values():
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+            patch.setattr(*fault)
+            run()
+    top = run()
+    exported = exports.read_preferences(store.spark, f"{store.path}/preferences")
+    assert_matches_sql(exported, odd.folder, ratings_sql.EXPORT_PREFERENCES)
     new = [(row.user_id, text, row.score) for row in top.collect() for text in row.descriptions]
     assert_rows(offers.offers(), new + [offer for offer in rows(odd.stored_offers) if offer[0] not in requested])
     places = rows(store.read(QUARANTINE), "feed", "file_id", "line_no")
@@ -105,3 +142,36 @@ def test_a_stale_model_is_replaced_and_a_fresh_one_is_kept(typical, store):
     assert rows(load_model(store).items, "item_id") == sorted(set(rows(bought_pairs(typical.transactions), "item_id")))
     assert [trial.chosen for trial in retrain_if_better(store, *inputs)] == [True, False]
     assert store.version == 2
+
+
+def test_an_edition_that_shifts_names_along_is_applied_once(spark, tmp_path):
+    offers = OfferStore(spark, tmp_path / "offers")
+    offers.append(offers_frame(spark, [(1, "A", 0.1), (1, "B", 0.2), (2, "GONE", 0.3), (2, "OTHER", 0.4)]))
+    offers.bucket(OFFERS, "user_id")
+    catalog = local_frame(spark, enumerate(["A", "B", "GONE"]), "item_id bigint, description string")
+    edition = Feed(write_lines(tmp_path / "edition.csv", ["id,description", "0,B", "1,C"]), CATALOG)
+    for _ in range(2):
+        relabel_offers(offers, catalog, edition)
+        assert rows(offers.offers()) == [(1, "B", 0.1), (1, "C", 0.2), (2, "OTHER", 0.4)]
+    assert rows(offers.read(QUARANTINE), "line_no") == [(1,)]
+
+
+def test_a_stopped_erasure_is_completed_and_no_file_ever_holds_an_erased_row(spark, tmp_path, odd, monkeypatch):
+    path, rename = str(tmp_path / "next"), Folder.rename
+
+    def stop_at_the_offers(folder, old, new):
+        if new == "stored_offers.parquet":
+            raise OSError("made-up failure")
+        rename(folder, old, new)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr(Folder, "rename", stop_at_the_offers)
+        erase_users(odd, odd.requests, path)
+    assert_matches_sql(erase_users(odd, odd.requests, path), odd.folder, publishing_sql.ERASE_CUSTOMERS)
+    written = {row.get("user_id") for file in tmp_path.glob("next/*/part-*") for row in pq.read_table(file).to_pylist()}
+    assert written & {user for user, _ in rows(odd.requests)} <= {0, None}
+    again = erase_users(Warehouse(spark, path), odd.requests, str(tmp_path / "again"))
+    assert rows(again, "n_erased") == [(0,)] * 6
+    for taken in (path, odd.folder):
+        with pytest.raises(FileExistsError):
+            erase_users(odd, users_frame(spark, 1), taken)
