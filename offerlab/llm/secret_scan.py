@@ -123,8 +123,8 @@ def peak_entropy(run: Column, symbols: CharacterClass) -> Column:
         empty = _window_state(F.array_repeat(F.lit(0), len(symbols.symbols)), F.lit(0.0), F.lit(math.inf))
         return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), empty, step)["lowest"]
 
-    raw = (F.lower(run) if symbols.ignore_case else run).cast("binary")
-    return math.log2(width) - let(let(raw, numbered), slide) / width
+    folded = F.translate(run, string.ascii_uppercase, string.ascii_lowercase) if symbols.ignore_case else run
+    return math.log2(width) - let(let(folded.cast("binary"), numbered), slide) / width
 
 
 def _window_state(counts: Column, total: Column, lowest: Column) -> Column:
