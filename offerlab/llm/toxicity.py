@@ -34,19 +34,20 @@ def train_toxicity(
     """Fit a sentence model to the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     The fit uses a sample of at most ``max_sample_docs`` whole documents and ``max_sample_bytes`` of text, half
-    for each label. A hash picks it, so it is the same on every run, and weights restore the labels' true shares.
+    for each label. The texts' hashes pick it, so it is the same on every run, and weights restore the labels' shares.
 
     Labels with a null id or value are ignored, and an id with both labels is toxic. Null and empty texts teach
-    nothing, and repeated rows count once. With no toxic example the model finds nothing toxic.
+    nothing, and copies of a text count once. With no toxic example the model finds nothing toxic.
     """
     known = labels.where(F.col("toxic").isNotNull())
     verdicts = known.groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
     sizes = docs.select("doc_id", row_key().alias("key"), F.octet_length("text").alias("n_bytes")).where("n_bytes > 0")
-    labelled = stash(sizes.distinct().join(verdicts, "doc_id"), "labelled")
+    copies = sizes.distinct().join(verdicts, "doc_id").groupBy("key.digest", "n_bytes", "toxic")
+    labelled = stash(copies.agg(F.min("key").alias("key")), "labelled")
     chosen = local_frame(docs.sparkSession, _sample(labelled, max_sample_docs // 2, max_sample_bytes // 2), _SAMPLE)
     texts = docs.select(row_key().alias("key"), "text").join(F.broadcast(chosen), "key").distinct()
-    sample = texts.select("key.*", "text", "toxic", "weight").toArrow()
-    sample = sample.sort_by([("doc_id", "ascending"), ("digest", "ascending")])
+    sample = texts.select("key.digest", "text", "toxic", "weight").toArrow()
+    sample = sample.sort_by([("digest", "ascending"), ("toxic", "ascending")])
     toxic, weights = sample["toxic"].to_numpy(), sample["weight"].to_numpy()
     return fit_noisy_or(sample["text"].combine_chunks(), toxic, weights / weights.min(initial=np.inf), penalty, steps)
 
@@ -66,7 +67,7 @@ def _sample(labelled: DataFrame, max_docs: int, max_bytes: int) -> list[tuple[di
     sample = []
     for toxic, n_docs in labelled.groupBy("toxic").count().collect():
         fitting = labelled.where((F.col("toxic") == toxic) & (F.col("n_bytes") <= max_bytes))
-        first = fitting.orderBy(F.xxhash64("key"), "key").limit(max_docs).toArrow()
+        first = fitting.orderBy("digest").limit(max_docs).toArrow()
         keys = first["key"].filter(np.cumsum(first["n_bytes"].to_numpy()) <= max_bytes).to_pylist()
         sample += [(key, toxic, n_docs / len(keys)) for key in keys]
     return sample

@@ -50,9 +50,11 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
 
 def test_the_sample_keeps_to_its_bounds_and_restores_the_shares(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "fit_noisy_or", lambda texts, toxic, weights, *_: (texts.to_pylist(), toxic, weights))
-    docs, labels = docs_frame(spark, STORIES), docs_frame(spark, VERDICTS, LABELS)
+    copies = range(1000, 1200)
+    docs = docs_frame(spark, STORIES + [(doc_id, STORIES[0][1]) for doc_id in copies])
+    labels = docs_frame(spark, VERDICTS + [(doc_id, 1) for doc_id in copies], LABELS)
     texts, toxic, weights = train_toxicity(docs, labels, max_sample_docs=20)
-    assert len(texts) == 20 and weights[toxic].sum() / weights.sum() == pytest.approx(0.25)
+    assert len(set(texts)) == len(texts) == 20 and weights[toxic].sum() / weights.sum() == pytest.approx(0.25)
     fewer, *_ = train_toxicity(docs.repartition(5), labels, max_sample_bytes=2000)
     assert 1000 < len("".join(fewer).encode()) <= 2000 and set(fewer) < set(texts)
 
