@@ -1,6 +1,6 @@
 """Placing documents in shards by a weighted hash tree of regions, racks and shards.
 
-At each level every child draws ``ln(u) / weight`` from a hash of the key and the child's name, and the highest
+At each level every child draws ``-ln(u) / weight`` from a hash of the key and the child's name, and the lowest
 draw wins (as in CRUSH; Weil and others, 2006). A child wins in proportion to its weight, and its draw does not
 depend on its siblings. So a change of weights moves rows only into, out of or within the subtrees that changed.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlab.llm.frames import spare_name, stash, with_fields
+from offerlab.llm.spans import let
 from offerlab.runtime import broadcast_if_small
 
 _LEVELS = ("region", "rack", "shard")
@@ -23,38 +24,59 @@ _TREE = _NODES.format(_NODES.format(_NODES.format("struct<region int, rack int,
 
 @dataclass(frozen=True)
 class Shard:
-    """A leaf of the tree. Racks are numbered within their region; a rack or region weighs what its shards do."""
+    """A leaf of the tree. Racks are numbered within their region; a rack or region weighs what its shards do.
+
+    A shard that is not ``in_service``, be it planned or failed, keeps its weight but takes no rows. Putting it
+    into service or out of it moves no rows but its own.
+    """
 
     region: int
     rack: int
     shard: int
     weight: float = 1.0
+    in_service: bool = True
 
 
 def regular_tree(n_shards: int, racks_per_region: int = 2, shards_per_rack: int = 4) -> list[Shard]:
     """Shards 0 to ``n_shards - 1`` of equal weight, filling one rack and one region after the other.
 
-    Where all regions are full, one more shard opens a region and so takes rows only into itself. Otherwise it
-    adds weight to the last region, and rows move only into that region or within it.
+    The rest of the last region is planned, so at any count one more shard takes rows only into itself.
     """
-    return [Shard(*divmod(shard // shards_per_rack, racks_per_region), shard) for shard in range(n_shards)]
+    numbers = range(n_shards + -n_shards % (racks_per_region * shards_per_rack))
+    return [Shard(*divmod(n // shards_per_rack, racks_per_region), n, in_service=n < n_shards) for n in numbers]
 
 
 def place(key: Column, tree: Sequence[Shard], seed: int = 0) -> Column:
     """The ``region, rack, shard`` of a key. A row draws only for the children of the nodes on its way."""
     if len({leaf.shard for leaf in tree}) < len(tree):
         raise ValueError("A shard may stand in the tree only once")
-    if any(leaf.weight < 0 for leaf in tree) or not any(leaf.weight for leaf in tree):
-        raise ValueError("No weight may be negative, and one must be positive")
+    if any(leaf.weight < 0 for leaf in tree) or not any(leaf.weight and leaf.in_service for leaf in tree):
+        raise ValueError("No weight may be negative, and a shard in service must have some")
 
     def draw(child: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), child["name"], key), 11) + 1) / 2.0**53
-        return F.struct((F.log(uniform) / child["weight"]).alias("straw"), child["below"].alias("below"))
+        return -F.log(uniform) / child["weight"]
+
+    def detour(node: Column, depth: int) -> Column:
+        """The shard in service whose way lags least behind the winning draws, summed over the levels.
+
+        Exponential draws have no memory, so this shares out the displaced rows in proportion to the weights.
+        """
+        if depth == len(_LEVELS):
+            return _choice(F.lit(0.0), node)
 
-    node = F.from_json(F.lit(json.dumps(_subtree([leaf for leaf in tree if leaf.weight]))), _TREE)
+        def through(child: Column, winning: Column) -> Column:
+            rest = detour(child["below"], depth + 1)
+            return let(rest, lambda way: _choice(draw(child) - winning + way["draw"], way["below"]))
+
+        winning_draw = F.array_min(F.transform(node, draw))
+        return let(winning_draw, lambda winning: F.array_min(F.transform(node, lambda child: through(child, winning))))
+
+    node = root = F.from_json(F.lit(json.dumps(_subtree([leaf for leaf in tree if leaf.weight]))), _TREE)
     for _ in _LEVELS:
-        node = F.array_max(F.transform(node, draw))["below"]
-    return node
+        draws = F.transform(node, lambda child: F.struct(draw(child).alias("draw"), child["below"].alias("below")))
+        node = F.array_min(draws)["below"]
+    return F.coalesce(node, detour(root, 0)["below"])
 
 
 def assign_shards(docs: DataFrame, tree: Sequence[Shard], seed: int = 0) -> DataFrame:
@@ -85,10 +107,15 @@ def write_shards(placed: DataFrame, path: str) -> None:
     placed.hint("rebalance", *_LEVELS).write.partitionBy(*_LEVELS).parquet(path)
 
 
-def _subtree(leaves: Sequence[Shard], path: tuple[int, ...] = ()) -> list[dict] | dict:
-    """The children of the node at ``path`` with all that is below them, or a leaf's own address."""
+def _choice(draw: Column, below: Column) -> Column:
+    """A candidate for ``array_min``, which passes over it if nothing is below."""
+    return F.when(below.isNotNull(), F.struct(draw.alias("draw"), below.alias("below")))
+
+
+def _subtree(leaves: Sequence[Shard], path: tuple[int, ...] = ()) -> list[dict] | dict | None:
+    """The children of the node at ``path`` with all that is below them, or the address of a shard in service."""
     if len(path) == len(_LEVELS):
-        return dict(zip(_LEVELS, path))
+        return dict(zip(_LEVELS, path)) if leaves[0].in_service else None
     children = defaultdict(list)
     for leaf in leaves:
         children[(*path, getattr(leaf, _LEVELS[len(path)]))].append(leaf)

@@ -33,7 +33,7 @@ def descend(doc_id, tree):
     return path
 
 
-def test_a_row_descends_by_the_highest_draw_of_each_level(spark):
+def test_a_row_descends_by_the_winning_draw_of_each_level(spark):
     assert places(spark, UNEVEN, 300) == [descend(doc_id, UNEVEN) for doc_id in range(300)]
 
 
@@ -52,6 +52,13 @@ def test_rows_move_only_towards_the_nodes_that_gained_weight(spark):
     assert moves
 
 
+@pytest.mark.parametrize("n_shards", [1, 8, 11, 12, 15])
+def test_at_any_count_one_more_shard_takes_its_fair_share_and_nothing_else_moves(spark, n_shards):
+    before, after = (places(spark, regular_tree(count)) for count in (n_shards, n_shards + 1))
+    assert {new[2] for old, new in zip(before, after) if old != new} == {n_shards}
+    assert list(Counter(after).values()) == pytest.approx([20_000 / (n_shards + 1)] * (n_shards + 1), rel=0.1)
+
+
 def test_the_query_keeps_the_key_law(spark, corpus, tmp_path):
     docs = stored(corpus, "documents", "doc_id", "text") + [(doc_id, t) for doc_id in (None, 7, 7) for t in ODD_TEXTS]
     placed = queries.shard_placement(spark, write_corpus(tmp_path, documents=docs_frame(spark, docs))).collect()
