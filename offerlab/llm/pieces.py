@@ -34,7 +34,7 @@ def encode_pieces(
 
     Texts are not normalised, and characters without a piece, the sign ``▁`` included, become bytes, so decoding
     returns every text exactly. A null text gives null and an empty one no pieces; a long one is encoded whole.
-    No piece spans the end of a word and the space after it. Nothing is shuffled.
+    No piece spans the end of a word and the space after it, or a cut of ``MAX_RUN_BYTES``. Nothing is shuffled.
     """
     if not 0 <= alpha < float("inf"):
         raise ValueError("alpha must be finite and not negative")

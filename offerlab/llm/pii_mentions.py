@@ -36,7 +36,7 @@ _NORTH_AMERICAN = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _INTERNATIONAL = r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}"
 # Where two patterns start at the same place, the earlier one wins.
 _PATTERNS = {
-    "email": r"(?<![\w.%+-])[.%+-]*+\K[\w.%+-]++@(?:[^\W_][\w-]{0,62}\.){1,8}\p{L}{2,24}",
+    "email": r"(?<![\w.%+-])[.%+-]*+\K[\w.%+-]{1,254}+@(?:[^\W_][\w-]{0,62}\.){1,8}\p{L}{2,24}",
     "ip": rf"(?<!\w|\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "iban": r"(?<!\w)[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "card": r"(?<![\w+]|\d\.)(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",

@@ -58,7 +58,7 @@ def test_incremental_counts_give_the_entropy_of_the_best_window(spark, symbols):
 def test_entropy_finds_unlabelled_keys_and_the_allow_list_spares_harmless_strings(spark):
     keys = [RANDOM_KEY, HEX_KEY.upper(), "A" * 200 + RANDOM_KEY + "A" * 200, "J5XW4ZDF2MQK7TBY3RHN6CVE"]
     harmless = ["3f2b8c1d-9e47-4a06-b5d2-7c0e91f8a634", "31415926535897932384626433", f"sha512-{RANDOM_KEY}"]
-    harmless += ["QuickBrownFoxJumpsOverLazyDog", "docs/how-to/fix_the_jumbo_quiz/2024", f"{RANDOM_KEY}EXAMPLE"]
+    harmless += ["QuickBrownFoxJumpsOverLazyDog", "docs/why-jumping/fixed_quartz/2024", f"{RANDOM_KEY}EXAMPLE"]
     texts = [f"é {value} ." for value in (*keys, *harmless, "ab12" * 10 + "X")]
     docs = docs_frame(spark, enumerate(texts))
 
