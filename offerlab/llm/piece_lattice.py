@@ -30,6 +30,8 @@ class PieceVocabulary:
         names = [processor.id_to_piece(piece).replace(_SPACE_SIGN, " ") if ordinary[piece] else "" for piece in ids]
         spellings = [name.encode() for name in names]
         self._branches, self._piece_at = _trie(spellings)
+        self._joined_pairs = np.zeros(1 << 16, bool)
+        self._joined_pairs[[left << 8 | right for spelling in spellings for left, right in pairwise(spelling)]] = True
         self._is_character = np.array([len(name) == 1 for name in names])
         for byte, piece in enumerate(self.byte_ids):
             spellings[piece] = bytes([byte])
@@ -44,6 +46,13 @@ class PieceVocabulary:
         self.log_probabilities = np.full(len(ids), scores.min())
         self.log_probabilities[ordinary] = scores
 
+    def word_bounds(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        """Where the texts' lattice falls apart into independent *words*: between characters that no piece joins."""
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:-1] = starts_character(data[1:]) & ~self._joined_pairs.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        cuts[text_offsets] = True
+        return np.flatnonzero(cuts)
+
     def occurrences(self, data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The last byte and the id of every piece in ``data`` that fits the ``room`` left at its first byte.
 
@@ -92,10 +101,12 @@ class Lattice:
         self._first_edges = offsets_of(np.bincount(targets, minlength=len(data)))
 
         forward, scores = np.zeros(len(data) + 1), (alpha * vocabulary.log_probabilities)[self._pieces]
-        for low, high in pairwise(self._first_edges[offsets_of(np.bincount(depths))]):
-            scores[low:high] += forward[self._sources[low:high]]
-            opens = np.flatnonzero(np.diff(targets[low:high], prepend=-1))
-            forward[targets[low:high][opens]] = np.logaddexp.reduceat(scores[low:high], opens)
+        reached = np.flatnonzero(np.diff(self._first_edges))
+        opens = np.append(self._first_edges[reached], len(edges))
+        for first, last in pairwise(np.searchsorted(reached, offsets_of(np.bincount(depths))).tolist()):
+            own = slice(opens[first], opens[last])
+            scores[own] += forward[self._sources[own]]
+            forward[reached[first:last]] = np.logaddexp.reduceat(scores[own], opens[first:last] - own.start)
         self._chances = np.exp(scores - forward[targets])
 
     def sample(self, words: np.ndarray, seeds: np.ndarray, ends: np.ndarray, into: np.ndarray) -> None:

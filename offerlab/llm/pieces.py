@@ -13,13 +13,10 @@ from offerlab.functions.arrays import to_lists
 from offerlab.llm.frames import SLICE_BYTES, annotate
 from offerlab.llm.piece_lattice import Lattice, PieceVocabulary
 from offerlab.llm.vocabularies import read_vocabulary
-from offerlab.llm.words import balanced_slices, from_bytes, mix, ranges, starts_character, text_bytes
+from offerlab.llm.words import balanced_slices, from_bytes, mix, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
 
-# The lattice of a longer run without spaces is cut about this often, which bounds the depth of both passes.
-MAX_RUN_BYTES = 2048
-
 _SPACE, _NOTHING = (pa.scalar(text, pa.large_binary()) for text in (b" ", b""))
 
 
@@ -34,7 +31,7 @@ def encode_pieces(
 
     Texts are not normalised, and characters without a piece, the sign ``▁`` included, become bytes, so decoding
     returns every text exactly. A null text gives null and an empty one no pieces; a long one is encoded whole.
-    No piece spans the end of a word and the space after it, or a cut of ``MAX_RUN_BYTES``. Nothing is shuffled.
+    Nothing is shuffled.
     """
     if not 0 <= alpha < float("inf"):
         raise ValueError("alpha must be finite and not negative")
@@ -58,7 +55,7 @@ def _encode(texts: pa.Array, keys: pa.Array, vocabulary: PieceVocabulary, alpha:
     if vocabulary.adds_space:
         raw = pc.if_else(pc.equal(raw, _NOTHING), raw, pc.binary_join_element_wise(_SPACE, raw, _NOTHING))
     data, offsets = text_bytes(raw)
-    bounds = _word_bounds(data, offsets)
+    bounds = vocabulary.word_bounds(data, offsets)
     words, drawn = from_bytes(data, bounds), np.full(len(data), -1, np.int32)
     for some in balanced_slices(np.diff(bounds), 2 * SLICE_BYTES):
         ends = bounds[1:][some]
@@ -71,21 +68,6 @@ def _encode(texts: pa.Array, keys: pa.Array, vocabulary: PieceVocabulary, alpha:
     return (pa.ListArray.from_arrays(firsts, drawn[lasts], mask=texts.is_null()),)
 
 
-def _word_bounds(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Where the lattice falls apart into words, each with the spaces before it."""
-    is_space = data == ord(" ")
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = is_space[1:] & ~is_space[:-1]
-    cuts[text_offsets] = True
-    bounds = np.flatnonzero(cuts)
-    n_extra = (np.diff(bounds) - 1) // MAX_RUN_BYTES
-    extra = np.repeat(bounds[:-1], n_extra) + MAX_RUN_BYTES * ranges(np.ones_like(n_extra), n_extra)
-    for _ in range(3):
-        extra -= ~starts_character(data[extra])
-    cuts[extra] = True
-    return np.flatnonzero(cuts)
-
-
 def _decode(lists: pa.ListArray, vocabulary: PieceVocabulary) -> tuple[pa.Array]:
     ids = lists.flatten().fill_null(-1).to_numpy()
     known = pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.spellings)))
