@@ -73,8 +73,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int
     on inside it, over the halves of the bits that are still free. That loses no pair, and it ends because
     a bucket with ``b`` free bits holds at most ``2 ** b`` fingerprints.
     """
-    if not 0 <= max_distance <= _LARGEST_DISTANCE or bucket_limit < 1:
-        raise ValueError(f"The distance must be 0 to {_LARGEST_DISTANCE}, and the bucket limit positive")
+    if not 0 <= max_distance <= _LARGEST_DISTANCE or bucket_limit < 2:
+        raise ValueError(f"The distance must be 0 to {_LARGEST_DISTANCE}, and the bucket limit at least 2")
     own, nothing = F.col("fingerprint"), F.lit(0).alias("fixed")
     entries = fingerprints.select(nothing, own.alias("low"))
     probes = fingerprints.select(nothing, own.alias("high"), own.alias("target"), F.lit(max_distance).alias("budget"))
