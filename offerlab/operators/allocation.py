@@ -8,6 +8,7 @@ all pairs, and no task sees all users of an item.
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ _GRANTS = "user_id bigint, position int, item_id bigint, score double, unlimited
 _RUNS = "item_id bigint, score double, user_id bigint, n_users bigint"
 # Where the runs of an item's users start, from the weakest up. They are single users at first, then grow by 2%.
 _RUN_STARTS = np.unique((1.02 ** np.arange(1200)).astype(np.int64)) - 1
+_WEAKEST_FIRST = {"item_id": "ascending", "score": "ascending", "user_id": "descending"}
+_BATCHES_PER_REPORT = 32
 
 Cutoffs = dict[int, tuple[float, int]]
 
@@ -60,13 +63,13 @@ def _wishes(lists: pa.RecordBatch, cutoffs: Cutoffs, k: int) -> pa.RecordBatch:
 def _raised_cutoffs(lists: DataFrame, cutoffs: Cutoffs, supply: int, k: int) -> Cutoffs:
     """A higher cutoff for each item that too many wish for. It never turns away more than the surplus.
 
-    A batch reports runs of users by their weakest member. That is exact for a small surplus, and within 2% otherwise.
+    Tasks report runs of users by their weakest member. That is exact for a small surplus, and within 2% otherwise.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            weakest_first = [("item_id", "ascending"), ("score", "ascending"), ("user_id", "descending")]
-            wishes = _wishes(batch, cutoffs, k).select(["item_id", "score", "user_id"]).sort_by(weakest_first)
+        wished = (_wishes(batch, cutoffs, k).select(list(_WEAKEST_FIRST)) for batch in batches)
+        while some := list(islice(wished, _BATCHES_PER_REPORT)):
+            (wishes,) = pa.Table.from_batches(some).sort_by(list(_WEAKEST_FIRST.items())).combine_chunks().to_batches()
             places = places_in_runs(wishes["item_id"].dictionary_encode().indices.to_numpy())
             starts = np.flatnonzero(np.isin(places, _RUN_STARTS))
             yield wishes.take(starts).append_column("n_users", pa.array(np.diff(starts, append=len(places))))

@@ -38,8 +38,8 @@ _FEATURES = {
 def habits(transactions: DataFrame, day: date, k: int = OFFERS_PER_USER) -> DataFrame:
     """The features of every candidate pair, from the cardholders' purchases before ``day`` alone.
 
-    A user's candidates are all items that they have bought, and the ``k`` most widely bought others. Items that
-    are new to a user differ only in their popularity, so no further one can be among the ``k`` likeliest.
+    A user's candidates are all items that they have bought, and the first ``k`` others of the ``10 * k`` most widely
+    bought. Items that are new to a user differ only in their popularity, so the rest are less likely than those.
     """
     earlier = without_placeholder(purchases(transactions)).where(F.col("txn_date") < day)
     age = F.datediff(F.lit(day), "txn_date")

@@ -52,7 +52,9 @@ class Inbox:
     def run(self, job, batch):
         local_frame(self.spark, batch, self.schema).write.mode("append").parquet(self.path)
         stream = self.spark.readStream.schema(self.schema).parquet(self.path)
-        job(stream).trigger(availableNow=True).start().awaitTermination()
+        query = job(stream).trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query.lastProgress
 
 
 def sql_of(name):

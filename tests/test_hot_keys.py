@@ -6,7 +6,9 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
+from offerlab import runtime
 from offerlab.jobs.history import HISTORY, start_history
+from offerlab.operators.categories import infer_items
 from offerlab.operators.evaluation import residuals
 from offerlab.operators.model import FactorModel
 from offerlab.runtime import setting
@@ -58,3 +60,10 @@ def test_a_busy_month_is_written_by_several_tasks(odd, store, skewed):
     purchases = skewed.selectExpr("id AS user_id", "rating AS amount", "date'2024-01-01' + int(key * 3) AS txn_date")
     start_history(store, purchases.unionByName(odd.transactions.limit(0), allowMissingColumns=True))
     assert_spread(store.read(HISTORY), N_ROWS, F.input_file_name())
+
+
+def test_a_busy_vendor_meets_its_clue_in_several_tasks(spark, skewed, monkeypatch):
+    monkeypatch.setattr(runtime, "_MAX_BROADCAST_NUMBERS", 0)
+    clues = skewed.selectExpr("id", "rating", "string(key) AS vendor", "string(key) AS category", "key")
+    transactions = clues.withColumnRenamed("key", "item_id").union(clues.withColumn("key", F.lit(None)))
+    assert_spread(infer_items(transactions), N_ROWS, F.spark_partition_id())

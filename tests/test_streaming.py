@@ -65,6 +65,18 @@ def test_a_late_transaction_is_excused_by_a_copy_that_was_on_time(spark, tmp_pat
         assert rows(store.read(WEEKLY_COUNTS)) == [(10, MONDAY, *counts)]
 
 
+def test_a_late_batch_touches_only_its_own_transactions(spark, tmp_path, store):
+    def late(user):
+        return user, None, None, None, 1.0, "SHOP", MONDAY, 10, "TEA", datetime(2024, 7, 1)
+
+    inbox = Inbox(spark, tmp_path, TRANSACTION_SCHEMA)
+    for batch in (map(late, range(5000)), [late(7)] * 900 + [late(5000)]):
+        (state,) = inbox.run(lambda stream: count_weekly(stream, store), batch).stateOperators
+    assert state.numRowsUpdated == 1 and state.customMetrics["numDroppedDuplicateRows"] < 100
+    assert list(store.tables) == [WEEKLY_COUNTS.name]
+    assert rows(store.read(WEEKLY_COUNTS)) == [(10, MONDAY, 5901, 5001, 5001)]
+
+
 def test_a_late_line_with_an_earlier_day_becomes_the_first_purchase(spark, tmp_path, store):
     history = local_frame(spark, [(1, 10), (2, None)], PAIR_SCHEMA)
     inbox = Inbox(spark, tmp_path, f"{PAIR_SCHEMA}, file_id bigint, line_no bigint, txn_date date, vendor string")
