@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlab.runtime import broadcast_if_small, cached, local_frame, materialize, union_all
-from offerlab.sources.feeds import QUARANTINE, Feed, open_feeds
+from offerlab.sources.feeds import QUARANTINE, Feed, check_tolerance, open_feeds, pass_over_feed
 from offerlab.sources.layouts import Layout, malformed, well_formed
 from offerlab.sources.repairs import repaired
 from offerlab.sources.store import Commit, Store, Table
@@ -62,9 +62,16 @@ def all_files(
 
 
 def load_feed(store: Store, feed: Feed) -> None:
-    """Append the well-formed lines of new files to ``typed_table``, and quarantine the others."""
-    with new_files(store, [feed]) as (commit, rows):
-        commit.append(typed_table(feed.layout), rows)
+    """Append the well-formed lines of new files to ``typed_table``, and quarantine the others.
+
+    Each line goes straight to its table, so executors hold no second copy of the feed.
+    """
+    typed = typed_table(feed.layout)
+    table = F.when(F.isnull("reason"), typed.name).otherwise(QUARANTINE.name)
+    with pass_over_feed(store.spark, feed, _loaded_files(store)) as screened, store.commit() as commit:
+        written = commit.append_split([typed, QUARANTINE], screened.withColumn("table", table))
+        check_tolerance(feed, written)
+        commit.append(LOADED_FILES, _file_counts(written))
 
 
 def check_feeds(store: Store, feeds: Sequence[Feed]) -> None:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerlab.runtime import broadcast_if_small, cached, collect_within, materialize, union_all
+from offerlab.runtime import broadcast_if_small, cached, collect_within, materialize, setting, union_all
 from offerlab.sources.layouts import Layout, malformed, screen
 from offerlab.sources.store import Table
 
@@ -23,6 +23,7 @@ _STAMP = "xxhash64(_metadata.file_size, _metadata.file_modification_time) AS sta
 # An archive is a Parquet file, or a folder of them.
 _ARCHIVE_NAME = r"\A.*?\.parquet(?=/|\z)"
 _MAX_LISTED_FILES = 50_000
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 _log = logging.getLogger(__name__)
 
@@ -94,11 +95,13 @@ def _lines_of(spark: SparkSession, feed: Feed, files: DataFrame) -> DataFrame:
     return _lines(spark, feed, f"file_id IN ({ids})" if ids else "false")
 
 
-def _new_lines(spark: SparkSession, feed: Feed, known_files: DataFrame) -> DataFrame:
+def _new_lines(spark: SparkSession, feed: Feed, known_files: DataFrame | None) -> DataFrame:
     """The lines of the files that are not known, after making sure that the known ones are as they were.
 
     A known text file is read again only if its stamp differs. Archived files have none, so they always are.
     """
+    if known_files is None:
+        return _lines(spark, feed)
     if feed.is_archive:
         listing = _lines(spark, feed)
     else:
@@ -139,7 +142,8 @@ def _number_within_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def _check_tolerance(feed: Feed, screened: DataFrame) -> None:
+def check_tolerance(feed: Feed, screened: DataFrame) -> None:
+    """Raise MalformedLineError, naming the first such line, if the feed has more than it may have."""
     tolerance = 0 if feed.strict else feed.max_malformed
     if tolerance >= 1:
         return
@@ -170,13 +174,26 @@ def open_feeds(
     """
 
     def wanted(feed: Feed) -> DataFrame:
-        lines = _lines(spark, feed) if skip_files is None else _new_lines(spark, feed, skip_files)
-        return screen(_spread(lines), feed.layout, columns)
+        return screen(_spread(_new_lines(spark, feed, skip_files)), feed.layout, columns)
 
     # Caching also pins the file splits, on which the line numbers of text files rest.
     with cached(union_all(map(wanted, feeds))) as screened:
         if not all(feed.is_archive for feed in feeds):
             screened = _number_within_files(screened)
         for feed in feeds:
-            _check_tolerance(feed, screened)
+            check_tolerance(feed, screened)
         yield screened.drop("split")
+
+
+@contextmanager
+def pass_over_feed(spark: SparkSession, feed: Feed, skip_files: DataFrame | None = None) -> Iterator[DataFrame]:
+    """Like ``open_feeds``, for a block that uses the lines once. Nothing is cached, and it must ``check_tolerance``.
+
+    Text files are read twice, first only to count the lines of their splits.
+    """
+    # Both readings must cut the files alike, even if executors come or go between them.
+    with setting(spark, _MIN_SPLITS, spark.conf.get(_MIN_SPLITS, None) or spark.sparkContext.defaultParallelism):
+        lines = _new_lines(spark, feed, skip_files)
+        if not feed.is_archive:
+            lines = _number_within_files(lines.withColumn("feed", F.lit(feed.layout.name)))
+        yield screen(_spread(lines.drop("feed", "split")), feed.layout)

@@ -17,7 +17,7 @@ import copy
 import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -239,6 +239,19 @@ class Commit:
         self._claim(table)
         self._add(table, rows)
 
+    def append_split(self, tables: Sequence[Table], rows: DataFrame) -> DataFrame:
+        """In one pass, add each row to the plain table that its column ``table`` names. Returns the rows as written."""
+        folder, draft = self.store._folder, f"_split/{self._id}"
+        rows.write.partitionBy("table").parquet(f"{folder.path}/{draft}")
+        for table in tables:
+            self._claim(table)
+            self._enlist(table)
+            folder.make(table.name)
+            folder.make(f"{draft}/table={table.name}")
+            folder.rename(f"{draft}/table={table.name}", f"{table.name}/commit_id={self._id}")
+        written = (f"{folder.path}/{table.name}/commit_id={self._id}" for table in tables)
+        return self.store.spark.read.schema(rows.drop("table").schema).parquet(*written)
+
     def overwrite(self, table: Table, rows: DataFrame, buckets: Buckets | None = None) -> None:
         """Let the table hold only ``rows``, from now on in these ``buckets`` if any are given."""
         self._claim(table)
@@ -289,6 +302,9 @@ class Commit:
 
     def _add(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows)
+        self._enlist(table)
+
+    def _enlist(self, table: Table) -> None:
         self._draft.tables[table.name] = asdict(table)
         self._draft.written.setdefault(table.name, []).append(self._id)
 

@@ -8,6 +8,7 @@ import pytest
 from offerlab import runtime
 from offerlab.functions.blocks import pack_blocks
 from offerlab.jobs.history import HISTORY, start_history
+from offerlab.jobs.ingest import load_feed, typed_table
 from offerlab.jobs.ratings import RATINGS, merge_feeds, start_ratings
 from offerlab.operators import rating_matrix
 from offerlab.operators.equations import Objective
@@ -18,6 +19,7 @@ from offerlab.plans.publishing import recommend_offers, recommend_to_file
 from offerlab.plans.ratings import preference_ratings, temporal_holdout_split
 from offerlab.plans.serving import top_offers_all_users
 from offerlab.runtime import CHECKPOINT_SETTING, broadcast_if_small, setting
+from offerlab.sources.feeds import QUARANTINE
 from offerlab.sources.layouts import WIDE
 from tests.helpers import rows, users_frame
 
@@ -88,6 +90,12 @@ def test_scoring_all_users_needs_no_join_and_no_shuffle(spark, typical, plan_of)
     assert "EqualTo(model_rank,8)" in plan and not re.search("Exchange|Join|Cartesian", plan)
 
 
+def test_loading_a_feed_caches_no_copy_of_it(odd, store, monkeypatch):
+    monkeypatch.setattr(type(odd.catalog), "persist", None)
+    load_feed(store, odd.feed(WIDE))
+    assert store.read(typed_table(WIDE)).count() + store.read(QUARANTINE).count() == odd.lines(WIDE).count()
+
+
 def test_a_line_is_split_once_and_inside_the_jvm(typical, plan_of):
     plan = plan_of(typical.arrivals(WIDE, "user_id", "item_id").where("user_id > 0"))
     assert plan.count("split(") == 1 and not re.search("Python|Arrow|Exchange", plan)
