@@ -1,4 +1,4 @@
-"""What every operator on documents does with empty tables, nulls, repeated rows and clashing columns."""
+"""What every operator does with empty tables, nulls, repeated rows and clashing columns."""
 
 import re
 
@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from offerlab.llm import queries
 from offerlab.llm.decontamination import find_contamination
 from offerlab.llm.noisy_or import NoisyOrModel
 from offerlab.llm.pieces import decode_pieces, encode_pieces
@@ -16,7 +17,7 @@ from offerlab.llm.simhash import near_duplicate_groups
 from offerlab.llm.substring_dedup import remove_repeated_passages
 from offerlab.llm.token_counts import count_tokens
 from offerlab.llm.toxicity import score_toxicity
-from tests.llm.helpers import docs_frame, physical_plan
+from tests.llm.helpers import docs_frame, physical_plan, write_corpus
 
 # Each operator, and the columns that it adds.
 OPERATORS = {
@@ -36,14 +37,32 @@ OPERATORS = {
     "tokens": (lambda docs: count_tokens(docs, "piece_bpe_32k.model"), "n_bytes n_tokens"),
     "surrogates": (lambda docs: replace_personal_data(docs, "made-up key"), "surrogates"),
 }
+QUERIES = [member for member in vars(queries).values() if getattr(member, "__module__", "") == queries.__name__]
+SCHEMAS = {
+    "documents": "doc_id bigint, text string",
+    "labels": "doc_id bigint, toxic int",
+    "benchmark": "item_id bigint, text string",
+    "embeddings": "vec_id bigint, embedding array<float>",
+}
 WORKING_NAMES = "result key Found more row mentions chosen strip offsets count copies entity start salt".split()
 
 
-@pytest.mark.parametrize("name", OPERATORS)
-def test_an_empty_table_gives_no_rows(spark, name):
-    operator, added = OPERATORS[name]
-    result = operator(docs_frame(spark, []))
-    assert result.collect() == [] and set(added.split()) <= set(result.columns)
+@pytest.fixture(scope="module")
+def corpora(spark, tmp_path_factory):
+    """Corpora by the number of rows that each table has. Every value in those rows is null."""
+    return {
+        n_rows: write_corpus(
+            tmp_path_factory.mktemp("corpus"),
+            **{name: docs_frame(spark, [(None, None)] * n_rows, schema) for name, schema in SCHEMAS.items()},
+        )
+        for n_rows in (0, 2)
+    }
+
+
+@pytest.mark.parametrize("n_rows", [0, 2])
+@pytest.mark.parametrize("query", QUERIES)
+def test_empty_tables_give_no_rows_and_null_documents_one_each(spark, corpora, query, n_rows):
+    assert len(query(spark, corpora[n_rows]).collect()) == (0 if query is queries.nearest_vectors else n_rows)
 
 
 @pytest.mark.parametrize("name", OPERATORS)
