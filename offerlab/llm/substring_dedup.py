@@ -26,7 +26,6 @@ from offerlab.llm.words import (
     consecutive_runs,
     covered_by,
     from_bytes,
-    hash_strings,
     join_words,
     offsets_of,
     struct_lists,
@@ -175,8 +174,7 @@ class _Block:
     def __init__(self, stretches: pa.Table, length: int):
         self._stretches, self._length = stretches, length
         self._words = Words(stretches["text"].combine_chunks(), NON_SPACE)
-        self._strings, self._rows = self._words.strings(), self._words.rows()
-        self.word_hashes = hash_strings(self._strings)
+        self._rows, self.word_hashes = self._words.rows(), self._words.hashes()
         hashes, places = window_hashes(self.word_hashes, length), self._words.window_starts(length)
         self.places = places[np.argsort(hashes[places])]
         self.firsts, self.counts = _equal_runs(hashes[self.places])
@@ -203,7 +201,7 @@ class _Block:
     def table(self, starts: np.ndarray, n_words: np.ndarray, with_text: np.ndarray, seen_before: bool) -> pa.Table:
         rows = self._rows[starts]
         in_document = self._stretches["start"].to_numpy()[rows] + starts - self._words.firsts[rows]
-        texts = join_words(self._strings, starts, n_words * with_text).cast(pa.binary())
+        texts = join_words(self._words.strings(), starts, n_words * with_text).cast(pa.binary())
         return pa.table(
             {
                 "key": self._stretches["key"].take(rows).cast(pa.struct({"doc_id": pa.int64(), "digest": pa.int64()})),

@@ -17,6 +17,7 @@ ALPHANUMERIC = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 class Words:
@@ -38,6 +39,15 @@ class Words:
     def strings(self) -> pa.LargeBinaryArray:
         return from_bytes(self.data[self._inside], offsets_of(self.ends - self.starts))
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word: the sum over its eight-byte chunks, each mixed with its distance from the end."""
+        n_chunks = (self.ends - self.starts + 7) // 8
+        places = np.repeat(self.starts, n_chunks) + 8 * ranges(np.zeros_like(n_chunks), n_chunks)
+        remaining = (np.repeat(self.ends, n_chunks) - places).astype(np.uint64)
+        eight_from = np.ndarray(len(self.data), "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=(1,))
+        chunks = eight_from[places] & _LOW_BYTES.take(remaining.view(np.int64), mode="clip")
+        return np.add.reduceat(mix(remaining, chunks), offsets_of(n_chunks)[:-1])
+
     def rows(self) -> np.ndarray:
         """The number of each word's text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
