@@ -89,7 +89,9 @@ def _identifiers(text: str) -> Iterator[Mention]:
             if kind not in ("email", "ip"):
                 # A North American number is the same with and without its country code.
                 value = regex.sub(r"^\+1|[ ().-]", "", value)
-            yield Mention(*match.span(), f"{kind}:{value}")
+            # The patterns may know digits that are newer than this Python, and that it cannot read.
+            if kind == "email" or value.isascii():
+                yield Mention(*match.span(), f"{kind}:{value}")
 
 
 def _names(text: str) -> Iterator[Mention]:

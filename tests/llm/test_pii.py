@@ -3,7 +3,10 @@
 import ipaddress
 import re
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from offerlab.llm import pii, queries
 from offerlab.llm.pii import replace_personal_data
@@ -57,6 +60,18 @@ def test_a_person_is_followed_through_the_text():
     ]
 
 
+FRAGMENTS = st.sampled_from([*IDENTIFIERS, "Dr. ", "Mrs ", "MARIA", "Иван", "@", ".org", " ", "-", "İß", "Ǆ"])
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(FRAGMENTS | st.text(max_size=4), max_size=12).map("".join))
+def test_the_quick_tests_miss_nothing_and_every_mention_can_be_rewritten(text):
+    mentions = find_mentions(text)
+    assert [tuple(found.values()) for found in pii._search(pa.array([text]))[0][0].as_py()] == mentions
+    for start, end, entity in mentions:
+        assert dress(propose(entity, b"made-up key", 0), entity.split(":")[0], text[start:end])
+
+
 def test_surrogates_keep_format_script_and_check_digits(spark):
     ((text, new),) = replaced(spark, ["🙂 " + " é, ".join(IDENTIFIERS)])
     assert text == "🙂 " + " é, ".join(new) and not set(new) & set(IDENTIFIERS)
