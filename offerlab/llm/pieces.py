@@ -1,6 +1,5 @@
 """Sampled SentencePiece segmentations (subword regularisation; Kudo, 2018) and their lossless decoding."""
 
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +20,12 @@ _SPACE, _NOTHING = (pa.scalar(text, pa.large_binary()) for text in (b" ", b""))
 
 
 def encode_pieces(
-    docs: DataFrame, model_file: str | Path = MODEL_FILE, alpha: float = 0.5, seed: int = 0, key: str = "doc_id"
+    docs: DataFrame,
+    model_file: str | Path = MODEL_FILE,
+    alpha: float = 0.5,
+    seed: int = 0,
+    key: str = "doc_id",
+    and_decode: bool = False,
 ) -> DataFrame:
     """Add ``piece_ids``: a segmentation drawn with probability proportional to its likelihood to the ``alpha``.
 
@@ -31,12 +35,18 @@ def encode_pieces(
 
     Texts are not normalised, and characters without a piece, the sign ``▁`` included, become bytes, so decoding
     returns every text exactly. A null text gives null and an empty one no pieces; a long one is encoded whole.
-    Nothing is shuffled.
+    Nothing is shuffled. ``and_decode`` also adds what ``decode_pieces`` would, in the same Python worker.
     """
     if not 0 <= alpha < float("inf"):
         raise ValueError("alpha must be finite and not negative")
-    encode = partial(_encode, vocabulary=PieceVocabulary(read_vocabulary(model_file)), alpha=alpha)
-    return annotate(docs, "piece_ids array<int>", encode, "text", F.xxhash64(F.lit(seed), key))
+    vocabulary = PieceVocabulary(read_vocabulary(model_file))
+
+    def encode(texts: pa.Array, keys: pa.Array) -> tuple[pa.Array, ...]:
+        ids = _encode(texts, keys, vocabulary, alpha)
+        return (ids, _decode(ids, vocabulary).view(pa.large_string())) if and_decode else (ids,)
+
+    schema = "piece_ids array<int>, decoded string" if and_decode else "piece_ids array<int>"
+    return annotate(docs, schema, encode, "text", F.xxhash64(F.lit(seed), key))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | Path = MODEL_FILE) -> DataFrame:
@@ -45,12 +55,12 @@ def decode_pieces(encoded: DataFrame, model_file: str | Path = MODEL_FILE) -> Da
     Control pieces spell nothing, and neither do ids that are null or unknown. Bytes that form no character,
     which encoding never makes, become U+FFFD.
     """
-    decode = partial(_decode, vocabulary=PieceVocabulary(read_vocabulary(model_file)))
-    spelled = annotate(encoded, "decoded binary", decode, "piece_ids")
+    vocabulary = PieceVocabulary(read_vocabulary(model_file))
+    spelled = annotate(encoded, "decoded binary", lambda ids: [_decode(ids, vocabulary)], "piece_ids")
     return spelled.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
-def _encode(texts: pa.Array, keys: pa.Array, vocabulary: PieceVocabulary, alpha: float) -> tuple[pa.ListArray]:
+def _encode(texts: pa.Array, keys: pa.Array, vocabulary: PieceVocabulary, alpha: float) -> pa.ListArray:
     raw = texts.cast(pa.large_binary())
     if vocabulary.adds_space:
         raw = pc.if_else(pc.equal(raw, _NOTHING), raw, pc.binary_join_element_wise(_SPACE, raw, _NOTHING))
@@ -65,14 +75,14 @@ def _encode(texts: pa.Array, keys: pa.Array, vocabulary: PieceVocabulary, alpha:
         Lattice(numbered.dictionary, vocabulary, alpha).sample(numbered.indices.to_numpy(), seeds, ends, drawn)
     lasts = np.flatnonzero(drawn >= 0)
     firsts = pa.array(np.searchsorted(lasts, offsets), pa.int32())
-    return (pa.ListArray.from_arrays(firsts, drawn[lasts], mask=texts.is_null()),)
+    return pa.ListArray.from_arrays(firsts, drawn[lasts], mask=texts.is_null())
 
 
-def _decode(lists: pa.ListArray, vocabulary: PieceVocabulary) -> tuple[pa.Array]:
+def _decode(lists: pa.ListArray, vocabulary: PieceVocabulary) -> pa.LargeBinaryArray:
     ids = lists.flatten().fill_null(-1).to_numpy()
     known = pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.spellings)))
     spellings = vocabulary.spellings.take(known).fill_null(_NOTHING)
     texts = pc.binary_join(to_lists(spellings, lists.value_lengths().fill_null(0).to_numpy()), _NOTHING)
     if vocabulary.adds_space:
         texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
-    return (pc.if_else(lists.is_valid(), texts, None),)
+    return pc.if_else(lists.is_valid(), texts, None)

@@ -16,7 +16,7 @@ SECRET_SETTING = "spark.offerlab.surrogateSecret"
 
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Draw a segmentation of each document, decode it again, and say whether that gives back the text."""
-    decoded = pieces.decode_pieces(pieces.encode_pieces(read_table(spark, folder, "documents")))
+    decoded = pieces.encode_pieces(read_table(spark, folder, "documents"), and_decode=True)
     return decoded.select(
         "doc_id",
         "piece_ids",

@@ -68,8 +68,8 @@ def test_odd_and_long_texts_come_back_from_both_decoders(spark, library):
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.none() | st.text() | st.text(" ▁ab\n"), min_size=1))
 def test_any_text_comes_back(vocabulary, texts):
-    (ids,) = pieces._encode(pa.array(texts, pa.string()), pa.array(range(len(texts))), vocabulary, 0.1)
-    assert pieces._decode(ids, vocabulary)[0].cast(pa.string()).to_pylist() == texts
+    ids = pieces._encode(pa.array(texts, pa.string()), pa.array(range(len(texts))), vocabulary, 0.1)
+    assert pieces._decode(ids, vocabulary).cast(pa.string()).to_pylist() == texts
 
 
 def test_ids_that_no_encoding_makes_still_decode(spark, library):
