@@ -16,6 +16,7 @@ from offerlab.runtime import broadcast_if_small, scratch_folder, setting
 SLICE_BYTES = 1 << 20
 HOT_KEYS = 10_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -45,7 +46,12 @@ def annotate(
 
     Only the inputs leave the JVM. ``compute`` gets slices in which the first input, a text or a list, adds up
     to about ``slice_bytes``, so its memory depends on the longest row and not on Spark's batches.
+
+    Both the JVM and Python hold several copies of such a batch outside the heap. Unless the session has a limit
+    of its own on their bytes, it gets one of a few slices.
     """
+    if frame.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        frame.sparkSession.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
