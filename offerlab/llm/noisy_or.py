@@ -27,13 +27,14 @@ class Sentences:
     def __init__(self, texts: pa.Array):
         words = Words(texts, ALPHANUMERIC, lower_ascii=True)
         breaks = np.zeros(len(words.starts) + 1, bool)
-        breaks[np.searchsorted(words.starts, np.flatnonzero(_ENDS_SENTENCE.take(words.data)))] = True
+        breaks[np.searchsorted(words.starts, np.flatnonzero(_ENDS_SENTENCE[words.data]))] = True
         breaks[words.firsts] = breaks[-1] = True
         bounds = np.flatnonzero(breaks)
         self.n_texts, self.rows = len(texts), np.searchsorted(words.firsts, bounds[:-1], "right") - 1
         self.starts, self.ends = words.starts[bounds[:-1]], words.ends[bounds[1:] - 1]
 
         numbered = words.strings().dictionary_encode()
+        del words
         distinct = pc.utf8_lower(numbered.dictionary.view(pa.large_string()))
         self.features = np.stack(
             [hash_strings(pc.utf8_slice_codeunits(distinct, *cut), seed) for seed, cut in enumerate(_SLICES)]

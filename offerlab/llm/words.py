@@ -27,7 +27,7 @@ class Words:
         self.data, self.text_offsets = text_bytes(texts)
         if lower_ascii:
             self.data = np.frombuffer(self.data.tobytes().lower(), np.uint8)
-        self._inside = word_bytes.take(self.data)
+        self._inside = word_bytes[self.data]
         joined = np.zeros(len(self.data) + 1, bool)
         joined[1:-1] = self._inside[1:] & self._inside[:-1]
         joined[self.text_offsets] = False
