@@ -1,43 +1,50 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others, 2014)."""
 
-from pyspark.sql import DataFrame, Row
+from itertools import cycle
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlab.llm.frames import stash
+from offerlab.llm.frames import look_up, stash
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """``node, root`` for every linked node but the roots, which are the smallest nodes of their components.
 
     ``links`` has two integers, ``high > low``. A step never adds links, and a chain takes a number of steps
-    that grows with the logarithm of its length. A node's neighbours are never gathered: a minimum is aggregated
-    before the shuffle and joined back, and adaptive execution splits that join around a busy node.
+    that grows with the logarithm of its length. A node's neighbours are never gathered: their minimum is
+    aggregated before the shuffle, and the links of a busy node are salted when they look it up.
     """
-    links = stash(links.select("high", "low").distinct(), "links")
-    before, state = None, _state(links)
-    while state.n_links and state != before:
-        links = stash(_small_star(_large_star(links)).distinct(), "links")
-        before, state = state, _state(links)
-    return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    links, steps = stash(links.select("high", "low").distinct(), "links"), cycle((large_star, small_star))
+    while True:
+        hubs = find_hubs(links)
+        if hubs.where("least < node").isEmpty():
+            return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+        links = stash(next(steps)(links, hubs).distinct(), "links")
+
 
+def find_hubs(links: DataFrame) -> DataFrame:
+    """Each ``node`` with several links, their number as ``copies``, and the ``least`` of it and its neighbours.
 
-def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
+    Once every hub is its own least, each component is a star around its root.
+    """
+    ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    nodes = ends.groupBy("node").agg(F.min("low").alias("least"), F.count("*").alias("copies"))
+    return stash(nodes.where("copies > 1"), "hubs")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def large_star(links: DataFrame, hubs: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its least neighbour."""
-    moved = links.join(_least_neighbours(links, "low"), "low", "left")
-    return moved.select("high", F.coalesce("least", "low").alias("low"))
+    return _with_least(links, hubs, "low", salt="high").select("high", F.col("least").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def small_star(links: DataFrame, hubs: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     node = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return links.join(_least_neighbours(links, "high"), "high").select(node.alias("high"), F.col("least").alias("low"))
+    return _with_least(links, hubs, "high", salt="low").select(node.alias("high"), F.col("least").alias("low"))
 
 
-def _state(links: DataFrame) -> Row:
-    """Steps only merge links or lower their ends, so the same count and sum mean that nothing moved."""
-    ends = F.col("high").cast("decimal(28,0)") + F.col("low")
-    return links.agg(F.count("*").alias("n_links"), F.sum(ends)).first()
+def _with_least(links: DataFrame, hubs: DataFrame, end: str, salt: str) -> DataFrame:
+    """Add the ``least`` of one end of each link. An end that is no hub has only this link to choose from."""
+    found = look_up(links, hubs.withColumnRenamed("node", end), end, "least", F.col(salt))
+    return found.withColumn("least", F.coalesce("least", "low"))

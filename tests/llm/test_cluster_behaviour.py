@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerlab.llm import queries
+from offerlab.llm.components import find_hubs, large_star, small_star
 from offerlab.llm.frames import look_up, stash
 from offerlab.runtime import setting
 from tests.helpers import rows
@@ -13,18 +14,33 @@ from tests.llm.helpers import docs_frame, prose, write_corpus
 from tests.test_lost_executors import lose_executors
 
 
-def test_a_key_with_a_third_of_all_rows_is_looked_up_in_every_partition(spark):
-    skewed = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
-    table = stash(skewed.groupBy("key").agg(F.count("*").alias("copies")).selectExpr("*", "-key AS value"), "table")
+@pytest.fixture
+def plain_shuffles(spark):
+    """Spark neither broadcasts nor splits anything of its own accord."""
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
         setting(spark, "spark.sql.adaptive.enabled", "false"),
     ):
-        found = rows(look_up(skewed, table, "key", "value", F.col("id")).select("*", F.spark_partition_id()))
+        yield
+
+
+def test_a_key_with_a_third_of_all_rows_is_looked_up_in_every_partition(spark, plain_shuffles):
+    skewed = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    table = stash(skewed.groupBy("key").agg(F.count("*").alias("copies")).selectExpr("*", "-key AS value"), "table")
+    found = rows(look_up(skewed, table, "key", "value", F.col("id")).select("*", F.spark_partition_id()))
     assert all(value == -key for _, key, value, _ in found)
     assert len(found) == 30_000 and max(Counter(row[-1] for row in found).values()) < 4200
 
 
+@pytest.mark.parametrize("step", [large_star, small_star])
+@pytest.mark.parametrize("centre", [0, 15_000, 30_000])
+def test_the_links_of_a_busy_node_are_moved_in_every_partition(spark, plain_shuffles, step, centre):
+    leaves = spark.range(30_001).where(F.col("id") != centre)
+    links = leaves.selectExpr(f"greatest(id, {centre}) AS high", f"least(id, {centre}) AS low")
+    moved = rows(step(links, find_hubs(links)).select("*", F.spark_partition_id()))
+    assert len(moved) == 30_000 and max(Counter(row[-1] for row in moved).values()) < 4200
+
+
 @pytest.mark.parametrize(
     "query", [queries.deduplicated_passages, queries.simhash_groups, queries.shard_placement, queries.surrogate_texts]
 )
