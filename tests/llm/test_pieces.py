@@ -1,5 +1,8 @@
 import math
+import random
+import struct
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,31 @@ def vocabulary():
     return PieceVocabulary(read_vocabulary(MODEL_FILE))
 
 
+def field(number, content):
+    """A protocol buffer field that holds a float, a small integer or a few bytes."""
+    if isinstance(content, float):
+        return struct.pack("<Bf", number << 3 | 5, content)
+    tag = number << 3 | 2 * isinstance(content, bytes)
+    head = bytes([tag]) if tag < 128 else bytes([tag & 127 | 128, tag >> 7])
+    return head + (bytes([len(content)]) + content if isinstance(content, bytes) else bytes([content]))
+
+
+@pytest.fixture(scope="module")
+def unigram_model():
+    """A unigram model with byte fallback, whose pieces and scores are made up for the test."""
+    normal, unknown, byte, draw = 1, 2, 6, random.Random(0)
+    stems = ["".join(letters) for size in (1, 2, 3) for letters in product("abé", repeat=size)]
+    entries = [("<unk>", 0.0, unknown), *((f"<0x{value:02X}>", 0.0, byte) for value in range(256))]
+    entries += [(name, -draw.uniform(2, 9), normal) for name in ["▁", "a▁b", *stems, *(f"▁{stem}" for stem in stems)]]
+    listed = (field(1, field(1, name.encode()) + field(2, score) + field(3, kind)) for name, score, kind in entries)
+    unigram_with_bytes, spaces_kept = field(3, 1) + field(35, 1), field(4, 0)
+    return b"".join(listed) + field(2, unigram_with_bytes) + field(3, spaces_kept)
+
+
+def sampled(model, texts, alpha):
+    return pieces._encode(pa.array(texts), pa.array(range(len(texts))), PieceVocabulary(model), alpha).to_pylist()
+
+
 def segmentations(library, text):
     if not text:
         yield ()
@@ -49,6 +77,22 @@ def test_a_large_alpha_gives_the_most_likely_segmentation(spark, library, vocabu
     assert by_id(encode_pieces(docs_frame(spark, [(1, "unthinking")]), alpha=1e4), "piece_ids") == {1: list(best)}
 
 
+def test_the_likeliest_pieces_of_a_unigram_model_are_those_of_its_library(unigram_model):
+    processor, draw = SentencePieceProcessor(model_proto=unigram_model), random.Random(1)
+    texts = ["".join(draw.choices("aabbé z漢", k=draw.randint(1, 30))) for _ in range(300)]
+    # The same pieces in another order are equally likely.
+    assert list(map(sorted, sampled(unigram_model, texts, 1e6))) == list(map(sorted, processor.encode(texts)))
+
+
+def test_a_unigram_model_is_sampled_by_its_own_scores(unigram_model):
+    processor = SentencePieceProcessor(model_proto=unigram_model)
+    ways = list(map(tuple, processor.nbest_encode_as_ids("aba bé", 512)))
+    weights = np.exp([0.3 * sum(processor.get_score(list(way))) for way in ways])
+    drawn = Counter(map(tuple, sampled(unigram_model, ["aba bé"] * 100_000, 0.3)))
+    chi_square = sum((drawn[way] - mean) ** 2 / mean for way, mean in zip(ways, 100_000 * weights / weights.sum()))
+    assert set(drawn) <= set(ways) and chi_square < len(ways) + 4 * math.sqrt(2 * len(ways))
+
+
 def test_draws_depend_on_key_and_seed_but_not_on_other_rows(spark):
     docs = docs_frame(spark, [(doc_id, prose(0, 300)) for doc_id in (None, 1, 2)] + [(3, prose(1, 900))])
     drawn = by_id(encode_pieces(docs.coalesce(1)), "piece_ids")
