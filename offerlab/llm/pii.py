@@ -20,7 +20,9 @@ _SURROGATES_DDL = "array<struct<start int, end int, kind string>>"
 
 
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
-    """Put surrogates into ``text`` for names, e-mail and IPv4 addresses, and phone, card, IBAN and SSN numbers.
+    """Put surrogates into ``text`` for names, for addresses, and for phone, card, IBAN and SSN numbers.
+
+    Addresses are those of e-mail, IPv4, IPv6 and network cards, and streets with a house number.
 
     A surrogate has its original's kind, script and format, and a name keeps its gender. Throughout the table,
     an entity has one surrogate however it is spelled, no two entities share one, and none is a value that the

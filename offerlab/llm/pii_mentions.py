@@ -6,6 +6,7 @@ number or name are therefore one entity.
 
 import unicodedata
 from collections.abc import Iterator
+from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
 
 import regex
@@ -30,7 +31,26 @@ TITLES = {
     "male_name": "Mr Sir Herr Herrn Monsieur Señor Sr Господин господин Κύριος κύριος".split(),
     "given_name": "Dr Prof Mx".split(),
 }
+# Kinds of street by language, and the particles that join them to a name.
+STREET_WORDS = {
+    "en": "Street|Avenue|Road|Lane|Boulevard",
+    "fr": "rue|avenue|boulevard|chemin|impasse",
+    "es": "calle|avenida|paseo",
+    "de": "straße|strasse|gasse|allee",
+    "particle": "de|du|des|del|la|las|los",
+}
 
+_HOUSE = r"(?!(?:19|20)\d\d\b)[1-9][0-9]{0,4}"
+_PLACE = r"\p{Lu}\p{Ll}{2,30}"
+_PLACES = rf"{_PLACE}(?:[ -]{_PLACE}){{0,2}}"
+_OF_PLACES = rf"(?: (?:{STREET_WORDS['particle']})){{0,2}} {_PLACES}"
+_STREETS = (
+    rf"{_HOUSE} {_PLACES} (?:{STREET_WORDS['en']})",
+    rf"{_HOUSE},? (?i:{STREET_WORDS['fr']}){_OF_PLACES}",
+    rf"(?i:{STREET_WORDS['es']}){_OF_PLACES},? {_HOUSE}",
+    rf"{_PLACE}(?:-{_PLACE}){{0,2}}-?(?i:{STREET_WORDS['de']}) {_HOUSE}",
+)
+_HEX = "[0-9A-Fa-f]"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _NORTH_AMERICAN = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _INTERNATIONAL = r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}"
@@ -38,10 +58,14 @@ _INTERNATIONAL = r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}"
 _PATTERNS = {
     "email": r"(?<![\w.%+-])[.%+-]*+\K[\w.%+-]{1,254}+@(?:[^\W_][\w-]{0,62}\.){1,8}\p{L}{2,24}",
     "ip": rf"(?<!\w|\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
+    # Only the global, private and link-local ranges, since code is full of the likes of ``1::2``.
+    "ipv6": rf"(?<!\w)(?:[23]{_HEX}|[Ff][C-Ec-e]){_HEX}{{2}}(?:::?{_HEX}{{1,4}}+){{1,7}}+(?![:.]{_HEX})",
+    "mac": rf"(?<!\w|\b{_HEX}{{2}}[:-]){_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}})(?![:-]{_HEX})",
     "iban": r"(?<!\w)[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "card": r"(?<![\w+]|\d\.)(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}",
     "phone": rf"(?<!\w)(?:{_NORTH_AMERICAN}|{_INTERNATIONAL})",
+    "street": rf"\b(?:{'|'.join(_STREETS)})",
 }
 _IDENTIFIERS = {kind: regex.compile(rf"{pattern}(?!\w)") for kind, pattern in _PATTERNS.items()}
 
@@ -57,7 +81,7 @@ _PERSON = regex.compile(
 _CAPITALISED = regex.compile(rf"\b{_WORD}")
 
 # Cheap tests, in RE2's syntax, that every text with such a mention passes.
-MAY_HOLD_IDENTIFIER = r"[@\p{Nd}]"
+MAY_HOLD_IDENTIFIER = rf"[@\p{{Nd}}]|{_HEX}(?:::?|-){_HEX}"
 MAY_HOLD_NAME = rf"(?:^|\PL)(?:{_TITLE}\.? |(?:{_GIVEN})(?:\PL|$))"
 
 
@@ -85,15 +109,28 @@ def fold(text: str) -> str:
 def _identifiers(text: str) -> Iterator[Mention]:
     for kind, pattern in _IDENTIFIERS.items():
         for match in pattern.finditer(text):
-            value = fold(match[0])
-            if kind not in ("email", "ip"):
-                # A North American number is the same with and without its country code.
-                value = regex.sub(r"^\+1|[ ().-]", "", value)
-            # The patterns may know digits that are newer than this Python, and that it cannot read.
-            if kind == "email" or value.isascii():
+            if value := _canonical(kind, fold(match[0])):
                 yield Mention(*match.span(), f"{kind}:{value}")
 
 
+def _canonical(kind: str, folded: str) -> str | None:
+    """The value that all spellings of an identifier share, or None if it only looks like one."""
+    match kind:
+        case "email":
+            return folded
+        case "street":
+            return folded.replace(",", "")
+        case "ipv6":
+            try:
+                return IPv6Address(folded).exploded
+            except AddressValueError:
+                return None
+    # A North American number is the same with and without its country code.
+    value = folded if kind == "ip" else regex.sub(r"^\+1|[ ().:-]", "", folded)
+    # The patterns may know digits that are newer than this Python, and that it cannot read.
+    return value if value.isascii() else None
+
+
 def _names(text: str) -> Iterator[Mention]:
     """A title or a known given name introduces a person, whose names then count wherever the text has them."""
     kinds = {}

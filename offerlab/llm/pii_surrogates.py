@@ -1,12 +1,16 @@
 """Making up a stand-in for an entity from a secret key, and writing it the way a mention is written."""
 
 import hmac
+import re
 import string
 import unicodedata
 from collections.abc import Callable, Sequence
+from ipaddress import IPv6Address
 from itertools import count
 from typing import Any
 
+from offerlab.llm.pii_mentions import STREET_WORDS
+
 Choose = Callable[[Sequence], Any]
 
 # Consonants, vowels, and the endings of each kind of name, by script.
@@ -23,6 +27,12 @@ NAME_ENDINGS = {
 # Endings of family names that show the bearer's gender, and are therefore kept.
 _GENDERED_ENDINGS = ("ова", "ева", "ина", "ская", "ов", "ев", "ин", "ский", "ος", "ης", "ας", "ου", "η")
 
+# A house number, or the part of a word that names the street. The kind of street and the particles stay.
+_STREET_PART = re.compile(
+    rf"(?P<house>\d+)|\b(?:{'|'.join(STREET_WORDS.values())})\b|(?P<name>\w+?)(?P<kind>{STREET_WORDS['de']}|)\b",
+    re.IGNORECASE,
+)
+
 _OCTETS_BY_WIDTH = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
 # After this many collisions a surrogate may be longer than its original, since the short ones may be used up.
 _TIGHT_ATTEMPTS = 4
@@ -47,6 +57,16 @@ def propose(entity: str, secret: bytes, attempt: int) -> str:
         case "ip":
             widths = [len(octet) for octet in value.split(".")]
             return ".".join(str(choose(range(1, 255) if roomy else _OCTETS_BY_WIDTH[width])) for width in widths)
+        case "ipv6":
+            first, *groups = value.split(":")
+            # Groups keep their leading zeros, so that the surrogate can be shortened as its original is.
+            widths = [4 if roomy else len(group.lstrip("0")) for group in groups]
+            return ":".join([first, *(f"{choose(range(16**width // 16, 16**width)):04x}" for width in widths)])
+        case "mac":
+            return f"{value[:2]}{choose(range(16**10)):010x}"
+        case "street":
+            # The street is drawn from its name alone, so neighbours stay neighbours while it has numbers left.
+            return _street(value, choose, choose if roomy else chooser(value.strip(string.digits)))
         case "card":
             body = value[0] + _scramble(value[1:-1], choose)
             return body + str((_luhn_sum(value) - _luhn_sum(body + "0")) % 10)
@@ -72,6 +92,9 @@ def dress(surrogate: str, kind: str, mention: str) -> str:
         return surrogate.upper() if mention.isupper() else surrogate.title()
     if kind == "ip" or (kind == "email" and len(surrogate) != len(mention)):
         return surrogate
+    if kind in ("ipv6", "mac"):
+        spelled = _shortened(surrogate, mention) if kind == "ipv6" else bytes.fromhex(surrogate).hex(mention[2])
+        return spelled.upper() if mention.isupper() else spelled
     written = list(mention)
     places = [place for place, char in enumerate(mention) if char.isalnum()]
     # From the right, which leaves a country code in place where the entity has none.
@@ -104,6 +127,33 @@ def _scramble(value: str, choose: Choose) -> str:
     )
 
 
+def _shortened(address: str, mention: str) -> str:
+    """A full IPv6 address without the zeros that the mention leaves out, as far as it has them too."""
+    groups = [int(group, 16) for group in address.split(":")]
+    head, gap, tail = mention.partition("::")
+    before, after = head.split(":"), tail.split(":") if tail else []
+
+    def spell(numbers: list[int], like: list[str]) -> str:
+        return ":".join(f"{number:0{len(old)}x}" for number, old in zip(numbers, like))
+
+    short = spell(groups, before) + gap + spell(groups[len(groups) - len(after) :], after)
+    return short if IPv6Address(short) == IPv6Address(address) else address
+
+
+def _street(address: str, choose_house: Choose, choose_name: Choose) -> str:
+    """Another number and name, each as long as before, on the same kind of street."""
+
+    def replace(part: re.Match) -> str:
+        if part["house"]:
+            return choose_house("123456789") + _scramble(part["house"][1:], choose_house)
+        if part["name"]:
+            sounds = _SOUNDS.get(script_of(part["name"][0])) or (_letters_like(part["name"][0]),) * 2
+            return "".join(choose_name(sounds[place % 2]) for place in range(len(part["name"]))) + part["kind"]
+        return part[0]
+
+    return _STREET_PART.sub(replace, address)
+
+
 def _stem(name: str, choose: Choose, attempt: int) -> str:
     """Syllables and a last consonant in the name's script, for each part of a double name. Collisions add syllables."""
     if script_of(name[0]) not in _SOUNDS:

@@ -25,6 +25,22 @@ IDENTIFIERS = {
     "987-65-4320": "ssn",
     "DE89 3704 0044 0532 0130 00": "iban",
 }
+DEVICES = {
+    "2001:db8::8a2e:370:7334": "ipv6",
+    "2001:0DB8:0000:0000:0000:8A2E:0370:7334": "ipv6",
+    "fd12::abc": "ipv6",
+    "00:00:5e:00:53:af": "mac",
+    "00-00-5E-00-53-AF": "mac",
+    "ab:cd:ef:ab:cd:ef": "mac",
+}
+STREETS = {
+    "12 Old Quill Street": r"\d\d \w{3} \w{5} Street",
+    "14 Old Quill Street": r"\d\d \w{3} \w{5} Street",
+    "7, rue de la Plume": r"\d, rue de la \w{5}",
+    "Calle del Cálamo 305": r"Calle del \w{6} \d{3}",
+    "Federkielstraße 9": r"\w{9}straße \d",
+    "Oda-Voss-Allee 21": r"\w{3}-\w{4}-Allee \d\d",
+}
 
 
 def replaced(spark, texts, secret="made-up key"):
@@ -60,7 +76,9 @@ def test_a_person_is_followed_through_the_text():
     ]
 
 
-FRAGMENTS = st.sampled_from([*IDENTIFIERS, "Dr. ", "Mrs ", "MARIA", "Иван", "@", ".org", " ", "-", "İß", "Ǆ"])
+FRAGMENTS = st.sampled_from(
+    [*IDENTIFIERS, *DEVICES, *STREETS, "Dr. ", "Mrs ", "MARIA", "Иван", "@", ".org", " ", "-", ":", "İß", "Ǆ"]
+)
 
 
 @settings(deadline=None, max_examples=300)
@@ -82,6 +100,28 @@ def test_surrogates_keep_format_script_and_check_digits(spark):
     assert int(f"{iban[4:]}1314{iban[2:4]}") % 97 == 1 and ipaddress.ip_address(new[5])
 
 
+def test_devices_and_streets_are_found_and_what_resembles_them_is_not():
+    assert mentioned("; ".join(DEVICES) + ".") == list(DEVICES.items())
+    assert mentioned("at " + ", or ".join(STREETS) + ".") == [(street, "street") for street in STREETS]
+    assert mentioned("At 12:30:45 on 2024:01:15 see x[1::2], 00:11:22:33:44:55:66 or 2001:db8::1::2.") == []
+    assert mentioned("In 2008 Wall Street fell, and 3 Large Roads met in die Straße 5.") == []
+
+
+def test_a_device_keeps_its_identity_and_each_mention_its_spelling(spark):
+    ((_, new),) = replaced(spark, [" ".join(DEVICES)])
+    assert [re.sub(r"\w", "x", one) for one in new] == [re.sub(r"\w", "x", one) for one in DEVICES]
+    assert ipaddress.ip_address(new[0]) == ipaddress.ip_address(new[1]) and new[1].isupper()
+    assert new[2].startswith("fd12::") and new[4] == new[3].upper().replace(":", "-") and not set(new) & set(DEVICES)
+    assert ipaddress.ip_address(dress(propose(find_mentions("fe80::1")[0].entity, b"key", 5), "ipv6", "fe80::1"))
+
+
+def test_streets_keep_their_kind_and_neighbours_stay_neighbours(spark):
+    ((_, new),) = replaced(spark, ["; ".join(STREETS)])
+    assert all(re.fullmatch(form, one) for one, form in zip(new, STREETS.values(), strict=True))
+    assert list(map(shape, new)) == list(map(shape, STREETS)) and new[0] != new[1] and new[0][2:] == new[1][2:]
+    assert not re.search("Quill|Plume|Cálamo|Federkiel|Voss", " ".join(new))
+
+
 def test_names_keep_gender_and_script(spark):
     people = {"Maria": "female_name", "John": "male_name", "Ольга": "female_name", "Иван": "male_name"}
     people |= {"Ελένη": "female_name", "Νίκος": "male_name"}
@@ -107,6 +147,7 @@ def test_another_secret_gives_other_surrogates():
 def test_collisions_are_resolved_where_surrogates_run_short(spark):
     emails = [f"{digit}@example.org" for digit in range(10)]
     addresses = [f"{n // 729 + 1}.{n // 81 % 9 + 1}.{n // 9 % 9 + 1}.{n % 9 + 1}" for n in range(3000)]
+    addresses += [f"{n} Quill Lane" for n in range(1, 10)] + [f"fe80::{n:x}" for n in range(1, 16)]
     new = [surrogate for _, (surrogate,) in replaced(spark, emails + addresses)]
     assert len(set(new)) == len(new) and not set(new) & set(emails + addresses)
     assert dress(propose("email:a@example.org", b"key", 5), "email", "a@example.org").index("@") == 6
