@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlab.functions.fields import is_finite
-from offerlab.jobs.ingest import new_files
+from offerlab.jobs.ingest import pass_over_new_files
 from offerlab.sources.feeds import Feed
 from offerlab.sources.layouts import WIDE
 from offerlab.sources.store import Store, Table
@@ -28,7 +28,7 @@ def start_history(store: Store, transactions: DataFrame) -> None:
 
 def append_feeds(store: Store, feeds: Sequence[Feed]) -> None:
     """Append the well-formed lines of new files. Late purchases add files to their own months."""
-    with new_files(store, feeds) as (commit, rows):
+    with pass_over_new_files(store, feeds) as (commit, rows):
         commit.append(HISTORY, _by_month(rows))
 
 

@@ -1,17 +1,18 @@
 """Loading feeds. Typed rows, quarantined lines and the register of loaded files change in one commit."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlab.runtime import broadcast_if_small, cached, local_frame, materialize, union_all
+from offerlab.runtime import broadcast_if_small, local_frame, materialize, union_all
 from offerlab.sources.feeds import QUARANTINE, Feed, check_tolerance, open_feeds, pass_over_feed
 from offerlab.sources.layouts import Layout, malformed, well_formed
 from offerlab.sources.repairs import repaired
 from offerlab.sources.store import Commit, Store, Table
 
+_FILE = ("feed", "file_id", "file_name", "stamp")
 _FILE_COUNTS = "feed string, file_id bigint, file_name string, n_lines bigint, n_bad bigint"
 
 LOADED_FILES = Table("loaded_files", f"{_FILE_COUNTS}, stamp bigint, checksum bigint")
@@ -25,9 +26,19 @@ def typed_table(layout: Layout) -> Table:
     return Table(f"{layout.name}_rows", f"file_id bigint, line_no bigint, {layout.schema}")
 
 
-def _file_counts(screened: DataFrame) -> DataFrame:
-    files = screened.groupBy("feed", "file_id", "file_name", "stamp")
-    return files.agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_bad"), F.expr("sum(checksum) checksum"))
+def _file_counts(screened: DataFrame, lines_per_row: str = "1") -> DataFrame:
+    return screened.groupBy(*_FILE).agg(
+        F.expr(f"sum({lines_per_row}) AS n_lines"),
+        F.expr(f"sum(IF(reason IS NULL, 0, {lines_per_row})) AS n_bad"),
+        F.expr("sum(checksum) AS checksum"),
+    )
+
+
+def _inspect(screened: DataFrame) -> DataFrame:
+    """One pass over the lines, saved as a row for each malformed one and a row for the rest of each file."""
+    bad_line_no = F.when(F.isnotnull("reason"), F.col("line_no")).alias("line_no")
+    groups = screened.groupBy(*_FILE, bad_line_no, "reason", "raw_line")
+    return materialize(groups.agg(F.count("*").alias("copies"), F.sum("checksum").alias("checksum")))
 
 
 def _loaded_files(store: Store) -> DataFrame | None:
@@ -50,6 +61,22 @@ def new_files(
         yield commit, well_formed(screened)
 
 
+@contextmanager
+def pass_over_new_files(store: Store, feeds: Sequence[Feed]) -> Iterator[tuple[Commit, DataFrame]]:
+    """Like ``new_files``, for a block that uses whole rows once. The lines are parsed twice, and never cached."""
+    with ExitStack() as stack:
+        passes = (pass_over_feed(store.spark, feed, _loaded_files(store)) for feed in feeds)
+        screened = union_all(map(stack.enter_context, passes))
+        for feed in feeds:
+            check_tolerance(feed, screened)
+        inspected = _inspect(screened)
+        faults = inspected.where("reason IS NOT NULL").withColumn("copy", F.expr("explode(sequence(1, copies))"))
+        with store.commit() as commit:
+            commit.append(QUARANTINE, faults)
+            commit.append(LOADED_FILES, _file_counts(inspected, "copies"))
+            yield commit, well_formed(screened)
+
+
 @contextmanager
 def all_files(
     store: Store, feeds: Sequence[Feed], columns: Sequence[str] | None = None
@@ -81,20 +108,25 @@ def check_feeds(store: Store, feeds: Sequence[Feed]) -> None:
 
 
 def load_whole_files(store: Store, feed: Feed) -> None:
-    """Load only the new files that have no malformed line. A refused file is judged again on the next run."""
+    """Load only the new files that have no malformed line. A refused file is judged again on the next run.
+
+    One pass judges the files and another loads them, so executors hold no second copy of the feed.
+    """
     file = ["feed", "file_id"]
-    with open_feeds(store.spark, [feed], skip_files=_loaded_files(store)) as screened:
+    with pass_over_feed(store.spark, feed, _loaded_files(store)) as screened, store.commit() as commit:
+        check_tolerance(feed, screened)
+        inspected = _inspect(screened)
         first_faults = (
-            malformed(screened)
+            malformed(inspected)
             .groupBy(*file)
             .agg(F.min("line_no").alias("first_bad_line_no"), F.min_by("raw_line", "line_no").alias("first_bad_line"))
         )
-        with cached(_file_counts(screened).join(first_faults, file, "left")) as verdicts, store.commit() as commit:
-            accepted = verdicts.where("n_bad = 0")
-            commit.append(LOADED_FILES, accepted)
-            commit.replace(VERDICTS, verdicts.select(*file), verdicts)
-            accepted_ids = broadcast_if_small(accepted.select("file_id"))
-            commit.append(typed_table(feed.layout), screened.join(accepted_ids, "file_id", "left_semi"))
+        verdicts = materialize(_file_counts(inspected, "copies").join(first_faults, file, "left"))
+        accepted = verdicts.where("n_bad = 0")
+        commit.append(LOADED_FILES, accepted)
+        commit.replace(VERDICTS, verdicts.select(*file), verdicts)
+        accepted_ids = broadcast_if_small(accepted.select("file_id"))
+        commit.append(typed_table(feed.layout), well_formed(screened).join(accepted_ids, "file_id", "left_semi"))
 
 
 def file_report(store: Store, layout: Layout) -> DataFrame:

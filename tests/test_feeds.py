@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from offerlab.jobs.history import HISTORY, append_feeds
 from offerlab.jobs.ingest import (
     LOADED_FILES,
     check_feeds,
@@ -162,6 +163,32 @@ def test_a_refused_file_is_loaded_once_it_is_repaired(store, inbox):
     assert loaded_ratings(store) == [(1, 10, 1.0), (2, 20, 2.0), (3, 30, 3.0)]
 
 
+@pytest.mark.parametrize(
+    ("load", "table"),
+    [
+        (load_feed, typed_table(WIDE)),
+        (load_whole_files, typed_table(WIDE)),
+        (lambda store, feed: append_feeds(store, [feed]), HISTORY),
+    ],
+)
+def test_whole_rows_are_loaded_once_and_never_cached(spark, store, inbox, monkeypatch, load, table):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("The feed was cached"))
+    feed = Feed(write_lines(inbox / "a.csv", ["1,x,x,x,Alder,A,memo,5,TEA LTD,3/4/2021,x,TEA,10"] * 2), WIDE)
+    for _ in range(2):
+        load(store, feed)
+    assert rows(store.read(table), "user_id", "memo") == [(1, "memo")] * 2
+
+
+def test_the_history_quarantines_every_copy_of_a_malformed_line(store, tmp_path):
+    lines = {"line_no": [1, 1, 2, 3], "raw_line": ["oops"] * 3 + ["1,x,x,x,Alder,A,,5,TEA LTD,3/4/2021,x,TEA,10"]}
+    pq.write_table(pa.table(lines), archive := f"{tmp_path}/lines.parquet")
+    with pytest.raises(MalformedLineError, match="Line 1 "):
+        append_feeds(store, [Feed(archive, WIDE, strict=True)])
+    append_feeds(store, [Feed(archive, WIDE)])
+    assert rows(store.read(QUARANTINE), "line_no", "raw_line") == [(1, "oops"), (1, "oops"), (2, "oops")]
+    assert rows(store.read(LOADED_FILES), "n_lines", "n_bad") == [(4, 3)] and store.read(HISTORY).count() == 1
+
+
 def test_repaired_lines_move_from_the_quarantine_to_the_table_once(store, inbox):
     repairable = {
         "1;Alder;A;;-1250.00;TEA LTD;3/4/2021;10;TEA": "semicolons",
