@@ -16,13 +16,15 @@ from offerlab.llm.frames import annotate
 from offerlab.llm.vocabularies import read_vocabulary
 from offerlab.llm.words import balanced_slices
 
-_LONE_SPACE = re.compile(r"(?<=\S)[ \n](?=\S)")
+_LONE_SPACE = r"(?<=\S)[ \n](?=\S)"
+_MARK_AFTER_WORD = r"""(?<=[^\W_])[,.;:!?"/+=()\[\]{}，。、；：！？]"""
 _PROBE_CHARS = 64
 
 
 class _JsonEncoder:
-    """A ``tokenizers`` file. The text after a cut keeps the space."""
+    """A ``tokenizers`` file. The text after a cut keeps the space or the punctuation mark."""
 
+    boundaries = re.compile(f"{_LONE_SPACE}|{_MARK_AFTER_WORD}")
     skipped_at_cut = 0
 
     def __init__(self, content: bytes):
@@ -42,6 +44,8 @@ class _JsonEncoder:
 class _PieceEncoder:
     """A ``sentencepiece`` model. If it puts a space before every text, the text after a cut drops its own."""
 
+    boundaries = re.compile(_LONE_SPACE)
+
     def __init__(self, content: bytes):
         self._processor = SentencePieceProcessor(model_proto=content)
         self.skipped_at_cut = len(self._processor.normalize("a")) - 1
@@ -87,13 +91,13 @@ def count_tokens(
 
 
 def _chunks(text: str, encoder: _JsonEncoder | _PieceEncoder, size: int) -> Iterator[str]:
-    """Cut at single spaces or line feeds between words, where tokenizers start afresh.
+    """Cut where the tokenizer starts afresh: between words, or before punctuation, which texts without spaces have.
 
     Each cut is first tried on the text around it, in case this tokenizer has a token or a rule that spans it.
     """
     start, earliest = 0, size
-    while space := _LONE_SPACE.search(text, earliest):
-        cut = space.start()
+    while boundary := encoder.boundaries.search(text, earliest):
+        cut = boundary.start()
         before, after = text[max(start, cut - _PROBE_CHARS) : cut], text[cut : cut + _PROBE_CHARS]
         if encoder.ids(before) + encoder.ids(after[encoder.skipped_at_cut :]) == encoder.ids(before + after):
             yield text[start:cut]
