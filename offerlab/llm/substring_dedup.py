@@ -4,9 +4,9 @@ A repeated window consists of repeated shorter ones. So each level keeps only th
 all windows of its length recur in other rows, and the next level looks for windows of twice that length in
 those stretches alone. The first level sees the whole corpus but shuffles only four bytes per window.
 
-A level is three steps. Blocks of whole documents announce their distinct windows to buckets of hashes. Each
-bucket answers with one byte per window. The blocks turn the answers into stretches. However often a window
-occurs, a block announces it once, and positions never travel.
+A level is three steps. Blocks of whole documents announce their distinct windows to a ``Census``, which answers
+with one byte per window. The blocks turn the answers into stretches. However often a window occurs, a block
+announces it once, and positions never travel.
 """
 
 from collections.abc import Iterator
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from offerlab.functions.arrays import unnest
 from offerlab.llm.frames import annotate, attach, row_key, spare_name, stash, without_repeats
+from offerlab.llm.window_census import ALONE, ANNOUNCEMENTS, SEEN_BEFORE, Census, equal_runs, read_verdicts
 from offerlab.llm.words import (
     NON_SPACE,
     Words,
@@ -41,7 +42,6 @@ MIN_BLOCK_BYTES = 1 << 19
 MAX_BLOCK_BYTES = 1 << 21
 MAX_BUCKET_BYTES = 1 << 23
 
-_ALONE, _SHARED, _SEEN_BEFORE = 0, 1, 2
 _LAST_ID = np.iinfo(np.int64).max
 _STRETCHES = "key struct<doc_id bigint, digest bigint>, start int, end int, seen_before boolean, text binary"
 _RESULT = "n_words bigint, n_removed bigint, removed array<struct<start int, end int>>, kept_text string"
@@ -85,7 +85,8 @@ def _levels(docs: DataFrame, window: int, max_length: int | None) -> Iterator[Da
     length, n_bytes = (window + 1) // 2, counts.agg(F.sum("n_bytes")).first()[0] or 0
     while length <= window or (n_bytes and length <= (max_length or length)):
         n_buckets = task_count(docs.sparkSession, n_bytes, MIN_BLOCK_BYTES, MAX_BUCKET_BYTES)
-        level = _Level(length, window, n_buckets)
+        # Below the window's length a collision only lets a stretch go on, so short names will do.
+        level = _Level(length, window, Census.over(n_buckets, np.uint32 if length < window else np.uint64))
         found = stash(level.run(stretches, n_bytes), "stretches")
         if length >= window:
             yield found.drop("text").withColumn("length", F.lit(length))
@@ -97,66 +98,32 @@ def _levels(docs: DataFrame, window: int, max_length: int | None) -> Iterator[Da
 class _Level:
     length: int
     window: int
-    n_buckets: int
+    census: Census
 
     @property
     def next_length(self) -> int:
         return self.window if self.length < self.window else 2 * self.length
 
-    @property
-    def name_type(self) -> np.dtype:
-        """Below the window's length a collision only lets a stretch go on, so short names will do."""
-        return np.dtype(np.uint32 if self.length < self.window else np.uint64)
-
     def run(self, stretches: DataFrame, n_bytes: int) -> DataFrame:
         n_blocks = task_count(stretches.sparkSession, n_bytes, MIN_BLOCK_BYTES, MAX_BLOCK_BYTES)
         owned = stretches.select("key", "start", "text", F.xxhash64("key").alias("owner"))
         blocks = owned.withColumn("block", F.pmod("owner", F.lit(n_blocks))).groupBy("block")
-        announced = blocks.applyInArrow(
-            lambda block: self._announce(block), "bucket bigint, sender bigint, names binary, first_ids binary"
-        )
-        answers = announced.groupBy("bucket").applyInArrow(
-            lambda bucket: self._answer(bucket), "bucket bigint, sender bigint, verdicts binary"
-        )
+        answers = self.census.answer(blocks.applyInArrow(lambda block: self._announce(block), ANNOUNCEMENTS))
         return blocks.cogroup(answers.groupBy("sender")).applyInArrow(
             lambda block, own_answers: self._survivors(block, own_answers), _STRETCHES
         )
 
     def _announce(self, stretches: pa.Table) -> pa.Table:
-        """The names of the block's distinct windows by bucket; at the window's length also who has them first."""
+        """The names of the block's distinct windows; at the window's length also who has them first."""
         block = _Block(stretches, self.length)
         # Bucket and name come from independent hashes, so only windows of the same bucket can collide.
-        names = window_hashes(~block.word_hashes, self.length)[block.places[block.firsts]].astype(self.name_type)
-        buckets = ((block.distinct >> 32) * np.uint64(self.n_buckets) >> 32).astype(np.int64)
-        firsts, counts = _equal_runs(buckets)
-        first_ids = _packed(block.first_ids(), counts) if self.length == self.window else None
-        return pa.table(
-            {
-                "bucket": buckets[firsts],
-                "sender": pa.repeat(stretches["block"][0], len(firsts)),
-                "names": _packed(names, counts),
-                "first_ids": pa.nulls(len(firsts), pa.binary()) if first_ids is None else first_ids,
-            }
-        )
-
-    def _answer(self, announced: pa.Table) -> pa.Table:
-        """Tell each block which of its windows another block has, and which a smaller id has there."""
-        data, offsets = text_bytes(announced["names"].combine_chunks())
-        names = data.view(self.name_type)
-        order = np.argsort(names)
-        firsts, counts = _equal_runs(names[order])
-        verdicts = np.full(len(names), _ALONE, np.uint8)
-        verdicts[order[np.repeat(counts > 1, counts)]] = _SHARED
-        if self.length == self.window:
-            ids = text_bytes(announced["first_ids"].combine_chunks())[0].view(np.int64)[order]
-            verdicts[order[ids > np.repeat(np.minimum.reduceat(ids, firsts), counts)]] = _SEEN_BEFORE
-        packed = _packed(verdicts, np.diff(offsets) // self.name_type.itemsize)
-        return announced.select(["bucket", "sender"]).append_column("verdicts", packed)
+        names = window_hashes(~block.word_hashes, self.length)[block.places[block.firsts]]
+        first_ids = block.first_ids() if self.length == self.window else None
+        return self.census.announce(stretches["block"][0].as_py(), block.distinct, names, first_ids)
 
     def _survivors(self, stretches: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(stretches, self.length)
-        verdicts = text_bytes(answers.sort_by("bucket")["verdicts"].combine_chunks())[0]
-        starts, n_words = block.stretches_of(np.repeat((verdicts != _ALONE) | block.in_several_rows(), block.counts))
+        block, verdicts = _Block(stretches, self.length), read_verdicts(answers)
+        starts, n_words = block.stretches_of(np.repeat((verdicts != ALONE) | block.in_several_rows(), block.counts))
         goes_on = n_words >= self.next_length
         if self.length < self.window:
             return block.table(starts[goes_on], n_words[goes_on], goes_on[goes_on], seen_before=False)
@@ -164,7 +131,7 @@ class _Level:
         if self.length > self.window:
             return shared
         beaten_here = block.doc_ids() > np.repeat(block.first_ids(), block.counts)
-        starts, n_words = block.stretches_of(beaten_here | np.repeat(verdicts == _SEEN_BEFORE, block.counts))
+        starts, n_words = block.stretches_of(beaten_here | np.repeat(verdicts == SEEN_BEFORE, block.counts))
         return pa.concat_tables([shared, block.table(starts, n_words, np.zeros(len(starts), bool), seen_before=True)])
 
 
@@ -177,7 +144,7 @@ class _Block:
         self._rows, self.word_hashes = self._words.rows(), self._words.hashes()
         hashes, places = window_hashes(self.word_hashes, length), self._words.window_starts(length)
         self.places = places[np.argsort(hashes[places])]
-        self.firsts, self.counts = _equal_runs(hashes[self.places])
+        self.firsts, self.counts = equal_runs(hashes[self.places])
         self.distinct = hashes[self.places[self.firsts]]
 
     def doc_ids(self) -> np.ndarray:
@@ -213,16 +180,6 @@ class _Block:
         )
 
 
-def _equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal values starts, and how long it is."""
-    firsts = np.flatnonzero(np.diff(values, prepend=~values[:1]))
-    return firsts, np.diff(firsts, append=len(values))
-
-
-def _packed(values: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
-    return from_bytes(values, offsets_of(counts) * values.itemsize).cast(pa.binary())
-
-
 def _cut(texts: pa.Array, cuts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
     words = Words(texts, NON_SPACE)
     word_rows, (cut_rows, spans) = words.rows(), unnest(cuts)

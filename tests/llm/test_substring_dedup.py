@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from offerlab.llm import queries, substring_dedup
+from offerlab.llm import queries, substring_dedup, window_census
 from offerlab.llm.substring_dedup import remove_repeated_passages
 from tests.helpers import assert_rows
 from tests.llm.helpers import ODD_TEXTS, docs_frame, prose, sha256, space_words, stored, write_corpus
@@ -48,8 +48,10 @@ def test_the_query_removes_what_a_table_of_all_windows_would(spark, corpus, tmp_
     assert_rows(result.drop("longest_repeat"), expected)
 
 
-@pytest.mark.parametrize("length", [1, 8])
-def test_all_levels_agree_with_brute_force_over_many_blocks(spark, monkeypatch, length):
+@pytest.mark.parametrize("length, relayed", [(1, False), (8, False), (8, True)])
+def test_all_levels_agree_with_brute_force_over_many_blocks(spark, monkeypatch, length, relayed):
+    if relayed:
+        monkeypatch.setattr(window_census, "MAX_RECEIVERS", 1)
     monkeypatch.setattr(substring_dedup, "MAX_BLOCK_BYTES", 300)
     monkeypatch.setattr(substring_dedup, "MAX_BUCKET_BYTES", 700)
     draw = random.Random(length)
