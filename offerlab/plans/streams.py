@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlab.jobs.ratings import read_ratings
 from offerlab.plans.common import copy_of_offers, scratch_store, serving_recommender
-from offerlab.runtime import scratch_folder
+from offerlab.runtime import scratch_folder, setting
+from offerlab.session import OFF_HEAP_STATE_STORE, STATE_STORE_SETTING
 from offerlab.sources.layouts import COMPACT, WIDE, screen, well_formed
 from offerlab.sources.offer_store import OFFERS
 from offerlab.sources.warehouse import Warehouse
@@ -39,8 +40,10 @@ def stream_preference_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def stream_weekly_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count purchases per category and week as they stream in, telling apart resent and late rows."""
     data = Warehouse(spark, folder)
-    store = scratch_store(data, "weekly-counts")
-    replay(data.transactions, lambda stream: count_weekly(stream, store))
+    store, n_rows = scratch_store(data, "weekly-counts"), data.transactions.count()
+    # The state holds every transaction, and by default Spark would keep several versions of it on the heap.
+    with setting(spark, STATE_STORE_SETTING, OFF_HEAP_STATE_STORE):
+        replay(data.transactions, lambda stream: count_weekly(stream, store, backlog=n_rows))
     return store.read(WEEKLY_COUNTS)
 
 

@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+OFF_HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,9 +20,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Keeps streaming state off the heap, and lets a batch save only what it changed.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: OFF_HEAP_STATE_STORE,
 }
 
 

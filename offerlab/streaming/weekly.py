@@ -3,6 +3,7 @@
 Rows that differ only in ``received_at`` are copies of one transaction, which is late if all of them are. A row
 states up to two facts about its transaction: that it exists, and that it came on time. Spark's keyed state lets
 each fact through once, however far apart its copies come, so a batch looks up its own rows and reads no others.
+That is too slow for a backlog, whose batches have millions of rows. Its transactions are remembered in packs.
 """
 
 from collections.abc import Iterator
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from offerlab.functions.digests import transaction_digest
+from offerlab.runtime import task_count
 from offerlab.sources.store import Commit, Store, Table
 from offerlab.streaming.batches import into_store
+from offerlab.streaming.packs import packed_changes
 
 WEEKLY_COUNTS = Table(
     "weekly_counts", "item_id bigint, week_start date, n_rows bigint, n_transactions bigint, n_late bigint"
@@ -22,23 +25,47 @@ WEEKLY_COUNTS = Table(
 
 _WEEK = ("item_id", "week_start")
 _COUNTS = ("n_rows", "n_transactions", "n_late")
+_PACKS_NOTE = "weekly_counts.packs"
+_ROWS_PER_PACK = (1_000, 20_000)
 
 
-def count_weekly(transactions: DataFrame, store: Store, late_after_days: int = 7) -> DataStreamWriter:
-    """Keep ``WEEKLY_COUNTS`` current, correcting old weeks when late rows come."""
+def count_weekly(
+    transactions: DataFrame, store: Store, late_after_days: int = 7, backlog: int | None = None
+) -> DataStreamWriter:
+    """Keep ``WEEKLY_COUNTS`` current, correcting old weeks when late rows come.
+
+    ``backlog`` is about how many rows a new store is to take in large batches. It sizes the packs of the stream's
+    state and does not change the counts. Leave it out for small batches, which would rewrite a pack for each row.
+    """
     dated = transactions.where("item_id IS NOT NULL AND txn_date IS NOT NULL")
-    copies = dated.withColumn("week_start", F.trunc("txn_date", "week"))
     on_time = F.datediff(F.col("received_at").cast("date"), "txn_date") <= late_after_days
-    # That a transaction exists counts it as late, and that it came on time takes this back.
-    effects = F.explode(F.when(on_time, F.lit([1, -1])).otherwise(F.lit([1])))
-    facts = copies.select(*_WEEK, transaction_digest().alias("digest"), "received_at", "txn_date")
-    facts = facts.select(*_WEEK, "digest", effects.alias("n_late"))
-    new_facts = facts.mapInArrow(_without_repeats, facts.schema).dropDuplicates(["digest", "n_late"])
-    changes = new_facts.selectExpr(*_WEEK, "0 AS n_rows", "int(n_late > 0) AS n_transactions", "n_late")
+    copies = dated.withColumn("week_start", F.trunc("txn_date", "week")).select(
+        *_WEEK, transaction_digest().alias("digest"), (~on_time.eqNullSafe(True)).alias("is_late")
+    )
+    n_packs = _pack_count(store, backlog)
+    news = packed_changes(copies, n_packs) if n_packs else _changes_by_fact(copies)
+    changes = news.selectExpr(*_WEEK, "0 AS n_rows", "n_transactions", "n_late")
     rows = copies.selectExpr(*_WEEK, "1 AS n_rows", "0 AS n_transactions", "0 AS n_late")
     return into_store(changes.union(rows), store, "weekly_counts", _add_to_weeks, _sum_by_week)
 
 
+def _pack_count(store: Store, backlog: int | None) -> int | None:
+    """The store keeps the first choice, since a restart must find each transaction where it was put."""
+    store.reload()
+    if backlog is not None and _PACKS_NOTE not in store.notes and not store.has(WEEKLY_COUNTS):
+        with store.commit() as commit:
+            commit.notes[_PACKS_NOTE] = task_count(store.spark, backlog, *_ROWS_PER_PACK)
+    return store.notes.get(_PACKS_NOTE)
+
+
+def _changes_by_fact(copies: DataFrame) -> DataFrame:
+    # That a transaction exists counts it as late, and that it came on time takes this back.
+    effects = F.explode(F.when(F.col("is_late"), F.lit([1])).otherwise(F.lit([1, -1])))
+    facts = copies.select(*_WEEK, "digest", effects.alias("n_late"))
+    new_facts = facts.mapInArrow(_without_repeats, facts.schema).dropDuplicates(["digest", "n_late"])
+    return new_facts.selectExpr(*_WEEK, "int(n_late > 0) AS n_transactions", "n_late")
+
+
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A stream drops duplicates only after its shuffle, where all copies of a much resent row would meet."""
     for batch in batches:

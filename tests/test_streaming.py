@@ -2,13 +2,18 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from offerlab.jobs.ratings import RATINGS, read_ratings, start_ratings
 from offerlab.operators.model import FactorModel
 from offerlab.operators.recommender import Recommender
+from offerlab.plans import streams
+from offerlab.plans.streams_sql import STREAM_WEEKLY_CATEGORY_COUNTS
 from offerlab.runtime import local_frame, setting
+from offerlab.session import STATE_STORE_SETTING
 from offerlab.sources.offer_store import OFFERS, OfferStore
 from offerlab.sources.store import Store
 from offerlab.sources.warehouse import REQUEST_SCHEMA, TRANSACTION_SCHEMA
@@ -16,7 +21,7 @@ from offerlab.streaming.offers import serve_requests
 from offerlab.streaming.online import learn_online
 from offerlab.streaming.purchases import FIRST_PURCHASES, maintain_ratings, spot_first_purchases
 from offerlab.streaming.weekly import WEEKLY_COUNTS, count_weekly
-from tests.helpers import Inbox, model_of, rows, users_frame
+from tests.helpers import Inbox, assert_matches_sql, model_of, rows, users_frame
 
 PAIR_SCHEMA = "user_id bigint, item_id bigint"
 MONDAY = date(2024, 3, 4)
@@ -77,6 +82,49 @@ def test_a_late_batch_touches_only_its_own_transactions(spark, tmp_path, store):
     assert rows(store.read(WEEKLY_COUNTS)) == [(10, MONDAY, 5901, 5001, 5001)]
 
 
+def test_a_replay_keeps_few_state_rows_and_none_on_the_heap(spark, tmp_path, monkeypatch):
+    def copy(number):
+        user, received = number % 4000, datetime(2024, 3, 5 + number * number % 23)
+        return user, None, None, None, 1.0, "SHOP", date(2024, 3, 1 + user % 9), user % 3, "TEA", received
+
+    def record_and_stop(query, stop=StreamingQuery.stop):
+        states.extend(state for progress in query.recentProgress for state in progress.stateOperators)
+        stop(query)
+
+    states, copies = [], local_frame(spark, map(copy, range(10_000)), TRANSACTION_SCHEMA)
+    pq.write_table(copies.toArrow(), tmp_path / "card_transactions.parquet")
+    monkeypatch.setattr(StreamingQuery, "stop", record_and_stop)
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with setting(spark, STATE_STORE_SETTING, on_heap):
+        counts = streams.stream_weekly_category_counts(spark, str(tmp_path))
+        assert spark.conf.get(STATE_STORE_SETTING) == on_heap
+    assert_matches_sql(counts, tmp_path, STREAM_WEEKLY_CATEGORY_COUNTS)
+    assert len(states) >= 3 and max(state.numRowsTotal for state in states) <= 10
+    assert all("rocksdbGetCount" in state.customMetrics for state in states)
+
+
+def test_packs_survive_a_failure_and_restarts_that_name_another_backlog(spark, tmp_path, store, monkeypatch):
+    def copy(received_day, amount=0.0):
+        received = received_day and datetime(2024, 3, received_day, 23)
+        return None, None, None, None, amount, "SHOP", MONDAY, 2**40, "TEA", received
+
+    def run(backlog, batch):
+        with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 1):
+            inbox.run(lambda stream: count_weekly(stream, store, backlog=backlog), batch)
+        return rows(store.read(WEEKLY_COUNTS))
+
+    def die(self, draft):
+        raise OSError("made-up failure")
+
+    inbox = Inbox(spark, tmp_path, TRANSACTION_SCHEMA)
+    first = [*[copy(12, 1.0)] * 70, copy(11, 1.0), copy(12), copy(None, float("nan"))]
+    assert run(10**9, first) == [(2**40, MONDAY, 73, 3, 2)]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
+        patch.setattr(Store, "_publish", die)
+        run(1, [copy(11, -0.0), copy(30, float("nan")), copy(30, 1.0)])
+    assert run(None, [copy(5), copy(20), copy(20, 2.0)]) == [(2**40, MONDAY, 79, 4, 2)]
+
+
 def test_a_late_line_with_an_earlier_day_becomes_the_first_purchase(spark, tmp_path, store):
     history = local_frame(spark, [(1, 10), (2, None)], PAIR_SCHEMA)
     inbox = Inbox(spark, tmp_path, f"{PAIR_SCHEMA}, file_id bigint, line_no bigint, txn_date date, vendor string")
