@@ -38,7 +38,7 @@ def allocate(users: DataFrame, items: DataFrame, one_in: int = 10, k: int = OFFE
     is the place that a granted item has among all of the user's.
     """
     # All grants together exhaust at most k * one_in items, so no user has to look further than k beyond that.
-    lists = ItemScorer(items).shortlists(users, k * (one_in + 1))
+    lists = ItemScorer(items).long_shortlists(users, k * (one_in + 1))
     lists = materialize(lists.selectExpr("user_id", "best.id AS items", "best.score AS scores"), keep=True)
     supply, cutoffs = math.ceil(lists.count() / one_in), {}
     while raised := _raised_cutoffs(lists, cutoffs, supply, k):

@@ -22,6 +22,7 @@ from offerlab.runtime import collect_within, materialize, max_broadcast_items, t
 _CELLS_PER_SLICE = 1 << 16
 _USERS_PER_GROUP = (1_000, 50_000)
 _PAIRS_PER_TASK = (50_000, 5_000_000)
+_KEPT_ENTRIES_PER_TASK = (200_000, 2_000_000)
 _MERGE_SALTS = 256
 
 # Slices of user rows, each with its scores for one block of items.
@@ -107,6 +108,14 @@ class ItemScorer:
         lists = self._block_shortlists(users, k, excluded, decimals)
         return lists if self._n_blocks == 1 else lists.groupBy(*lists.columns[:-1]).agg(merged_shortlist(k))
 
+    def long_shortlists(self, users: DataFrame, k: int) -> DataFrame:
+        """Like ``shortlists``, in partitions of bounded size, for lists that are to be kept and read again."""
+        # A list is many times as large as its user's vector, so the partitions that suit the vectors are too few.
+        n_tasks = task_count(self._spark, users.count() * min(k, self._n_items), *_KEPT_ENTRIES_PER_TASK)
+        if self._n_blocks == 1:
+            return self.shortlists(users.repartition(n_tasks, "user_id"), k)
+        return self.shortlists(users, k).repartition(n_tasks, "user_id")
+
     def top_items(
         self, users: DataFrame, k: int, excluded: DataFrame | None = None, decimals: int | None = None
     ) -> DataFrame:
