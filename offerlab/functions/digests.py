net_purchase_ratings: find copies without shuffling their texts

Symptom: Rating a 55 MB table of 4 million transactions wrote and read 488 MB of shuffle.
Evidence: 315 MB came from the step that drops copies. It shuffled names, memo, date and category only to compare them.
Fix: Replace those five fields with 128 bits of their SHA-256 before the shuffle. Nulls, empty texts and invalid UTF-8 stay distinct, and a busy account or price still spreads over all tasks.
Effect: at 1 GB of input CPU 643 -> 556 s, shuffle 4.89 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 738 -> 470 MB; at 6 GB of input CPU 5129 -> 2771 s, shuffle 25.09 -> 23.37 GB, spill 10.27 -> 0.00 GB, read 3.57 -> 3.57 GB, longest task 75 -> 28 s, peak JVM execution memory of a task 1074 -> 738 MB; with hot keys, at 1 GB of input CPU 719 -> 484 s, shuffle 4.79 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 738 -> 470 MB.

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from offerlab.functions.fields import TRANSACTION_COLUMNS
 
+# Among a trillion transactions, the chance that two digests share these 128 bits is below 1e-14.
+_FOLDED_HEX_DIGITS = 32
+
 
 def transaction_digest() -> Column:
     """The SHA-256 of the nine fields. Null equals null, NaN equals NaN, and text compares exactly."""
@@ -13,6 +16,22 @@ def transaction_digest() -> Column:
     return F.unhex(F.sha2(F.to_json(content), 256))
 
 
+def fold_fields(transactions: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Replace the nine fields, but for those to ``keep``, with one ``digest``: the first half of their SHA-256.
+
+    Copies can then be found without shuffling their texts. Null equals null, NaN equals NaN, and text compares
+    byte for byte. Any other column stays as it is.
+    """
+    folded = [name for name in transactions.columns if name in TRANSACTION_COLUMNS and name not in keep]
+    # Adding zero turns -0.0 into 0.0, and a day's number is cheaper to print than its date.
+    numbers = {"amount": F.col("amount") + 0.0, "txn_date": F.unix_date("txn_date")}
+    texts = [numbers.get(name, F.col(name)).cast("string") for name in folded]
+    # The lengths tell where each text ends, and null from empty. JSON would make all invalid UTF-8 bytes alike.
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
+    digest = F.sha2(F.concat_ws("|", *lengths, *texts), 256).substr(1, _FOLDED_HEX_DIGITS)
+    return transactions.select("*", F.unhex(digest).alias("digest")).drop(*folded)
+
+
 def table_digest(rows: DataFrame) -> str:
     """The number of rows and the sum of their hashes, which their order does not change."""
     hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(19,0)")

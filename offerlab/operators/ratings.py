@@ -9,6 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlab.functions.digests import fold_fields
+
 
 def purchases(transactions: DataFrame) -> DataFrame:
     """The rows that name both a user and an item. Repeats, refunds and zero amounts all count."""
@@ -68,7 +70,7 @@ def net_ratings(transactions: DataFrame) -> DataFrame:
     """
     priced = purchases(transactions).where("amount != 0 AND abs(amount) < double('inf')")
     prices = (
-        priced.drop("received_at")
+        fold_fields(priced.drop("received_at"), keep=("user_id", "item_id", "vendor", "amount"))
         .distinct()
         .groupBy("user_id", "item_id", "vendor", F.abs("amount"))
         .agg(F.expr("count_if(amount > 0) AS n_bought"), F.expr("count_if(amount < 0) AS n_refunded"))

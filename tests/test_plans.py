@@ -16,7 +16,7 @@ from offerlab.operators.ratings import purchase_ratings
 from offerlab.operators.training import train
 from offerlab.plans.campaigns import featured_vendors
 from offerlab.plans.publishing import recommend_offers, recommend_to_file
-from offerlab.plans.ratings import preference_ratings, temporal_holdout_split
+from offerlab.plans.ratings import net_purchase_ratings, preference_ratings, temporal_holdout_split
 from offerlab.plans.serving import top_offers_all_users
 from offerlab.runtime import CHECKPOINT_SETTING, broadcast_if_small, setting
 from offerlab.sources.feeds import QUARANTINE
@@ -52,6 +52,13 @@ def test_ratings_read_two_columns_and_are_counted_before_any_shuffle(spark, typi
     assert "partial_count" in plan.rpartition("Exchange")[2]
 
 
+def test_net_ratings_shuffle_no_text_but_the_vendor_and_spread_a_common_price(spark, odd, plan_of):
+    plan = plan_of(net_purchase_ratings(spark, odd.folder))
+    shuffled, _, scanned = plan.rpartition("Exchange")
+    assert set(shuffle_keys(plan)[0]) == {"user_id", "item_id", "vendor", "amount", "digest"}
+    assert "HashAggregate" in scanned and not re.search("last_name|first_initial|memo|category", shuffled)
+
+
 def test_packing_ratings_for_training_adds_no_shuffle(typical, plan_of):
     ratings = purchase_ratings(typical.transactions).selectExpr("*", "false AS held_out")
     assert shuffle_keys(plan_of(pack_blocks(ratings))) == shuffle_keys(plan_of(ratings))
