repeated_transactions: count copies without shuffling their texts

Symptom: Finding the repeats in a 55 MB table of 4 million transactions wrote and read 368 MB of shuffle.
Evidence: 317 MB came from grouping by all nine fields. Nearly every row is unique, so 3.9 million crossed the shuffle with all their texts, which no later step reads.
Fix: Group by user, item and 128 bits of the SHA-256 of the other seven fields. Nulls, NaN and signed zeros compare as before, and counting still begins before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 508 -> 504 s, shuffle 3.90 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 839 -> 470 MB; at 6 GB of input CPU 2834 -> 2046 s, shuffle 24.15 -> 12.66 GB, spill 17.24 -> 0.00 GB, read 3.35 -> 3.35 GB, longest task 43 -> 27 s, peak JVM execution memory of a task 1074 -> 705 MB; with hot keys, at 1 GB of input CPU 428 -> 389 s, shuffle 3.80 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 839 -> 470 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlab.defaults import OFFERS_PER_USER
-from offerlab.functions.digests import transaction_digest
+from offerlab.functions.digests import fold_fields, transaction_digest
 from offerlab.operators.ratings import bought_pairs, purchases, rate
 from offerlab.runtime import materialize
 
@@ -79,11 +79,10 @@ def offer_faults(offers: DataFrame, catalog: DataFrame, expected: int = OFFERS_P
 
 def repeats(transactions: DataFrame) -> DataFrame:
     """The pairs whose rating is raised by copies: rows that differ in nothing but ``received_at``."""
-    identity = [name for name in transactions.columns if name != "received_at"]
-    originals = (
-        purchases(transactions)
-        .groupBy(*identity)
-        .agg(F.count("*").alias("n_copies"), F.expr("min(received_at) < max(received_at) AS resent"))
+    copies = fold_fields(purchases(transactions), keep=("user_id", "item_id"))
+    identity = [name for name in copies.columns if name != "received_at"]
+    originals = copies.groupBy(*identity).agg(
+        F.count("*").alias("n_copies"), F.expr("min(received_at) < max(received_at) AS resent")
     )
     pairs = originals.groupBy("user_id", "item_id").agg(
         F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_distinct"), F.count_if("resent").alias("n_resent")

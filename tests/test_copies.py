@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from offerlab.operators.audits import repeats
 from offerlab.operators.ratings import net_ratings
 from offerlab.runtime import local_frame
 from offerlab.sources.warehouse import TRANSACTION_SCHEMA
@@ -80,3 +81,24 @@ def test_net_ratings_need_both_ids_and_a_price(history):
 def test_net_ratings_also_compare_columns_that_the_caller_added(history):
     transactions = history({}, LATER, LATER).withColumn("terminal", F.month("received_at"))
     assert_rows(net_ratings(transactions), [(1, 10, 2, 0, 2.0)])
+
+
+def test_repeats_count_near_copies_apart(near_copies):
+    assert_rows(repeats(near_copies), [(user, 10, 3, 2, 1, 3.0, 2.0) for user in range(len(NEAR_COPIES))])
+
+
+def test_nulls_nans_and_zeros_of_either_sign_repeat_each_other(history):
+    blank = dict.fromkeys([*TEXTS, "amount", "txn_date"])
+    amounts = [{"amount": amount} for amount in (0.0, -0.0, float("nan"), -float("nan"), float("inf"), -float("inf"))]
+    transactions = history(blank, blank | LATER, *amounts, {"item_id": 20})
+    assert_rows(repeats(transactions), [(1, 10, 8, 5, 1, 4.0, 2.5)])
+
+
+def test_repeats_need_both_ids(history):
+    assert_rows(repeats(history(*WITHOUT_IDS)), [])
+    assert_rows(repeats(history()), [])
+
+
+def test_repeats_also_compare_columns_that_the_caller_added(history):
+    transactions = history({}, LATER, LATER).withColumn("terminal", F.month("received_at"))
+    assert_rows(repeats(transactions), [(1, 10, 3, 2, 0, 3.0, 2.0)])

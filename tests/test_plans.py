@@ -17,6 +17,7 @@ from offerlab.operators.training import train
 from offerlab.plans.campaigns import featured_vendors
 from offerlab.plans.publishing import recommend_offers, recommend_to_file
 from offerlab.plans.ratings import net_purchase_ratings, preference_ratings, temporal_holdout_split
+from offerlab.plans.reports import repeated_transactions
 from offerlab.plans.serving import top_offers_all_users
 from offerlab.runtime import CHECKPOINT_SETTING, broadcast_if_small, setting
 from offerlab.sources.feeds import QUARANTINE
@@ -59,6 +60,13 @@ def test_net_ratings_shuffle_no_text_but_the_vendor_and_spread_a_common_price(sp
     assert "HashAggregate" in scanned and not re.search("last_name|first_initial|memo|category", shuffled)
 
 
+def test_repeats_shuffle_no_text_and_are_counted_before_any_shuffle(spark, odd, plan_of):
+    plan = plan_of(repeated_transactions(spark, odd.folder))
+    shuffled, _, scanned = plan.rpartition("Exchange")
+    assert shuffle_keys(plan)[0] == ["user_id", "item_id", "digest"]
+    assert "partial_count" in scanned and not re.search("last_name|first_initial|memo|vendor|category", shuffled)
+
+
 def test_packing_ratings_for_training_adds_no_shuffle(typical, plan_of):
     ratings = purchase_ratings(typical.transactions).selectExpr("*", "false AS held_out")
     assert shuffle_keys(plan_of(pack_blocks(ratings))) == shuffle_keys(plan_of(ratings))
