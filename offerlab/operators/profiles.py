@@ -20,12 +20,13 @@ def customer_profiles(transactions: DataFrame) -> DataFrame:
     pairs = purchases(transactions).groupBy("user_id", "item_id").agg(
         F.count("*").alias("n"), F.min("txn_date").alias("first_date"), F.max("txn_date").alias("last_date")
     )
+    top = F.expr("min(struct(-n AS minus_n, item_id))")
     return pairs.groupBy("user_id").agg(
         F.sum("n").alias("n_purchases"),
         F.count("*").alias("n_items"),
         F.expr("count_if(n = 1) AS n_single_items"),
-        F.expr("min(struct(-n, item_id)).item_id AS top_item_id"),
-        F.expr("max(n) / count(*) AS top_rating"),
+        top["item_id"].alias("top_item_id"),
+        (-top["minus_n"] / F.count("*")).alias("top_rating"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
     )

@@ -17,7 +17,7 @@ from offerlab.operators.training import train
 from offerlab.plans.campaigns import featured_vendors
 from offerlab.plans.publishing import recommend_offers, recommend_to_file
 from offerlab.plans.ratings import net_purchase_ratings, preference_ratings, temporal_holdout_split
-from offerlab.plans.reports import repeated_transactions
+from offerlab.plans.reports import customer_purchase_profile, repeated_transactions
 from offerlab.plans.serving import top_offers_all_users
 from offerlab.runtime import CHECKPOINT_SETTING, broadcast_if_small, setting
 from offerlab.sources.feeds import QUARANTINE
@@ -67,6 +67,13 @@ def test_repeats_shuffle_no_text_and_are_counted_before_any_shuffle(spark, odd,
     assert "partial_count" in scanned and not re.search("last_name|first_initial|memo|vendor|category", shuffled)
 
 
+def test_profiles_are_counted_before_any_shuffle_and_carry_the_top_count_once(spark, odd, plan_of):
+    plan = plan_of(customer_purchase_profile(spark, odd.folder))
+    assert shuffle_keys(plan) == [["user_id", "item_id"], ["user_id"]]
+    assert "partial_count" in plan.rpartition("Exchange")[2]
+    assert plan.count("partial_min(struct(") == 1 and "partial_max(n#" not in plan
+
+
 def test_packing_ratings_for_training_adds_no_shuffle(typical, plan_of):
     ratings = purchase_ratings(typical.transactions).selectExpr("*", "false AS held_out")
     assert shuffle_keys(plan_of(pack_blocks(ratings))) == shuffle_keys(plan_of(ratings))

@@ -98,6 +98,16 @@ def test_resent_rows_count_once_and_a_refund_cancels_only_its_own_price(run):
     assert_rows(run(ratings.net_purchase_ratings, card_transactions=history), [(1, 10, 2, 1, 1.0), (1, 20, 1, 0, 0.5)])
 
 
+def test_a_profile_counts_repeats_and_undated_rows_and_gives_a_tie_to_the_lowest_item(run):
+    stray, usual, lowest = date(1970, 1, 1), date(2024, 1, 1), -(2**63)
+    history = [bought(1, 5, stray), bought(1, 10), bought(1, 10), bought(1, 20, None), bought(1, 20, amount=-5.0)]
+    history += [bought(0, 10, None), bought(0, lowest, None), bought(0, None), bought(2, None), bought(None, 10)]
+    assert_rows(
+        run(reports.customer_purchase_profile, card_transactions=history),
+        [(0, 2, 2, 2, lowest, 0.5, None, None), (1, 5, 3, 1, 10, 2 / 3, stray, usual)],
+    )
+
+
 def test_drift_compares_each_month_with_the_calendar_month_before(run):
     months = {1: [(1, 10), (1, 10), (1, 10), (1, 20)], 2: [(1, 20), (2, 30)], 4: [(2, 10)]}
     history = [bought(*pair, date(2024, month, 9)) for month, pairs in months.items() for pair in pairs]
